@@ -10,6 +10,9 @@ MODULES = (
     "tierwright.plans.jobs",
     "tierwright.audits.jobs",
     "tierwright.reports.jobs",
+    "tierwright.incremental.jobs",
+    "tierwright.streaming.jobs",
+    "tierwright.identity.jobs",
 )
 
 

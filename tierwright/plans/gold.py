@@ -16,7 +16,7 @@ from string import Formatter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwright.feeds import FEEDS, Feed
+from tierwright.feeds import FEEDS, SALES, Feed
 from tierwright.functions.codes import resolved_gender_sql
 from tierwright.functions.dates import calendar_sql
 from tierwright.operators.ordering import numbered_sql
@@ -99,6 +99,12 @@ _WIDE_SALES = _select(
 )
 
 
+def fact_rows(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The fact rows of any Silver sales, against dimensions that are given."""
+    inputs = {"sales": sales, "dim_customer": dim_customer, "dim_product": dim_product}
+    return sales.sparkSession.sql(VIEWS["fact_sales"], **inputs)
+
+
 class Star:
     """The Gold objects as lazy DataFrames, over the Silver rows that `silver_rows` gives a feed."""
 
@@ -131,7 +137,7 @@ class Star:
     @cached_property
     def fact_sales(self) -> DataFrame:
         """Sales with surrogate keys in place of natural ones. An undated sale has no date key."""
-        return self._run(VIEWS["fact_sales"])
+        return fact_rows(self.silver(SALES), self.dim_customer, self.dim_product)
 
     @cached_property
     def wide_sales(self) -> DataFrame:

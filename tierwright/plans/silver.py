@@ -104,7 +104,9 @@ def has_key(feed: Feed) -> Column:
 class Versioned:
     """An entity that its source sends again whenever it changes."""
 
+    feed: Feed
     versions: Callable[[DataFrame], DataFrame]
+    schema: StructType
     key: str
     made_at: str
     source_id: str
@@ -152,14 +154,18 @@ def product_versions(raw: DataFrame) -> DataFrame:
 
 
 CUSTOMER = Versioned(
+    CUSTOMERS,
     customer_versions,
+    SCHEMAS[CUSTOMERS],
     key="cst_key",
     made_at="cst_create_date",
     source_id="cst_id",
     details=("cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"),
 )
 PRODUCT = Versioned(
+    PRODUCTS,
     product_versions,
+    schema_of(schema_of(full_key=StringType()), SCHEMAS[PRODUCTS]),
     key="full_key",
     made_at="prd_start_dt",
     source_id="prd_id",
