@@ -1,0 +1,8 @@
+"""A sales warehouse on Spark: CRM and ERP files in, a checked star schema and its reports out."""
+
+from tierwright.feeds import FEEDS, Feed
+from tierwright.plans.gold import Star
+from tierwright.plans.warehouse import Warehouse
+from tierwright.session import build_session
+
+__all__ = ["FEEDS", "Feed", "Star", "Warehouse", "build_session"]

@@ -34,3 +34,12 @@ def without_prefix(key: Column, prefix: str = DEMOGRAPHIC_PREFIX) -> Column:
     """The key with one leading `prefix` removed, in whatever case it is written."""
     rest = F.substr(key, F.lit(len(prefix) + 1))
     return F.rtrim(F.when(has_prefix(key, prefix), rest).otherwise(key))
+
+
+def folded_customer_key(key: Column) -> Column:
+    """A customer number from any source, without case, punctuation or prefixes. Null if blank.
+
+    This forgives more than Silver does, and serves to find the keys that Silver keeps apart.
+    """
+    plain = F.regexp_replace(F.upper(key), r"[^\p{L}\p{N}]+", "")
+    return F.nullif(F.regexp_replace(plain, f"^({DEMOGRAPHIC_PREFIX})++", ""), F.lit(""))

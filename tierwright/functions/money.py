@@ -17,6 +17,11 @@ def line_value(quantity: Column, price: Column) -> Column:
     return quantity.cast("long") * price.cast("long")
 
 
+def expected_amount(quantity: Column, price: Column) -> Column:
+    """What a line should come to. A negative price is taken for a slip of the sign."""
+    return line_value(quantity, F.abs(price.cast("long")))
+
+
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
     """Integer division, truncated toward zero. Null when the divisor is zero."""
     return F.call_function("div", dividend.cast("long"), F.nullif(divisor, F.lit(0)).cast("long"))
@@ -27,8 +32,7 @@ def repaired_amount(amount: Column, quantity: Column, price: Column) -> Column:
 
     An amount too large for the money type becomes null rather than failing the load.
     """
-    expected = line_value(quantity, F.abs(price.cast("long")))
-    return F.coalesce(expected, F.when(amount > 0, amount)).try_cast(MONEY)
+    return F.coalesce(expected_amount(quantity, price), F.when(amount > 0, amount)).try_cast(MONEY)
 
 
 def repaired_price(amount: Column, quantity: Column, price: Column) -> Column:

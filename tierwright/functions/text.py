@@ -1,10 +1,16 @@
-"""Text rules. "Space" always means U+0020; tabs and no-break spaces are ordinary characters."""
+"""Text rules. "Space" means U+0020; only "white space" includes tabs and no-break spaces."""
+
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[\p{L}\p{N}]+"
 
+# The letters of the extended Latin blocks, and the same letters without their accents.
+_ACCENTED = "".join(map(chr, range(0xC0, 0x250)))
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all spaces."""
@@ -35,3 +41,14 @@ def words(text: Column) -> Column:
 def contains_word(text: Column, word: str) -> Column:
     """Whether `word` occurs as a whole word, in any case: 'M' is in 'm/f' but not in 'Male'."""
     return F.array_contains(words(text), F.lower(F.lit(word)))
+
+
+def tidied(text: Column) -> Column:
+    """The text with each run of white space as one space and none at its ends. Null if blank."""
+    return F.nullif(F.trim(F.regexp_replace(text, r"[\s\p{Z}]+", " ")), F.lit(""))
+
+
+def letters_only(text: Column) -> Column:
+    """A form for comparing names: their lower-case letters without accents. Null if there are none."""
+    unaccented = F.translate(F.lower(text), _ACCENTED, _UNACCENTED)
+    return F.nullif(F.regexp_replace(unaccented, r"\P{L}+", ""), F.lit(""))

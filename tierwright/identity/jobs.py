@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwright.feeds import CUSTOMERS
-from tierwright.identity import links
+from tierwright.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
+from tierwright.identity import golden, links
 from tierwright.sources.tables import read_raw
-from tierwright.workspace import read_star
+from tierwright.workspace import TODAY, read_star
 
 
 def match_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +16,18 @@ def match_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer numbers that share CRM ids, directly or through a chain of any length."""
     return links.id_clusters(read_raw(spark, data_dir, CUSTOMERS))
+
+
+def resolve_golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all CRM and ERP rows of each person into one record, despite broken keys and typos."""
+    return _resolve(spark, data_dir).people
+
+
+def golden_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each customer account to its golden record, with how sure the match is."""
+    return _resolve(spark, data_dir).accounts
+
+
+def _resolve(spark: SparkSession, data_dir: str) -> golden.Resolution:
+    tables = (read_raw(spark, data_dir, feed) for feed in (CUSTOMERS, DEMOGRAPHICS, LOCATIONS))
+    return golden.resolve(*tables, TODAY)

@@ -13,6 +13,12 @@ MODULES = (
     "tierwright.incremental.jobs",
     "tierwright.streaming.jobs",
     "tierwright.identity.jobs",
+    "tierwright.models.jobs",
+    "tierwright.probes.storage",
+    "tierwright.probes.rows",
+    "tierwright.probes.joins",
+    "tierwright.probes.rules",
+    "tierwright.probes.values",
 )
 
 
