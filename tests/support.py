@@ -3,12 +3,17 @@
 import math
 from collections import Counter
 from contextlib import contextmanager
+from unittest.mock import patch
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tierwright.feeds import FEEDS
+from tierwright.sources import files
 from tierwright.sources.tables import ARCHIVE_TABLE
 
 
@@ -20,9 +25,8 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order; doubles to nine digits."""
-    found = actual.toArrow()
     assert _columns(found) == _columns(expected)
     found_rows, expected_rows = _sorted_rows(found), _sorted_rows(expected)
     for (exact, doubles), (expected_exact, expected_doubles) in zip(found_rows, expected_rows):
@@ -32,6 +36,13 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert len(found_rows) == len(expected_rows)
 
 
+def table(spark, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A DataFrame of literal rows, passed through Arrow so that no Python worker has to start."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.fieldNames(), row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def bag(rows: DataFrame) -> Counter:
     """The rows as tuples, with their repeats, in no order."""
     return Counter(tuple(row) for row in rows.collect())
@@ -60,6 +71,24 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+class Crash(Exception):
+    """Stands in for the death of the application."""
+
+
+@contextmanager
+def crash_at_commit(place: str):
+    """Let commits whose marker path holds `place` die after writing their rows, before the marker."""
+    create_marker = files.create_marker
+
+    def dying(spark, path):
+        if place in unquote(path):
+            raise Crash(path)
+        create_marker(spark, path)
+
+    with patch.object(files, "create_marker", dying):
+        yield
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, f"list of {field.type.value_type}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierwright.feeds import SALES
 from tierwright.functions.dates import date_from_int
-from tierwright.functions.money import MONEY, MONEY_TOTAL, count_total, money_total
+from tierwright.functions.money import MONEY, count_total, money_total
 from tierwright.functions.text import printed_length
 from tierwright.operators.joins import lookup
 from tierwright.plans import silver

@@ -1,6 +1,7 @@
 """Turning the source systems' codes into the labels that reports show."""
 
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ COUNTRIES = {"DE": "Germany", "US": "United States", "USA": "United States", "":
 
 def label_of(code: Column, labels: Mapping[str, str]) -> Column:
     """Look a code up, ignoring case and outer spaces. Null if it is not listed."""
-    table = F.create_map(*(F.lit(text) for entry in labels.items() for text in entry))
+    table = F.expr(f"map{tuple(chain.from_iterable(labels.items()))}")
     return F.try_element_at(table, F.upper(F.trim(code)))
 
 

@@ -50,7 +50,8 @@ def restate_monthly_sales(
     lines = SalesLines(spark, f"{folder}/sales")
     totals = SalesTotals(spark, f"{folder}/monthly_sales", F.trunc("sls_order_dt", "month"))
     for batch in _batches_from_archive(spark, data_dir, SALES):
-        totals.add(batch, lines.merge(batch))
+        lines.merge(batch)
+        totals.add(batch, lines.added_by(batch))
     restated = totals.changes().where(F.isnotnull("delivered_on"))
     figures = ["added_lines", "added_sales", "total_lines", "total_sales"]
     return restated.select("delivered_on", F.col("period").alias("order_month"), *figures)

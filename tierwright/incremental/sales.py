@@ -31,15 +31,17 @@ class SalesLines:
     def read(self) -> DataFrame:
         return self.journal.read(self.TABLE, self.SCHEMA).drop("order_month")
 
-    def merge(self, batch: Batch) -> DataFrame:
-        """Insert the batch's lines that are not stored yet, and return just those.
-
-        Merging it again inserts nothing but returns the same lines, so that a step which follows
-        the merge can catch up after a failure between the two.
-        """
+    def merge(self, batch: Batch) -> None:
+        """Insert the batch's cleaned lines that are not stored yet."""
         if not self.journal.has(batch.label):
             with temporary_folder(self.spark) as scratch:
                 self._insert(batch, scratch)
+
+    def added_by(self, batch: Batch) -> DataFrame:
+        """The lines that merging the batch inserted, now or in an earlier run.
+
+        A step that follows the merge reads these, so it can catch up after a failure between the two.
+        """
         added = [part for part in self.journal.parts(self.TABLE) if part.label == batch.label]
         return self.journal.read(self.TABLE, silver.SCHEMAS[SALES], added)
 

@@ -46,12 +46,15 @@ def _centres(points: DataFrame, axes: list[str], segments: int) -> list[list[flo
     )
     with temporary_folder(spark) as scratch:
         cells = stage(cells.select("buyers", *axes).sortWithinPartitions(axes), scratch)
-        if cells.isEmpty():
-            return [[0.0] * len(axes)]
+        few = cells.select(axes).head(segments + 1)
+        if len(few) <= segments:
+            return sorted(map(list, few)) or [[0.0] * len(axes)]
         vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(cells)
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=segments, seed=seed, weightCol="buyers", maxIter=50, tol=0.01).fit(vectors)
+            k_means = KMeans(k=segments, weightCol="buyers", solver="row", maxIter=50, tol=0.01)
+            return k_means.setSeed(seed).fit(vectors)
 
-        best = min(concurrently(spark, fit, range(STARTS)), key=lambda run: run.summary.trainingCost)
+        runs = concurrently(spark, fit, range(STARTS))
+        best = min(runs, key=lambda run: run.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

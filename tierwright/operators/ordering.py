@@ -23,17 +23,20 @@ MIN_SLICE_ROWS = 1024
 
 
 def _sliced_sql(source: str, order: Sequence[str]) -> str:
-    """SQL that adds `_slice`: how many cuts a row is at or beyond, found by binary search."""
+    """SQL that adds `_slice`: the number of cuts before a row, found by binary search.
+
+    Each cut is the last row of its slice, so the slices are numbered from 0 without gaps.
+    """
     position = f"struct({', '.join(order)})"
     strides = ", ".join(str(MAX_SLICES >> shift) for shift in range(1, MAX_SLICES.bit_length()))
     cuts = f"""
-        SELECT sort_array(collect_list(_cut)) FROM (
+        SELECT sort_array(collect_set(_cut)) FROM (
             SELECT _cut FROM (SELECT {position} AS _cut FROM {source})
             WHERE xxhash64(_cut) % {MIN_SLICE_ROWS} = 0
             ORDER BY xxhash64(_cut), _cut
             LIMIT {MAX_SLICES - 1})"""
     search = f"""aggregate(array({strides}), 0, (passed, stride) ->
-        if(get(_cuts, passed + stride - 1) <= {position}, passed + stride, passed))"""
+        if(get(_cuts, passed + stride - 1) < {position}, passed + stride, passed))"""
     return f"""
         SELECT * EXCEPT (_cuts), coalesce({search}, 0) AS _slice
         FROM (SELECT *, ({cuts}) AS _cuts FROM {source})"""
@@ -51,10 +54,11 @@ def numbered_sql(source: str, columns: Sequence[str], number: str) -> str:
             SELECT *, row_number() OVER (PARTITION BY _slice ORDER BY {listed}) AS _place
             FROM ({_sliced_sql(source, columns)})),
         earlier AS (
-            SELECT _slice, sum(max(_place)) OVER (ORDER BY _slice) - max(_place) AS _rows
+            SELECT sum(max(_place)) OVER (ORDER BY _slice) - max(_place) AS _rows
             FROM placed GROUP BY _slice)
-        SELECT /*+ BROADCAST(earlier) */ _rows + _place AS {number}, {listed}
-        FROM placed LEFT JOIN earlier USING (_slice)"""
+        SELECT get((SELECT sort_array(collect_list(_rows)) FROM earlier), _slice) + _place
+            AS {number}, {listed}
+        FROM placed"""
 
 
 def numbered(rows: DataFrame, number: str) -> DataFrame:

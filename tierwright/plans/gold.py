@@ -16,11 +16,13 @@ from string import Formatter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwright.feeds import FEEDS, SALES, Feed
+from tierwright.feeds import FEEDS, Feed
 from tierwright.functions.codes import resolved_gender_sql
 from tierwright.functions.dates import calendar_sql
-from tierwright.operators.ordering import numbered_sql
+from tierwright.operators.ordering import numbered, numbered_sql
 from tierwright.plans import silver
+from tierwright.session import concurrently
+from tierwright.sources.scratch import stage
 
 # The columns of each Gold object, in order, and where each comes from.
 CUSTOMER_COLUMNS = {
@@ -66,15 +68,13 @@ def _select(columns: Mapping[str, str], source: str) -> str:
     return f"SELECT {listed} FROM {source}"
 
 
-def _dimension(key: str, columns: Mapping[str, str], source: str) -> str:
-    """Surrogate keys count rows by source id, and by the other columns where ids are equal."""
-    return numbered_sql(f"({_select(columns, source)})", list(columns), key)
-
-
-_CUSTOMER_SOURCES = """{customers}
+_CUSTOMER_ROWS = _select(
+    CUSTOMER_COLUMNS,
+    """{customers}
     LEFT JOIN {demographics} AS person ON person.cid = cst_key
-    LEFT JOIN {locations} AS place ON place.cid = cst_key"""
-_PRODUCT_SOURCES = "{products} LEFT JOIN {categories} ON id = cat_id"
+    LEFT JOIN {locations} AS place ON place.cid = cst_key""",
+)
+_PRODUCT_ROWS = _select(PRODUCT_COLUMNS, "{products} LEFT JOIN {categories} ON id = cat_id")
 _ORDER_DAYS = "(SELECT DISTINCT sls_order_dt FROM {sales} WHERE sls_order_dt IS NOT NULL)"
 # No join hints: both dimensions grow with the data. Adaptive execution broadcasts one that turns
 # out small, and otherwise splits the partitions of hot customers and products.
@@ -82,10 +82,11 @@ _MATCHED_SALES = """{sales}
     JOIN {dim_customer} ON source_customer_id = sls_cust_id
     JOIN {dim_product} ON prd_key = sls_prd_key"""
 
-# Each view's query. A placeholder is the name of a feed, for its Silver table, or of an earlier view.
+# Each view's query. A placeholder names a feed, for its Silver table, or an earlier view.
+# Surrogate keys count rows by source id, and by the other columns where ids are equal.
 VIEWS = {
-    "dim_customer": _dimension("customer_key", CUSTOMER_COLUMNS, _CUSTOMER_SOURCES),
-    "dim_product": _dimension("product_key", PRODUCT_COLUMNS, _PRODUCT_SOURCES),
+    "dim_customer": numbered_sql(f"({_CUSTOMER_ROWS})", list(CUSTOMER_COLUMNS), "customer_key"),
+    "dim_product": numbered_sql(f"({_PRODUCT_ROWS})", list(PRODUCT_COLUMNS), "product_key"),
     "dim_date": _select({"full_date": "sls_order_dt", **calendar_sql("sls_order_dt")}, _ORDER_DAYS),
     "fact_sales": _select(FACT_COLUMNS, _MATCHED_SALES),
 }
@@ -106,7 +107,11 @@ def fact_rows(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame)
 
 
 class Star:
-    """The Gold objects as lazy DataFrames, over the Silver rows that `silver_rows` gives a feed."""
+    """The Gold objects as DataFrames, over the Silver rows that `silver_rows` gives for a feed.
+
+    A dimension's rows are staged when it is first used. They are then joined together only once,
+    and Spark knows their real size before it decides how to join the sales to them.
+    """
 
     def __init__(self, spark: SparkSession, silver_rows: Callable[[Feed], DataFrame]):
         self.spark = spark
@@ -122,12 +127,12 @@ class Star:
     @cached_property
     def dim_customer(self) -> DataFrame:
         """CRM customers with their ERP birth date and country, both null without a match."""
-        return self._run(VIEWS["dim_customer"])
+        return numbered(stage(self._run(_CUSTOMER_ROWS)), "customer_key")
 
     @cached_property
     def dim_product(self) -> DataFrame:
         """The newest product versions, ended ones included, with their category details."""
-        return self._run(VIEWS["dim_product"])
+        return numbered(stage(self._run(_PRODUCT_ROWS)), "product_key")
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -137,7 +142,7 @@ class Star:
     @cached_property
     def fact_sales(self) -> DataFrame:
         """Sales with surrogate keys in place of natural ones. An undated sale has no date key."""
-        return fact_rows(self.silver(SALES), self.dim_customer, self.dim_product)
+        return self._run(VIEWS["fact_sales"])
 
     @cached_property
     def wide_sales(self) -> DataFrame:
@@ -154,9 +159,8 @@ class Star:
         return self.wide_sales.where(F.col("order_date").isNotNull())
 
     def _run(self, query: str) -> DataFrame:
-        names = {name for _, name, _, _ in Formatter().parse(query) if name}
-        inputs = {
-            name: self.silver(FEEDS[name]) if name in FEEDS else getattr(self, name)
-            for name in names
-        }
-        return self.spark.sql(query, **inputs)
+        names = [name for _, name, _, _ in Formatter().parse(query) if name]
+        return self.spark.sql(query, **dict(zip(names, concurrently(self.spark, self._input, names))))
+
+    def _input(self, name: str) -> DataFrame:
+        return self.silver(FEEDS[name]) if name in FEEDS else getattr(self, name)

@@ -31,6 +31,7 @@ from tierwright.feeds import (
 )
 from tierwright.functions import codes, dates, keys, money
 from tierwright.operators.ranking import first_per_key
+from tierwright.session import built_once
 
 LOAD_TIME = "dwh_create_date"
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
@@ -92,6 +93,7 @@ def table_name(feed: Feed) -> str:
     return "erp_loc_a101" if feed == LOCATIONS else feed.table
 
 
+@built_once
 def has_key(feed: Feed) -> Column:
     """Whether a raw row has all the columns that identify it. Blank text counts as present."""
     present = F.lit(True)
@@ -183,6 +185,7 @@ def products(raw: DataFrame) -> DataFrame:
     return PRODUCT.newest(raw).drop(PRODUCT.key)
 
 
+@built_once
 def sales_repairs() -> dict[str, Column]:
     """For each raw sales column that cleaning can change, its cleaned value."""
     figures = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwright.feeds import FEEDS, Feed
 from tierwright.plans import bronze, gold, silver
 from tierwright.session import concurrently
-from tierwright.sources import catalog
+from tierwright.sources import catalog, files
 from tierwright.sources.journal import Journal, Write
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
@@ -27,7 +27,7 @@ class Warehouse:
         if not f"{prefix}{BRONZE}".isidentifier():
             raise ValueError(f"{prefix!r} cannot start the name of a namespace")
         self.spark = spark
-        self.folder = folder
+        self.folder = folder = files.qualified(spark, folder)
         self.prefix = prefix
         self.bronze = bronze.Bronze(spark, f"{folder}/{BRONZE}")
         self.silver = Journal(spark, f"{folder}/{SILVER}")

@@ -11,6 +11,8 @@ from tierwright.reports.measures import line_count, revenue
 SKETCH_BITS = 14
 # A quantile's position among n values is off by at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Below this, an amount with cents has at most 15 digits.
+EXACT_AS_DOUBLE = 10**13
 
 
 def buyer_sketches(dated_sales: DataFrame) -> DataFrame:
@@ -33,18 +35,21 @@ def buyer_estimates(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(
     wide_sales: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Per country and percentile, the value of an order that lies very near that percentile.
-
-    The sketch keeps 15 significant digits of a value.
-    """
+    """Per country and percentile, the value of an order that lies very near that percentile."""
+    orders = wide_sales.groupBy("order_number", "customer_key", "country").agg(revenue())
     fractions = [percentile / 100 for percentile in percentiles]
-    quantiles = F.percentile_approx("revenue", fractions, QUANTILE_ACCURACY)
-    return (
-        wide_sales.groupBy("order_number", "customer_key", "country")
-        .agg(revenue())
-        .groupBy("country")
-        .agg(F.count("*").alias("order_count"), quantiles.alias("order_value"))
+    sketched = F.percentile_approx("revenue", fractions, QUANTILE_ACCURACY)
+    quantiles = (
+        orders.groupBy("country")
+        .agg(F.count("*").alias("order_count"), sketched.alias("sketched"))
         .withColumn("percentile", F.lit(list(percentiles)))
-        .select("country", "order_count", F.inline(F.arrays_zip("percentile", "order_value")))
-        .select("country", "percentile", "order_count", "order_value")
+        .select("country", "order_count", F.inline(F.arrays_zip("percentile", "sketched")))
+    )
+    # The sketch holds doubles. A value with more digits than they keep is looked up again.
+    huge = orders.where(F.abs("revenue") >= EXACT_AS_DOUBLE).selectExpr("country AS home", "revenue")
+    same_order = F.expr("country <=> home AND double(sketched) = double(revenue)")
+    return (
+        quantiles.join(huge, same_order, "left")
+        .groupBy("country", "percentile", "order_count")
+        .agg(F.min(F.coalesce("revenue", "sketched")).alias("order_value"))
     )

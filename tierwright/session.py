@@ -1,10 +1,11 @@
-"""Starting a Spark session, and running independent Spark jobs side by side in it."""
+"""Starting a Spark session, and keeping it busy: jobs side by side, expressions built once."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -17,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when that costs a later stage a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column operation slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -41,3 +44,18 @@ def concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Keep the column expressions that a function builds, for as long as their JVM lives.
+
+    Each column operation is a call into the JVM. That adds up to seconds when long expressions are
+    built again for every batch. Callers must not change what they get.
+    """
+    for_jvm = cache(lambda gateway, *arguments: build(*arguments))
+
+    @wraps(build)
+    def kept(*arguments) -> Result:
+        return for_jvm(SparkContext._gateway, *arguments)
+
+    return kept

@@ -18,6 +18,7 @@ from tierwright.feeds import FEEDS, Feed
 from tierwright.functions.fields import CHECKED_TYPES, field_fault, field_value
 from tierwright.functions.text import is_blank
 from tierwright.operators.joins import union_all
+from tierwright.session import built_once
 from tierwright.sources.landing import FILE_KEY, file_identity
 from tierwright.sources.scratch import stage
 
@@ -65,7 +66,7 @@ def place_lines(checked: DataFrame, folder: str) -> DataFrame:
     splits = (
         lines.groupBy(split_key)
         .agg(F.min("_position").alias("_start"), F.count("*").alias("_lines"))
-        .withColumns(file_identity(F.col("uri")))
+        .withColumns(file_identity("uri"))
         .select(*split_key, "delivered_on", "file_name", offset.alias("_offset"))
     )
     placed = lines.join(stage(splits, folder), split_key)
@@ -80,14 +81,10 @@ def read_lines(spark: SparkSession, paths: Mapping[Feed, Sequence[str]], folder:
 
 def accepted_rows(lines: DataFrame, feed: Feed, *extra: str) -> DataFrame:
     """The typed rows of a feed among checked lines, followed by the line columns in `extra`."""
-    values = [
-        field_value(F.get("_fields", position), field.dataType).alias(field.name)
-        for position, field in enumerate(feed.schema)
-    ]
     return (
         lines.where((F.col("feed") == feed.name) & _is_accepted())
         .withColumn("_fields", F.split("line_text", ","))
-        .select(*values, *extra)
+        .select(*_values(feed), *extra)
     )
 
 
@@ -106,6 +103,7 @@ def line_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+@built_once
 def _is_skipped() -> Column:
     return (F.col("line_no") == 1) | is_blank(F.col("line_text"))
 
@@ -118,10 +116,19 @@ def _is_rejected() -> Column:
     return ~_is_skipped() & F.isnotnull("reason")
 
 
+@built_once
+def _values(feed: Feed) -> list[Column]:
+    return [
+        field_value(F.get("_fields", position), field.dataType).alias(field.name)
+        for position, field in enumerate(feed.schema)
+    ]
+
+
 def _fault(reason: Column, column: str | None = None) -> Column:
     return F.struct(reason.alias("reason"), F.lit(column).cast("string").alias("bad_column"))
 
 
+@built_once
 def _first_fault(feed: Feed) -> Column:
     """A wrong number of fields, or else the leftmost unreadable field; null for a sound line."""
     fault = F.when(F.size("_fields") != len(feed.schema), _fault(F.lit("field_count")))

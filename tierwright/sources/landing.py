@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tierwright.feeds import FEEDS, Feed
 from tierwright.operators.joins import union_all
+from tierwright.session import built_once
 from tierwright.sources import files
 
 FILE_KEY = ["feed", "delivered_on", "file_name"]
 LINES_PER_PIECE = 1_000_000
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _PIECE = r"/piece=(-?[0-9]+)-[0-9]+/[^/]+$"
 _NAME_FOLDER = r"/file_name=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)$"
 _DAY_FOLDER = r"[/=]([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
@@ -77,8 +78,9 @@ def hand_over(spark: SparkSession, restored: str, watched: str, day: date) -> No
         files.move(spark, delivery_folder(restored, day), delivery_folder(watched, day))
 
 
-def file_identity(uri: Column) -> dict[str, Column]:
-    """What the address of a plain file or of a piece says about the delivered file."""
+@built_once
+def file_identity(uri: str) -> dict[str, Column]:
+    """What the column `uri`, the address of a plain file or a piece, says about the delivered file."""
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     is_piece = path.rlike(_PIECE)
     whole = F.regexp_replace(path, _PIECE, "")
@@ -98,7 +100,7 @@ def list_files(spark: SparkSession, locations: Mapping[Feed, str]) -> DataFrame:
         reader.load(location).select(F.lit(feed.name).alias("feed"), "_metadata.file_path")
         for feed, location in locations.items()
     )
-    described = found.withColumns(file_identity(F.col("file_path")))
+    described = found.withColumns(file_identity("file_path"))
     return described.select(*FILE_KEY, "file_path").distinct()
 
 

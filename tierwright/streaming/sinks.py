@@ -105,7 +105,8 @@ class DailySalesSink(SilverSalesSink):
         self.totals = SalesTotals(spark, f"{folder}/daily", F.col("sls_order_dt"))
 
     def apply(self, batch: Batch) -> None:
-        self.totals.add(batch, self.lines.merge(batch))
+        super().apply(batch)
+        self.totals.add(batch, self.lines.added_by(batch))
 
     def read(self) -> DataFrame:
         return self.totals.read().toDF("order_date", "line_count", "units", "revenue")
@@ -131,8 +132,9 @@ class FactSink(SilverSalesSink):
         self.dimensions = [self.journal.read(*table) for table in self.DIMENSION_KEYS.items()]
 
     def apply(self, batch: Batch) -> None:
-        sales = self.lines.merge(batch)
+        super().apply(batch)
         if not self.journal.has(batch.label):
+            sales = self.lines.added_by(batch)
             dim_customer, dim_product = self.dimensions
             customers = dim_customer.withColumnRenamed("source_customer_id", "cst_id")
             self.journal.commit(
