@@ -15,8 +15,8 @@ INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
 
 IDS = [None, -5, 0, 2**63 - 1, -(2**63), *range(1, 30)]
 NUMBERS = [f"K{n}" for n in range(40)] + ["", "  ", " K1", "K1 ", "k1", "K2\t", "Ｋ3", "𝒦4", None]
-NAMES = [None, "", " ", "Ann", " Ann", "Ann ", "ANN", "Anna", "\tBo", "Bo\u00a0", "Zoë", "Zoe\u0308"]
-NAMES += ["𝒜nn", "ΟΔΟΣ", "İpek", "x" * 300, "x" * 299 + "y"]
+NAMES = [None, "", " ", "Ann", " Ann", "Ann ", "ANN", "Anna", "\tBo", "Bo\u00a0"]
+NAMES += ["Zoë", "Zoe\u0308", "𝒜nn", "ΟΔΟΣ", "İpek", "x" * 300, "x" * 299 + "y"]
 SHORT_KEYS = [f"P{n}" for n in range(14)] + ["", "p1", "P1\t"]
 FULL_KEYS = [f"{cat}-{key}" for cat in ("AA-BB", "CC-DD") for key in SHORT_KEYS]
 FULL_KEYS += [None, "", "AA", " AA-BB-P1", "AA-BB-P1  ", "AA-BB_P2", "ZZ-ZZ-P3"]
@@ -26,29 +26,25 @@ BIRTHS += [date(2025, 1, 2)]
 MOMENTS = [None, datetime(2023, 1, 1), datetime(2023, 1, 1, 23, 59, 59), datetime(2023, 1, 2)]
 MOMENTS += [datetime(2023, 3, 12, 2, 30), datetime(2024, 2, 29, 12), datetime(2024, 12, 1)]
 INT_DAYS = [20230101, 20230102, 20230131, 20230228, 20240101, 20240229, 20240401, 20240705] * 3
-INT_DAYS += [None, 0, 20230229, 20231301, 20230100, 2023011, 202301011, -1234567, -20230101, INT_MIN]
+INT_DAYS += [None, 0, 20230229, 20231301, 20230100, 2023011, 202301011]
+INT_DAYS += [-1234567, -20230101, INT_MIN]
 FIGURES = [1, 2, 3, 7, 10, 20, 100] * 3 + [None, 0, -1, -7, 50_000, INT_MAX, INT_MIN]
 GENDERS = [None, "", "F", "M", " m ", "f", "Male", "FEMALE", "M/F", "Mä", "M\u00a0"]
+LINES = [None, "M ", "r", "S", " T", "Z"]
+COUNTRIES = [None, "", " ", "DE", "de ", "US", "usa", " Peru", "DE\t"]
+ORDERS = [f"O{n}" for n in range(60)] + [None, "", " O1", "O1 ", "o1"]
+SOLD_KEYS = SHORT_KEYS + [None, " P1 ", "unknown"]
+PREFIXED = NUMBERS + ["NASK1", "nasK2 ", "NASNASK3", " NASK4", "NAS"]
+CATEGORY_IDS = ["AA_BB", " AA_BB ", "CC_DD", "EE_FF", None]
 
+# For each feed: its number of rows, and the values to draw from for each column.
 POOLS = {
     CUSTOMERS: (110, [IDS, NUMBERS, NAMES, NAMES, [None, "M", " S ", ""], GENDERS, DAYS]),
-    PRODUCTS: (45, [IDS, FULL_KEYS, NAMES, FIGURES, [None, "M ", "r", "S", " T", "Z"], MOMENTS, MOMENTS]),
-    SALES: (
-        500,
-        [
-            [f"O{n}" for n in range(60)] + [None, "", " O1", "O1 ", "o1"],
-            SHORT_KEYS + [None, " P1 ", "unknown"],
-            IDS + [1] * 15,
-            *[INT_DAYS] * 3,
-            *[FIGURES] * 3,
-        ],
-    ),
-    LOCATIONS: (
-        70,
-        [NUMBERS + ["K-1", "-K-2 -", "-"], [None, "", " ", "DE", "de ", "US", "usa", " Peru", "DE\t"]],
-    ),
-    DEMOGRAPHICS: (70, [NUMBERS + ["NASK1", "nasK2 ", "NASNASK3", " NASK4", "NAS"], BIRTHS, GENDERS]),
-    CATEGORIES: (6, [["AA_BB", " AA_BB ", "CC_DD", "EE_FF", None], NAMES[:5], NAMES[:5], ["Yes", None]]),
+    PRODUCTS: (45, [IDS, FULL_KEYS, NAMES, FIGURES, LINES, MOMENTS, MOMENTS]),
+    SALES: (500, [ORDERS, SOLD_KEYS, IDS + [1] * 15, *[INT_DAYS] * 3, *[FIGURES] * 3]),
+    LOCATIONS: (70, [NUMBERS + ["K-1", "-K-2 -", "-"], COUNTRIES]),
+    DEMOGRAPHICS: (70, [PREFIXED, BIRTHS, GENDERS]),
+    CATEGORIES: (6, [CATEGORY_IDS, NAMES[:5], NAMES[:5], ["Yes", None]]),
 }
 UNREADABLE = [" 7", "7 ", "+7", "007", "7.0", "1e3", "٣", "2147483648", "9223372036854775808", "-"]
 UNREADABLE += ["2023-02-30", "2023-1-5", "2023-01-05T10:00:00", "2023-01-05 24:00:00", '"', "7\r"]
@@ -62,7 +58,8 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in schemas.items():
         rows = [dict(zip(schema.fieldNames(), row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

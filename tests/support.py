@@ -77,7 +77,7 @@ class Crash(Exception):
 
 @contextmanager
 def crash_at_commit(place: str):
-    """Let commits whose marker path holds `place` die after writing their rows, before the marker."""
+    """Let commits whose marker path holds `place` die between their rows and their marker."""
     create_marker = files.create_marker
 
     def dying(spark, path):

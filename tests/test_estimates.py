@@ -78,9 +78,11 @@ def test_the_sample_has_all_sales_of_its_customers(spark, data_dir):
 
 def test_the_sample_is_even_and_survives_growth(spark):
     def chosen(count):
-        return {row[0] for row in customer_sample(spark.range(count).toDF("sls_cust_id"), 0.1).collect()}
+        sales = spark.range(count).toDF("sls_cust_id")
+        return {row.sls_cust_id for row in customer_sample(sales, 0.1).collect()}
 
     ids = chosen(40_000)
     assert chosen(10_000) == {n for n in ids if n < 10_000}
     for group in (range(40_000), range(20_000), range(0, 40_000, 2), range(0, 40_000, 10)):
-        assert abs(len(ids.intersection(group)) - len(group) / 10) <= 1 + 1.5 * math.sqrt(len(group))
+        surplus = len(ids.intersection(group)) - len(group) / 10
+        assert abs(surplus) <= 1 + 1.5 * math.sqrt(len(group))

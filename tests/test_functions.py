@@ -112,7 +112,7 @@ def test_a_year_of_life_is_complete_on_the_birthday(spark):
 def test_calendar_fields_hold_on_a_day_that_the_time_zone_skipped(spark):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
         days = table(spark, [(date(2011, 12, 30),), (date(2024, 1, 7),)], "d date")
-        assert [tuple(row) for row in days.select(*dates.calendar_fields("d").values()).collect()] == [
+        assert days.select(*dates.calendar_fields("d").values()).collect() == [
             (20111230, 2011, 4, 12, "December", 30, 6, "Friday"),
             (20240107, 2024, 1, 1, "January", 7, 1, "Sunday"),
         ]
@@ -143,7 +143,10 @@ def test_names_compare_without_case_accents_or_spacing(spark):
         (DateType(), {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "0000-01-01"]),
         (
             TimestampNTZType(),
-            {"2024-01-05": datetime(2024, 1, 5), "2024-01-05 23:59:59": datetime(2024, 1, 5, 23, 59, 59)},
+            {
+                "2024-01-05": datetime(2024, 1, 5),
+                "2024-01-05 23:59:59": datetime(2024, 1, 5, 23, 59, 59),
+            },
             ["2024-01-05T10:00:00", "2024-01-05 24:00:00", "2024-01-05 10:00:60", "2024-01-05 "],
         ),
     ],
@@ -151,4 +154,4 @@ def test_names_compare_without_case_accents_or_spacing(spark):
 def test_fields_must_have_the_exact_form(spark, kind, readable, unreadable):
     check(spark, lambda value: fields.field_value(value, kind), readable)
     verdicts = dict.fromkeys(readable, True) | dict.fromkeys(unreadable, False)
-    check(spark, lambda value: fields.field_fault(value, kind).isNull(), verdicts)
+    check(spark, lambda value: fields.is_readable(value, kind), verdicts)

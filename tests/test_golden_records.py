@@ -29,7 +29,8 @@ def resolution(spark):
     first_names = [word(5) for _ in range(40)]
     for number in range(PEOPLE):
         first, last, gender = chance.choice(first_names), word(8), chance.choice("FM")
-        born, country = date(1960, 1, 1) + timedelta(chance.randrange(9000)), chance.choice(["US", "DE"])
+        born = date(1960, 1, 1) + timedelta(chance.randrange(9000))
+        country = chance.choice(["US", "DE"])
         add(number, first, last, gender, date(1900, 1, 1) if number > 1000 else born, country)
         if number < TWINS:
             typo = chance.choice([last.upper(), last[:3] + last[4:], last + "y"])
@@ -42,7 +43,8 @@ def resolution(spark):
         (7000, "K7001", "Unrelated", "Sharesanid", "S", "M", OLD),
     ]
     births += [("nasNASK7000", date(1980, 5, 5), " female"), ("K7000", date(2090, 1, 1), None)]
-    places += [("K-70-00", "U.S."), ("K7000 ", "usa"), ("K7000", "DE"), ("K-9999", ""), (None, "DE")]
+    places += [("K-70-00", "U.S."), ("K7000 ", "usa"), ("K7000", "DE")]
+    places += [("K-9999", ""), (None, "DE")]
     feeds = zip((crm, births, places), (CUSTOMERS, DEMOGRAPHICS, LOCATIONS))
     found = resolve(*(table(spark, rows, feed.schema) for rows, feed in feeds), date(2025, 1, 1))
     people = {row.person_id: row for row in found.people.collect()}

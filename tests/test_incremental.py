@@ -22,7 +22,7 @@ OCTOBER, NOVEMBER = date(2024, 10, 1), date(2024, 11, 1)
 
 
 def customers(spark, *versions):
-    rows = [(id_, key, name, None, None, None, date(year, 1, 1)) for id_, key, name, year in versions]
+    rows = [(*identity, None, None, None, date(year, 1, 1)) for *identity, year in versions]
     return table(spark, rows, CUSTOMERS.schema)
 
 
@@ -47,7 +47,8 @@ def test_only_a_newer_version_changes_a_customer(spark, folder):
     newest = NewestVersions(spark, folder, silver.CUSTOMER)
     known = [(1, "A", "same", 2020), (2, "B", "current", 2020), (3, "C", "outdated", 2020)]
     newest.merge(initial(customers(spark, *known)))
-    raw = customers(spark, known[0], (2, "B", "stale", 2019), (3, "C ", "new", 2021), (4, "D", "", 1990))
+    sent = [known[0], (2, "B", "stale", 2019), (3, "C ", "new", 2021), (4, "D", "", 1990)]
+    raw = customers(spark, *sent)
     crash_then_repeat(lambda: newest.merge(delivery(OCTOBER, raw)), newest.read)
     newest.merge(delivery(NOVEMBER, raw))
     assert sorted(newest.read().select("cst_key", "cst_firstname", "changed_on").collect()) == [
@@ -98,8 +99,8 @@ def test_a_release_is_final(spark, folder):
     assert parked.waiting().select("sls_ord_num").collect() == [("O3",)]
 
 
-@pytest.mark.parametrize("crashing_table", ["lines", "daily"])
-def test_a_stream_that_dies_within_a_batch_loses_and_repeats_nothing(spark, tmp_path, crashing_table):
+@pytest.mark.parametrize("dies_at", ["lines", "daily"])
+def test_a_stream_that_dies_within_a_batch_loses_and_repeats_nothing(spark, tmp_path, dies_at):
     inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "store")
 
     def catch_up():
@@ -110,7 +111,7 @@ def test_a_stream_that_dies_within_a_batch_loses_and_repeats_nothing(spark, tmp_
     sales(spark, ("O1", 1, 20240105), ("O2", 1, 0)).write.parquet(f"{inbox}/first")
     catch_up()
     sales(spark, ("O1 ", 1, 20240105), ("O3", 1, 20240105)).write.parquet(f"{inbox}/second")
-    with crash_at_commit(f"/{crashing_table}/"), pytest.raises(StreamingQueryException):
+    with crash_at_commit(f"/{dies_at}/"), pytest.raises(StreamingQueryException):
         catch_up()
     assert catch_up() == Counter([(date(2024, 1, 5), 2, 2, 10), (None, 1, 1, 5)])
 

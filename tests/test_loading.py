@@ -41,7 +41,10 @@ def test_line_numbers_run_on_across_the_splits_of_a_large_file(spark, folder, tm
     paths = [
         deliver(tmp_path / name, "".join(f"{n},Peru\n" for n in range(1, 5001))) for name in "ab"
     ]
-    small_splits = {"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "7000",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with settings(spark, small_splits):
         lines = delimited.read_lines(spark, {LOCATIONS: paths}, folder)
     assert bag(lines.select("file_name", "line_no", "line_text")) == Counter(

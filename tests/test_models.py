@@ -54,7 +54,8 @@ def test_repeat_purchase(sample):
 
     outcome = found.bought_again
     assert beats_every_constant(outcome, found.probability)
-    assert area_under_curve(outcome, found.probability) > area_under_curve(outcome, -found.recency_days)
+    by_recency = area_under_curve(outcome, -found.recency_days)
+    assert area_under_curve(outcome, found.probability) > by_recency
     blind = repeat_probabilities(sales.where(F.col("sls_order_dt") < CUTOFF), CUTOFF)
     assert np.allclose(frame(blind, "sls_cust_id").probability, found.probability, atol=1e-5)
 
@@ -65,22 +66,24 @@ def test_a_history_too_short_to_learn_from_gives_even_odds(spark):
     assert found.collect() == [(1, 1, 1, False, 0.5)]
 
 
-def test_late_shipment(sample):
+def test_late_shipment(spark, sample):
     sales, order = sample("wide_sales"), ["order_number", "customer_key"]
     found = frame(late_probabilities(sales, CUTOFF), *order)
 
     lines = sales.dropna(subset=["order_date", "ship_date", "due_date"]).toArrow().to_pandas()
     orders = lines.assign(late=lines.ship_date > lines.due_date).groupby(order)
-    new = orders.agg({"order_date": "min", "due_date": "min", "late": "max"}).query("order_date >= @CUTOFF")
+    orders = orders.agg({"order_date": "min", "due_date": "min", "late": "max"})
+    new = orders[orders.order_date >= CUTOFF]
     assert list(found.was_late) == list(new.late)
     assert list(found.promised_days) == [wait.days for wait in new.due_date - new.order_date]
 
     outcome = found.was_late
     assert beats_every_constant(outcome, found.probability)
-    assert area_under_curve(outcome, found.probability) > area_under_curve(outcome, -found.promised_days)
+    by_promise = area_under_curve(outcome, -found.promised_days)
+    assert area_under_curve(outcome, found.probability) > by_promise
     is_new = pd.MultiIndex.from_frame(lines[order]).isin(new.index)
     lines.loc[is_new, "ship_date"] = date(2030, 1, 1)
-    blind = late_probabilities(sales.sparkSession.createDataFrame(pa.table(lines), sales.schema), CUTOFF)
+    blind = late_probabilities(spark.createDataFrame(pa.table(lines), sales.schema), CUTOFF)
     assert np.allclose(frame(blind, *order).probability, found.probability, atol=1e-5)
 
 
@@ -91,7 +94,8 @@ def test_recommendations_beat_the_best_sellers(sample):
     history = lines[lines.sls_order_dt < CUTOFF]
     owned = history.groupby("sls_cust_id").sls_prd_key.agg(set)
     later = lines[lines.sls_order_dt >= CUTOFF].groupby("sls_cust_id").sls_prd_key.agg(set)
-    popular = history.groupby("sls_prd_key").sls_cust_id.nunique().sort_values(ascending=False).index
+    buyers = history.groupby("sls_prd_key").sls_cust_id.nunique()
+    popular = buyers.sort_values(ascending=False).index
 
     hits = baseline_hits = 0
     assert set(found.sls_cust_id) == set(owned.index)
@@ -151,7 +155,8 @@ def test_product_lines_are_learned_from_other_products(sample):
     key = labelled[labelled.prd_line != "Road"].prd_key.mode()[0]
     relabelled = F.when(F.col("prd_key") == key, "Road").otherwise(F.col("prd_line"))
     again = frame(suggested_lines(products.withColumn("prd_line", relabelled)), "product_key")
-    assert list(again[again.prd_key == key].confidence) == list(found[found.prd_key == key].confidence)
+    own = found.prd_key == key
+    assert list(again[own].confidence) == list(found[own].confidence)
 
 
 def test_a_product_line_needs_some_other_labelled_product(sample):
@@ -159,7 +164,7 @@ def test_a_product_line_needs_some_other_labelled_product(sample):
     products = sample("gold_dim_product").where("product_key IN (100, 200)")
     blank = {name: F.lit(None).cast("string") for name in ("product_name", "cat", "subcat")}
     found = suggested_lines(products.withColumns({"prd_line": only_label, **blank}))
-    assert sorted(found.select("product_key", "predicted_line").collect()) == [(100, None), (200, "Road")]
+    assert dict(found.select("product_key", "predicted_line").collect()) == {100: None, 200: "Road"}
 
 
 def test_segments_are_as_tight_as_plain_k_means(sample):

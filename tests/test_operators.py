@@ -33,9 +33,8 @@ def slices(request, monkeypatch):
 def test_numbering_equals_one_global_window(spark, chance, slices):
     ids = [None] * 40 + [5] * 40 + [-(2**63), 2**63 - 1, *range(40)]
     names = [None, "", "a", "B", "é", "Ｚ", "𝒜", *map(str, range(20))]
-    rows = table(
-        spark, [(chance.choice(ids), chance.choice(names)) for _ in range(3000)], "id long, name string"
-    )
+    drawn = [(chance.choice(ids), chance.choice(names)) for _ in range(3000)]
+    rows = table(spark, drawn, "id long, name string")
     expected = rows.select(F.row_number().over(Window.orderBy("id", "name")), "*")
     assert bag(ordering.numbered(rows.repartition(7), "n")) == bag(expected)
 
@@ -62,7 +61,8 @@ def test_components_follow_long_chains_and_hubs(spark, chance):
 
     found = defaultdict(set)
     useless = [(-1, -1), (None, nodes[0]), edges[0][::-1]]
-    for node, component in connected_components(table(spark, edges + useless, "x int, y int")).collect():
+    links = table(spark, edges + useless, "x int, y int")
+    for node, component in connected_components(links).collect():
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
@@ -86,7 +86,7 @@ def test_near_texts_misses_no_pair(spark, chance, small_block):
             word = word[:at] + chance.choice(["", *letters]) + word[at + chance.randint(0, 1) :]
         return word
 
-    seeds = ["".join(chance.choices(letters, k=length)) for length in (0, 1, 3, 4, 5, 7, 11, 16, 29)]
+    seeds = ["".join(chance.choices(letters, k=n)) for n in (0, 1, 3, 4, 5, 7, 11, 16, 29)]
     rows = [(chance.randint(0, 1), mistyped(seed)) for seed in seeds for _ in range(60)]
     expected = Counter(
         (block, frozenset((one, other)), distance)
@@ -130,16 +130,16 @@ def test_as_of_join_takes_the_latest_change_up_to_the_day(spark, chance):
         return date(2024, 1, 1) + timedelta(chance.randrange(30))
 
     costs = {(chance.choice("aaab"), day()): chance.choice([None, 1, 2, 3]) for _ in range(25)}
-    rows = [(chance.choice([*"aabc", None]), chance.choice([day(), day(), None])) for _ in range(200)]
+    keys = [*"aabc", None]
+    rows = [(chance.choice(keys), chance.choice([day(), day(), None])) for _ in range(200)]
 
     def cost_on(key, when):
         earlier = [start for k, start in costs if k == key and when and start <= when]
         return costs[key, max(earlier)] if earlier else None
 
     changes = [(*start, cost) for start, cost in costs.items()] + [("a", None, 9)]
-    found = as_of_join(
-        table(spark, rows, "k string, d date"), table(spark, changes, "k string, d date, c int"), "k", "d"
-    )
+    asked = table(spark, rows, "k string, d date")
+    found = as_of_join(asked, table(spark, changes, "k string, d date, c int"), "k", "d")
     assert bag(found) == Counter((*row, cost_on(*row)) for row in rows)
 
 

@@ -88,13 +88,15 @@ def test_refresh_builds_the_star(spark, folder, locations):
         spark.catalog.setCurrentDatabase("default")
 
 
-def test_views_show_silver_as_it_is_when_read(spark, folder, locations):
+def test_views_follow_silver_and_stored_gold_does_not(spark, folder, locations):
     warehouse = reopen(spark, folder)
     warehouse.refresh(locations, RUN_TIME)
     assert bag(warehouse.read("gold", "fact_sales")) == FACT
+    warehouse.store_gold()
     only_one = table(spark, [(7, "K1", "Ann", "Lee", "M", "F", None)], CUSTOMERS.schema)
     warehouse.replace_silver(CUSTOMERS, only_one, RUN_TIME)
     assert [row[:2] for row in warehouse.read("gold", "fact_sales").collect()] == [("O1", 1)]
+    assert bag(warehouse.read("gold", "stored_fact_sales")) == FACT
 
 
 def test_a_crashed_refresh_is_finished_by_running_it_again(spark, folder, locations, tmp_path):
@@ -114,6 +116,11 @@ def test_a_crashed_refresh_is_finished_by_running_it_again(spark, folder, locati
     assert warehouse.bronze_rows(SALES).count() == 5
     assert warehouse.read("gold", "fact_sales").count() == FACT.total() + 1
 
+    (tmp_path / "landing/sales/third.csv").write_text("HEADER\nO6,X1,7,20240230,,,5,1,5")
+    with pytest.raises(ValueError, match="20240230"):
+        warehouse.refresh(locations, RUN_TIME, strict=True)
+    assert warehouse.read("gold", "fact_sales").count() == FACT.total() + 1
+
 
 def test_strict_rebuild_keeps_silver_when_a_date_is_impossible(spark, folder, tmp_path):
     def rebuild(name, day):

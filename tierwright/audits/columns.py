@@ -65,7 +65,7 @@ def code_spellings(rows: DataFrame, column: str, rule: Callable[[Column], Column
 
 
 def profile(tables: Mapping[str, DataFrame], width: int = SOURCE_TEXT_WIDTH) -> DataFrame:
-    """Per column of each table: nulls and exact distinct values, and for text its spacing and width.
+    """Per column of each table: nulls, exact distinct values, and the spacing and width of text.
 
     Each table is scanned once. Values are counted before they are shuffled, and the text checks run
     once per distinct value.
@@ -107,10 +107,10 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
         values = rows.select(F.col(column).alias("value")).dropna()
         (candidates,) = values.freqItems(["value"], share).first()
         candidate = F.when(F.col("value").isin(candidates), F.col("value").cast("string"))
-        counts = values.groupBy(candidate.alias("key_value")).count()
+        counts = values.groupBy(candidate).count().toDF("key_value", "count_estimate")
         together = counts.agg(
-            F.collect_list(F.struct("key_value", F.col("count").alias("count_estimate"))).alias("all"),
-            F.sum("count").alias("column_rows"),
+            F.collect_list(F.struct(*counts.columns)).alias("all"),
+            F.sum("count_estimate").alias("column_rows"),
         )
         return together.select(F.lit(column).alias("column_name"), F.inline("all"), "column_rows")
 
@@ -124,7 +124,8 @@ def _value_counts(table: str, rows: DataFrame) -> DataFrame:
     cells = []
     for position, field in enumerate(rows.schema):
         value, nothing = F.col(field.name), F.lit(None)
-        number, text = (value, nothing) if isinstance(field.dataType, IntegralType) else (nothing, value)
+        is_number = isinstance(field.dataType, IntegralType)
+        number, text = (value, nothing) if is_number else (nothing, value)
         cells.append(F.struct(F.lit(position), number.cast("long"), text.cast("string")))
     counts = (
         rows.select(F.inline(F.array(*cells)).alias("position", "number", "text"))

@@ -17,16 +17,14 @@ SOURCE_JOINS = {
 
 
 def key_counts(**sides: DataFrame) -> DataFrame:
-    """Per non-null `key_value`, its rows in each one-column table, under that table's keyword.
+    """Per `key_value`, its rows in each one-column table, under that table's keyword.
 
     This is one aggregation and no join, so a key that repeats on both sides multiplies nothing.
+    Null matches nothing, and gets counts of 0.
     """
-    tagged = union_all(
-        keys.toDF("key_value").dropna().withColumn("side", F.lit(name))
-        for name, keys in sides.items()
-    )
-    counts = [F.count_if(F.col("side") == name).alias(name) for name in sides]
-    return tagged.groupBy("key_value").agg(*counts)
+    tagged = union_all(keys.toDF(name) for name, keys in sides.items())
+    counts = [F.count(name).alias(name) for name in sides]
+    return tagged.groupBy(F.coalesce(*sides).alias("key_value")).agg(*counts)
 
 
 def join_fanout(star: Star) -> DataFrame:

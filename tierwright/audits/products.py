@@ -9,7 +9,7 @@ from tierwright.plans import silver
 
 
 def version_issues(raw: DataFrame) -> DataFrame:
-    """The raw versions whose period is missing, reversed, left open, overlapping or before a gap."""
+    """Raw versions whose period is missing, reversed, left open, overlapping or before a gap."""
     key = ["full_key", "prd_start_dt"]
     versions = silver.product_versions(raw)
     starts = versions.select(key).dropna().distinct()

@@ -13,7 +13,7 @@ from tierwright.plans import silver
 
 def date_states(raw: DataFrame) -> DataFrame:
     """Per date column and way of being unusable: its number of raw values, and their range."""
-    parsed = raw.withColumns({f"{name}_day": date_from_int(F.col(name)) for name in silver.SALES_DATES})
+    days = {f"{column}_day": date_from_int(F.col(column)) for column in silver.SALES_DATES}
 
     def classed(column: str) -> Column:
         number, day = F.col(column), F.col(f"{column}_day")
@@ -25,10 +25,12 @@ def date_states(raw: DataFrame) -> DataFrame:
             .when(printed_length(number) != 8, "wrong_length")
             .otherwise("impossible")
         )
-        return F.struct(F.lit(column).alias("column_name"), state.alias("state"), number.alias("raw"))
+        return F.struct(F.lit(column), state, number.alias("raw"))
 
+    cells = F.array(*map(classed, silver.SALES_DATES))
     return (
-        parsed.select(F.inline(F.array(*map(classed, silver.SALES_DATES))))
+        raw.withColumns(days)
+        .select(F.inline(cells).alias("column_name", "state", "raw"))
         .groupBy("column_name", "state")
         .agg(
             F.count("*").alias("row_count"),
@@ -39,7 +41,7 @@ def date_states(raw: DataFrame) -> DataFrame:
 
 
 def repair_effects(raw: DataFrame) -> DataFrame:
-    """By the signs of raw amount, quantity and price: what the repairs change, and what they leave."""
+    """By the signs of raw amount, quantity and price: what the repairs change and leave."""
     repairs = silver.sales_repairs()
     amount, price = F.col("amount"), F.col("price")
     consistent = F.coalesce(amount == F.col("sls_quantity") * price, F.lit(False))
@@ -131,7 +133,8 @@ def reconciliation(raw: DataFrame, dim_customer: DataFrame, dim_product: DataFra
     keys = dim_product.groupBy(F.col("prd_key").alias("sls_prd_key"))
     lines = lookup(lines, ids.agg(F.count("*").alias("customers")), "sls_cust_id", "left")
     lines = lookup(lines, keys.agg(F.count("*").alias("products")), "sls_prd_key", "left")
-    kinds = lines.groupBy("keyed", F.expr("coalesce(customers * products, 0)").alias("matches")).agg(
+    matches = F.expr("coalesce(customers * products, 0)").alias("matches")
+    kinds = lines.groupBy("keyed", matches).agg(
         F.sum("copies").alias("raw_rows"),
         money_total("raw_amount").alias("raw_amount"),
         money_total(F.expr("copies * sls_sales")).alias("repaired"),

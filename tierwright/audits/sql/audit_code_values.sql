@@ -6,7 +6,8 @@ WITH coded(column_name, raw_value) AS (
     UNION ALL SELECT 'gen', gen FROM erp_cust_az12
 ), meanings(coded_column, code, meaning) AS (VALUES
     ('cst_gndr', 'F', 'Female'), ('cst_gndr', 'M', 'Male'),
-    ('gen', 'F', 'Female'), ('gen', 'FEMALE', 'Female'), ('gen', 'M', 'Male'), ('gen', 'MALE', 'Male'),
+    ('gen', 'F', 'Female'), ('gen', 'FEMALE', 'Female'),
+    ('gen', 'M', 'Male'), ('gen', 'MALE', 'Male'),
     ('prd_line', 'M', 'Mountain'), ('prd_line', 'R', 'Road'),
     ('prd_line', 'S', 'Other Sales'), ('prd_line', 'T', 'Touring'),
     ('cntry', 'DE', 'Germany'), ('cntry', 'US', 'United States'), ('cntry', 'USA', 'United States')

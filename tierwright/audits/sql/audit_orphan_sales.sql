@@ -4,5 +4,6 @@ WITH looked_up AS (
     FROM distinct_sales
 )
 SELECT * EXCLUDE (has_customer, has_product),
-    CASE WHEN has_product THEN 'customer' WHEN has_customer THEN 'product' ELSE 'both' END AS missing
+    CASE WHEN has_product THEN 'customer' WHEN has_customer THEN 'product'
+        ELSE 'both' END AS missing
 FROM looked_up WHERE NOT (has_customer AND has_product)

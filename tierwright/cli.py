@@ -37,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--prefix", default="", help="goes before the namespace names")
     refresh.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
     refresh.add_argument("--stop-after", choices=STAGES, default=GOLD, metavar="STAGE")
+    refresh.add_argument("--strict", action="store_true", help="stop at an impossible sales date")
+    refresh.add_argument("--store-gold", action="store_true", help="also store Gold as tables")
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
@@ -74,10 +76,12 @@ def _refresh(options: argparse.Namespace) -> None:
     run_time = options.run_time or datetime.now().replace(microsecond=0)
     print(f"If this refresh stops, finish it with --run-time {run_time.isoformat()}")
     warehouse = Warehouse(spark, options.warehouse, options.prefix)
-    warehouse.refresh(folders | dict(options.feed), run_time, options.stop_after)
+    warehouse.refresh(folders | dict(options.feed), run_time, options.stop_after, options.strict)
     checks.bronze_account(warehouse).orderBy("table_name").show()
     if options.stop_after == GOLD:
         checks.gold_account(warehouse).orderBy("view_name").show()
+        if options.store_gold:
+            warehouse.store_gold()
 
 
 def _list_jobs(options: argparse.Namespace) -> None:

@@ -6,6 +6,8 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierwright.functions.text import ascii_upper
+
 UNKNOWN = "n/a"
 
 # The codes that each source system uses, in upper case, and the label of each.
@@ -18,7 +20,7 @@ COUNTRIES = {"DE": "Germany", "US": "United States", "USA": "United States", "":
 def label_of(code: Column, labels: Mapping[str, str]) -> Column:
     """Look a code up, ignoring case and outer spaces. Null if it is not listed."""
     table = F.expr(f"map{tuple(chain.from_iterable(labels.items()))}")
-    return F.try_element_at(table, F.upper(F.trim(code)))
+    return F.try_element_at(table, ascii_upper(F.trim(code)))
 
 
 def crm_gender(code: Column) -> Column:

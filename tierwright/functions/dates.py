@@ -23,14 +23,13 @@ def wall_clock(moment: datetime) -> Column:
 def date_from_int(number: Column) -> Column:
     """Read an integer as yyyyMMdd. Null unless it is eight digits that form a real day.
 
-    This runs three times per sales line, so it uses arithmetic and never builds a string.
+    It builds no string, and it is kept short: Spark copies it into every filter on a cleaned date,
+    and generated code that grows too long is no longer compiled by the JVM.
     """
-    year = (number / 10_000).cast("int")
-    month = (number / 100).cast("int") % 100
-    day = number % 100
-    real_month = year.between(1000, 9999) & month.between(1, 12)
-    counted = F.date_add(F.make_date(F.when(real_month, year), month, F.lit(1)), day - 1)
-    return F.when(F.dayofmonth(counted) == day, counted)
+    year = F.when(number.between(10_000_000, 99_999_999), number) / 10_000
+    fields = year.cast("int"), (number / 100).cast("int") % 100, number % 100
+    midnight = [F.lit(0)] * 3
+    return F.try_make_timestamp_ntz(*fields, *midnight).cast("date")
 
 
 def is_impossible_date(number: Column) -> Column:

@@ -12,20 +12,18 @@ _INTEGER = r"[+-]?[0-9]+"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DAY_AND_TIME = _DAY + r"( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
 
-# For each type that can be unreadable: its written form, and the reason given for a rejection.
-CHECKED_TYPES = {
-    IntegerType(): (_INTEGER, "bad_integer"),
-    LongType(): (_INTEGER, "bad_integer"),
-    DateType(): (_DAY, "bad_date"),
-    TimestampNTZType(): (_DAY_AND_TIME, "bad_date"),
+# How a value of each type must be written. Any text is a string.
+FORMS = {
+    IntegerType(): _INTEGER,
+    LongType(): _INTEGER,
+    DateType(): _DAY,
+    TimestampNTZType(): _DAY_AND_TIME,
 }
 
 
-def field_fault(text: Column, kind: DataType) -> Column:
-    """Why the text is no value of the type, or null if it is one. An empty field is fine."""
-    form, reason = CHECKED_TYPES[kind]
-    readable = text.rlike(rf"\A{form}\z") & text.try_cast(kind).isNotNull()
-    return F.when((text != "") & ~readable, reason)
+def is_readable(text: Column, kind: DataType) -> Column:
+    """Whether the text is a value of the type, or empty."""
+    return (text == "") | (text.rlike(rf"\A{FORMS[kind]}\z") & text.try_cast(kind).isNotNull())
 
 
 def field_value(text: Column, kind: DataType) -> Column:

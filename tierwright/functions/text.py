@@ -1,5 +1,6 @@
 """Text rules. "Space" means U+0020; only "white space" includes tabs and no-break spaces."""
 
+import string
 import unicodedata
 
 from pyspark.sql import Column
@@ -28,9 +29,14 @@ def printed_length(value: Column) -> Column:
     return F.length(F.rtrim(value.cast("string")))
 
 
+def ascii_upper(code: Column) -> Column:
+    """Upper case for codes. Unlike `upper`, it does not make each JVM load Unicode case tables."""
+    return F.translate(code, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def has_prefix(text: Column, prefix: str) -> Column:
     """Whether the text starts with `prefix`, in any case."""
-    return F.upper(F.substring(text, 1, len(prefix))) == prefix.upper()
+    return ascii_upper(F.substring(text, 1, len(prefix))) == prefix.upper()
 
 
 def words(text: Column) -> Column:
@@ -49,6 +55,6 @@ def tidied(text: Column) -> Column:
 
 
 def letters_only(text: Column) -> Column:
-    """A form for comparing names: their lower-case letters without accents. Null if there are none."""
+    """A form for comparing names: their lower-case letters without accents, or null if none."""
     unaccented = F.translate(F.lower(text), _ACCENTED, _UNACCENTED)
     return F.nullif(F.regexp_replace(unaccented, r"\P{L}+", ""), F.lit(""))

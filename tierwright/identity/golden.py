@@ -21,8 +21,8 @@ from tierwright.operators.joins import lookup, union_all
 from tierwright.operators.similarity import MAX_EDITS, near_texts
 from tierwright.sources.scratch import stage
 
-FIELDS = ("source_id", "first_name", "last_name", "marital_status", "gender", "birthdate", "country")
 NAMES = ("first_name", "last_name")
+FIELDS = ("source_id", *NAMES, "marital_status", "gender", "birthdate", "country")
 # What the ERP enters for a birth date that it does not know.
 PLACEHOLDER_BIRTHDATE = date(1900, 1, 1)
 
@@ -107,7 +107,7 @@ def _records(
 
 
 def _votes(records: DataFrame) -> DataFrame:
-    """Per account, field and value: its `rows` and their newest date. The key votes as a field too."""
+    """Per account, field and value: its `rows` and their newest date. The key is a field too."""
     values = [F.col(field).cast("string") for field in FIELDS]
     return (
         records.select("account", "dated", F.col("account").alias("key"), *values)
@@ -141,8 +141,8 @@ def _comparable(accounts: DataFrame) -> DataFrame:
 
 
 def _candidates(accounts: DataFrame) -> DataFrame:
-    """Pairs `a`, `b` of accounts with nearly the same name and one birth date or one CRM id, or that
-    are the only two of their name in their country.
+    """Pairs `a`, `b` of accounts with nearly the same name and one birth date or one CRM id, or
+    that are the only two of their name in their country.
 
     Accounts that agree exactly are each paired with the first of them, which connects them all.
     """
@@ -178,7 +178,7 @@ def _scored_pairs(accounts: DataFrame) -> DataFrame:
     total = accounts.count()
     draw = F.xxhash64("account")
     shuffled = Window.partitionBy(F.pmod(draw, F.lit(total // 1000 + 1))).orderBy(draw)
-    strangers = details.select(F.col("details").alias("left"), F.lead("details").over(shuffled).alias("right"))
+    strangers = details.select("details", F.lead("details").over(shuffled)).toDF("left", "right")
     strangers = strangers.dropna().select(_pattern().alias("pattern"))
 
     counts = [

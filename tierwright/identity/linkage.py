@@ -2,8 +2,8 @@
 
 This is the record linkage model of Fellegi and Sunter (1969). A pair is reduced to a pattern that
 says how well each field agrees. Spark counts the patterns among candidate pairs and among random
-pairs. There are at most a few thousand patterns however large the data, and expectation maximisation
-over their counts finds what each kind of agreement is worth.
+pairs. There are at most a few thousand patterns however large the data, and expectation
+maximisation over their counts finds what each kind of agreement is worth.
 """
 
 import math
@@ -42,7 +42,7 @@ class MatchModel:
                 for shares in zip(_level_shares(matches, fields), by_chance)
             ]
             model = cls(math.log((sum(matches.values()) + 1) / all_pairs), weights)
-            matches = {pattern: n * model.probability_of(pattern) for pattern, n in candidates.items()}
+            matches = {seen: n * model.probability_of(seen) for seen, n in candidates.items()}
         return model
 
     def probability_of(self, pattern: tuple[int, ...]) -> float:

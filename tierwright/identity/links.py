@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.operators.components import connected_components
-from tierwright.operators.joins import lookup, union_all
+from tierwright.operators.joins import lookup, tiled_join, union_all
 from tierwright.operators.similarity import near_texts
 from tierwright.plans import silver
 from tierwright.sources.scratch import stage
@@ -21,15 +21,15 @@ def likely_duplicates(dim_customer: DataFrame) -> DataFrame:
         .distinct()
     )
     # Names are matched once each, however many customers bear them, and only then given numbers.
-    shared = (
-        people.groupBy(*block, "name")
-        .count()
-        .where(F.col("count") > 1)
-        .selectExpr(*block, "name AS text_a", "name AS text_b", "0 AS distance")
+    name_b = [*block, "text_b"]
+    side_a, side_b = people.toDF(*block, "text_a", "a"), people.toDF(*name_b, "b")
+    bearers = side_b.groupBy(name_b).agg(F.count("*").alias("bearers")).where("bearers > 1")
+    same = bearers.selectExpr(*name_b, "text_b AS text_a", "0 AS distance")
+    names = union_all([near_texts(people, block, "name"), same])
+    names, side_b = (
+        lookup(rows, bearers, name_b, "left").fillna({"bearers": 1}) for rows in (names, side_b)
     )
-    pairs = union_all([near_texts(people, block, "name"), shared])
-    for side in "ab":
-        pairs = pairs.join(people.toDF(*block, f"text_{side}", side), [*block, f"text_{side}"])
+    pairs = tiled_join(names.join(side_a, [*block, "text_a"]), side_b, name_b, "bearers")
     return (
         pairs.where(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("number_a"), F.greatest("a", "b").alias("number_b"))
@@ -54,7 +54,11 @@ def id_clusters(raw_customers: DataFrame) -> DataFrame:
     clusters = (
         members.where(F.isnotnull("component"))
         .groupBy("component")
-        .agg(F.min("cst_key").alias("first"), F.count("*").alias("keys"), F.sum("owned_ids").alias("ids"))
+        .agg(
+            F.min("cst_key").alias("first"),
+            F.count("*").alias("keys"),
+            F.sum("owned_ids").alias("ids"),
+        )
     )
     linked = lookup(members, clusters, "component").select("cst_key", "first", "keys", "ids")
     alone = members.where(F.isnull("component")).select("cst_key", "cst_key", F.lit(1), "owned_ids")

@@ -1,5 +1,5 @@
--- DuckDB counts edits in bytes, so each pair is first respelled with one byte per distinct character.
--- It also lowers letters one by one, which misses Unicode's rules for the dotted I and a final sigma.
+-- DuckDB counts edits in bytes, so each pair is first respelled with one byte per character.
+-- It also lowers letters one by one, which misses the rules for the dotted I and a final sigma.
 WITH people AS (
     SELECT customer_number, birthdate, country, string_split(lower(regexp_replace(
         replace(first_name || ' ' || last_name, 'İ', 'i' || chr(775)),

@@ -64,7 +64,8 @@ def historical_margins(sales: DataFrame, raw_products: DataFrame) -> DataFrame:
     versions = _one_per_moment(PRODUCT, raw_products).withColumns(
         {"sls_prd_key": F.col("prd_key"), "sls_order_dt": F.col("prd_start_dt").cast("date")}
     )
-    last_of_day = first_per_key(versions, on, [F.desc("prd_start_dt"), F.desc("prd_id"), "full_key"])
+    latest_first = [F.desc("prd_start_dt"), F.desc("prd_id"), "full_key"]
+    last_of_day = first_per_key(versions, on, latest_first)
     costs = last_of_day.select(*on, "prd_id", F.col("prd_cost").alias("unit_cost"))
     margin = F.col("sls_sales") - line_value(F.col("sls_quantity"), F.col("unit_cost"))
     return as_of_join(sales, costs, *on).select(

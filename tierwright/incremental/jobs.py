@@ -1,5 +1,8 @@
 """Ready-made jobs that apply the archived deliveries, one by one, to the landed tables."""
 
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from tierwright.incremental.sales import SalesLines, SalesTotals
 from tierwright.operators.joins import union_all
 from tierwright.plans.gold import Star
 from tierwright.plans.silver import CUSTOMER, PRODUCT, Versioned
-from tierwright.session import concurrently
+from tierwright.session import together
 from tierwright.sources import delimited, landing
 from tierwright.sources.scratch import new_folder
 from tierwright.sources.tables import read_archive, read_raw
@@ -49,7 +52,7 @@ def restate_monthly_sales(
     folder = target or new_folder(spark)
     lines = SalesLines(spark, f"{folder}/sales")
     totals = SalesTotals(spark, f"{folder}/monthly_sales", F.trunc("sls_order_dt", "month"))
-    for batch in _batches_from_archive(spark, data_dir, SALES):
+    for (batch,) in _replayed(spark, data_dir, SALES):
         lines.merge(batch)
         totals.add(batch, lines.added_by(batch))
     restated = totals.changes().where(F.isnotnull("delivered_on"))
@@ -62,7 +65,7 @@ def stable_customer_keys(
 ) -> DataFrame:
     """Number the customers once, and give each delivery's new ones the next free keys."""
     keys = CustomerKeys(spark, f"{target or new_folder(spark)}/customer_keys")
-    for batch in _batches_from_archive(spark, data_dir, CUSTOMERS):
+    for (batch,) in _replayed(spark, data_dir, CUSTOMERS):
         keys.assign(batch)
     return keys.read()
 
@@ -73,16 +76,16 @@ def recover_orphan_sales(
     """Park the sales that the fact drops, and release each when a delivery brings what it lacks."""
     folder = target or new_folder(spark)
     parked = ParkedSales(spark, f"{folder}/parked_sales")
-    tables = [NewestVersions(spark, f"{folder}/known_{e.feed.name}", e) for e in (CUSTOMER, PRODUCT)]
-    feeds = [CUSTOMERS, PRODUCTS]
-    series = concurrently(spark, lambda f: _batches_from_archive(spark, data_dir, f, *feeds), feeds)
-    for batches in zip(*series):
-        concurrently(spark, lambda pair: pair[0].merge(pair[1]), zip(tables, batches))
-        known = [table.read() for table in tables]
-        if batches[0].day is None:
-            parked.park(batches[0].label, read_silver(spark, data_dir, SALES), *known)
+    customers = NewestVersions(spark, f"{folder}/known_customers", CUSTOMER)
+    products = NewestVersions(spark, f"{folder}/known_products", PRODUCT)
+    for customer_batch, product_batch in _replayed(spark, data_dir, CUSTOMERS, PRODUCTS):
+        merges = partial(customers.merge, customer_batch), partial(products.merge, product_batch)
+        together(spark, *merges)
+        known = customers.read(), products.read()
+        if customer_batch.day is None:
+            parked.park(customer_batch.label, read_silver(spark, data_dir, SALES), *known)
         else:
-            parked.retry(batches[0].day, *known)
+            parked.retry(customer_batch.day, *known)
     return union_all([parked.released(), parked.waiting()])
 
 
@@ -133,10 +136,9 @@ def _batches_from_files(spark: SparkSession, data_dir: str, feed: Feed) -> list[
     return [landed, *deliveries.read_deliveries(spark, feed, folders)]
 
 
-def _batches_from_archive(
-    spark: SparkSession, data_dir: str, feed: Feed, *in_step_with: Feed
-) -> list[Batch]:
-    """A feed's batches, with an empty one for each day on which only the other feeds came."""
-    archive = read_archive(spark, data_dir, feed, *in_step_with)
-    landed = deliveries.initial(read_raw(spark, data_dir, feed))
-    return [landed, *deliveries.replay_deliveries(archive, feed, landing.delivery_days(archive))]
+def _replayed(spark: SparkSession, data_dir: str, *feeds: Feed) -> Iterator[tuple[Batch, ...]]:
+    """The feeds' batches in step. A feed that sent nothing on a day has an empty batch."""
+    archive = read_archive(spark, data_dir, *feeds)
+    days = landing.delivery_days(archive)
+    yield tuple(deliveries.initial(read_raw(spark, data_dir, feed)) for feed in feeds)
+    yield from zip(*(deliveries.replay_deliveries(archive, feed, days) for feed in feeds))

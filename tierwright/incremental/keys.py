@@ -41,11 +41,10 @@ class CustomerKeys:
             "cst_id", F.col("cst_key").alias("customer_number")
         )
         with temporary_folder(self.spark) as scratch:
-            new = stage(customers, scratch)
             taken = known.count()
             if taken:
-                new = stage(not_stored(new, known, ["customer_number"]), scratch)
-            assigned = numbered(new, "place").select(
+                customers = not_stored(stage(customers, scratch), known, ["customer_number"])
+            assigned = numbered(customers, "place", scratch).select(
                 "customer_number",
                 (F.col("place") + taken).alias("customer_key"),
                 batch.day_column.alias("assigned_on"),

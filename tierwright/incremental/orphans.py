@@ -41,8 +41,12 @@ class ParkedSales:
         label = f"retry {day}"
         if self.journal.has(label):
             return
+        waiting = self.waiting()
+        # Few sales wait, so only the customers and products that they ask for go any further.
+        customers = customers.join(waiting, F.expr("cst_id = sls_cust_id"), "left_semi")
+        products = products.join(waiting, F.expr("prd_key = sls_prd_key"), "left_semi")
         with temporary_folder(self.spark) as scratch:
-            checked = stage(with_missing_side(self.waiting(), customers, products), scratch)
+            checked = stage(with_missing_side(waiting, customers, products), scratch)
             complete = checked.where(F.isnull("missing")).drop("missing")
             incomplete = checked.where(F.isnotnull("missing")).drop("missing")
             self.journal.commit(

@@ -17,8 +17,8 @@ from tierwright.sources.scratch import stage, temporary_folder
 class SalesLines:
     """Every distinct cleaned sales line seen so far, with the day it was `added_on`.
 
-    The table is its own record of what has been seen. It is stored by order month, and equal lines
-    have equal months, so a merge reads only the months that its batch touches and rewrites nothing.
+    The table is its own record of what has been seen. It is stored by month and sorted by day, and
+    equal lines have equal days, so a merge reads only around its batch's days and rewrites nothing.
     """
 
     TABLE = "sales"
@@ -40,7 +40,7 @@ class SalesLines:
     def added_by(self, batch: Batch) -> DataFrame:
         """The lines that merging the batch inserted, now or in an earlier run.
 
-        A step that follows the merge reads these, so it can catch up after a failure between the two.
+        A later step reads these, so it can catch up after a failure between it and the merge.
         """
         added = [part for part in self.journal.parts(self.TABLE) if part.label == batch.label]
         return self.journal.read(self.TABLE, silver.SCHEMAS[SALES], added)
@@ -49,10 +49,11 @@ class SalesLines:
         lines = silver.sales(batch.raw).withColumn("order_month", F.trunc("sls_order_dt", "month"))
         if self.journal.parts(self.TABLE):
             lines = stage(lines, scratch)
-            stored = self.journal.read(self.TABLE, self.SCHEMA).where(_months_of(lines))
+            stored = self.journal.read(self.TABLE, self.SCHEMA).where(_dated_like(lines))
             lines = not_stored(lines, stored, SALES.columns)
         # Rebalancing gives a small month one file, and splits a large one over many tasks.
         rows = lines.withColumn("added_on", batch.day_column).hint("rebalance", "order_month")
+        rows = rows.sortWithinPartitions("order_month", "sls_order_dt")
         self.journal.commit(batch.label, Write(self.TABLE, rows, partition_by="order_month"))
 
 
@@ -90,14 +91,14 @@ class SalesTotals:
             count_total("sls_quantity").alias("added_units"),
             money_total("sls_sales").alias("added_sales"),
         )
-        measures = ("lines", "units", "sales")
+        sums = []
+        for measure in ("lines", "units", "sales"):
+            new, total = f"added_{measure}", f"total_{measure}"
+            sums += [F.sum(new).alias(new), F.sum(F.coalesce(total, new)).alias(total)]
         changed = (
             union_all([self.read(), added])
             .groupBy("period")
-            .agg(
-                *(F.sum(f"added_{m}").alias(f"added_{m}") for m in measures),
-                *(F.sum(F.coalesce(f"total_{m}", f"added_{m}")).alias(f"total_{m}") for m in measures),
-            )
+            .agg(*sums)
             .where(F.isnotnull("added_lines"))
             .withColumn("delivered_on", batch.day_column)
         )
@@ -106,8 +107,13 @@ class SalesTotals:
             self.table.upsert(batch.label, changed, Write(self.LOG, changed))
 
 
-def _months_of(lines: DataFrame) -> Column:
-    """A filter for the order months that occur in the lines. The calendar bounds their number."""
-    months = [row.order_month for row in lines.select("order_month").distinct().collect()]
-    dated = F.col("order_month").isin([month for month in months if month is not None])
-    return dated | F.isnull("order_month") if None in months else dated
+def _dated_like(lines: DataFrame) -> Column:
+    """A filter for the lines' order months and span of days. The calendar bounds its size."""
+    day, month = F.col("sls_order_dt"), F.col("order_month")
+    spans = lines.groupBy(month).agg(F.min(day), F.max(day)).collect()
+    dated = [span for span in spans if span.order_month]
+    wanted = month.isNull() & day.isNull() if len(dated) < len(spans) else F.lit(False)
+    if dated:
+        months, firsts, lasts = zip(*dated)
+        wanted |= month.isin(*months) & day.between(min(firsts), max(lasts))
+    return wanted

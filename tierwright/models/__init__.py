@@ -1,6 +1,6 @@
 """Models learned from the warehouse.
 
 Training data is counted or binned by Spark first, so the repeated passes of a fit go over a table
-whose size follows the variety of the data and not its volume. A model with a cutoff learns only from
-what came before it, and is returned beside what really happened, so that it can be judged.
+whose size follows the variety of the data and not its volume. A model with a cutoff learns only
+from what came before it, and its predictions are returned beside what really happened.
 """

@@ -19,15 +19,15 @@ POOLED_UNITS = 5000
 
 
 def category_forecast(dated_sales: DataFrame, cutoff: date) -> DataFrame:
-    """Forecast and actual units for the 13 weeks from the Monday `cutoff`, per category sold before."""
+    """Per category sold before the Monday `cutoff`: forecast and actual units for 13 weeks."""
     if cutoff.weekday() != 0:
         raise ValueError(f"weeks start on Monday, and {cutoff} is not one")
     week = F.floor(F.datediff("order_date", F.lit(cutoff)) / 7).cast("int").alias("week")
     counts = dated_sales.groupBy("cat", week, "sls_quantity").count()
     counts = stage(counts.where(F.col("week") < WEEKS))
-    actual = counts.where(F.col("week") >= 0).selectExpr("cat", "week", "sls_quantity * count AS sold")
+    actual = counts.where("week >= 0").selectExpr("cat", "week", "sls_quantity * count AS sold")
     return (
-        union_all([_forecast(counts.where(F.col("week") < 0)), actual])
+        union_all([_forecast(counts.where("week < 0")), actual])
         .groupBy("cat", F.date_add(F.lit(cutoff), F.col("week") * 7).alias("week_start"))
         .agg(count_total("sold").alias("actual_units"), F.max("forecast").alias("forecast_units"))
         .where(F.isnotnull("forecast_units"))
@@ -35,7 +35,7 @@ def category_forecast(dated_sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _forecast(history: DataFrame) -> DataFrame:
-    """From line counts per category, week and quantity. Later steps hold categories × weeks rows."""
+    """From line counts per category, week and quantity. Its windows hold weekly totals only."""
     ceiling = history.select(F.percentile("sls_quantity", CLIP_PERCENTILE, F.col("count"))).scalar()
     usual = F.least(F.greatest("sls_quantity", F.lit(0)), F.greatest(F.ceil(ceiling), F.lit(0)))
     # A week is `years_back` years before the week `ahead` of the cutoff; negative is before it.
@@ -68,5 +68,6 @@ def _forecast(history: DataFrame) -> DataFrame:
         .withColumn("level_now", F.sum("now").over(category) / WEEKS)
         .withColumn("level_then", F.sum(lead_in.cast("int") * F.col("then")).over(category) / WEEKS)
         .where(~lead_in)
-        .select("cat", F.col("ahead").alias("week"), (F.col("level_now") * season).alias("forecast"))
+        .select("cat", "ahead", F.col("level_now") * season)
+        .toDF("cat", "week", "forecast")
     )

@@ -41,9 +41,8 @@ def suggested_lines(dim_product: DataFrame) -> DataFrame:
 
     def log_odds(i: int) -> Column:
         prior = (F.col("overall")[i] + 1) / (F.col("labelled") + len(LINES))
-        return F.aggregate(
-            "seen", F.log(prior), lambda so_far, seen: so_far + F.log1p(seen[i] / (SMOOTHING * prior))
-        )
+        evidence = F.transform("seen", lambda counts: F.log1p(counts[i] / (SMOOTHING * prior)))
+        return F.aggregate(evidence, F.log(prior), lambda total, term: total + term)
 
     best = F.array_max("log_odds")
     line = F.get(F.lit(LINES), F.array_position("log_odds", best).cast("int") - 1)

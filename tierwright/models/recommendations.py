@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwright.operators.joins import union_all
+from tierwright.operators.joins import lookup, union_all
 from tierwright.operators.ordering import numbered, spread_window
 from tierwright.operators.ranking import top_per_key
 from tierwright.sources.scratch import stage
@@ -27,15 +27,16 @@ STRETCH = 10_000
 
 
 def recommendations(sales: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
-    """For each buyer before `cutoff`, the `n` best products sold by then that they have not bought."""
+    """For each buyer before `cutoff`, the `n` best products sold by then that are new to them."""
     purchases = stage(
         sales.where(F.col("sls_order_dt") < cutoff)
         .groupBy("sls_cust_id", "sls_prd_key")
         .agg(F.min("sls_order_dt").alias("first_bought"))
     )
-    by_popularity = purchases.groupBy("sls_prd_key").count().selectExpr("-count AS fewer", "sls_prd_key")
+    buyers = purchases.groupBy("sls_prd_key").count()
+    by_popularity = buyers.selectExpr("-count AS fewer", "sls_prd_key", "count AS buyers")
     # From here on a product goes by its popularity rank.
-    products = stage(numbered(by_popularity, "product").withColumn("buyers", -F.col("fewer")))
+    products = stage(numbered(by_popularity, "product"))
     bought = purchases.join(products, "sls_prd_key").select(
         "sls_cust_id", "first_bought", "product", F.hash("sls_cust_id", "product").alias("tie")
     )
@@ -43,7 +44,7 @@ def recommendations(sales: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     placed = spread_window(bought, order, {"place": F.lit(1)}, groups=["sls_cust_id"])
     histories = stage(placed.select("sls_cust_id", "product", "place"))
 
-    related = histories.join(_neighbours(histories, products), "product")
+    related = lookup(histories, _neighbours(histories, products), "product")
     evidence = [
         related.select("sls_cust_id", F.col("neighbour").alias("product"), "strength"),
         _popular(histories, n).where(F.col("product") <= products.count()),
@@ -64,7 +65,7 @@ def _neighbours(histories: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's most related products, with about the share of its buyers who bought both."""
     stretch = Window.partitionBy("sls_cust_id", F.floor(F.col("place") / STRETCH)).orderBy("place")
     following = F.array(*(F.lead("product", step).over(stretch) for step in range(1, CONTEXT + 1)))
-    both_ways = F.expr("inline(array(struct(a AS product, b AS neighbour), struct(b AS product, a AS neighbour)))")
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("product", "neighbour")
     together = (
         histories.withColumn("following", following)
         .withColumn("other", F.explode("following"))
@@ -73,9 +74,10 @@ def _neighbours(histories: DataFrame, products: DataFrame) -> DataFrame:
         .count()
         .select(both_ways, "count")
     )
-    strongest = top_per_key(together, ["product"], [F.desc("count"), "neighbour"], NEIGHBOURS, "rank")
-    strength = F.col("count") / (F.col("buyers") + SHRINKAGE)
-    return strongest.join(products, "product").select("product", "neighbour", strength.alias("strength")).hint("rebalance")
+    order = [F.desc("count"), "neighbour"]
+    strongest = top_per_key(together, ["product"], order, NEIGHBOURS, "rank")
+    strength = (F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("strength")
+    return strongest.join(products, "product").select("product", "neighbour", strength)
 
 
 def _popular(histories: DataFrame, n: int) -> DataFrame:

@@ -12,7 +12,7 @@ FEATURES = ("log_recency", "recency_years", "log_orders", "log_recent_orders", "
 
 
 def repeat_probabilities(sales: DataFrame, cutoff: date, horizon_days: int = 180) -> DataFrame:
-    """For each buyer before `cutoff`: the chance of an order in the days from then on, and the fact.
+    """For each buyer before `cutoff`: the chance of an order soon after, and the outcome.
 
     The model learns from the same question asked at two earlier days whose answers were known by
     the cutoff: the latest such day, and one in the same season of an earlier year.

@@ -10,17 +10,19 @@ asked, by a join, which of the candidates it holds.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.operators.joins import lookup, union_all
+from tierwright.operators.joins import lookup, tiled_join, union_all
 from tierwright.operators.ranking import top_per_key
 from tierwright.sources.scratch import new_folder, stage, temporary_folder
 
 ORDINARY_BASKET_ITEMS = 256
 
-_PAIR = ["prefix", "first", "second"]
+# A candidate set: the items that its two parents share, then the last item of each.
+_CANDIDATE = ["prefix", "first", "second"]
 
 
 def frequent_itemsets(
@@ -35,123 +37,109 @@ def frequent_itemsets(
     """
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
-    spark = contents.sparkSession
-    results, found = new_folder(spark), []
-    with temporary_folder(spark) as scratch:
-        level = _single_items(contents, min_baskets, ordinary_items, scratch)
+    results, found = new_folder(contents.sparkSession), []
+    with temporary_folder(contents.sparkSession) as scratch:
+        miner = _Miner(min_baskets, ordinary_items, scratch)
+        sets = miner.single_items(contents)
         while True:
-            pairs, oversized_pairs = level.pairs()
-            every_pair = union_all(part for part in (pairs, oversized_pairs) if part is not None)
-            counts = every_pair.groupBy(_PAIR).agg(F.count("*").alias("baskets"))
-            frequent = stage(counts.where(F.col("baskets") >= min_baskets), results)
-            found.append(frequent)
-            if len(found) + 1 == max_items or frequent.isEmpty():
+            candidates = miner.candidates(sets)
+            found.append(stage(miner.frequent(candidates), results))
+            if len(found) + 1 == max_items or found[-1].isEmpty():
                 break
-            level = level.extended(pairs, oversized_pairs, frequent)
+            sets = miner.survivors(candidates, found[-1])
     items = F.concat("prefix", F.array("first", "second"))
     return union_all(found).select(items.alias("items"), "baskets")
 
 
+class _Occurrences(NamedTuple):
+    """One row per set and `basket` that holds it. Oversized baskets, if any, have their `size`."""
+
+    ordinary: DataFrame
+    oversized: DataFrame | None
+
+
 @dataclass(frozen=True)
-class _Level:
-    """Where the frequent sets of one size occur. A set is a `prefix` array and one last item."""
+class _Miner:
+    """The steps from one set size to the next. A frequent set is a `prefix` and a last `item`."""
 
-    ordinary: DataFrame  # prefix, basket, and the sorted array `items` of last items
-    oversized: DataFrame | None  # prefix, item, basket, and the basket's `size`
     min_baskets: int
     ordinary_items: int
     scratch: str
 
-    def pairs(self) -> tuple[DataFrame, DataFrame | None]:
-        """The occurrences of the next size's candidates, in ordinary and in oversized baskets."""
+    def single_items(self, contents: DataFrame) -> _Occurrences:
+        common = contents.groupBy("item").count().where(F.col("count") >= self.min_baskets)
+        no_prefix = F.slice(F.array("item"), 1, 0)
+        held = lookup(contents, common.select("item"), "item").withColumn("prefix", no_prefix)
+        sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+        large = stage(sizes.where(F.col("size") > self.ordinary_items), self.scratch)
+        if large.isEmpty():
+            return _Occurrences(held, None)
+        return _Occurrences(held.join(large, "basket", "left_anti"), held.join(large, "basket"))
+
+    def candidates(self, sets: _Occurrences) -> _Occurrences:
+        """Where the candidates of the next size occur."""
+        arrays = (
+            sets.ordinary.groupBy("prefix", "basket")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .where(F.size("items") > 1)
+        )
         later = F.slice("items", F.col("position") + 2, F.size("items"))
-        pairs = self.ordinary.select("*", F.posexplode("items").alias("position", "first")).select(
-            "prefix", "first", F.explode(later).alias("second"), "basket"
+        ordinary = (
+            stage(arrays, self.scratch)
+            .select("*", F.posexplode("items").alias("position", "first"))
+            .select("prefix", "first", F.explode(later).alias("second"), "basket")
         )
-        if self.oversized is None:
-            return pairs, None
-        candidates = union_all([pairs.select(_PAIR), self._oversized_candidates()]).distinct()
-        return pairs, stage(self._held_by_oversized(candidates), self.scratch)
+        if sets.oversized is None:
+            return _Occurrences(ordinary, None)
+        oversized = stage(sets.oversized, self.scratch)
+        wanted = union_all([ordinary, self._only_in(oversized)]).select(_CANDIDATE).distinct()
+        return _Occurrences(ordinary, stage(_found_in(oversized, wanted), self.scratch))
 
-    def extended(
-        self, pairs: DataFrame, oversized_pairs: DataFrame | None, frequent: DataFrame
-    ) -> "_Level":
-        """The next level: the occurrences of the candidates that proved frequent."""
+    def frequent(self, candidates: _Occurrences) -> DataFrame:
+        everywhere = union_all(part for part in candidates if part is not None)
+        counts = everywhere.groupBy(_CANDIDATE).agg(F.count("*").alias("baskets"))
+        return counts.where(F.col("baskets") >= self.min_baskets)
 
-        def kept(occurrences: DataFrame) -> DataFrame:
+    def survivors(self, candidates: _Occurrences, frequent: DataFrame) -> _Occurrences:
+        """The occurrences of the candidates that proved frequent."""
+
+        def kept(part: DataFrame) -> DataFrame:
             return (
-                occurrences.join(frequent, _PAIR, "left_semi")
+                part.join(frequent, _CANDIDATE, "left_semi")
                 .withColumn("prefix", F.array_append("prefix", F.col("first")))
                 .withColumnRenamed("second", "item")
                 .drop("first")
             )
 
-        oversized = None if oversized_pairs is None else kept(oversized_pairs)
-        return _level(kept(pairs), oversized, self.min_baskets, self.ordinary_items, self.scratch)
+        return _Occurrences(*(None if part is None else kept(part) for part in candidates))
 
-    def _oversized_candidates(self) -> DataFrame:
-        """The pairs that could be frequent through oversized baskets alone.
+    def _only_in(self, oversized: DataFrame) -> DataFrame:
+        """The candidates that could be frequent through oversized baskets alone.
 
-        Such a pair shares `min_baskets` of them, so the smallest of these is not among either
-        item's `min_baskets - 1` largest. Those can be left out, which empties the very largest
-        baskets. What remains is paired in tiles, each a separate join key.
+        Both parents of one share `min_baskets` of those, so the smallest shared one is not among
+        either parent's `min_baskets - 1` largest. Leaving these out empties the largest baskets.
         """
-        item = ["prefix", "item"]
+        parent = ["prefix", "item"]
         order = [F.desc("size"), "basket"]
-        largest = top_per_key(self.oversized, item, order, self.min_baskets - 1, "rank")
-        rest = self.oversized.join(largest, [*item, "basket"], "left_anti")
-        tiles = F.ceil(F.col("size") / self.ordinary_items)
-        firsts = rest.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
-        seconds = rest.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        return (
-            firsts.withColumnRenamed("item", "first")
-            .join(seconds.withColumnRenamed("item", "second"), ["prefix", "basket", "tile"])
-            .where(F.col("first") < F.col("second"))
-            .select(_PAIR)
-        )
-
-    def _held_by_oversized(self, candidates: DataFrame) -> DataFrame:
-        """Go through the oversized baskets of each pair's rarer item, and look for the other."""
-        spread = self.oversized.groupBy("prefix", "item").count()
-        for side in ("first", "second"):
-            candidates = lookup(candidates, spread.toDF("prefix", side, f"{side}_in"), ["prefix", side])
-        first_is_rarer = F.col("first_in") <= F.col("second_in")
-        rarer = F.when(first_is_rarer, F.col("first")).otherwise(F.col("second"))
-        other = F.when(first_is_rarer, F.col("second")).otherwise(F.col("first"))
-        return (
-            candidates.withColumn("item", rarer)
-            .join(self.oversized, ["prefix", "item"])
-            .withColumn("item", other)
-            .join(self.oversized, ["prefix", "item", "basket"], "left_semi")
-            .select(*_PAIR, "basket", "size")
-        )
-
-
-def _single_items(
-    contents: DataFrame, min_baskets: int, ordinary_items: int, scratch: str
-) -> _Level:
-    common = contents.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
-    no_prefix = F.slice(F.array("item"), 1, 0)
-    occurrences = lookup(contents, common, "item").withColumn("prefix", no_prefix)
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large = stage(sizes.where(F.col("size") > ordinary_items), scratch)
-    if large.isEmpty():
-        return _level(occurrences, None, min_baskets, ordinary_items, scratch)
-    ordinary = occurrences.join(large, "basket", "left_anti")
-    return _level(ordinary, occurrences.join(large, "basket"), min_baskets, ordinary_items, scratch)
-
-
-def _level(
-    ordinary: DataFrame,
-    oversized: DataFrame | None,
-    min_baskets: int,
-    ordinary_items: int,
-    scratch: str,
-) -> _Level:
-    arrays = (
-        ordinary.groupBy("prefix", "basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") > 1)
+        largest = top_per_key(oversized, parent, order, self.min_baskets - 1, "rank")
+        rest = oversized.join(largest, [*parent, "basket"], "left_anti")
+        firsts, seconds = (rest.withColumnRenamed("item", side) for side in ("first", "second"))
+        pairs = tiled_join(firsts, seconds, ["prefix", "basket"], "size", self.ordinary_items)
+        return pairs.where(F.col("first") < F.col("second"))
+
+
+def _found_in(oversized: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Go through the oversized baskets of each candidate's rarer parent, and look for the other."""
+    spread = oversized.groupBy("prefix", "item").count()
+    for side in ("first", "second"):
+        candidates = lookup(candidates, spread.toDF("prefix", side, f"{side}_in"), ["prefix", side])
+    first_is_rarer = F.col("first_in") <= F.col("second_in")
+    rarer = F.when(first_is_rarer, F.col("first")).otherwise(F.col("second"))
+    other = F.when(first_is_rarer, F.col("second")).otherwise(F.col("first"))
+    return (
+        candidates.withColumn("item", rarer)
+        .join(oversized, ["prefix", "item"])
+        .withColumn("item", other)
+        .join(oversized, ["prefix", "item", "basket"], "left_semi")
+        .select(*_CANDIDATE, "basket", "size")
     )
-    staged = None if oversized is None else stage(oversized, scratch)
-    return _Level(stage(arrays, scratch), staged, min_baskets, ordinary_items, scratch)

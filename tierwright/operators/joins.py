@@ -17,6 +17,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(table.hint("rebalance"), on, how)
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], right_rows: str, tile_rows: int = 256
+) -> DataFrame:
+    """A many-to-many join for keys whose output is far larger than their input.
+
+    Spark balances tasks by their input, and would leave such a key to one of them. Here a key's
+    right rows are dealt into tiles of about `tile_rows`, and its left rows visit each tile. Both
+    sides need the column `right_rows`: the key's number of right rows, or a bound on it.
+    """
+    key = [*on, right_rows, "_tile"]
+    tiles = F.ceil(F.col(right_rows) / tile_rows)
+    visiting = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    dealt = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
+    # A stated number of partitions is not coalesced, however small the input looks.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return visiting.repartition(tasks, *key).join(dealt, key).drop("_tile")
+
+
 def with_match(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that equal some row of `others` in the columns `on`. Null equals null."""
     return rows.alias("l").join(others.alias("r"), _same(on), "left_semi")

@@ -8,10 +8,11 @@ summary is bounded by `MAX_SLICES`, and is the only thing that is broadcast.
 The sample is chosen by a hash of the row, not by chance or position, so a task that is run again
 cuts at the same rows. Where the cuts fall affects balance only, never the result.
 
-All orderings are ascending, with nulls first and text by code point.
+All orderings are ascending, with nulls first and text by code point. Rows that tie share a slice,
+so an ordering with very many ties needs a last column that tells them apart.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,12 +23,15 @@ MAX_SLICES = 4096
 MIN_SLICE_ROWS = 1024
 
 
-def _sliced_sql(source: str, order: Sequence[str]) -> str:
-    """SQL that adds `_slice`: the number of cuts before a row, found by binary search.
+def _sliced_sql(source: str, columns: Mapping[str, str], order: Iterable[str]) -> str:
+    """SQL for `columns`, and `_slice`: the number of cuts before the row, by binary search.
 
     Each cut is the last row of its slice, so the slices are numbered from 0 without gaps.
+
+    A lambda may not hold a subquery, so the cuts come as a column. Spark inlines that column, and
+    does not copy it into every row, provided that `source` computes no columns of its own.
     """
-    position = f"struct({', '.join(order)})"
+    position = f"struct({', '.join(columns[name] for name in order)})"
     strides = ", ".join(str(MAX_SLICES >> shift) for shift in range(1, MAX_SLICES.bit_length()))
     cuts = f"""
         SELECT sort_array(collect_set(_cut)) FROM (
@@ -35,24 +39,30 @@ def _sliced_sql(source: str, order: Sequence[str]) -> str:
             WHERE xxhash64(_cut) % {MIN_SLICE_ROWS} = 0
             ORDER BY xxhash64(_cut), _cut
             LIMIT {MAX_SLICES - 1})"""
-    search = f"""aggregate(array({strides}), 0, (passed, stride) ->
-        if(get(_cuts, passed + stride - 1) < {position}, passed + stride, passed))"""
+    search = f"""aggregate(array({strides}), 0, (_passed, _stride) ->
+        if(get(_cuts, _passed + _stride - 1) < {position}, _passed + _stride, _passed))"""
+    selected = ", ".join(f"{value} AS `{name}`" for name, value in columns.items())
     return f"""
-        SELECT * EXCEPT (_cuts), coalesce({search}, 0) AS _slice
+        SELECT {selected}, coalesce({search}, 0) AS _slice
         FROM (SELECT *, ({cuts}) AS _cuts FROM {source})"""
 
 
-def numbered_sql(source: str, columns: Sequence[str], number: str) -> str:
-    """SQL that numbers the rows of `source` from 1 in the order of `columns`, without gaps.
+def _as_they_are(rows: DataFrame) -> dict[str, str]:
+    return {name: f"`{name}`" for name in rows.columns}
+
+
+def numbered_sql(source: str, columns: Mapping[str, str], number: str) -> str:
+    """SQL that numbers rows from 1, without gaps. It returns `number` and then `columns`.
 
-    It returns `number` and then `columns`. Nothing is computed ahead, so it can define a view, and
-    a query that does not use `number` does not pay for it.
+    `source` is a table or a join of tables. `columns` maps each name to its SQL, and gives the
+    order. Nothing is computed ahead, so this can define a view, and a query that does not use
+    `number` does not pay for it.
     """
-    listed = ", ".join(columns)
+    listed = ", ".join(f"`{name}`" for name in columns)
     return f"""
         WITH placed AS (
             SELECT *, row_number() OVER (PARTITION BY _slice ORDER BY {listed}) AS _place
-            FROM ({_sliced_sql(source, columns)})),
+            FROM ({_sliced_sql(source, columns, columns)})),
         earlier AS (
             SELECT sum(max(_place)) OVER (ORDER BY _slice) - max(_place) AS _rows
             FROM placed GROUP BY _slice)
@@ -61,9 +71,13 @@ def numbered_sql(source: str, columns: Sequence[str], number: str) -> str:
         FROM placed"""
 
 
-def numbered(rows: DataFrame, number: str) -> DataFrame:
-    """Put a first column `number` that counts from 1 by all columns, left to right."""
-    return rows.sparkSession.sql(numbered_sql("{rows}", rows.columns, number), rows=rows)
+def numbered(rows: DataFrame, number: str, folder: str | None = None) -> DataFrame:
+    """Put a first column `number` that counts from 1 by all columns, left to right.
+
+    The rows are read more than once, so they are staged: in `folder`, if one is given.
+    """
+    query = numbered_sql("{rows}", _as_they_are(rows), number)
+    return rows.sparkSession.sql(query, rows=stage(rows, folder))
 
 
 def spread_window(
@@ -79,7 +93,8 @@ def spread_window(
     including the row. `next_as` names a column for the following row's value of `order[0]`, which
     must then be unique within a group.
     """
-    sliced = rows.sparkSession.sql(_sliced_sql("{rows}", [*groups, *order]), rows=stage(rows))
+    query = _sliced_sql("{rows}", _as_they_are(rows), [*groups, *order])
+    sliced = rows.sparkSession.sql(query, rows=stage(rows))
     # As a struct, a null group matches itself in the join below.
     sliced = sliced.withColumn("_group", F.struct(*groups, F.lit(True)))
 

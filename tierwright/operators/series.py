@@ -1,4 +1,4 @@
-"""Operators on daily series. A window here holds a row or two per day, so the calendar bounds it."""
+"""Operators on daily series. A window holds a row or two per day, so the calendar bounds it."""
 
 from collections.abc import Sequence
 

@@ -1,9 +1,9 @@
 """An exact self-join on edit distance that does not compare all pairs of a large block.
 
-A text is cut into five segments. Two edits can spoil at most two of them, so a text within two edits
-holds the other three, nearly in place. Only texts that share such a signature are compared, which
-misses nothing. This is the partition filter of Pass-Join (Li, Deng, Wang and Feng, 2011), with three
-intact segments instead of one so that a common first name alone does not make a candidate.
+A text is cut into five segments. Two edits can spoil at most two of them, so a text within two
+edits holds the other three, nearly in place. Only texts that share such a signature are compared,
+which misses nothing. This is the partition filter of Pass-Join (Li, Deng, Wang and Feng, 2011),
+with three intact segments instead of one, so that a common first name alone makes no candidate.
 """
 
 from collections.abc import Sequence
@@ -46,8 +46,8 @@ def near_texts(
     spoilt = list(combinations(range(SEGMENTS), MAX_EDITS))
     shorter = signed([(*pair, 0, 0) for pair in spoilt], "text_a")
     longer = signed([(*pair, *move) for pair in spoilt for move in _moves(*pair)], "text_b")
-    first, second = (F.struct(F.length(side), F.col(side).alias("text")) for side in ("text_a", "text_b"))
-    distance = F.when(first < second, F.levenshtein("text_a", "text_b", MAX_EDITS))
+    in_order = F.expr("(length(text_a), text_a) < (length(text_b), text_b)")
+    distance = F.when(in_order, F.levenshtein("text_a", "text_b", MAX_EDITS))
     return (
         shorter.join(longer, [*block, "signature"])
         .select(*block, "text_a", "text_b", distance.alias("distance"))
@@ -57,7 +57,7 @@ def near_texts(
 
 
 def _moves(spoilt: int, also_spoilt: int) -> list[tuple[int, int]]:
-    """How much longer the other text can be, and how far the segments between the two then shift."""
+    """How much longer the other text can be, and how far the segments in between then shift."""
     if also_spoilt == spoilt + 1:
         return [(longer, 0) for longer in range(MAX_EDITS + 1)]
     growths = (-1, 0, 1)

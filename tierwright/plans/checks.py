@@ -1,23 +1,23 @@
-"""Checks that go with building the layers: what a load did, and whether it may be published."""
+"""Accounts of a stored warehouse: what became of the rows on their way into each layer."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.feeds import FEEDS, SALES, Feed
-from tierwright.functions.dates import is_impossible_date
+from tierwright.feeds import FEEDS, Feed
 from tierwright.functions.money import count_total
 from tierwright.operators.joins import union_all
 from tierwright.plans import bronze, gold, silver
 from tierwright.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
+FACT = "fact_sales"
 # Each Gold view's key, and the fact column that points at it.
 GOLD_KEYS = {
     "dim_customer": ("customer_key", "customer_key"),
     "dim_product": ("product_key", "product_key"),
     "dim_date": ("date_key", "order_date_key"),
-    "fact_sales": ("order_number", "order_number"),
+    FACT: ("order_number", "order_number"),
 }
 
 
@@ -84,52 +84,34 @@ def silver_account(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> DataF
 def gold_account(warehouse: Warehouse) -> DataFrame:
     """Per Gold view: its rows, its distinct keys, and how many of those keys the fact uses.
 
-    The fact is read once, and no join is needed: keys meet in one aggregation.
+    The fact is read once, and no join is needed: all keys meet in one aggregation.
     """
-    used = (
-        warehouse.read(GOLD, "fact_sales")
-        .select([F.col(column).cast("string").alias(view) for view, (_, column) in GOLD_KEYS.items()])
-        .unpivot([], list(GOLD_KEYS), "view_name", "key")
-        .withColumn("rows", (F.col("view_name") == "fact_sales").cast("int"))
-        .withColumn("in_fact", F.lit(True))
-    )
-    held = [
-        warehouse.read(GOLD, view).select(
-            F.lit(view).alias("view_name"),
-            F.col(key).cast("string").alias("key"),
-            F.lit(1).alias("rows"),
+    view = F.col("view")
+    views = list(GOLD_KEYS)
+
+    def entry(name: str, column: str, rows: int, in_fact: bool) -> Column:
+        number, text = ("null", column) if name == FACT else (column, "null")
+        return F.expr(
+            f"struct({views.index(name)} AS view, bigint({number}) AS number, "
+            f"string({text}) AS text, {rows} AS rows, {in_fact} AS in_fact)"
+        )
+
+    used = [entry(name, column, int(name == FACT), True) for name, (_, column) in GOLD_KEYS.items()]
+    entries = [
+        warehouse.read(GOLD, name).select(
+            F.inline(F.array(used if name == FACT else [entry(name, key, 1, False)]))
         )
-        for view, (key, _) in GOLD_KEYS.items()
-        if view != "fact_sales"
+        for name, (key, _) in GOLD_KEYS.items()
     ]
-    every_view = warehouse.spark.range(1).select(F.explode(F.lit([*GOLD_KEYS])).alias("view_name"))
+    every_view = warehouse.spark.range(0, len(views), numPartitions=1).toDF("view")
     keys = (
-        union_all([used, *held, every_view])
-        .groupBy("view_name", "key")
+        union_all([*entries, every_view])
+        .groupBy(view, "number", "text")
         .agg(F.sum("rows").alias("rows"), F.max("in_fact").alias("in_fact"))
     )
-    in_view = F.isnotnull("key") & (F.col("rows") > 0)
-    return keys.groupBy("view_name").agg(
+    in_view = (F.isnotnull("number") | F.isnotnull("text")) & (F.col("rows") > 0)
+    return keys.groupBy(F.get(F.lit(views), view.cast("int")).alias("view_name")).agg(
         count_total("rows").alias("row_count"),
         F.count_if(in_view).alias("distinct_keys"),
         F.count_if(in_view & F.col("in_fact")).alias("keys_in_fact"),
     )
-
-
-def impossible_dates(raw_sales: DataFrame) -> DataFrame:
-    """Each eight-character sales date that is no real day, with its rows and its first order."""
-    suspects = [
-        F.when(is_impossible_date(F.col(column)), F.col(column)).alias(column)
-        for column in silver.SALES_DATES
-    ]
-    return (
-        raw_sales.where(silver.has_key(SALES))
-        .select("sls_ord_num", *suspects)
-        .unpivot("sls_ord_num", list(silver.SALES_DATES), "column_name", "raw_value")
-        .where(F.isnotnull("raw_value"))
-        .groupBy("column_name", "raw_value")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(F.trim("sls_ord_num")).alias("first_order_number"),
-        )
-    )

@@ -22,7 +22,6 @@ from tierwright.functions.dates import calendar_sql
 from tierwright.operators.ordering import numbered, numbered_sql
 from tierwright.plans import silver
 from tierwright.session import concurrently
-from tierwright.sources.scratch import stage
 
 # The columns of each Gold object, in order, and where each comes from.
 CUSTOMER_COLUMNS = {
@@ -68,13 +67,10 @@ def _select(columns: Mapping[str, str], source: str) -> str:
     return f"SELECT {listed} FROM {source}"
 
 
-_CUSTOMER_ROWS = _select(
-    CUSTOMER_COLUMNS,
-    """{customers}
+_CUSTOMER_SOURCES = """{customers}
     LEFT JOIN {demographics} AS person ON person.cid = cst_key
-    LEFT JOIN {locations} AS place ON place.cid = cst_key""",
-)
-_PRODUCT_ROWS = _select(PRODUCT_COLUMNS, "{products} LEFT JOIN {categories} ON id = cat_id")
+    LEFT JOIN {locations} AS place ON place.cid = cst_key"""
+_PRODUCT_SOURCES = "{products} LEFT JOIN {categories} ON id = cat_id"
 _ORDER_DAYS = "(SELECT DISTINCT sls_order_dt FROM {sales} WHERE sls_order_dt IS NOT NULL)"
 # No join hints: both dimensions grow with the data. Adaptive execution broadcasts one that turns
 # out small, and otherwise splits the partitions of hot customers and products.
@@ -85,8 +81,8 @@ _MATCHED_SALES = """{sales}
 # Each view's query. A placeholder names a feed, for its Silver table, or an earlier view.
 # Surrogate keys count rows by source id, and by the other columns where ids are equal.
 VIEWS = {
-    "dim_customer": numbered_sql(f"({_CUSTOMER_ROWS})", list(CUSTOMER_COLUMNS), "customer_key"),
-    "dim_product": numbered_sql(f"({_PRODUCT_ROWS})", list(PRODUCT_COLUMNS), "product_key"),
+    "dim_customer": numbered_sql(_CUSTOMER_SOURCES, CUSTOMER_COLUMNS, "customer_key"),
+    "dim_product": numbered_sql(_PRODUCT_SOURCES, PRODUCT_COLUMNS, "product_key"),
     "dim_date": _select({"full_date": "sls_order_dt", **calendar_sql("sls_order_dt")}, _ORDER_DAYS),
     "fact_sales": _select(FACT_COLUMNS, _MATCHED_SALES),
 }
@@ -127,12 +123,12 @@ class Star:
     @cached_property
     def dim_customer(self) -> DataFrame:
         """CRM customers with their ERP birth date and country, both null without a match."""
-        return numbered(stage(self._run(_CUSTOMER_ROWS)), "customer_key")
+        return numbered(self._run(_select(CUSTOMER_COLUMNS, _CUSTOMER_SOURCES)), "customer_key")
 
     @cached_property
     def dim_product(self) -> DataFrame:
         """The newest product versions, ended ones included, with their category details."""
-        return numbered(stage(self._run(_PRODUCT_ROWS)), "product_key")
+        return numbered(self._run(_select(PRODUCT_COLUMNS, _PRODUCT_SOURCES)), "product_key")
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -160,7 +156,8 @@ class Star:
 
     def _run(self, query: str) -> DataFrame:
         names = [name for _, name, _, _ in Formatter().parse(query) if name]
-        return self.spark.sql(query, **dict(zip(names, concurrently(self.spark, self._input, names))))
+        inputs = concurrently(self.spark, self._input, names)
+        return self.spark.sql(query, **dict(zip(names, inputs)))
 
     def _input(self, name: str) -> DataFrame:
         return self.silver(FEEDS[name]) if name in FEEDS else getattr(self, name)

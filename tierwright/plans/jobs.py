@@ -16,10 +16,10 @@ from tierwright.feeds import (
     Feed,
 )
 from tierwright.operators.joins import union_all
-from tierwright.plans import checks, gold
+from tierwright.plans import checks, gold, silver
 from tierwright.plans.bronze import LEDGER, QUARANTINE, Bronze
 from tierwright.plans.warehouse import GOLD, Warehouse
-from tierwright.session import concurrently
+from tierwright.session import concurrently, together
 from tierwright.sources import delimited, landing
 from tierwright.sources.scratch import new_folder, stage
 from tierwright.sources.tables import read_archive, read_raw
@@ -126,7 +126,7 @@ def silver_categories(spark: SparkSession, data_dir: str, target: str | None = N
 def silver_sales_strict(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild Silver sales only if no date is impossible, and return the dates that prevent it."""
     raw = read_raw(spark, data_dir, SALES)
-    blocking = stage(checks.impossible_dates(raw))
+    blocking = stage(silver.impossible_dates(raw))
     if blocking.isEmpty():
         open_warehouse(spark, target).replace_silver(SALES, raw, RUN_TIME)
     return blocking
@@ -167,6 +167,13 @@ def publish_gold_layer(spark: SparkSession, data_dir: str, target: str | None =
     return checks.gold_account(warehouse)
 
 
+def store_gold_layer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store a snapshot of the star, so that reading it joins nothing, and return its fact."""
+    warehouse = _with_silver(spark, _landed(spark, data_dir), target, RUN_TIME)
+    warehouse.store_gold()
+    return warehouse.read(GOLD, "stored_fact_sales")
+
+
 def refresh_warehouse(
     spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -223,9 +230,9 @@ def _seeded_warehouse(
 ) -> tuple[Warehouse, dict[Feed, str]]:
     """A warehouse whose Bronze holds the landed rows, and the folders of the files to come."""
     warehouse = open_warehouse(spark, target)
-    steps = [
+    locations, _ = together(
+        spark,
         lambda: restored_files(spark, data_dir),
         lambda: warehouse.seed_bronze(_landed(spark, data_dir)),
-    ]
-    locations, _ = concurrently(spark, lambda step: step(), steps)
+    )
     return warehouse, locations

@@ -206,6 +206,25 @@ def sales(raw: DataFrame) -> DataFrame:
     return raw.where(has_key(SALES)).withColumns(sales_repairs()).select(SALES.columns).distinct()
 
 
+def impossible_dates(raw_sales: DataFrame) -> DataFrame:
+    """Each eight-character sales date that is no real day, with its rows and its first order."""
+    suspects = [
+        F.when(dates.is_impossible_date(F.col(column)), F.col(column)).alias(column)
+        for column in SALES_DATES
+    ]
+    return (
+        raw_sales.where(has_key(SALES))
+        .select("sls_ord_num", *suspects)
+        .unpivot("sls_ord_num", list(SALES_DATES), "column_name", "raw_value")
+        .where(F.isnotnull("raw_value"))
+        .groupBy("column_name", "raw_value")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min(F.trim("sls_ord_num")).alias("first_order_number"),
+        )
+    )
+
+
 def locations(raw: DataFrame) -> DataFrame:
     """Distinct pairs of a CRM customer number and a country. A customer may have several."""
     cleaned = raw.where(has_key(LOCATIONS)).select(

@@ -9,4 +9,6 @@ SELECT full_date, strftime(full_date, '%Y%m%d')::INTEGER AS date_key,
     month(full_date)::INTEGER AS month, monthname(full_date) AS month_name,
     day(full_date)::INTEGER AS day, (dayofweek(full_date) + 1)::INTEGER AS weekday_number,
     dayname(full_date) AS weekday_name
-FROM (SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS full_date FROM span)
+FROM (
+    SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS full_date
+    FROM span)

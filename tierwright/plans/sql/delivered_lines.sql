@@ -1,6 +1,7 @@
 -- Every delivered line with its fields, and whether a load skips, rejects or accepts it.
 WITH bare AS (
-    SELECT * REPLACE (if(ends_with(line_text, chr(13)), left(line_text, -1), line_text) AS line_text)
+    SELECT * REPLACE (
+        if(ends_with(line_text, chr(13)), left(line_text, -1), line_text) AS line_text)
     FROM extract_lines
 ), split AS (
     SELECT *, [nullif(field, '') FOR field IN string_split(line_text, ',')] AS fields,

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwright.feeds import FEEDS, Feed
+from tierwright.feeds import FEEDS, SALES, Feed
 from tierwright.plans import bronze, gold, silver
 from tierwright.session import concurrently
 from tierwright.sources import catalog, files
@@ -63,6 +63,7 @@ class Warehouse:
         locations: Mapping[Feed, str],
         run_time: datetime | None = None,
         stop_after: str = GOLD,
+        strict: bool = False,
     ) -> None:
         """Load the new files at `locations`, rebuild Silver and publish Gold.
 
@@ -75,7 +76,7 @@ class Warehouse:
             {feed: path for feed, path in locations.items() if f"{BRONZE}.{feed.name}" in stages}
         )
         feeds = [feed for name, feed in FEEDS.items() if f"{SILVER}.{name}" in stages]
-        self.rebuild_silver(run_time or datetime.now(), feeds)
+        self.rebuild_silver(run_time or datetime.now(), feeds, strict)
         if GOLD in stages:
             self.publish_gold()
 
@@ -89,11 +90,22 @@ class Warehouse:
         self.bronze.load(locations)
         self._expose_bronze(bronze.SCHEMAS)
 
-    def rebuild_silver(self, run_time: datetime, feeds: Iterable[Feed] = FEEDS.values()) -> None:
-        """Rebuild each Silver table, unless it was built at `run_time` from Bronze as it is now."""
+    def rebuild_silver(
+        self, run_time: datetime, feeds: Iterable[Feed] = FEEDS.values(), strict: bool = False
+    ) -> None:
+        """Rebuild each Silver table, unless it was built at `run_time` from Bronze as it is now.
+
+        An impossible sales date becomes null. If `strict`, it stops the rebuild before it starts.
+        """
+        feeds = list(feeds)
+        if strict and SALES in feeds:
+            blocking = silver.impossible_dates(self.bronze.read(SALES.table)).first()
+            if blocking:
+                raise ValueError(f"Bronze sales hold impossible dates, such as {blocking}")
 
         def rebuild(feed: Feed) -> None:
-            label = f"{run_time.isoformat()} from {len(self.bronze.journal.parts(feed.table))} loads"
+            loads = len(self.bronze.journal.parts(feed.table))
+            label = f"{run_time.isoformat()} from {loads} loads"
             if [part.label for part in self.silver.parts(silver.table_name(feed))] == [label]:
                 self._expose_silver(feed)
             else:
@@ -104,7 +116,7 @@ class Warehouse:
     def replace_silver(
         self, feed: Feed, raw: DataFrame, run_time: datetime, label: str = "given rows"
     ) -> None:
-        """Replace a Silver table by the cleaned form of `raw`. Until then readers see the old one."""
+        """Replace a Silver table by the cleaned form of `raw`, in one step for its readers."""
         rows = silver.stamped(silver.clean(feed, raw, run_time.date()), run_time)
         typed = rows.to(silver.stored_schema(feed))
         self.silver.commit(label, Write(silver.table_name(feed), typed, replace=True))
@@ -117,6 +129,18 @@ class Warehouse:
         for view in views:
             catalog.replace_view(self.spark, names[view], gold.VIEWS[view].format(**names))
 
+    def store_gold(self) -> None:
+        """Store Gold as it is now, as the tables `stored_<view>`, for those who read it often.
+
+        All four are one commit, because a fact is only valid with the dimensions that numbered it.
+        """
+        star = self.star()
+        tables = {f"stored_{view}": getattr(star, view) for view in gold.VIEWS}
+        journal = Journal(self.spark, f"{self.folder}/{GOLD}")
+        journal.commit("snapshot", *(Write(*table, replace=True) for table in tables.items()))
+        for table, rows in tables.items():
+            catalog.expose_replaced(self.name(GOLD, table), journal, table, rows.schema)
+
     def _expose_bronze(self, tables: Iterable[str]) -> None:
         for table in tables:
             name = self.name(BRONZE, table)

@@ -63,7 +63,7 @@ def predicate_and_or(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicate_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw locations that give a known code, or nothing but spaces, in place of a country name."""
+    """The raw locations that give a known code, or nothing but spaces, for their country."""
     return read_raw(spark, data_dir, LOCATIONS).where(F.upper(F.trim("cntry")).isin(*COUNTRIES))
 
 
@@ -74,7 +74,7 @@ def predicate_like_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_when(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw amounts are replaced, by the first reason that applies, and how many are kept."""
+    """How many raw amounts are replaced, by the first reason that applies, and how many kept."""
     amount = F.col("sls_sales")
     verdict = (
         F.when(amount.isNull(), "missing")

@@ -169,5 +169,5 @@ def _delivered_field(spark: SparkSession, data_dir: str, feed: Feed, column: str
     lines = delimited.check_lines(read_archive(spark, data_dir, feed), [feed])
     written = F.get(F.split("line_text", ","), feed.columns.index(column))
     text, kind = F.col("written"), feed.schema[column].dataType
-    value = F.when(fields.field_fault(text, kind).isNull(), fields.field_value(text, kind))
+    value = F.when(fields.is_readable(text, kind), fields.field_value(text, kind))
     return effect(lines.select(written.alias("written")), ["written"], **{column: value})

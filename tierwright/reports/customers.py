@@ -100,13 +100,15 @@ def retention(dated_sales: DataFrame) -> DataFrame:
     """By month of first purchase and months since: how many customers bought, and for how much."""
     first_month = F.min("order_month").over(Window.partitionBy("customer_key"))
     since = month_index(F.col("order_month")) - month_index(F.col("cohort_month"))
+    # All of a cohort is active in its first month, so that month has the most customers.
+    everyone = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
         dated_sales.groupBy("customer_key", order_month())
         .agg(revenue())
         .withColumn("cohort_month", first_month)
         .groupBy("cohort_month", since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", everyone)
         .select(
             "cohort_month",
             "months_since",

@@ -46,7 +46,8 @@ def order_value_quantiles(
         .select("country", "order_count", F.inline(F.arrays_zip("percentile", "sketched")))
     )
     # The sketch holds doubles. A value with more digits than they keep is looked up again.
-    huge = orders.where(F.abs("revenue") >= EXACT_AS_DOUBLE).selectExpr("country AS home", "revenue")
+    is_huge = F.abs("revenue") >= EXACT_AS_DOUBLE
+    huge = orders.where(is_huge).selectExpr("country AS home", "revenue")
     same_order = F.expr("country <=> home AND double(sketched) = double(revenue)")
     return (
         quantiles.join(huge, same_order, "left")

@@ -74,7 +74,8 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_country(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Rank the best-selling products of each country and year."""
-    return products.best_sellers(read_star(spark, data_dir).dated_sales, n)
+    star = read_star(spark, data_dir)
+    return products.best_sellers(star.dim_product, star.dated_sales, n)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports on products and their categories."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwright.functions.money import MONEY_TOTAL, line_value, money_total, ratio
@@ -49,29 +49,52 @@ def sales_summary(dim_product: DataFrame, wide_sales: DataFrame) -> DataFrame:
 
 
 def category_rollup(wide_sales: DataFrame) -> DataFrame:
-    """Totals by category, subcategory and line. `depth` says how many of the three are grouped on."""
+    """Totals by category, subcategory and line. `depth` says how many of these are grouped on.
+
+    A plain rollup would shuffle each order number four times to count it. Here an order's groups
+    are put in order once, and it is counted in the first of them under each heading. Those counts
+    add up, so the rollup itself runs over one row per group.
+    """
     levels = ["cat", "subcat", "prd_line"]
-    depth = len(levels) - F.bit_count(F.grouping_id())
-    cost = money_total(line_value(F.col("sls_quantity"), F.col("prd_cost")))
-    totals = wide_sales.rollup(levels).agg(
-        depth.alias("depth"), line_count(), order_count(), units(), revenue(), cost.alias("cost")
+    cost = money_total(line_value(F.col("sls_quantity"), F.col("prd_cost"))).alias("cost")
+    in_order = Window.partitionBy("order_number").orderBy(levels)
+    firsts = {}
+    for depth in range(len(levels) + 1):
+        heading = F.struct(F.lit(depth), *levels[:depth])
+        is_first = ~F.equal_null(heading, F.lag(heading).over(in_order))
+        firsts[f"orders_{depth}"] = is_first.cast("int")
+    measures = ["line_count", "units", "revenue", "cost"]
+    sums = [F.sum(name).alias(name) for name in (*measures, *firsts)]
+    return (
+        wide_sales.groupBy("order_number", *levels)
+        .agg(line_count(), units(), revenue(), cost)
+        .withColumns(firsts)
+        .groupBy(levels)
+        .agg(*sums)
+        .rollup(levels)
+        .agg((len(levels) - F.bit_count(F.grouping_id())).alias("depth"), *sums)
+        .withColumn("order_count", F.get(F.array(*firsts), "depth"))
+        .withColumn("margin", F.col("revenue") - F.col("cost"))
+        .select("depth", *levels, "line_count", "order_count", "units", "revenue", "cost", "margin")
     )
-    margin = (F.col("revenue") - F.col("cost")).alias("margin")
-    measures = ["line_count", "order_count", "units", "revenue", "cost", margin]
-    return totals.select("depth", *levels, *measures)
 
 
-def best_sellers(dated_sales: DataFrame, n: int = 10) -> DataFrame:
-    """The `n` products with the most revenue in each country and year."""
+def best_sellers(dim_product: DataFrame, dated_sales: DataFrame, n: int = 10) -> DataFrame:
+    """The `n` products with the most revenue in each country and year.
+
+    Names are looked up for the winners only. Grouping on the product's natural key would also tie
+    the sums to the partitions of its join, and keep Spark from splitting those of a hot product.
+    """
     market = ["country", "order_year"]
-    product = ["product_key", "prd_key", "product_name"]
     totals = (
         dated_sales.withColumn("order_year", F.year("order_date"))
-        .groupBy(*market, *product)
+        .groupBy(*market, "product_key")
         .agg(units(), revenue())
     )
     best = top_per_key(totals, market, [F.desc("revenue"), "product_key"], n, "sales_rank")
-    return best.select(*market, "sales_rank", *product, "units", "revenue")
+    return best.join(dim_product, "product_key").select(
+        *market, "sales_rank", "product_key", "prd_key", "product_name", "units", "revenue"
+    )
 
 
 def abc_classes(fact_sales: DataFrame) -> DataFrame:

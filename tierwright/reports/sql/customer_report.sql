@@ -1,5 +1,6 @@
 WITH paced AS (
-    SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_key ORDER BY order_date) AS gap
+    SELECT *,
+        order_date - lag(order_date) OVER (PARTITION BY customer_key ORDER BY order_date) AS gap
     FROM wide_sales
 )
 SELECT customer_key, buyer.customer_number, buyer.country,

@@ -7,5 +7,6 @@ WITH held AS (
     GROUP BY ALL HAVING pair_orders >= 3
 )
 SELECT *, pair_orders / orders_a AS confidence_a_to_b, pair_orders / orders_b AS confidence_b_to_a,
-    pair_orders * (SELECT count(DISTINCT basket) FROM basket_contents) / (orders_a * orders_b) AS lift
+    pair_orders * (SELECT count(DISTINCT basket) FROM basket_contents) / (orders_a * orders_b)
+        AS lift
 FROM pairs

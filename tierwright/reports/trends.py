@@ -48,8 +48,9 @@ def category_moving_averages(dated_sales: DataFrame) -> DataFrame:
 
 def weekday_pivot(dated_sales: DataFrame) -> DataFrame:
     """Each product line's revenue per quarter, in one column per day of the week."""
+    weekday = F.dayofweek("order_date")
     weekdays = [
-        money_total(F.when(F.dayofweek("order_date") == number, F.col("revenue"))).alias(name.lower())
+        money_total(F.when(weekday == number, F.col("revenue"))).alias(name.lower())
         for number, name in enumerate(WEEKDAY_NAMES, start=1)
     ]
     year, quarter = F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter")

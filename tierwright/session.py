@@ -46,6 +46,11 @@ def concurrently(
         return [future.result() for future in futures]
 
 
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """`concurrently`, for actions that differ."""
+    return concurrently(spark, lambda action: action(), actions)
+
+
 def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
     """Keep the column expressions that a function builds, for as long as their JVM lives.
 

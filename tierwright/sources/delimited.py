@@ -13,9 +13,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import IntegralType
 
 from tierwright.feeds import FEEDS, Feed
-from tierwright.functions.fields import CHECKED_TYPES, field_fault, field_value
+from tierwright.functions.fields import FORMS, field_value, is_readable
 from tierwright.functions.text import is_blank
 from tierwright.operators.joins import union_all
 from tierwright.session import built_once
@@ -41,14 +42,16 @@ def check_lines(lines: DataFrame, feeds: Iterable[Feed] = FEEDS.values()) -> Dat
     """Drop each line's final carriage return, and add the `reason` and `bad_column` of a fault."""
     text = F.col("line_text")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    fault = _fault(F.lit("unknown_feed"))
+    fault = F.lit("unknown_feed")
     for feed in feeds:
         fault = F.when(F.col("feed") == feed.name, _first_fault(feed)).otherwise(fault)
+    reason, bad_column = (F.get(F.split("_fault", " "), part) for part in (0, 1))
     return (
         lines.withColumn("line_text", bare)
         .withColumn("_fields", F.split("line_text", ","))
-        .withColumn("_fault", fault)
-        .select(*lines.columns, "_fault.*")
+        # As a generator, the check is not copied into filters, where it would split once per field.
+        .withColumn("_fault", F.explode(F.array(fault)))
+        .select(*lines.columns, reason.alias("reason"), bad_column.alias("bad_column"))
     )
 
 
@@ -75,8 +78,8 @@ def place_lines(checked: DataFrame, folder: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, paths: Mapping[Feed, Sequence[str]], folder: str) -> DataFrame:
     """Every line of the given files, checked and placed. It is readable while `folder` lasts."""
-    scanned = union_all(scan_lines(spark.read, found, feed) for feed, found in paths.items())
-    return place_lines(check_lines(scanned, paths), folder)
+    checked = (check_lines(scan_lines(spark.read, paths[feed], feed), [feed]) for feed in paths)
+    return place_lines(union_all(checked), folder)
 
 
 def accepted_rows(lines: DataFrame, feed: Feed, *extra: str) -> DataFrame:
@@ -124,16 +127,13 @@ def _values(feed: Feed) -> list[Column]:
     ]
 
 
-def _fault(reason: Column, column: str | None = None) -> Column:
-    return F.struct(reason.alias("reason"), F.lit(column).cast("string").alias("bad_column"))
-
-
 @built_once
 def _first_fault(feed: Feed) -> Column:
-    """A wrong number of fields, or else the leftmost unreadable field; null for a sound line."""
-    fault = F.when(F.size("_fields") != len(feed.schema), _fault(F.lit("field_count")))
+    """A wrong number of fields, or else the reason and name of the leftmost unreadable one."""
+    fault = F.when(F.size("_fields") != len(feed.schema), "field_count")
     for position, field in enumerate(feed.schema):
-        if field.dataType in CHECKED_TYPES:
-            reason = field_fault(F.get("_fields", position), field.dataType)
-            fault = fault.when(F.isnotnull(reason), _fault(reason, field.name))
+        if field.dataType in FORMS:
+            reason = "bad_integer" if isinstance(field.dataType, IntegralType) else "bad_date"
+            readable = is_readable(F.get("_fields", position), field.dataType)
+            fault = fault.when(~readable, f"{reason} {field.name}")
     return fault

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,9 +24,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted. A missing folder has none."""
     storage, location = locate(spark, folder)
-    if not storage.exists(location):
+    entries = storage.listStatus(location) if storage.exists(location) else []
+    if not entries:
         return []
-    return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
+    # One call brings all paths, as "{folder/a,folder/b}". A call per path would be slow.
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java(spark, "commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -42,3 +46,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     storage.mkdirs(destination.getParent())
     if storage.exists(destination) or not storage.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.{name}")

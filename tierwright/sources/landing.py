@@ -80,7 +80,7 @@ def hand_over(spark: SparkSession, restored: str, watched: str, day: date) -> No
 
 @built_once
 def file_identity(uri: str) -> dict[str, Column]:
-    """What the column `uri`, the address of a plain file or a piece, says about the delivered file."""
+    """What the address of a plain file or a piece, in the column `uri`, says about its file."""
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     is_piece = path.rlike(_PIECE)
     whole = F.regexp_replace(path, _PIECE, "")

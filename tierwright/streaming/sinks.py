@@ -22,7 +22,7 @@ from tierwright.sources.tables import no_rows
 
 
 class Sink(ABC):
-    """Applies each micro-batch of one stream once, also when Spark offers it again after a crash."""
+    """Applies each micro-batch of one stream once, even if Spark offers it again after a crash."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -63,7 +63,8 @@ class BronzeSink(Sink):
         if not self.bronze.journal.has(batch.label):
             with temporary_folder(self.spark) as scratch:
                 checked = delimited.check_lines(batch.raw, [self.feed])
-                self.bronze.append(batch.label, delimited.place_lines(checked, scratch), [self.feed])
+                lines = delimited.place_lines(checked, scratch)
+                self.bronze.append(batch.label, lines, [self.feed])
 
     def read(self) -> DataFrame:
         return self.bronze.read(self.feed.table)
@@ -113,7 +114,7 @@ class DailySalesSink(SilverSalesSink):
 
 
 class FactSink(SilverSalesSink):
-    """Appends fact rows against fixed dimensions, and keeps sales that match none in a side table."""
+    """Appends fact rows against fixed dimensions, and keeps unmatched sales in a side table."""
 
     DIMENSION_KEYS = {
         "dim_customer": schema_of(customer_key=LongType(), source_customer_id=LongType()),
