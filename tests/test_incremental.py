@@ -67,6 +67,7 @@ def test_late_sales_restate_their_month_and_repeats_do_not(spark, folder):
     for batch in (initial(sales(spark, *known)), delivery(OCTOBER, late), delivery(NOVEMBER, late)):
         crash_then_repeat(lambda: lines.merge(batch), lines.read)
         crash_then_repeat(lambda: totals.add(batch, lines.added_by(batch)), totals.changes)
+        lines.compact()
 
     assert bag(lines.read().select("added_on")) == {(None,): 3, (OCTOBER,): 2}
     restated = totals.changes().dropna(subset="delivered_on")

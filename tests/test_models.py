@@ -109,7 +109,8 @@ def test_recommendations_beat_the_best_sellers(sample):
     assert hits > 1.3 * baseline_hits
 
 
-def test_recommendations_when_few_products_are_left(spark):
+def test_recommendations_when_few_products_are_left(spark, monkeypatch):
+    monkeypatch.setattr("tierwright.models.recommendations.HISTORY_PART", 2)
     before = CUTOFF - timedelta(1)
     rows = [(1, product, "O1", before) for product in ("A", "", "a")] + [(2, "A", "O2", before)]
     rows += [(2, "later", "O3", CUTOFF), (3, "undated", "O4", None)]

@@ -122,6 +122,13 @@ def test_a_crashed_refresh_is_finished_by_running_it_again(spark, folder, locati
     assert warehouse.read("gold", "fact_sales").count() == FACT.total() + 1
 
 
+def test_two_warehouses_cannot_share_their_names(spark, tmp_path):
+    for _ in range(2):
+        Warehouse(spark, f"{tmp_path}/first 100%/", "taken_")
+    with pytest.raises(ValueError, match="belongs to"):
+        Warehouse(spark, f"{tmp_path}/second", "taken_")
+
+
 def test_strict_rebuild_keeps_silver_when_a_date_is_impossible(spark, folder, tmp_path):
     def rebuild(name, day):
         data = write_tables(tmp_path / name, {SALES.table: [(name, "X", 1, day, 0, None, 5, 1, 5)]})

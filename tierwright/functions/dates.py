@@ -20,6 +20,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def day_literal(day: date | None) -> Column:
+    """A literal date. It goes as text, which the JVM's time zone and old calendar cannot shift."""
+    return F.expr(f"DATE '{day}'" if day else "CAST(NULL AS DATE)")
+
+
 def date_from_int(number: Column) -> Column:
     """Read an integer as yyyyMMdd. Null unless it is eight digits that form a real day.
 

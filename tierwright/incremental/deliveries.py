@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwright.feeds import Feed
+from tierwright.functions.dates import day_literal
 from tierwright.session import concurrently
 from tierwright.sources import delimited
 from tierwright.sources.scratch import new_folder, stage
@@ -22,7 +23,7 @@ class Batch:
 
     @property
     def day_column(self) -> Column:
-        return F.lit(self.day).cast("date")
+        return day_literal(self.day)
 
 
 def initial(raw: DataFrame) -> Batch:
@@ -51,5 +52,6 @@ def replay_deliveries(archive: DataFrame, feed: Feed, days: list[date]) -> list[
     accepted = delimited.accepted_rows(delimited.check_lines(archive, [feed]), feed, "delivered_on")
     rows = stage(accepted, partition_by="delivered_on")
     return [
-        delivery(day, rows.where(F.col("delivered_on") == day).select(feed.columns)) for day in days
+        delivery(day, rows.where(F.col("delivered_on") == day_literal(day)).select(feed.columns))
+        for day in days
     ]

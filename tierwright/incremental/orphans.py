@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType
 
 from tierwright.audits.matching import orphan_sales, with_missing_side
 from tierwright.feeds import SALES, schema_of
+from tierwright.functions.dates import day_literal
 from tierwright.plans import silver
 from tierwright.sources.journal import Journal, Write
 from tierwright.sources.scratch import stage, temporary_folder
@@ -51,6 +52,6 @@ class ParkedSales:
             incomplete = checked.where(F.isnotnull("missing")).drop("missing")
             self.journal.commit(
                 label,
-                Write(self.RELEASED, complete.withColumn("released_on", F.lit(day))),
+                Write(self.RELEASED, complete.withColumn("released_on", day_literal(day))),
                 Write(self.WAITING, incomplete, replace=True),
             )

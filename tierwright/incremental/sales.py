@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from tierwright.feeds import SALES, schema_of
+from tierwright.functions.dates import day_literal
 from tierwright.functions.money import MONEY_TOTAL, count_total, money_total
 from tierwright.incremental.deliveries import Batch
 from tierwright.operators.joins import not_stored, union_all
@@ -45,16 +46,25 @@ class SalesLines:
         added = [part for part in self.journal.parts(self.TABLE) if part.label == batch.label]
         return self.journal.read(self.TABLE, silver.SCHEMAS[SALES], added)
 
+    def compact(self) -> None:
+        """Rewrite the many small files of past merges as few large ones. Run it between batches."""
+        lines = self.journal.read(self.TABLE, self.SCHEMA)
+        self.journal.commit("compaction", self._by_month(lines, replace=True))
+
     def _insert(self, batch: Batch, scratch: str) -> None:
         lines = silver.sales(batch.raw).withColumn("order_month", F.trunc("sls_order_dt", "month"))
         if self.journal.parts(self.TABLE):
             lines = stage(lines, scratch)
             stored = self.journal.read(self.TABLE, self.SCHEMA).where(_dated_like(lines))
             lines = not_stored(lines, stored, SALES.columns)
-        # Rebalancing gives a small month one file, and splits a large one over many tasks.
-        rows = lines.withColumn("added_on", batch.day_column).hint("rebalance", "order_month")
-        rows = rows.sortWithinPartitions("order_month", "sls_order_dt")
-        self.journal.commit(batch.label, Write(self.TABLE, rows, partition_by="order_month"))
+        added = lines.withColumn("added_on", batch.day_column)
+        self.journal.commit(batch.label, self._by_month(added))
+
+    def _by_month(self, lines: DataFrame, replace: bool = False) -> Write:
+        """Rebalancing gives a small month one file, and splits a large one over many tasks."""
+        month = "order_month"
+        rows = lines.hint("rebalance", month).sortWithinPartitions(month, "sls_order_dt")
+        return Write(self.TABLE, rows, replace, partition_by=month)
 
 
 class SalesTotals:
@@ -115,5 +125,6 @@ def _dated_like(lines: DataFrame) -> Column:
     wanted = month.isNull() & day.isNull() if len(dated) < len(spans) else F.lit(False)
     if dated:
         months, firsts, lasts = zip(*dated)
-        wanted |= month.isin(*months) & day.between(min(firsts), max(lasts))
+        span = day.between(day_literal(min(firsts)), day_literal(max(lasts)))
+        wanted |= month.isin(*map(day_literal, months)) & span
     return wanted

@@ -30,7 +30,7 @@ def _orders(wide_sales: DataFrame) -> DataFrame:
     slack = _clipped(F.col("promised_days"), -1, 30)
     tags = F.array(
         _tag("slack", slack),
-        _tag("country", F.upper("country")),
+        _tag("country", F.col("country")),
         _tag("month", F.month("order_date")),
         _tag("quantity", _clipped(F.col("largest_quantity"), 1, 10)),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwright.operators.joins import lookup, union_all
-from tierwright.operators.ordering import numbered, spread_window
+from tierwright.operators.ordering import numbered
 from tierwright.operators.ranking import top_per_key
 from tierwright.sources.scratch import stage
 
@@ -22,8 +22,8 @@ NEIGHBOURS = 12
 SHRINKAGE = 10
 # Popularity settles ties and fills up a list; a product's score gains this, divided by its rank.
 POPULARITY_WEIGHT = 0.02
-# A very long history is read in stretches of this many purchases, each in a task of its own.
-STRETCH = 10_000
+# A longer history is dealt into parts of about this many purchases, each for a task of its own.
+HISTORY_PART = 10_000
 
 
 def recommendations(sales: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
@@ -37,17 +37,14 @@ def recommendations(sales: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     by_popularity = buyers.selectExpr("-count AS fewer", "sls_prd_key", "count AS buyers")
     # From here on a product goes by its popularity rank.
     products = stage(numbered(by_popularity, "product"))
-    bought = purchases.join(products, "sls_prd_key").select(
-        "sls_cust_id", "first_bought", "product", F.hash("sls_cust_id", "product").alias("tie")
-    )
-    order = ["first_bought", "tie", "product"]
-    placed = spread_window(bought, order, {"place": F.lit(1)}, groups=["sls_cust_id"])
-    histories = stage(placed.select("sls_cust_id", "product", "place"))
+    ranked = purchases.join(products, "sls_prd_key")
+    histories = stage(ranked.select("sls_cust_id", "product", "first_bought"))
+    lengths = histories.groupBy("sls_cust_id").agg(F.count("*").alias("length"))
 
-    related = lookup(histories, _neighbours(histories, products), "product")
+    related = lookup(histories, _neighbours(histories, lengths, products), "product")
     evidence = [
         related.select("sls_cust_id", F.col("neighbour").alias("product"), "strength"),
-        _popular(histories, n).where(F.col("product") <= products.count()),
+        _popular(lengths, n, products.count()),
         histories.select("sls_cust_id", "product", F.lit(True).alias("owned")),
     ]
     score = F.coalesce(F.sum("strength"), F.lit(0.0)) + POPULARITY_WEIGHT / F.col("product")
@@ -61,13 +58,16 @@ def recommendations(sales: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     return best.join(products, "product").select("sls_cust_id", "choice_no", "sls_prd_key", "score")
 
 
-def _neighbours(histories: DataFrame, products: DataFrame) -> DataFrame:
+def _neighbours(histories: DataFrame, lengths: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's most related products, with about the share of its buyers who bought both."""
-    stretch = Window.partitionBy("sls_cust_id", F.floor(F.col("place") / STRETCH)).orderBy("place")
-    following = F.array(*(F.lead("product", step).over(stretch) for step in range(1, CONTEXT + 1)))
+    draw = F.xxhash64("sls_cust_id", "product")
+    part = F.pmod(draw, F.ceil(F.col("length") / HISTORY_PART))
+    in_turn = Window.partitionBy("sls_cust_id", part).orderBy("first_bought", draw)
+    following = F.array(*(F.lead("product", step).over(in_turn) for step in range(1, CONTEXT + 1)))
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("product", "neighbour")
     together = (
-        histories.withColumn("following", following)
+        lookup(histories, lengths.where(F.col("length") > HISTORY_PART), "sls_cust_id", "left")
+        .withColumn("following", following)
         .withColumn("other", F.explode("following"))
         .where(F.isnotnull("other"))
         .groupBy(F.least("product", "other").alias("a"), F.greatest("product", "other").alias("b"))
@@ -80,8 +80,12 @@ def _neighbours(histories: DataFrame, products: DataFrame) -> DataFrame:
     return strongest.join(products, "product").select("product", "neighbour", strength)
 
 
-def _popular(histories: DataFrame, n: int) -> DataFrame:
+def _popular(lengths: DataFrame, n: int, all_products: int) -> DataFrame:
     """For a customer with k products, the n + k most popular; so at least `n` are new to them."""
-    place = F.col("place")
-    ranks = F.sequence(F.when(place == 1, place).otherwise(place + n), place + n)
-    return histories.select("sls_cust_id", F.explode(ranks).alias("product"))
+    last = F.least(F.col("length") + n, F.lit(all_products))
+    part = F.sequence("start", F.least(F.col("start") + HISTORY_PART - 1, last))
+    return (
+        lengths.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(HISTORY_PART))))
+        .repartition("sls_cust_id", "start")
+        .select("sls_cust_id", F.explode(part).alias("product"))
+    )

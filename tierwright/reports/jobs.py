@@ -107,7 +107,11 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def export_flat_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Export the star as one wide table with a folder per year, replacing the previous export."""
+    """Export the star as one wide table with a folder per year, replacing the previous export.
+
+    Each export is a new folder, so a tool that is reading the previous one is not disturbed.
+    `Journal(spark, target).parts("flat_sales")` names the current one.
+    """
     flat = extracts.flat_sales(read_star(spark, data_dir).wide_sales)
     return store(flat, "flat_sales", target, partition_by="order_year")
 

@@ -3,6 +3,8 @@
 Every call can be repeated safely. Tables are external, so dropping one leaves its files alone.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
@@ -11,8 +13,11 @@ from tierwright.sources.journal import COMMIT_ID, Journal
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
-    """Create a namespace unless it exists."""
+    """Create a namespace at a fully qualified location, unless it exists there."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
+    actual = spark.catalog.getDatabase(name).locationUri
+    if location not in (actual, unquote(actual)):
+        raise ValueError(f"the namespace {name} belongs to {actual}, not to {location}")
 
 
 def declare_table(
