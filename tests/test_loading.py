@@ -1,5 +1,6 @@
 """Loading delimited files into Bronze. The files, faulty ones included, are made up."""
 
+import gzip
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -37,6 +38,17 @@ def test_every_line_is_skipped_accepted_or_rejected(spark, folder, tmp_path):
     assert bronze.read(LEDGER).collect() == [("demographics", None, "people.txt", 10, 2, 4, 4)]
 
 
+def test_a_compressed_file_loads_and_a_wrong_encoding_is_rejected(spark, folder, tmp_path):
+    text = "cid,cntry\r\nK1,Perú\r\n".encode() + "K2,Perú\r\n".encode("latin-1")
+    (tmp_path / "places.csv.gz").write_bytes(gzip.compress(text))
+    bronze = Bronze(spark, folder)
+    bronze.load({LOCATIONS: str(tmp_path / "*.gz")})
+    assert bronze.read(LOCATIONS.table).select("cntry").collect() == [("Perú",)]
+    assert [row[3:] for row in bronze.read(QUARANTINE).collect()] == [
+        (3, "bad_encoding", None, "K2,Per\ufffd")
+    ]
+
+
 def test_line_numbers_run_on_across_the_splits_of_a_large_file(spark, folder, tmp_path):
     paths = [
         deliver(tmp_path / name, "".join(f"{n},Peru\n" for n in range(1, 5001))) for name in "ab"

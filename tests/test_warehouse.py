@@ -96,7 +96,11 @@ def test_views_follow_silver_and_stored_gold_does_not(spark, folder, locations):
     only_one = table(spark, [(7, "K1", "Ann", "Lee", "M", "F", None)], CUSTOMERS.schema)
     warehouse.replace_silver(CUSTOMERS, only_one, RUN_TIME)
     assert [row[:2] for row in warehouse.read("gold", "fact_sales").collect()] == [("O1", 1)]
-    assert bag(warehouse.read("gold", "stored_fact_sales")) == FACT
+
+    reader = reopen(spark, folder)
+    reader.attach()
+    assert reader.read("gold", "fact_sales").count() == 1
+    assert bag(reader.read("gold", "stored_fact_sales")) == FACT
 
 
 def test_a_crashed_refresh_is_finished_by_running_it_again(spark, folder, locations, tmp_path):

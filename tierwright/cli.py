@@ -1,6 +1,7 @@
 """The command line: refresh a warehouse, or list, run and explain the ready-made jobs."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -8,14 +9,17 @@ from tierwright.definitions import definition, has_definition
 from tierwright.feeds import FEEDS, Feed
 from tierwright.jobs import all_jobs
 from tierwright.plans import checks
-from tierwright.plans.warehouse import GOLD, STAGES, Warehouse
+from tierwright.plans.warehouse import GOLD, STAGES, ImpossibleDates, Warehouse
 from tierwright.session import build_session
 from tierwright.sources import files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
-    options.command(options)
+    try:
+        options.command(options)
+    except ImpossibleDates as refusal:
+        raise SystemExit(f"Silver was left as it was. {refusal}") from None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", type=_job_name)
     run.add_argument("data", help="the folder with the raw Parquet tables")
     run.add_argument("--output", help="a new folder for the result; default: show its first rows")
+    run.add_argument("--target", help="where a job that stores tables keeps them; default: nowhere")
 
     sql = commands.add_parser("sql", help="print the DuckDB query that states a job's result")
     sql.set_defaults(command=_print_definition)
@@ -90,7 +95,11 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    result = all_jobs()[options.job](build_session(), options.data)
+    job = all_jobs()[options.job]
+    kept = {"target": options.target} if options.target else {}
+    if kept and "target" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.job} takes no --target; use --output to keep its result")
+    result = job(build_session(), options.data, **kept)
     if options.output:
         result.write.parquet(options.output)
     else:

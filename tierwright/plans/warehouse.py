@@ -14,13 +14,18 @@ from tierwright.sources.journal import Journal, Write
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 # The stages of a refresh, in order.
 STAGES = (*(f"{layer}.{name}" for layer in (BRONZE, SILVER) for name in FEEDS), GOLD)
+SNAPSHOT = "snapshot"
+
+
+class ImpossibleDates(ValueError):
+    """A strict rebuild found a sales date that is no real day."""
 
 
 class Warehouse:
     """The warehouse in `folder`, named `<prefix>bronze`, `<prefix>silver` and `<prefix>gold`.
 
-    The folder holds all of its state. The catalog only gives it names, and a refresh restores them
-    if they are lost, as they are with each new session that has no metastore.
+    The folder holds all of its state. The catalog only gives it names, and a session without a
+    metastore starts without them; `attach` or a refresh restores them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str = ""):
@@ -31,6 +36,7 @@ class Warehouse:
         self.prefix = prefix
         self.bronze = bronze.Bronze(spark, f"{folder}/{BRONZE}")
         self.silver = Journal(spark, f"{folder}/{SILVER}")
+        self.gold = Journal(spark, f"{folder}/{GOLD}")
         for layer in LAYERS:
             catalog.create_namespace(spark, prefix + layer, f"{folder}/{layer}")
 
@@ -42,6 +48,15 @@ class Warehouse:
         """A table or view, read by its name."""
         return self.spark.table(self.name(layer, table))
 
+    def attach(self) -> None:
+        """Name the tables and views of a warehouse that was refreshed before. No data is read."""
+        self._expose_bronze(bronze.SCHEMAS)
+        for feed in FEEDS.values():
+            self._expose_silver(feed)
+        self.publish_gold()
+        if self.gold.has(SNAPSHOT):
+            self._expose_snapshot()
+
     def use(self, layer: str) -> None:
         """Let the session's SQL name the layer's objects without a namespace."""
         self.spark.catalog.setCurrentDatabase(self.prefix + layer)
@@ -101,7 +116,7 @@ class Warehouse:
         if strict and SALES in feeds:
             blocking = silver.impossible_dates(self.bronze.read(SALES.table)).first()
             if blocking:
-                raise ValueError(f"Bronze sales hold impossible dates, such as {blocking}")
+                raise ImpossibleDates(f"Bronze sales hold impossible dates, such as {blocking}")
 
         def rebuild(feed: Feed) -> None:
             loads = len(self.bronze.journal.parts(feed.table))
@@ -130,16 +145,14 @@ class Warehouse:
             catalog.replace_view(self.spark, names[view], gold.VIEWS[view].format(**names))
 
     def store_gold(self) -> None:
-        """Store Gold as it is now, as the tables `stored_<view>`, for those who read it often.
+        """Store the published views as the tables `stored_<view>`, for those who read them often.
 
         All four are one commit, because a fact is only valid with the dimensions that numbered it.
         """
         star = self.star()
-        tables = {f"stored_{view}": getattr(star, view) for view in gold.VIEWS}
-        journal = Journal(self.spark, f"{self.folder}/{GOLD}")
-        journal.commit("snapshot", *(Write(*table, replace=True) for table in tables.items()))
-        for table, rows in tables.items():
-            catalog.expose_replaced(self.name(GOLD, table), journal, table, rows.schema)
+        writes = [Write(view, getattr(star, view), replace=True) for view in gold.VIEWS]
+        self.gold.commit(SNAPSHOT, *writes)
+        self._expose_snapshot()
 
     def _expose_bronze(self, tables: Iterable[str]) -> None:
         for table in tables:
@@ -150,3 +163,8 @@ class Warehouse:
         table = silver.table_name(feed)
         name = self.name(SILVER, table)
         catalog.expose_replaced(name, self.silver, table, silver.stored_schema(feed))
+
+    def _expose_snapshot(self) -> None:
+        for view in gold.VIEWS:
+            schema = self.read(GOLD, view).schema
+            catalog.expose_replaced(self.name(GOLD, f"stored_{view}"), self.gold, view, schema)

@@ -48,7 +48,10 @@ def expose_appended(name: str, journal: Journal, table: str, schema: StructType)
 
 def expose_replaced(name: str, journal: Journal, table: str, schema: StructType) -> None:
     """Name a journal table that is replaced whole. Readers switch to the new rows in one step."""
-    (current,) = journal.parts(table)
+    parts = journal.parts(table)
+    if not parts:
+        raise FileNotFoundError(f"{table} has not been stored in {journal.folder} yet")
+    (current,) = parts
     if journal.spark.catalog.tableExists(name):
         journal.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(current.path)}")
     else:

@@ -41,16 +41,19 @@ def scan_lines(
 def check_lines(lines: DataFrame, feeds: Iterable[Feed] = FEEDS.values()) -> DataFrame:
     """Drop each line's final carriage return, and add the `reason` and `bad_column` of a fault."""
     text = F.col("line_text")
-    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    all_but_last_byte = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1)
+    bare = F.when(text.endswith("\r"), all_but_last_byte.cast("string")).otherwise(text)
     fault = F.lit("unknown_feed")
     for feed in feeds:
         fault = F.when(F.col("feed") == feed.name, _first_fault(feed)).otherwise(fault)
+    fault = F.when(F.is_valid_utf8(text), fault).otherwise("bad_encoding")
     reason, bad_column = (F.get(F.split("_fault", " "), part) for part in (0, 1))
     return (
         lines.withColumn("line_text", bare)
         .withColumn("_fields", F.split("line_text", ","))
         # As a generator, the check is not copied into filters, where it would split once per field.
         .withColumn("_fault", F.explode(F.array(fault)))
+        .withColumn("line_text", F.make_valid_utf8(text))
         .select(*lines.columns, reason.alias("reason"), bad_column.alias("bad_column"))
     )
 
