@@ -16,7 +16,7 @@ from tierwright.operators.itemsets import frequent_itemsets
 from tierwright.operators.joins import not_stored
 from tierwright.operators.ranking import preview
 from tierwright.operators.series import as_of_join, fill_days
-from tierwright.operators.similarity import near_texts
+from tierwright.operators.similarity import candidate_pairs, near_texts
 
 
 @pytest.fixture
@@ -98,6 +98,23 @@ def test_near_texts_misses_no_pair(spark, chance, small_block):
     assert Counter((row[0], frozenset(row[1:3]), row[3]) for row in found) == expected
 
 
+def test_texts_with_a_long_common_start_are_not_all_compared(spark, chance):
+    def placeholder():
+        return "guest no " + "".join(chance.choices("0123456789é𝒜", k=chance.randint(4, 6)))
+
+    names = {placeholder() for _ in range(700)}
+    expected = Counter(
+        (frozenset((one, other)), distance)
+        for one, other in combinations(names, 2)
+        if (distance := edit_distance(one[9:], other[9:])) <= 2
+    )
+    texts = table(spark, [(0, name) for name in names], "block int, text string")
+    found = near_texts(texts, ["block"], "text").collect()
+    assert Counter((frozenset(row[1:3]), row[3]) for row in found) == expected
+    compared = candidate_pairs(texts, ["block"]).where("text_a < text_b").drop("signature")
+    assert compared.distinct().count() < len(names) ** 2 / 20
+
+
 @pytest.mark.parametrize("ordinary_items, min_baskets", [(256, 3), (4, 3), (1, 2), (4, 1)])
 def test_itemsets_are_exact_with_oversized_baskets(spark, chance, ordinary_items, min_baskets):
     baskets = [chance.sample(range(14), chance.randint(1, 6)) for _ in range(70)]

@@ -17,6 +17,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(table.hint("rebalance"), on, how)
 
 
+def spread_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal rows over all shuffle partitions, ahead of a step that multiplies them.
+
+    Adaptive execution would give rows that look small to one task. It leaves a stated number of
+    partitions alone.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], right_rows: str, tile_rows: int = 256
 ) -> DataFrame:
@@ -30,9 +39,7 @@ def tiled_join(
     tiles = F.ceil(F.col(right_rows) / tile_rows)
     visiting = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     dealt = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
-    # A stated number of partitions is not coalesced, however small the input looks.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return visiting.repartition(tasks, *key).join(dealt, key).drop("_tile")
+    return spread_out(visiting, key).join(dealt, key).drop("_tile")
 
 
 def with_match(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -1,9 +1,14 @@
 """An exact self-join on edit distance that does not compare all pairs of a large block.
 
-A text is cut into five segments. Two edits can spoil at most two of them, so a text within two
-edits holds the other three, nearly in place. Only texts that share such a signature are compared,
-which misses nothing. This is the partition filter of Pass-Join (Li, Deng, Wang and Feng, 2011),
-with three intact segments instead of one, so that a common first name alone makes no candidate.
+Texts get signatures, such that any two within two edits share one, and only texts that share a
+signature are compared. Each text takes the cheapest kind that sets it apart from most others:
+
+1. In a small block, the block itself is the signature.
+2. Otherwise the text is cut into five segments. Two edits spoil at most two of them, so a near text
+   holds the other three, nearly in place. This is the partition filter of Pass-Join (Li, Deng, Wang
+   and Feng, 2011) with three intact segments, so that a common first name alone is no signature.
+3. Where very many texts share three segments, as numbered placeholders do, the signatures are all
+   that can remain after deleting up to two characters (Bocek, Hunt and Stiller, 2007).
 """
 
 from collections.abc import Sequence
@@ -12,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.operators.joins import lookup
+from tierwright.operators.joins import lookup, spread_out
 from tierwright.sources.scratch import stage
 
 MAX_EDITS = 2
@@ -20,6 +25,9 @@ SEGMENTS = 5
 # Up to this many texts, comparing a block's texts directly is less work than their signatures.
 SMALL_BLOCK = 32
 
+# Two spoilt segments, how much longer the text is than its partner, and how far the middle shifts.
+_Variant = tuple[int, int, int, int]
+
 
 def near_texts(
     rows: DataFrame, block: Sequence[str], text: str, small_block: int = SMALL_BLOCK
@@ -28,34 +36,48 @@ def near_texts(
 
     Each pair comes once, as the block columns, `text_a`, `text_b` and their `distance`.
     """
-    block = list(block)
     texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
-    sizes = texts.groupBy(block).count().where(F.col("count") > 1)
-    is_large = F.col("count") > small_block
-    crowded = stage(lookup(texts, sizes, block))
-
-    def signed(variants: list[tuple[int, int, int, int]], name: str) -> DataFrame:
-        listed = ", ".join(f"struct{variant}" for variant in variants)
-        each = F.inline_outer(F.when(is_large, F.expr(f"array({listed})")))
-        return crowded.select("*", each.alias("spoilt", "also_spoilt", "longer", "shift")).select(
-            *block,
-            F.col("text").alias(name),
-            F.when(is_large, _signature()).otherwise(0).alias("signature"),
-        )
-
-    spoilt = list(combinations(range(SEGMENTS), MAX_EDITS))
-    shorter = signed([(*pair, 0, 0) for pair in spoilt], "text_a")
-    longer = signed([(*pair, *move) for pair in spoilt for move in _moves(*pair)], "text_b")
     in_order = F.expr("(length(text_a), text_a) < (length(text_b), text_b)")
     distance = F.when(in_order, F.levenshtein("text_a", "text_b", MAX_EDITS))
     return (
-        shorter.join(longer, [*block, "signature"])
+        candidate_pairs(texts, block, small_block)
         .select(*block, "text_a", "text_b", distance.alias("distance"))
         .where(F.col("distance") > 0)
         .distinct()
     )
 
 
+def candidate_pairs(
+    texts: DataFrame, block: Sequence[str], small_block: int = SMALL_BLOCK
+) -> DataFrame:
+    """For distinct rows of `block` and `text`: `text_a` and `text_b`, once per shared signature.
+
+    Every near pair is among them with its shorter text, if it has one, as `text_a`.
+    """
+    key = [*block, "signature"]
+    sizes = texts.groupBy(*block).count().where(F.col("count") > 1)
+    blocks = sizes.select(*block, (F.col("count") > small_block).alias("in_large_block"))
+    texts = stage(lookup(texts, blocks, list(block)))
+
+    spoilt = list(combinations(range(SEGMENTS), MAX_EDITS))
+    in_place = [(*pair, 0, 0) for pair in spoilt]
+    moved = [(*pair, *move) for pair in spoilt for move in _moves(*pair)]
+    shorter, longer = (_by_segments(texts, each).select(*key, "text") for each in (in_place, moved))
+
+    # A signature is crowded if comparing a text with its sharers is more work than its deletions.
+    deletions = F.greatest(F.max(F.length("text")) ** 2 / 2, F.lit(small_block))
+    crowding = shorter.groupBy(key).agg((F.count("*") > deletions).alias("is_crowded"))
+    crowded = stage(crowding.where("is_crowded"))
+    if not crowded.isEmpty():
+        lookalikes = longer.join(crowded, key, "left_semi").drop("signature").distinct()
+        remains = _by_deletions(lookalikes).select(*key, "text").distinct()
+        shorter, longer = (
+            side.join(crowded, key, "left_anti").unionByName(remains) for side in (shorter, longer)
+        )
+    # Spark sizes both sides by their texts, not their signatures, and might broadcast far too much.
+    return shorter.toDF(*key, "text_a").hint("merge").join(longer.toDF(*key, "text_b"), key)
+
+
 def _moves(spoilt: int, also_spoilt: int) -> list[tuple[int, int]]:
     """How much longer the other text can be, and how far the segments in between then shift."""
     if also_spoilt == spoilt + 1:
@@ -64,7 +86,16 @@ def _moves(spoilt: int, also_spoilt: int) -> list[tuple[int, int]]:
     return [(one + other, one) for one in growths for other in growths if one + other >= 0]
 
 
-def _signature() -> Column:
+def _by_segments(texts: DataFrame, variants: list[_Variant]) -> DataFrame:
+    """Each text of a large block once per variant, and any other text once, with a `signature`."""
+    is_cut = F.col("in_large_block")
+    listed = ", ".join(f"struct{variant}" for variant in variants)
+    each = F.inline_outer(F.when(is_cut, F.expr(f"array({listed})")))
+    varied = texts.select("*", each.alias("spoilt", "also_spoilt", "longer", "shift"))
+    return varied.withColumn("signature", F.when(is_cut, _intact_segments()).otherwise(0))
+
+
+def _intact_segments() -> Column:
     """A hash of what lies before, between and after two spoilt segments of the shorter text."""
     text, longer = F.col("text"), F.col("longer")
     length = F.length(text) - longer
@@ -77,3 +108,20 @@ def _signature() -> Column:
     between = F.substr(text, start(one + 1) + F.col("shift") + 1, start(other) - start(one + 1))
     after = F.substr(text, start(other + 1) + longer + 1)
     return F.xxhash64(length, one, other, before, between, after)
+
+
+def _by_deletions(texts: DataFrame) -> DataFrame:
+    """Each text once per way of deleting up to two characters, with what remains as `signature`."""
+
+    def without(text: Column, index: Column) -> Column:
+        return F.concat(F.left(text, index), F.substr(text, index + 2))
+
+    # An index past the end deletes nothing.
+    past_end = F.length("text")
+    remains = without(without(F.col("text"), F.col("one")), F.col("other"))
+    return (
+        spread_out(texts, texts.columns)
+        .withColumn("one", F.explode(F.sequence(F.lit(0), past_end)))
+        .withColumn("other", F.explode(F.sequence("one", past_end)))
+        .withColumn("signature", F.xxhash64(remains))
+    )
