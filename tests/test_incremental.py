@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import Crash, bag, crash_at_commit, table
 from tierwright.feeds import CUSTOMERS, SALES
 from tierwright.incremental.deliveries import delivery, initial
-from tierwright.incremental.keys import CustomerKeys
+from tierwright.incremental.keys import StableKeys
 from tierwright.incremental.newest import NewestVersions
 from tierwright.incremental.orphans import ParkedSales
 from tierwright.incremental.sales import SalesLines, SalesTotals
@@ -77,7 +77,7 @@ def test_late_sales_restate_their_month_and_repeats_do_not(spark, folder):
 
 
 def test_customer_keys_never_shift(spark, folder):
-    keys = CustomerKeys(spark, folder)
+    keys = StableKeys(spark, folder, silver.CUSTOMER)
     keys.assign(initial(customers(spark, (9, "A", "", 2020), (None, "B", "", 2020))))
     raw = customers(spark, (1, "A", "", 2021), (5, "C", "", 2021), (2, "D", "", 2021))
     crash_then_repeat(lambda: keys.assign(delivery(OCTOBER, raw)), keys.read)

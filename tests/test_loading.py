@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import Crash, bag, crash_at_commit, settings, table
 from tierwright.feeds import DEMOGRAPHICS, LOCATIONS
-from tierwright.plans.bronze import LEDGER, QUARANTINE, Bronze
+from tierwright.plans.bronze import LEDGER, QUARANTINE, Bronze, FaultyFile
 from tierwright.sources import delimited, landing
 from tierwright.sources.tables import ARCHIVE_SCHEMA
 
@@ -104,3 +104,17 @@ def test_two_files_with_one_identity_are_refused(spark, folder, tmp_path):
         deliver(tmp_path / "inbox" / branch / "a.csv", "cid,cntry\nK1,DE\n")
     with pytest.raises(ValueError, match="share a day and a name"):
         Bronze(spark, folder).load({LOCATIONS: str(tmp_path / "inbox")})
+
+
+def test_a_refused_file_can_be_corrected_under_its_own_name(spark, folder, tmp_path):
+    inbox, bronze = tmp_path / "inbox", Bronze(spark, folder)
+    deliver(inbox / "header.csv", "cid,cntry")
+    deliver(inbox / "half.csv", "cid,cntry\nK1,DE\n\n\nK2;DE\n")
+    deliver(inbox / "changed.csv", "cid;cntry\nK3;DE\nK4;DE\n")
+    with pytest.raises(FaultyFile, match="2 of 2 records .* changed.csv"):
+        bronze.load({LOCATIONS: str(inbox)}, max_rejected=0.5)
+    assert bronze.read(LEDGER).isEmpty()
+
+    deliver(inbox / "changed.csv", "cid,cntry\nK3,DE\nK4,DE\n")
+    bronze.load({LOCATIONS: str(inbox)}, max_rejected=0.5)
+    assert sorted(row.cid for row in bronze.read(LOCATIONS.table).collect()) == ["K1", "K3", "K4"]

@@ -14,6 +14,7 @@ from tierwright.incremental.deliveries import delivery, initial
 from tierwright.incremental.sales import SalesLines
 from tierwright.operators.joins import tiled_join
 from tierwright.operators.ordering import numbered
+from tierwright.operators.similarity import near_texts
 from tierwright.plans import silver
 from tierwright.plans.gold import VIEWS, Star
 from tierwright.reports import customers, products, trends
@@ -70,6 +71,7 @@ def planned(rows) -> str:
     "query, hot_joins",
     [
         (lambda star: star.fact_sales, 2),
+        (lambda star: star.balanced_fact, 2),
         (lambda star: trends.monthly_trend(star.dated_sales), 2),
         (lambda star: products.best_sellers(star.dim_product, star.dated_sales), 2),
         (lambda star: customers.lifetime_summary(star.dim_customer, star.wide_sales), 2),
@@ -77,7 +79,7 @@ def planned(rows) -> str:
         (lambda star: price_outliers(star.silver(SALES)), 1),
         (lambda star: inconsistent_orders(star.silver(SALES)), 1),
     ],
-    ids=["fact", "trend", "best sellers", "customers", "orphans", "outliers", "orders"],
+    ids=["fact", "balanced", "trend", "best sellers", "customers", "orphans", "outliers", "orders"],
 )
 def test_joins_on_a_hot_key_are_split(spark, skewed, query, hot_joins):
     with settings(spark, AS_IF_LARGE):
@@ -92,6 +94,11 @@ def test_a_tiled_join_spreads_the_output_of_one_key(spark):
     assert sum(sizes) == 2000 and max(sizes) < 600
 
 
+def test_signatures_are_not_broadcast_on_the_size_of_their_texts(spark):
+    texts = spark.range(100).selectExpr("0 AS block", "md5(string(id)) AS name")
+    assert "Broadcast" not in planned(near_texts(texts, ["block"], "name"))
+
+
 @pytest.mark.parametrize("feed", silver.SCHEMAS, ids=lambda feed: feed.name)
 def test_cleaning_is_one_scan_and_one_shuffle_that_is_reduced_first(spark, data_root, feed):
     plan = planned(read_silver(spark, f"{data_root}/sf0.001", feed))

@@ -59,8 +59,8 @@ def test_upserts_survive_being_folded_together(spark, folder):
         expected |= rows
         assert bag(keyed.read()) == Counter(expected.items())
         assert len(keyed.journal.parts("t")) <= 3
-    wanted = table(spark, [(4,), (None,), (9,)], "k int")
-    assert bag(keyed.matching(wanted)) == Counter([(4, "step 5"), (None, "step 2")])
+    since_fold = keyed.history().where("k = 4").orderBy("commit_id")
+    assert [row.v for row in since_fold.collect()] == ["step 4", "step 5"]
 
 
 def test_dropping_a_table_never_deletes_its_files(spark, folder):

@@ -9,6 +9,7 @@ import pytest
 from tests.awkward import write_tables
 from tests.support import Crash, bag, crash_at_commit, table
 from tierwright import FEEDS, Warehouse, cli
+from tierwright.audits import jobs as audits
 from tierwright.feeds import CUSTOMERS, SALES
 from tierwright.plans import checks, jobs, silver
 from tierwright.reports import jobs as reports
@@ -126,6 +127,43 @@ def test_a_crashed_refresh_is_finished_by_running_it_again(spark, folder, locati
     assert warehouse.read("gold", "fact_sales").count() == FACT.total() + 1
 
 
+def test_merged_sales_equal_rebuilt_ones_and_leave_old_files_alone(spark, folder, tmp_path):
+    def update(day, merge_sales=True):
+        warehouse.rebuild_silver(datetime(2025, 1, day), [SALES], merge_sales=merge_sales)
+        rows = warehouse.silver_rows(SALES).collect()
+        return sorted((row.sls_ord_num, row.dwh_create_date.day) for row in rows)
+
+    def deliver(name, *lines):
+        (tmp_path / name).write_text("\n".join(["HEADER", *lines]))
+        warehouse.load_bronze({SALES: str(tmp_path / name)})
+
+    warehouse = reopen(spark, folder)
+    deliver("first.csv", *FILES["sales"])
+    old = [("O1", 1), ("O2", 1), ("O3", 1)]
+    assert update(1) == update(2) == old
+    first_build = warehouse.silver.parts(SALES.table)
+
+    deliver("second.csv", *FILES["sales"], "O5,X1,7,20240107,,,5,1,5", "O6,X1,7,,,,5,1,5")
+    with crash_at_commit("/silver/"), pytest.raises(Crash):
+        update(3)
+    assert warehouse.silver_rows(SALES).count() == len(old)
+    assert update(3) == update(3) == [*old, ("O5", 3), ("O6", 3)]
+    assert warehouse.silver.parts(SALES.table)[:-1] == first_build
+
+    merged = bag(warehouse.silver_rows(SALES).drop(silver.LOAD_TIME))
+    assert {day for _, day in update(4, merge_sales=False)} == {4}
+    assert bag(warehouse.silver_rows(SALES).drop(silver.LOAD_TIME)) == merged
+
+
+def test_jobs_run_on_the_stored_tables_of_a_warehouse(spark, folder, locations):
+    reopen(spark, folder).refresh(locations, RUN_TIME, stop_after="silver.sales")
+    assert bag(jobs.gold_fact_sales(spark, folder)) == FACT
+    assert all("/silver/" in path for path in jobs.gold_dim_date(spark, folder).inputFiles())
+    assert audits.audit_untrimmed(spark, folder).collect() == [("Ann",)]
+    balanced = sorted(row[:3] for row in jobs.gold_balanced_fact(spark, folder).collect())
+    assert balanced == [("O1", 2, 1), ("O2", 3, 2), ("O3", 2, 0)]
+
+
 def test_two_warehouses_cannot_share_their_names(spark, tmp_path):
     for _ in range(2):
         Warehouse(spark, f"{tmp_path}/first 100%/", "taken_")
@@ -162,3 +200,12 @@ def test_command_line(spark, folder, locations, tmp_path, data_root, capsys):
     assert "refresh_warehouse" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="nothing found"):
         cli.main(["refresh", folder, "--feed", f"sales={tmp_path}/mistyped"])
+
+
+def test_job_parameters_can_be_set_on_the_command_line(spark, tmp_path, data_root):
+    run = ["run", "preview_rows", f"{data_root}/sf0.001", "--output", str(tmp_path / "rows")]
+    cli.main([*run, "--set", "n=3"])
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 3
+    for setting, complaint in (("n=few", "cannot read"), ("data_dir=x", "no parameter")):
+        with pytest.raises(SystemExit, match=complaint):
+            cli.main([*run, "--set", setting])

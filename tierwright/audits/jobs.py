@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwright.audits import columns, matching, products, sales
+from tierwright.audits import columns, deliveries, matching, products, sales
 from tierwright.feeds import CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES
 from tierwright.functions import codes
 from tierwright.operators.joins import union_all
 from tierwright.operators.ranking import preview
 from tierwright.plans.checks import row_count
-from tierwright.sources.tables import read_raw
-from tierwright.workspace import read_silver, read_star, store
+from tierwright.sources.tables import read_archive
+from tierwright.workspace import read_raw, read_silver, read_star, store
 
 # The coded raw columns, and the rule that Silver applies to each.
 CODED_COLUMNS = (
@@ -113,6 +113,12 @@ def audit_orphan_sales(spark: SparkSession, data_dir: str, target: str | None =
     return store(matching.orphan_sales(*tables), "orphan_sales", target)
 
 
+def audit_misspelt_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the product that each misspelt key in the sales stands for, and what the slip costs."""
+    tables = (read_silver(spark, data_dir, feed) for feed in (SALES, PRODUCTS))
+    return matching.misspelt_products(*tables)
+
+
 def reconcile_sales_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the difference between raw sales and the fact, in rows and in money."""
     star = read_star(spark, data_dir)
@@ -143,3 +149,13 @@ def audit_price_outliers(spark: SparkSession, data_dir: str, factor: float = 3)
 def audit_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw product versions whose validity periods do not line up."""
     return products.version_issues(read_raw(spark, data_dir, PRODUCTS))
+
+
+def audit_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the wrong, reordered and repeated headers that a load by position would not notice."""
+    return deliveries.header_faults(read_archive(spark, data_dir))
+
+
+def audit_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that were delivered again under another name or day, and so load twice."""
+    return deliveries.resent_files(read_archive(spark, data_dir))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tierwright.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from tierwright.functions.codes import UNKNOWN, resolved_gender
+from tierwright.functions.keys import folded_key
+from tierwright.functions.money import money_total
 from tierwright.operators.joins import lookup, union_all
 from tierwright.plans.gold import Star
 
@@ -100,6 +102,26 @@ def orphan_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     return with_missing_side(sales, customers, products).where(F.isnotnull("missing"))
 
 
+def misspelt_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The unknown product keys of sales that equal a known key but for case, spacing or hyphens.
+
+    Each comes with the first of its `candidate_keys` as `likely_key`, and with the lines and the
+    amount that the fact loses through it.
+    """
+    sold = sales.groupBy("sls_prd_key").agg(
+        F.count("*").alias("line_count"), money_total("sls_sales").alias("lost_sales")
+    )
+    known = products.select(F.col("prd_key").alias("sls_prd_key")).distinct()
+    folded = folded_key(F.col("sls_prd_key")).alias("folded")
+    meant = known.groupBy(folded).agg(
+        F.min("sls_prd_key").alias("likely_key"), F.count("*").alias("candidate_keys")
+    )
+    unknown = sold.join(known, "sls_prd_key", "left_anti").select("*", folded)
+    return lookup(unknown, meant, "folded").select(
+        "sls_prd_key", "likely_key", "candidate_keys", "line_count", "lost_sales"
+    )
+
+
 def _source_keys(star: Star) -> dict[str, tuple[DataFrame, ...]]:
     return {
         name: tuple(star.silver(feed).select(key) for feed, key in sides)

@@ -2,17 +2,21 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from tierwright.definitions import definition, has_definition
 from tierwright.feeds import FEEDS, Feed
 from tierwright.jobs import all_jobs
 from tierwright.plans import checks
+from tierwright.plans.bronze import FaultyFile
 from tierwright.plans.warehouse import GOLD, STAGES, ImpossibleDates, Warehouse
 from tierwright.session import build_session
 from tierwright.sources import files
 
+# How to read a job parameter of each type. Any other is text.
+_READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
@@ -20,6 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.command(options)
     except ImpossibleDates as refusal:
         raise SystemExit(f"Silver was left as it was. {refusal}") from None
+    except FaultyFile as refusal:
+        raise SystemExit(f"The load stopped: {refusal}") from None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,6 +48,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
     refresh.add_argument("--stop-after", choices=STAGES, default=GOLD, metavar="STAGE")
     refresh.add_argument("--strict", action="store_true", help="stop at an impossible sales date")
+    refresh.add_argument(
+        "--max-rejected",
+        type=float,
+        metavar="SHARE",
+        help="stop at a file with a larger share of unreadable records, such as 0.05",
+    )
+    refresh.add_argument(
+        "--merge-sales", action="store_true", help="add new sales to Silver without rebuilding it"
+    )
     refresh.add_argument("--store-gold", action="store_true", help="also store Gold as tables")
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
@@ -49,9 +64,16 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a ready-made job over a data folder")
     run.set_defaults(command=_run_job)
     run.add_argument("job", type=_job_name)
-    run.add_argument("data", help="the folder with the raw Parquet tables")
+    run.add_argument("data", help="a warehouse, or a folder with the raw Parquet tables")
     run.add_argument("--output", help="a new folder for the result; default: show its first rows")
     run.add_argument("--target", help="where a job that stores tables keeps them; default: nowhere")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job, such as cutoff=2024-07-01; may be given several times",
+    )
 
     sql = commands.add_parser("sql", help="print the DuckDB query that states a job's result")
     sql.set_defaults(command=_print_definition)
@@ -81,7 +103,14 @@ def _refresh(options: argparse.Namespace) -> None:
     run_time = options.run_time or datetime.now().replace(microsecond=0)
     print(f"If this refresh stops, finish it with --run-time {run_time.isoformat()}")
     warehouse = Warehouse(spark, options.warehouse, options.prefix)
-    warehouse.refresh(folders | dict(options.feed), run_time, options.stop_after, options.strict)
+    warehouse.refresh(
+        folders | dict(options.feed),
+        run_time,
+        options.stop_after,
+        strict=options.strict,
+        merge_sales=options.merge_sales,
+        max_rejected=options.max_rejected,
+    )
     checks.bronze_account(warehouse).orderBy("table_name").show()
     if options.stop_after == GOLD:
         checks.gold_account(warehouse).orderBy("view_name").show()
@@ -96,16 +125,30 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
-    kept = {"target": options.target} if options.target else {}
-    if kept and "target" not in inspect.signature(job).parameters:
+    if options.target and "target" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} takes no --target; use --output to keep its result")
-    result = job(build_session(), options.data, **kept)
+    arguments = dict(_job_argument(job, setting) for setting in options.set)
+    if options.target:
+        arguments["target"] = options.target
+    result = job(build_session(), options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
+def _job_argument(job: Callable, setting: str) -> tuple[str, object]:
+    name, _, text = setting.partition("=")
+    parameters = inspect.signature(job).parameters.values()
+    kinds = {each.name: each.annotation for each in parameters if each.default is not each.empty}
+    if name not in kinds:
+        raise SystemExit(f"{job.__name__} has no parameter {name}; it has {list(kinds)}")
+    try:
+        return name, _READERS.get(kinds[name], str)(text)
+    except ValueError as problem:
+        raise SystemExit(f"cannot read {setting}: {problem}") from None
+
+
 def _print_definition(options: argparse.Namespace) -> None:
     if not has_definition(options.job):
         raise SystemExit(f"{options.job} estimates or learns its result; SQL cannot state it")

@@ -36,10 +36,14 @@ def without_prefix(key: Column, prefix: str = DEMOGRAPHIC_PREFIX) -> Column:
     return F.rtrim(F.when(has_prefix(key, prefix), rest).otherwise(key))
 
 
-def folded_customer_key(key: Column) -> Column:
-    """A customer number from any source, without case, punctuation or prefixes. Null if blank.
+def folded_key(key: Column) -> Column:
+    """A key's letters and digits, in upper case. Null if it has none.
 
     This forgives more than Silver does, and serves to find the keys that Silver keeps apart.
     """
-    plain = F.regexp_replace(F.upper(key), r"[^\p{L}\p{N}]+", "")
-    return F.nullif(F.regexp_replace(plain, f"^({DEMOGRAPHIC_PREFIX})++", ""), F.lit(""))
+    return F.nullif(F.regexp_replace(F.upper(key), r"[^\p{L}\p{N}]+", ""), F.lit(""))
+
+
+def folded_customer_key(key: Column) -> Column:
+    """The `folded_key` of a customer number from any source, without prefixes."""
+    return F.nullif(F.regexp_replace(folded_key(key), f"^({DEMOGRAPHIC_PREFIX})++", ""), F.lit(""))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwright.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 from tierwright.identity import golden, links
-from tierwright.sources.tables import read_raw
-from tierwright.workspace import TODAY, read_star
+from tierwright.workspace import TODAY, read_raw, read_star
 
 
 def match_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,14 +81,14 @@ def historical_margins(sales: DataFrame, raw_products: DataFrame) -> DataFrame:
     )
 
 
-def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that turn one state of the customer dimension into another.
+def dimension_changes(before: DataFrame, after: DataFrame, natural_key: str) -> DataFrame:
+    """The rows that turn one state of a dimension into another.
 
     `change_type` is 'update_before' for a row to remove. For a row to add it is 'update_after' if
-    the customer number was there before, and 'insert' if not. Surrogate keys are left out, because
-    they shift with every refresh.
+    its `natural_key` was there before, and 'insert' if not. The first column, the surrogate key, is
+    left out, because it shifts with every refresh.
     """
-    columns = [column for column in before.columns if column != "customer_key"]
+    columns = before.columns[1:]
     tagged = [before.withColumn("_old", F.lit(True)), after.withColumn("_old", F.lit(False))]
     one_sided = (
         union_all(tagged)
@@ -96,13 +96,13 @@ def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .agg(F.min("_old").alias("_only_old"), F.max("_old").alias("_any_old"))
         .where(F.col("_only_old") == F.col("_any_old"))
     )
-    known = before.select("customer_number").distinct().withColumn("_known", F.lit(True))
+    known = before.select(natural_key).distinct().withColumn("_known", F.lit(True))
     change_type = (
         F.when(F.col("_only_old"), "update_before")
         .when(F.col("_known"), "update_after")
         .otherwise("insert")
     )
-    changes = lookup(one_sided, known, "customer_number", "left")
+    changes = lookup(one_sided, known, natural_key, "left")
     return changes.select(change_type.alias("change_type"), *columns)
 
 

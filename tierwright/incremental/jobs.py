@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +10,18 @@ from pyspark.sql import functions as F
 from tierwright.feeds import CUSTOMERS, PRODUCTS, SALES, Feed
 from tierwright.incremental import deliveries, history
 from tierwright.incremental.deliveries import Batch
-from tierwright.incremental.keys import CustomerKeys
+from tierwright.incremental.keys import StableKeys
 from tierwright.incremental.newest import NewestVersions
 from tierwright.incremental.orphans import ParkedSales
 from tierwright.incremental.sales import SalesLines, SalesTotals
 from tierwright.operators.joins import union_all
 from tierwright.plans.gold import Star
 from tierwright.plans.silver import CUSTOMER, PRODUCT, Versioned
-from tierwright.session import together
+from tierwright.session import concurrently, together
 from tierwright.sources import delimited, landing
 from tierwright.sources.scratch import new_folder
-from tierwright.sources.tables import read_archive, read_raw
-from tierwright.workspace import TODAY, read_silver, read_star, restored_files, store
+from tierwright.sources.tables import read_archive
+from tierwright.workspace import TODAY, read_raw, read_silver, read_star, restored_files, store
 
 
 def upsert_silver_customers(
@@ -64,10 +65,14 @@ def stable_customer_keys(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Number the customers once, and give each delivery's new ones the next free keys."""
-    keys = CustomerKeys(spark, f"{target or new_folder(spark)}/customer_keys")
-    for (batch,) in _replayed(spark, data_dir, CUSTOMERS):
-        keys.assign(batch)
-    return keys.read()
+    keys = _stable_keys(spark, data_dir, CUSTOMER, target)
+    return keys.toDF("customer_number", "customer_key", "assigned_on")
+
+
+def stable_product_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Number the products once by full key, and give each delivery's new ones the next numbers."""
+    keys = _stable_keys(spark, data_dir, PRODUCT, target)
+    return keys.toDF("full_key", "product_key", "assigned_on")
 
 
 def recover_orphan_sales(
@@ -93,14 +98,14 @@ def customer_change_feed(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store what the deliveries change in the customer dimension, for copies of it elsewhere."""
+    changes = _delivered_changes(spark, data_dir, "dim_customer", "customer_number")
+    return store(changes, "customer_changes", target)
 
-    def with_deliveries(feed: Feed) -> DataFrame:
-        lines = delimited.check_lines(read_archive(spark, data_dir, feed), [feed])
-        return read_raw(spark, data_dir, feed).unionByName(delimited.accepted_rows(lines, feed))
 
-    before = read_star(spark, data_dir).dim_customer
-    after = Star.over_raw(spark, with_deliveries, TODAY).dim_customer
-    return store(history.customer_changes(before, after), "customer_changes", target)
+def product_change_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store what the delivered products and categories change in the product dimension."""
+    changes = _delivered_changes(spark, data_dir, "dim_product", "prd_key")
+    return store(changes, "product_changes", target)
 
 
 def customer_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -128,6 +133,27 @@ def _upsert(spark: SparkSession, data_dir: str, entity: Versioned, target: str |
     return table.read().drop("rows_seen")
 
 
+def _stable_keys(
+    spark: SparkSession, data_dir: str, entity: Versioned, target: str | None
+) -> DataFrame:
+    keys = StableKeys(spark, f"{target or new_folder(spark)}/keys_of_{entity.feed.name}", entity)
+    for (batch,) in _replayed(spark, data_dir, entity.feed):
+        keys.assign(batch)
+    return keys.read()
+
+
+def _delivered_changes(
+    spark: SparkSession, data_dir: str, dimension: str, natural_key: str
+) -> DataFrame:
+    def with_deliveries(feed: Feed) -> DataFrame:
+        lines = delimited.check_lines(read_archive(spark, data_dir, feed), [feed])
+        return read_raw(spark, data_dir, feed).unionByName(delimited.accepted_rows(lines, feed))
+
+    stars = read_star(spark, data_dir), Star.over_raw(spark, with_deliveries, TODAY)
+    before, after = concurrently(spark, attrgetter(dimension), stars)
+    return history.dimension_changes(before, after, natural_key)
+
+
 def _batches_from_files(spark: SparkSession, data_dir: str, feed: Feed) -> list[Batch]:
     folder = restored_files(spark, data_dir, [feed])[feed]
     days = landing.delivery_days(read_archive(spark, data_dir, feed))

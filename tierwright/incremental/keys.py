@@ -1,7 +1,7 @@
-"""Customer keys that never shift.
+"""Surrogate keys that never shift.
 
-Gold numbers its customers afresh on every read, so one new customer can move every key after it. A
-fact that is stored needs keys that stay put.
+Gold numbers its customers and products afresh on every read, so one new row can move every key
+after it. A fact that is stored needs keys that stay put.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,41 +12,40 @@ from tierwright.feeds import schema_of
 from tierwright.incremental.deliveries import Batch
 from tierwright.operators.joins import not_stored
 from tierwright.operators.ordering import numbered
-from tierwright.plans import silver
+from tierwright.plans.silver import Versioned
 from tierwright.sources.journal import Journal, Write
 from tierwright.sources.scratch import stage, temporary_folder
 
 
-class CustomerKeys:
-    """A key for each customer number ever seen. Keys run from 1 without gaps."""
+class StableKeys:
+    """A number for each natural key that an entity has ever had. They run from 1 without gaps."""
 
-    TABLE = "customer_keys"
-    SCHEMA = schema_of(
-        customer_number=StringType(), customer_key=LongType(), assigned_on=DateType()
-    )
+    TABLE = "keys"
+    SCHEMA = schema_of(natural_key=StringType(), surrogate_key=LongType(), assigned_on=DateType())
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, entity: Versioned):
         self.spark = spark
+        self.entity = entity
         self.journal = Journal(spark, folder)
 
     def read(self) -> DataFrame:
         return self.journal.read(self.TABLE, self.SCHEMA)
 
     def assign(self, batch: Batch) -> None:
-        """Give the batch's new customer numbers the next free keys, by id and then by number."""
+        """Give the batch's new natural keys the next free numbers, by source id and then by key."""
         if self.journal.has(batch.label):
             return
         known = self.read()
-        customers = silver.customers(batch.raw).select(
-            "cst_id", F.col("cst_key").alias("customer_number")
+        arrivals = self.entity.newest(batch.raw).select(
+            self.entity.source_id, F.col(self.entity.key).alias("natural_key")
         )
         with temporary_folder(self.spark) as scratch:
             taken = known.count()
             if taken:
-                customers = not_stored(stage(customers, scratch), known, ["customer_number"])
-            assigned = numbered(customers, "place", scratch).select(
-                "customer_number",
-                (F.col("place") + taken).alias("customer_key"),
+                arrivals = not_stored(stage(arrivals, scratch), known, ["natural_key"])
+            assigned = numbered(arrivals, "place", scratch).select(
+                "natural_key",
+                (F.col("place") + taken).alias("surrogate_key"),
                 batch.day_column.alias("assigned_on"),
             )
             self.journal.commit(batch.label, Write(self.TABLE, assigned))

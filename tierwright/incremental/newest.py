@@ -1,17 +1,15 @@
 """Silver customers or products, kept current without a rebuild."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from tierwright.feeds import schema_of
 from tierwright.incremental.deliveries import Batch
-from tierwright.operators.joins import union_all
-from tierwright.operators.ranking import first_per_key
+from tierwright.operators.joins import union_all, with_match
 from tierwright.plans.silver import Versioned
 from tierwright.sources.journal import Journal
 from tierwright.sources.keyed import KeyedTable
-from tierwright.sources.scratch import stage, temporary_folder
 
 
 class NewestVersions:
@@ -31,22 +29,25 @@ class NewestVersions:
         return self.table.read()
 
     def merge(self, batch: Batch) -> None:
-        """Insert new keys and replace outdated rows. When a version arrives does not matter."""
+        """Insert new keys and replace outdated rows. When a version arrives does not matter.
+
+        The stored rows of the batch's keys meet the batch in one aggregation, and only those keys
+        are written. A row is only ever replaced by a better one, so its past does no harm there.
+        """
         if self.table.journal.has(batch.label):
             return
         key = self.entity.key
-        seen = self.entity.versions(batch.raw).groupBy(key).agg(F.count("*").alias("rows_seen"))
-        offered = self.entity.newest(batch.raw).join(seen, key)
-        offered = offered.withColumn("changed_on", batch.day_column)
-        if self.table.is_new():
-            self.table.upsert(batch.label, offered)
-            return
-        with temporary_folder(self.spark) as scratch:
-            offered = stage(offered, scratch)
-            stored = self.table.matching(offered).withColumn("_stored", F.lit(True))
-            rivals = union_all([stored, offered]).withColumn(
-                "rows_seen", F.sum("rows_seen").over(Window.partitionBy(key))
+        offered = self.entity.versions(batch.raw).withColumn("changed_on", batch.day_column)
+        stored = with_match(self.table.history(), offered.select(key).distinct(), [key])
+        is_offered = F.isnull("rows_seen")
+        row = F.struct(*offered.columns)
+        merged = (
+            union_all([stored, offered])
+            .groupBy(key)
+            .agg(
+                # The stored row wins a full tie, so a repeat leaves `changed_on` alone.
+                F.min_by(row, F.struct(self.entity.rank(), is_offered)).alias("winner"),
+                (F.zeroifnull(F.max("rows_seen")) + F.count_if(is_offered)).alias("rows_seen"),
             )
-            # The stored row wins a full tie, so a repeat leaves `changed_on` alone.
-            winners = first_per_key(rivals, [key], [*self.entity.precedence(), F.desc("_stored")])
-            self.table.upsert(batch.label, winners)
+        )
+        self.table.upsert(batch.label, merged.select("winner.*", "rows_seen"))

@@ -10,7 +10,7 @@ from tierwright.functions.money import MONEY_TOTAL, count_total, money_total
 from tierwright.incremental.deliveries import Batch
 from tierwright.operators.joins import not_stored, union_all
 from tierwright.plans import silver
-from tierwright.sources.journal import Journal, Write
+from tierwright.sources.journal import COMMIT_ID, Journal, Write
 from tierwright.sources.keyed import KeyedTable
 from tierwright.sources.scratch import stage, temporary_folder
 
@@ -104,9 +104,10 @@ class SalesTotals:
         sums = []
         for measure in ("lines", "units", "sales"):
             new, total = f"added_{measure}", f"total_{measure}"
-            sums += [F.sum(new).alias(new), F.sum(F.coalesce(total, new)).alias(total)]
+            so_far = F.zeroifnull(F.max_by(total, COMMIT_ID))
+            sums += [F.sum(new).alias(new), (so_far + F.sum(new)).alias(total)]
         changed = (
-            union_all([self.read(), added])
+            union_all([self.table.history(), added])
             .groupBy("period")
             .agg(*sums)
             .where(F.isnotnull("added_lines"))

@@ -5,16 +5,17 @@ wholly loaded and recorded or not at all, and a load can simply be run again aft
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby, islice
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from tierwright.feeds import FEEDS, Feed, schema_of
-from tierwright.operators.joins import without_match
+from tierwright.operators.joins import union_all
 from tierwright.sources import delimited, files, landing
-from tierwright.sources.journal import Journal, Write
+from tierwright.sources.journal import Journal, Part, Write
 from tierwright.sources.scratch import temporary_folder
 
 QUARANTINE = "rejected_lines"
@@ -42,6 +43,10 @@ SCHEMAS = {
 }
 
 
+class FaultyFile(ValueError):
+    """A file has more rejected lines than its load tolerates."""
+
+
 class Bronze:
     """The Bronze tables stored in one folder."""
 
@@ -49,9 +54,9 @@ class Bronze:
         self.spark = spark
         self.journal = Journal(spark, folder)
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, parts: Sequence[Part] | None = None) -> DataFrame:
         """A feed's table with the file that each row came from, the quarantine, or the ledger."""
-        return self.journal.read(table, SCHEMAS[table])
+        return self.journal.read(table, SCHEMAS[table], parts)
 
     def seed(self, tables: Mapping[Feed, DataFrame]) -> None:
         """Start tables off with rows landed elsewhere. A table is seeded once only."""
@@ -63,14 +68,24 @@ class Bronze:
         if writes:
             self.journal.commit("seed", *writes)
 
-    def load(self, locations: Mapping[Feed, str], files_per_commit: int = FILES_PER_COMMIT) -> None:
+    def load(
+        self,
+        locations: Mapping[Feed, str],
+        max_rejected: float | None = None,
+        files_per_commit: int = FILES_PER_COMMIT,
+    ) -> None:
         """Append the files at each feed's location (a file, folder or pattern) not loaded yet.
 
-        A location that does not exist holds no files so far.
+        A location that does not exist holds no files so far. If more than the share `max_rejected`
+        of a file's records is rejected, its layout has probably changed. The load then stops before
+        that file enters the ledger, so that a corrected file can take its place.
         """
         for paths in self._new_files(locations, files_per_commit):
             with temporary_folder(self.spark) as scratch:
-                self.append("files", delimited.read_lines(self.spark, paths, scratch), paths)
+                lines = delimited.read_lines(self.spark, paths, scratch)
+                if max_rejected is not None:
+                    _refuse_faulty_files(lines, max_rejected)
+                self.append("files", lines, paths)
 
     def append(self, label: str, lines: DataFrame, feeds: Iterable[Feed]) -> None:
         """Commit the checked lines of whole files to the feeds' tables, quarantine and ledger."""
@@ -89,15 +104,33 @@ class Bronze:
         present = {feed: path for feed, path in locations.items() if files.exists(self.spark, path)}
         if not present:
             return
-        key = landing.FILE_KEY
-        new = without_match(landing.list_files(self.spark, present), self.read(LEDGER), key)
-        listing = new.repartition(*key).sortWithinPartitions(key).toLocalIterator()
-        by_file = (list(rows) for _, rows in groupby(listing, lambda row: row[: len(key)]))
-        while batch := list(islice(by_file, batch_size)):
+        # Ledger entries have no path, so a file is new if all of its rows have one.
+        new_files = (
+            union_all([landing.list_files(self.spark, present), self.read(LEDGER)])
+            .groupBy(landing.FILE_KEY)
+            .agg(
+                F.every(F.isnotnull("file_path")).alias("is_new"),
+                F.min("file_path").alias("path"),
+                F.max("file_path").alias("last_path"),
+            )
+            .where("is_new")
+            .toLocalIterator()
+        )
+        while batch := list(islice(new_files, batch_size)):
             paths = defaultdict(list)
-            for file, *namesakes in batch:
-                if namesakes:
-                    other = namesakes[0].file_path
-                    raise ValueError(f"{file.file_path} and {other} share a day and a name")
-                paths[FEEDS[file.feed]].append(landing.literal_path(file.file_path))
+            for file in batch:
+                if file.path != file.last_path:
+                    raise ValueError(f"{file.path} and {file.last_path} share a day and a name")
+                paths[FEEDS[file.feed]].append(landing.literal_path(file.path))
             yield paths
+
+
+def _refuse_faulty_files(lines: DataFrame, max_rejected: float) -> None:
+    records = F.col("rejected_lines") + F.col("accepted_lines")
+    counts = delimited.line_counts(lines).withColumn("records", records)
+    file = counts.where(F.col("rejected_lines") > F.col("records") * max_rejected).first()
+    if file:
+        raise FaultyFile(
+            f"{file.rejected_lines} of {file.records} records are unreadable "
+            f"in the {file.feed} file {file.file_name}"
+        )

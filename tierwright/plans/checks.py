@@ -28,10 +28,10 @@ def row_count(rows: DataFrame, **labels: str) -> DataFrame:
 
 
 def object_counts(warehouse: Warehouse) -> DataFrame:
-    """The rows in each of the twelve tables and four views, read by name."""
+    """The rows in each of the twelve tables and the star's four views, read by name."""
     objects = [(BRONZE, feed.table) for feed in FEEDS.values()]
     objects += [(SILVER, silver.table_name(feed)) for feed in FEEDS.values()]
-    objects += [(GOLD, view) for view in gold.VIEWS]
+    objects += [(GOLD, view) for view in gold.STAR]
     return union_all(
         row_count(warehouse.read(layer, name), layer=layer, object_name=name)
         for layer, name in objects

@@ -16,9 +16,10 @@ from string import Formatter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwright.feeds import FEEDS, Feed
+from tierwright.feeds import FEEDS, SALES, Feed
 from tierwright.functions.codes import resolved_gender_sql
 from tierwright.functions.dates import calendar_sql
+from tierwright.operators.joins import lookup
 from tierwright.operators.ordering import numbered, numbered_sql
 from tierwright.plans import silver
 from tierwright.session import concurrently
@@ -60,6 +61,15 @@ FACT_COLUMNS = {
     "sls_price": "sls_price",
     "sls_sales": "sls_sales",
 }
+WIDE_COLUMNS = {
+    **FACT_COLUMNS,
+    "order_date": "sls_order_dt",
+    **{column: column for column in (*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)},
+}
+# The views that hold all of Gold's data. `wide_sales` only saves its readers two joins.
+STAR = ("dim_customer", "dim_product", "dim_date", "fact_sales")
+# The key of a customer or product that no dimension row describes. Real keys start at 1.
+UNKNOWN_KEY = 0
 
 
 def _select(columns: Mapping[str, str], source: str) -> str:
@@ -85,15 +95,8 @@ VIEWS = {
     "dim_product": numbered_sql(_PRODUCT_SOURCES, PRODUCT_COLUMNS, "product_key"),
     "dim_date": _select({"full_date": "sls_order_dt", **calendar_sql("sls_order_dt")}, _ORDER_DAYS),
     "fact_sales": _select(FACT_COLUMNS, _MATCHED_SALES),
+    "wide_sales": _select(WIDE_COLUMNS, _MATCHED_SALES),
 }
-_WIDE_SALES = _select(
-    {
-        **FACT_COLUMNS,
-        "order_date": "sls_order_dt",
-        **{column: column for column in (*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)},
-    },
-    _MATCHED_SALES,
-)
 
 
 def fact_rows(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -140,6 +143,22 @@ class Star:
         """Sales with surrogate keys in place of natural ones. An undated sale has no date key."""
         return self._run(VIEWS["fact_sales"])
 
+    @cached_property
+    def balanced_fact(self) -> DataFrame:
+        """The fact's columns with exactly one row per sale, so that its totals equal Silver's.
+
+        A sale takes the lowest key among the rows that it matches, or else `UNKNOWN_KEY`.
+        """
+        customers, products = concurrently(self.spark, self._input, ["dim_customer", "dim_product"])
+        sales = self.silver(SALES)
+        for dimension, natural_key, sold_as, key in (
+            (customers, "source_customer_id", "sls_cust_id", "customer_key"),
+            (products, "prd_key", "sls_prd_key", "product_key"),
+        ):
+            lowest = dimension.groupBy(natural_key).agg(F.min(key)).toDF(sold_as, key)
+            sales = lookup(sales, lowest, sold_as, "left").fillna({key: UNKNOWN_KEY})
+        return sales.select([F.expr(value).alias(name) for name, value in FACT_COLUMNS.items()])
+
     @cached_property
     def wide_sales(self) -> DataFrame:
         """The fact with its `order_date` and every column of its customer and product.
@@ -147,7 +166,7 @@ class Star:
         The joins that find the keys bring these along, so a report need not join a second time.
         Columns that it does not use are pruned away.
         """
-        return self._run(_WIDE_SALES)
+        return self._run(VIEWS["wide_sales"])
 
     @cached_property
     def dated_sales(self) -> DataFrame:

@@ -22,8 +22,15 @@ from tierwright.plans.warehouse import GOLD, Warehouse
 from tierwright.session import concurrently, together
 from tierwright.sources import delimited, landing
 from tierwright.sources.scratch import new_folder, stage
-from tierwright.sources.tables import read_archive, read_raw
-from tierwright.workspace import RUN_TIME, open_warehouse, read_star, restored_files, store
+from tierwright.sources.tables import read_archive
+from tierwright.workspace import (
+    RUN_TIME,
+    open_warehouse,
+    read_raw,
+    read_star,
+    restored_files,
+    store,
+)
 
 
 def bronze_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -160,10 +167,15 @@ def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_star(spark, data_dir).fact_sales
 
 
+def gold_balanced_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sales fact for finance, which neither drops nor multiplies a sale. Key 0 means unknown."""
+    return read_star(spark, data_dir).balanced_fact
+
+
 def publish_gold_layer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store Silver, publish the four Gold views over it, and check their keys through the views."""
     warehouse = _with_silver(spark, _landed(spark, data_dir), target, RUN_TIME)
-    warehouse.publish_gold()
+    warehouse.publish_gold(gold.STAR)
     return checks.gold_account(warehouse)
 
 
@@ -181,12 +193,8 @@ def refresh_warehouse(
     """Take the delivered files through Bronze and Silver to Gold, and read the sales from Gold."""
     warehouse, locations = _seeded_warehouse(spark, data_dir, target)
     warehouse.refresh(locations, run_time)
-    return (
-        warehouse.read(GOLD, "fact_sales")
-        .join(warehouse.read(GOLD, "dim_customer"), "customer_key", "left")
-        .join(warehouse.read(GOLD, "dim_product"), "product_key", "left")
-        .select(*gold.FACT_COLUMNS, "customer_number", "gender", "country", "prd_key", "cat")
-    )
+    details = ["customer_number", "gender", "country", "prd_key", "cat"]
+    return warehouse.read(GOLD, "wide_sales").select(*gold.FACT_COLUMNS, *details)
 
 
 def resume_stopped_refresh(

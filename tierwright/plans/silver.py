@@ -30,6 +30,7 @@ from tierwright.feeds import (
     schema_of,
 )
 from tierwright.functions import codes, dates, keys, money
+from tierwright.operators.joins import not_stored, with_match
 from tierwright.operators.ranking import first_per_key
 from tierwright.session import built_once
 
@@ -118,6 +119,12 @@ class Versioned:
         """Newest first, then highest id. The details settle ties, so row order never does."""
         return [F.desc(self.made_at), F.desc(self.source_id), *map(F.asc, self.details)]
 
+    def rank(self) -> Column:
+        """The `precedence` as one value, for an aggregation. The smallest wins."""
+        age = F.expr(f"DATE '1970-01-01' - {self.made_at}")
+        reversed_id = F.bitwise_not(self.source_id)
+        return F.struct(age.isNull(), age, reversed_id.isNull(), reversed_id, *self.details)
+
     def newest(self, raw: DataFrame) -> DataFrame:
         """The winning cleaned version of each key."""
         return first_per_key(self.versions(raw), [self.key], self.precedence())
@@ -206,6 +213,16 @@ def sales(raw: DataFrame) -> DataFrame:
     return raw.where(has_key(SALES)).withColumns(sales_repairs()).select(SALES.columns).distinct()
 
 
+def unseen_sales(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of a batch's cleaned lines that are not among the stored ones.
+
+    Equal lines have equal order days, so only stored lines of the batch's days go past the scan.
+    The calendar bounds the days that are broadcast.
+    """
+    days = F.broadcast(lines.select("sls_order_dt").distinct())
+    return not_stored(lines, with_match(stored, days, days.columns), SALES.columns)
+
+
 def impossible_dates(raw_sales: DataFrame) -> DataFrame:
     """Each eight-character sales date that is no real day, with its rows and its first order."""
     suspects = [

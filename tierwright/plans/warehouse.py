@@ -1,7 +1,9 @@
-"""The stored warehouse: three namespaces, twelve tables and four views, refreshed with one call."""
+"""The stored warehouse: Bronze and Silver tables and the Gold views, refreshed with one call."""
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +12,14 @@ from tierwright.plans import bronze, gold, silver
 from tierwright.session import concurrently
 from tierwright.sources import catalog, files
 from tierwright.sources.journal import Journal, Write
+from tierwright.sources.scratch import stage, temporary_folder
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 # The stages of a refresh, in order.
 STAGES = (*(f"{layer}.{name}" for layer in (BRONZE, SILVER) for name in FEEDS), GOLD)
 SNAPSHOT = "snapshot"
+# A Silver commit is labelled with its run time and the number of Bronze loads that it covers.
+_BUILD_LABEL = re.compile(r"\S+ from (?P<loads>\d+) loads")
 
 
 class ImpossibleDates(ValueError):
@@ -78,20 +83,23 @@ class Warehouse:
         locations: Mapping[Feed, str],
         run_time: datetime | None = None,
         stop_after: str = GOLD,
+        *,
         strict: bool = False,
+        merge_sales: bool = False,
+        max_rejected: float | None = None,
     ) -> None:
         """Load the new files at `locations`, rebuild Silver and publish Gold.
 
         `run_time`, now by default, stamps the Silver rows and decides which births are in the
         future. `stop_after` is one of `STAGES`. To finish a refresh that stopped or failed, run it
-        again with the same run time: it skips the files and the tables that are done.
+        again with the same run time: it skips the files and the tables that are done. The other
+        options are those of `rebuild_silver` and `Bronze.load`.
         """
         stages = STAGES[: STAGES.index(stop_after) + 1]
-        self.load_bronze(
-            {feed: path for feed, path in locations.items() if f"{BRONZE}.{feed.name}" in stages}
-        )
+        due = {feed: path for feed, path in locations.items() if f"{BRONZE}.{feed.name}" in stages}
+        self.load_bronze(due, max_rejected)
         feeds = [feed for name, feed in FEEDS.items() if f"{SILVER}.{name}" in stages]
-        self.rebuild_silver(run_time or datetime.now(), feeds, strict)
+        self.rebuild_silver(run_time or datetime.now(), feeds, strict, merge_sales)
         if GOLD in stages:
             self.publish_gold()
 
@@ -100,33 +108,33 @@ class Warehouse:
         self.bronze.seed(tables)
         self._expose_bronze(feed.table for feed in tables)
 
-    def load_bronze(self, locations: Mapping[Feed, str]) -> None:
+    def load_bronze(self, locations: Mapping[Feed, str], max_rejected: float | None = None) -> None:
         """Append each feed's files that are not loaded yet, and quarantine their bad lines."""
-        self.bronze.load(locations)
+        self.bronze.load(locations, max_rejected)
         self._expose_bronze(bronze.SCHEMAS)
 
     def rebuild_silver(
-        self, run_time: datetime, feeds: Iterable[Feed] = FEEDS.values(), strict: bool = False
+        self,
+        run_time: datetime,
+        feeds: Iterable[Feed] = FEEDS.values(),
+        strict: bool = False,
+        merge_sales: bool = False,
     ) -> None:
         """Rebuild each Silver table, unless it was built at `run_time` from Bronze as it is now.
 
         An impossible sales date becomes null. If `strict`, it stops the rebuild before it starts.
+
+        With `merge_sales`, the sales, by far the largest table, are not rebuilt. Only the loads
+        since their last build are cleaned and added. That gives the same lines, each stamped with
+        the run that brought it.
         """
         feeds = list(feeds)
         if strict and SALES in feeds:
             blocking = silver.impossible_dates(self.bronze.read(SALES.table)).first()
             if blocking:
                 raise ImpossibleDates(f"Bronze sales hold impossible dates, such as {blocking}")
-
-        def rebuild(feed: Feed) -> None:
-            loads = len(self.bronze.journal.parts(feed.table))
-            label = f"{run_time.isoformat()} from {loads} loads"
-            if [part.label for part in self.silver.parts(silver.table_name(feed))] == [label]:
-                self._expose_silver(feed)
-            else:
-                self.replace_silver(feed, self.bronze.read(feed.table), run_time, label)
-
-        concurrently(self.spark, rebuild, feeds)
+        update = partial(self._update_silver, run_time=run_time, merge_sales=merge_sales)
+        concurrently(self.spark, update, feeds)
 
     def replace_silver(
         self, feed: Feed, raw: DataFrame, run_time: datetime, label: str = "given rows"
@@ -145,15 +153,39 @@ class Warehouse:
             catalog.replace_view(self.spark, names[view], gold.VIEWS[view].format(**names))
 
     def store_gold(self) -> None:
-        """Store the published views as the tables `stored_<view>`, for those who read them often.
+        """Store the star's views as the tables `stored_<view>`, for those who read them often.
 
         All four are one commit, because a fact is only valid with the dimensions that numbered it.
+        The fact is laid out by day, so that a query on a period skips the rest of it.
         """
-        star = self.star()
-        writes = [Write(view, getattr(star, view), replace=True) for view in gold.VIEWS]
+        star, day = self.star(), "order_date_key"
+        fact = star.fact_sales.hint("rebalance", day).sortWithinPartitions(day)
+        tables = {view: getattr(star, view) for view in gold.STAR} | {"fact_sales": fact}
+        writes = [Write(name, rows, replace=True) for name, rows in tables.items()]
         self.gold.commit(SNAPSHOT, *writes)
         self._expose_snapshot()
 
+    def _update_silver(self, feed: Feed, run_time: datetime, merge_sales: bool) -> None:
+        loads = self.bronze.journal.parts(feed.table)
+        label = f"{run_time.isoformat()} from {len(loads)} loads"
+        stored = self.silver.parts(silver.table_name(feed))
+        last_build = _BUILD_LABEL.fullmatch(stored[-1].label) if stored else None
+        if last_build and last_build.group() == label:
+            self._expose_silver(feed)
+        elif last_build and merge_sales and feed == SALES:
+            if new_loads := loads[int(last_build["loads"]) :]:
+                self._merge_sales(self.bronze.read(feed.table, new_loads), run_time, label)
+            self._expose_silver(feed)
+        else:
+            self.replace_silver(feed, self.bronze.read(feed.table, loads), run_time, label)
+
+    def _merge_sales(self, raw: DataFrame, run_time: datetime, label: str) -> None:
+        table = silver.table_name(SALES)
+        stored = self.silver.read(table, silver.SCHEMAS[SALES])
+        with temporary_folder(self.spark) as scratch:
+            unseen = silver.unseen_sales(stage(silver.sales(raw), scratch), stored)
+            self.silver.commit(label, Write(table, silver.stamped(unseen, run_time)))
+
     def _expose_bronze(self, tables: Iterable[str]) -> None:
         for table in tables:
             name = self.name(BRONZE, table)
@@ -161,10 +193,10 @@ class Warehouse:
 
     def _expose_silver(self, feed: Feed) -> None:
         table = silver.table_name(feed)
-        name = self.name(SILVER, table)
-        catalog.expose_replaced(name, self.silver, table, silver.stored_schema(feed))
+        expose = catalog.expose_merged if feed == SALES else catalog.expose_replaced
+        expose(self.name(SILVER, table), self.silver, table, silver.stored_schema(feed))
 
     def _expose_snapshot(self) -> None:
-        for view in gold.VIEWS:
+        for view in gold.STAR:
             schema = self.read(GOLD, view).schema
             catalog.expose_replaced(self.name(GOLD, f"stored_{view}"), self.gold, view, schema)

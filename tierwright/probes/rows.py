@@ -14,8 +14,7 @@ from tierwright.operators.ranking import top_per_key
 from tierwright.plans import silver
 from tierwright.plans.checks import row_count
 from tierwright.probes.effects import effect
-from tierwright.sources.tables import read_raw
-from tierwright.workspace import read_silver
+from tierwright.workspace import read_raw, read_silver
 
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from tierwright.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from tierwright.functions import codes, dates, keys, money
 from tierwright.probes.effects import effect
 from tierwright.probes.joins import join_customer_demographics
-from tierwright.sources.tables import read_raw
-from tierwright.workspace import TODAY, read_silver
+from tierwright.workspace import TODAY, read_raw, read_silver
 
 FIGURES = ("sls_sales", "sls_quantity", "sls_price")
 

@@ -12,8 +12,7 @@ from tierwright.plans import silver
 from tierwright.plans.checks import row_count
 from tierwright.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from tierwright.sources import catalog
-from tierwright.sources.tables import read_raw
-from tierwright.workspace import RUN_TIME, open_warehouse, restored_files, store
+from tierwright.workspace import RUN_TIME, open_warehouse, read_raw, restored_files, store
 
 
 def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:

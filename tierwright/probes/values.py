@@ -9,8 +9,8 @@ from tierwright.functions.text import printed_length
 from tierwright.probes.effects import effect
 from tierwright.probes.joins import join_customer_demographics
 from tierwright.sources import delimited
-from tierwright.sources.tables import read_archive, read_raw
-from tierwright.workspace import read_silver
+from tierwright.sources.tables import read_archive
+from tierwright.workspace import read_raw, read_silver
 
 
 def str_trim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from tierwright.feeds import schema_of
-from tierwright.sources.journal import COMMIT_ID, Journal
+from tierwright.sources.journal import COMMIT_ID, Journal, Part
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
@@ -48,16 +48,25 @@ def expose_appended(name: str, journal: Journal, table: str, schema: StructType)
 
 def expose_replaced(name: str, journal: Journal, table: str, schema: StructType) -> None:
     """Name a journal table that is replaced whole. Readers switch to the new rows in one step."""
-    parts = journal.parts(table)
-    if not parts:
-        raise FileNotFoundError(f"{table} has not been stored in {journal.folder} yet")
-    (current,) = parts
+    (current,) = _stored_parts(journal, table)
     if journal.spark.catalog.tableExists(name):
         journal.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(current.path)}")
     else:
         declare_table(journal.spark, name, schema, current.path)
 
 
+def expose_merged(name: str, journal: Journal, table: str, schema: StructType) -> None:
+    """Name a journal table that both grows and is replaced. Readers see either in one step.
+
+    The table `<name>_commits` has a partition per commit, and `name` shows the current ones.
+    """
+    parts = _stored_parts(journal, table)
+    expose_appended(f"{name}_commits", journal, table, schema)
+    columns = ", ".join(f"`{column}`" for column in schema.fieldNames())
+    current = f"{COMMIT_ID} BETWEEN '{parts[0].commit_id}' AND '{parts[-1].commit_id}'"
+    replace_view(journal.spark, name, f"SELECT {columns} FROM {name}_commits WHERE {current}")
+
+
 def insert_rows(name: str, rows: DataFrame) -> None:
     """Append rows by column name, converted to the table's types. Other columns get defaults."""
     rows.sparkSession.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {{rows}}", rows=rows)
@@ -80,5 +89,12 @@ def drop_view(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP VIEW IF EXISTS {name}")
 
 
+def _stored_parts(journal: Journal, table: str) -> list[Part]:
+    parts = journal.parts(table)
+    if not parts:
+        raise FileNotFoundError(f"{table} has not been stored in {journal.folder} yet")
+    return parts
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -24,6 +24,7 @@ from tierwright.sources import files
 from tierwright.sources.tables import no_rows
 
 COMMIT_ID = "commit_id"
+MARKERS = "_commits"
 _FULL = "-full"
 
 
@@ -67,7 +68,7 @@ class Journal:
 
         concurrently(self.spark, save, writes)
         marker = f"{commit_id}.{quote(label, safe='')}"
-        files.create_marker(self.spark, f"{self.folder}/_commits/{marker}")
+        files.create_marker(self.spark, f"{self.folder}/{MARKERS}/{marker}")
 
     def parts(self, table: str) -> list[Part]:
         """The parts that make up the table now, oldest first."""
@@ -100,7 +101,7 @@ class Journal:
         return [path for path in paths if path not in used]
 
     def _labels(self) -> dict[str, str]:
-        markers = files.list_names(self.spark, f"{self.folder}/_commits")
+        markers = files.list_names(self.spark, f"{self.folder}/{MARKERS}")
         pairs = (marker.split(".", 1) for marker in markers)
         return {commit_id: unquote(label) for commit_id, label in pairs}
 

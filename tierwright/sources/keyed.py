@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tierwright.feeds import schema_of
-from tierwright.operators.joins import with_match, without_match
+from tierwright.operators.joins import without_match
 from tierwright.operators.ranking import first_per_key
 from tierwright.sources.journal import COMMIT_ID, Journal, Part, Write
 
@@ -28,22 +28,14 @@ class KeyedTable:
         self.key = key
         self.max_parts = max_parts
 
-    def is_new(self) -> bool:
-        """Whether nothing has been written to the table yet."""
-        return not self.journal.parts(self.name)
-
     def read(self) -> DataFrame:
         """All current rows. The first part, usually far the largest, is filtered but not sorted."""
         parts = self.journal.parts(self.name)
         base = self.journal.read(self.name, self.schema, parts[:1])
         if len(parts) <= 1:
             return base
-        changed = self._last_per_key(self._history(parts[1:]))
-        return without_match(base, changed, [self.key]).unionByName(changed)
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `keys`."""
-        return self._last_per_key(with_match(self._history(), keys, [self.key]))
+        changed = first_per_key(self.history(parts[1:]), [self.key], [F.desc(COMMIT_ID)])
+        return without_match(base, changed, [self.key]).unionByName(changed.drop(COMMIT_ID))
 
     def upsert(self, label: str, rows: DataFrame, *also: Write) -> None:
         """Insert or replace rows, at most one per key, in one commit with any other writes."""
@@ -51,9 +43,10 @@ class KeyedTable:
         if len(self.journal.parts(self.name)) > self.max_parts:
             self.journal.commit(f"fold after {label}", Write(self.name, self.read(), replace=True))
 
-    def _history(self, parts: list[Part] | None = None) -> DataFrame:
+    def history(self, parts: list[Part] | None = None) -> DataFrame:
+        """The current rows and those not yet folded away, each with its `commit_id`.
+
+        An aggregation that groups by the key anyway can pick the current rows out of these.
+        """
         schema = schema_of(self.schema, **{COMMIT_ID: StringType()})
         return self.journal.read(self.name, schema, parts)
-
-    def _last_per_key(self, history: DataFrame) -> DataFrame:
-        return first_per_key(history, [self.key], [F.desc(COMMIT_ID)]).drop(COMMIT_ID)

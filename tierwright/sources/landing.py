@@ -21,8 +21,8 @@ from tierwright.sources import files
 
 FILE_KEY = ["feed", "delivered_on", "file_name"]
 LINES_PER_PIECE = 1_000_000
+BYTE_ORDER_MARK = "\ufeff"
 
-_BYTE_ORDER_MARK = "\ufeff"
 _PIECE = r"/piece=(-?[0-9]+)-[0-9]+/[^/]+$"
 _NAME_FOLDER = r"/file_name=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)$"
 _DAY_FOLDER = r"[/=]([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
@@ -39,8 +39,8 @@ def restore_files(
     in_piece = Window.partitionBy(*piece_key, "_copy").orderBy("line_no")
     first_line = F.first("line_no").over(in_piece)
     # A reader drops a byte-order mark at the start of a piece, so one that must stay is doubled.
-    at_risk = (F.col("line_no") == first_line) & F.col("line_text").startswith(_BYTE_ORDER_MARK)
-    guard = F.when(at_risk, _BYTE_ORDER_MARK).otherwise("")
+    at_risk = (F.col("line_no") == first_line) & F.col("line_text").startswith(BYTE_ORDER_MARK)
+    guard = F.when(at_risk, BYTE_ORDER_MARK).otherwise("")
     same_line = Window.partitionBy(*piece_key, "line_no").orderBy("line_id")
     (
         lines.withColumn("_piece", F.floor((F.col("line_no") - 1) / lines_per_piece))
@@ -94,14 +94,13 @@ def file_identity(uri: str) -> dict[str, Column]:
 
 
 def list_files(spark: SparkSession, locations: Mapping[Feed, str]) -> DataFrame:
-    """One row per non-empty file at each feed's location, with its key and `file_path`."""
+    """The key and `file_path` of each non-empty file at the feeds' locations, once per piece."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     found = union_all(
         reader.load(location).select(F.lit(feed.name).alias("feed"), "_metadata.file_path")
         for feed, location in locations.items()
     )
-    described = found.withColumns(file_identity("file_path"))
-    return described.select(*FILE_KEY, "file_path").distinct()
+    return found.withColumns(file_identity("file_path")).select(*FILE_KEY, "file_path")
 
 
 def literal_path(path: str) -> str:

@@ -17,7 +17,7 @@ ARCHIVE_SCHEMA = schema_of(
 )
 
 
-def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def read_landed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The typed, uncleaned rows of a feed that have been landed so far."""
     return spark.read.schema(feed.schema).parquet(f"{data_dir}/{feed.table}.parquet")
 

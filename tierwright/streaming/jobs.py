@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwright.feeds import CUSTOMERS, SALES
 from tierwright.plans.silver import CUSTOMER
 from tierwright.sources.scratch import new_folder
-from tierwright.sources.tables import read_archive, read_raw
+from tierwright.sources.tables import read_archive
 from tierwright.streaming import sinks
 from tierwright.streaming.inputs import replay_files, replay_rows
-from tierwright.workspace import read_star
+from tierwright.workspace import read_raw, read_star
 
 
 def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:

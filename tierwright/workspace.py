@@ -1,7 +1,8 @@
 """What every ready-made job needs: its inputs from a data folder, and a place for its tables.
 
-A job takes `(spark, data_dir)`. One that stores tables also takes a `target` folder; without one it
-works in scratch space that lasts until the application ends.
+A job takes `(spark, data_dir)`. The folder holds the raw Parquet tables, or else a warehouse, whose
+stored Silver tables save the job from cleaning anything. A job that stores tables also takes a
+`target` folder; without one it works in scratch space that lasts until the application ends.
 """
 
 import uuid
@@ -12,25 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwright.feeds import FEEDS, Feed
 from tierwright.plans import silver
+from tierwright.plans.bronze import Bronze
 from tierwright.plans.gold import Star
-from tierwright.plans.warehouse import Warehouse
-from tierwright.sources.journal import Journal, Write
+from tierwright.plans.warehouse import BRONZE, SILVER, Warehouse
+from tierwright.sources import files
+from tierwright.sources.journal import MARKERS, Journal, Write
 from tierwright.sources.landing import restore_files
 from tierwright.sources.scratch import new_folder
-from tierwright.sources.tables import read_archive, read_raw
+from tierwright.sources.tables import read_archive, read_landed
 
 # The moment that the ready-made jobs take for "now", so that their results can be repeated.
 RUN_TIME = datetime(2025, 1, 1)
 TODAY = RUN_TIME.date()
 
 
+def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's typed, uncleaned rows."""
+    if _has_layer(spark, data_dir, BRONZE):
+        return Bronze(spark, f"{data_dir}/{BRONZE}").read(feed.table).select(feed.columns)
+    return read_landed(spark, data_dir, feed)
+
+
 def read_silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's landed rows, cleaned on the way."""
+    """A feed's cleaned rows: as the last refresh stored them, or else cleaned on the way."""
+    if _has_layer(spark, data_dir, SILVER):
+        journal, table = Journal(spark, f"{data_dir}/{SILVER}"), silver.table_name(feed)
+        if parts := journal.parts(table):
+            return journal.read(table, silver.SCHEMAS[feed], parts)
     return silver.clean(feed, read_raw(spark, data_dir, feed), TODAY)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star schema over the landed rows."""
+    """The star schema over the folder's cleaned rows."""
     return Star(spark, lambda feed: read_silver(spark, data_dir, feed))
 
 
@@ -55,3 +69,7 @@ def store(
     journal = Journal(rows.sparkSession, target or new_folder(rows.sparkSession))
     journal.commit(table, Write(table, rows, replace=True, partition_by=partition_by))
     return journal.read(table, rows.schema)
+
+
+def _has_layer(spark: SparkSession, data_dir: str, layer: str) -> bool:
+    return files.exists(spark, f"{data_dir}/{layer}/{MARKERS}")
