@@ -50,8 +50,9 @@ def resolve(
     row without a key says nothing about whom it describes, and is the only kind that is left out.
     """
     votes = stage(_votes(_records(customers, demographics, locations, today)))
-    accounts = stage(_comparable(_settled(votes, "account")))
-    links = stage(_scored_pairs(accounts).where(F.col("probability") >= min_probability))
+    accounts = stage(_settled(votes, "account").withColumn("comparable", _comparable()))
+    scored = _scored_pairs(accounts.select("account", "comparable.*"))
+    links = stage(scored.where(F.col("probability") >= min_probability))
 
     components = connected_components(links.select("a", "b"))
     names = components.groupBy("component").agg(F.min("node").alias("person_id"))
@@ -60,18 +61,23 @@ def resolve(
         .groupBy("node")
         .agg(F.max("probability").alias("match_probability"))
     )
-    linked = lookup(components, names, "component").join(best_links, "node")
-    members = stage(
-        accounts.join(linked, F.col("account") == F.col("node"), "left").select(
-            "account", F.coalesce("person_id", "account").alias("person_id"), "match_probability"
-        )
+    linked = stage(
+        lookup(components, names, "component")
+        .join(best_links, "node")
+        .select(F.col("node").alias("account"), "person_id", "match_probability")
     )
+    # Most people have one account, which is settled already. Only the others vote again.
     pooled = (
-        votes.join(members, "account")
+        votes.join(linked, "account")
         .groupBy("person_id", "field", "value")
         .agg(F.max("dated").alias("dated"), F.sum("rows").alias("rows"))
     )
-    return Resolution(_settled(pooled, "person_id"), members)
+    merged = _settled(pooled, "person_id")
+    single = accounts.join(linked, "account", "left_anti").withColumn("person_id", F.col("account"))
+    return Resolution(
+        people=union_all([merged, single.select(merged.columns)]),
+        accounts=union_all([linked, single.select("account", "person_id")]),
+    )
 
 
 def _records(
@@ -135,9 +141,11 @@ def _settled(votes: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def _comparable(accounts: DataFrame) -> DataFrame:
-    folded = {name: letters_only(F.col(name)) for name in (*NAMES, "country")}
-    return accounts.withColumns(folded).select("account", *FIELDS)
+def _comparable() -> Column:
+    """An account's fields in the form in which they are compared."""
+    spelled = (*NAMES, "country")
+    forms = [letters_only(F.col(name)).alias(name) if name in spelled else name for name in FIELDS]
+    return F.struct(*forms)
 
 
 def _candidates(accounts: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tierwright.models.logistic import with_probability
 from tierwright.sources.scratch import stage
 
+# An order's categories are kept as bits of one number, which Spark combines far faster than sets.
+_CATEGORY_BITS = 64
+
 
 def late_probabilities(wide_sales: DataFrame, cutoff: date) -> DataFrame:
     """For each order from `cutoff` on: its chance of being late, and whether it was.
@@ -17,8 +20,10 @@ def late_probabilities(wide_sales: DataFrame, cutoff: date) -> DataFrame:
     """
     orders = stage(_orders(wide_sales))
     earlier = F.col("order_date") < cutoff
+    inputs = ["slack", "log_lines", "country", "month", "quantity", "categories"]
+    examples = orders.where(earlier).select("was_late", *inputs)
     scored = with_probability(
-        orders.where(~earlier), orders.where(earlier), "was_late", ["slack", "log_lines"], "tags"
+        orders.where(~earlier), examples, "was_late", ["slack", "log_lines"], _tags()
     )
     return scored.select(
         "order_number", "customer_key", "order_date", "promised_days", "was_late", "probability"
@@ -26,30 +31,33 @@ def late_probabilities(wide_sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _orders(wide_sales: DataFrame) -> DataFrame:
-    # Clipped, so that a mistyped date or quantity cannot sway the fit.
-    slack = _clipped(F.col("promised_days"), -1, 30)
-    tags = F.array(
-        _tag("slack", slack),
-        _tag("country", F.col("country")),
-        _tag("month", F.month("order_date")),
-        _tag("quantity", _clipped(F.col("largest_quantity"), 1, 10)),
-    )
+    # Two bits per category, so that two categories hardly ever look the same.
+    bits = [f"shiftleft(1L, pmod(hash({seed}, cat), {_CATEGORY_BITS}))" for seed in (0, 1)]
+    promised_days = F.datediff(F.min("due_date"), F.min("order_date"))
     return (
         wide_sales.dropna(subset=["order_date", "ship_date", "due_date"])
         .groupBy("order_number", "customer_key", "country")
         .agg(
             F.min("order_date").alias("order_date"),
-            F.datediff(F.min("due_date"), F.min("order_date")).alias("promised_days"),
+            promised_days.alias("promised_days"),
             F.max(F.col("ship_date") > F.col("due_date")).alias("was_late"),
-            F.round(F.log(F.count("*")), 1).alias("log_lines"),
-            F.max("sls_quantity").alias("largest_quantity"),
-            F.collect_set(_tag("cat", F.col("cat"))).alias("categories"),
+            (F.rint(F.log(F.count("*")) * 10) / 10).alias("log_lines"),
+            F.bit_or(F.expr(" | ".join(bits))).alias("categories"),
+            # Clipped, so that a mistyped date or quantity cannot sway the fit.
+            _clipped(promised_days, -1, 30).alias("slack"),
+            _clipped(F.max("sls_quantity"), 1, 10).alias("quantity"),
         )
-        .withColumns({"slack": slack, "tags": F.concat(tags, F.sort_array("categories"))})
-        .drop("country", "largest_quantity", "categories")
+        .withColumn("month", F.month("order_date"))
     )
 
 
+def _tags() -> Column:
+    plain = [_tag(name, F.col(name)) for name in ("slack", "country", "month", "quantity")]
+    all_bits = F.sequence(F.lit(0), F.lit(_CATEGORY_BITS - 1))
+    bits = F.filter(all_bits, lambda bit: F.getbit("categories", bit) == 1)
+    return F.concat(F.array(*plain), F.transform(bits, lambda bit: _tag("category", bit)))
+
+
 def _tag(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value)
 

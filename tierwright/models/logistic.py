@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.functions.money import count_total
@@ -21,39 +21,39 @@ def with_probability(
     examples: DataFrame,
     outcome: str,
     numbers: Sequence[str],
-    tags: str | None = None,
+    tags: Column | None = None,
 ) -> DataFrame:
     """Add to `rows` the `probability` of the boolean `outcome`, as learned from `examples`.
 
-    The features are the non-null columns `numbers` and the non-empty array of strings `tags`. Equal
-    examples are fitted once, with a weight. If the examples show only one outcome or none, all rows
-    get the same cautious estimate.
+    The features are the non-null columns `numbers` and the array of strings `tags`. Equal examples
+    are fitted once, with a weight, so `examples` should have no columns but those that the outcome
+    and the features need. If they show only one outcome or none, all rows get the same cautious
+    estimate.
     """
-    features = [*numbers, tags] if tags else list(numbers)
-    label = F.col(outcome).cast("double").alias("_label")
+    steps, inputs = [], list(numbers)
+    if tags is not None:
+        steps.append(CountVectorizer(inputCol="_tags", outputCol="_tagged", vocabSize=MAX_TAGS))
+        inputs.append("_tagged")
+    steps.append(VectorAssembler(inputCols=inputs, outputCol="_features"))
+    derived = {} if tags is None else {"_tags": tags}
+
     with temporary_folder(rows.sparkSession) as scratch:
-        counted = stage(examples.groupBy(*features, label).count(), scratch)
+        counted = stage(examples.groupBy(examples.columns).count(), scratch)
         total, positive = counted.select(
-            count_total("count"), count_total(F.when(F.col("_label") == 1, F.col("count")))
+            count_total("count"), count_total(F.when(F.col(outcome), F.col("count")))
         ).first()
         if positive in (0, total):
             return rows.withColumn("probability", F.lit((positive + 1) / (total + 2)))
-        steps, inputs = [], list(numbers)
-        if tags:
-            steps.append(CountVectorizer(inputCol=tags, outputCol="_tags", vocabSize=MAX_TAGS))
-            inputs.append("_tags")
-        steps.append(VectorAssembler(inputCols=inputs, outputCol="_features"))
-        steps.append(
-            LogisticRegression(
-                featuresCol="_features",
-                labelCol="_label",
-                weightCol="count",
-                probabilityCol="_odds",
-                regParam=1 / total,
-                maxIter=40,
-                tol=1e-5,
-            )
+        regression = LogisticRegression(
+            featuresCol="_features",
+            labelCol="_label",
+            weightCol="count",
+            probabilityCol="_odds",
+            regParam=1 / total,
+            maxIter=40,
+            tol=1e-5,
         )
-        model = Pipeline(stages=steps).fit(counted)
-    probability = F.round(vector_to_array(F.col("_odds"))[1], 6)
-    return model.transform(rows).select(*rows.columns, probability.alias("probability"))
+        labelled = counted.withColumns({**derived, "_label": F.col(outcome).cast("double")})
+        model = Pipeline(stages=[*steps, regression]).fit(labelled)
+    probability = F.round(vector_to_array(F.col("_odds"))[1], 6).alias("probability")
+    return model.transform(rows.withColumns(derived)).select(*rows.columns, probability)

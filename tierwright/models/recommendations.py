@@ -2,6 +2,9 @@
 
 Each purchase is related to the few that its customer made next, as words are to their context in a
 text. So the work grows with the number of purchases, never with the square of anyone's history.
+
+Every product has a score for every customer: its popularity, plus its links to what they own. The
+lists are the exact best by that score, since an unlinked product can only win by being popular.
 """
 
 from datetime import date
@@ -24,6 +27,8 @@ SHRINKAGE = 10
 POPULARITY_WEIGHT = 0.02
 # A longer history is dealt into parts of about this many purchases, each for a task of its own.
 HISTORY_PART = 10_000
+# Strengths are whole numbers of this many parts, so that their sum does not depend on row order.
+_PARTS = 10**6
 
 
 def recommendations(sales: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
@@ -47,11 +52,11 @@ def recommendations(sales: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
         _popular(lengths, n, products.count()),
         histories.select("sls_cust_id", "product", F.lit(True).alias("owned")),
     ]
-    score = F.coalesce(F.sum("strength"), F.lit(0.0)) + POPULARITY_WEIGHT / F.col("product")
+    score = F.zeroifnull(F.sum("strength")) / _PARTS + POPULARITY_WEIGHT / F.col("product")
     candidates = (
         union_all(evidence)
         .groupBy("sls_cust_id", "product")
-        .agg(F.round(score, 9).alias("score"), F.max("owned").alias("owned"))
+        .agg(score.alias("score"), F.max("owned").alias("owned"))
         .where(F.isnull("owned"))
     )
     best = top_per_key(candidates, ["sls_cust_id"], [F.desc("score"), "product"], n, "choice_no")
@@ -76,7 +81,7 @@ def _neighbours(histories: DataFrame, lengths: DataFrame, products: DataFrame) -
     )
     order = [F.desc("count"), "neighbour"]
     strongest = top_per_key(together, ["product"], order, NEIGHBOURS, "rank")
-    strength = (F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("strength")
+    strength = F.floor(_PARTS * F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("strength")
     return strongest.join(products, "product").select("product", "neighbour", strength)
 
 

@@ -79,7 +79,7 @@ class _Miner:
     def candidates(self, sets: _Occurrences) -> _Occurrences:
         """Where the candidates of the next size occur."""
         arrays = (
-            sets.ordinary.groupBy("prefix", "basket")
+            sets.ordinary.groupBy("basket", "prefix")
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
             .where(F.size("items") > 1)
         )

@@ -114,7 +114,7 @@ def spread_window(
         .where(F.col("_other").isNotNull())  # Only the groups that a cut divides.
     )
 
-    within = Window.partitionBy("_group", "_slice").orderBy(*order)
+    within = Window.partitionBy("_slice", "_group").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = [
         (F.sum(value).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name)

@@ -54,7 +54,8 @@ def candidate_pairs(
 
     Every near pair is among them with its shorter text, if it has one, as `text_a`.
     """
-    key = [*block, "signature"]
+    # Sorting is quick where the first column alone tells most rows apart.
+    key = ["signature", *block]
     sizes = texts.groupBy(*block).count().where(F.col("count") > 1)
     blocks = sizes.select(*block, (F.col("count") > small_block).alias("in_large_block"))
     texts = stage(lookup(texts, blocks, list(block)))
