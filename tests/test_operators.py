@@ -39,6 +39,12 @@ def test_numbering_equals_one_global_window(spark, chance, slices):
     assert bag(ordering.numbered(rows.repartition(7), "n")) == bag(expected)
 
 
+def test_equal_rows_are_told_apart_the_same_way_on_every_read(spark):
+    rows = ordering.told_apart(table(spark, [("a",), (None,)] * 50, "v string").repartition(7), "n")
+    assert len({row.n for row in rows.collect()}) == 100
+    assert bag(rows.where("v = 'a'")) + bag(rows.where("v IS NULL")) == bag(rows)
+
+
 def test_spread_window_equals_a_plain_window(spark, chance, slices):
     groups = [None] * 30 + ["hot"] * 30 + [str(n) for n in range(40)]
     steps = {(chance.choice(groups), chance.choice([None, *range(900)])) for _ in range(2500)}

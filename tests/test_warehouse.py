@@ -1,5 +1,6 @@
 """A whole warehouse from six small made-up files, with results worked out by hand."""
 
+import shutil
 import uuid
 from collections import Counter
 from datetime import date, datetime
@@ -164,6 +165,18 @@ def test_jobs_run_on_the_stored_tables_of_a_warehouse(spark, folder, locations):
     assert balanced == [("O1", 2, 1), ("O2", 3, 2), ("O3", 2, 0)]
 
 
+def test_a_warehouse_does_not_need_its_unused_folders(spark, folder, locations, capsys):
+    warehouse = reopen(spark, folder)
+    for day in (1, 2):
+        warehouse.refresh(locations, datetime(2025, 1, day))
+    cli.main(["unused", folder, "--prefix", warehouse.prefix])
+    unused = capsys.readouterr().out.splitlines()
+    assert len(unused) == len(FEEDS)
+    for path in unused:
+        shutil.rmtree(path.removeprefix("file:"))
+    assert bag(warehouse.read("gold", "fact_sales")) == FACT
+
+
 def test_two_warehouses_cannot_share_their_names(spark, tmp_path):
     for _ in range(2):
         Warehouse(spark, f"{tmp_path}/first 100%/", "taken_")
@@ -196,6 +209,9 @@ def test_command_line(spark, folder, locations, tmp_path, data_root, capsys):
     assert bag(spark.table("shop_gold.fact_sales")) == FACT
     cli.main(["run", "count_rows", f"{data_root}/sf0.001", "--output", str(tmp_path / "counts")])
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 6
+    dump = ["--prefix", "reader_", "--output", str(tmp_path / "fact")]
+    cli.main(["query", folder, "SELECT * FROM reader_gold.fact_sales", *dump])
+    assert bag(spark.read.parquet(str(tmp_path / "fact"))) == FACT
     cli.main(["jobs"])
     assert "refresh_warehouse" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="nothing found"):

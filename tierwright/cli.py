@@ -1,10 +1,12 @@
-"""The command line: refresh a warehouse, or list, run and explain the ready-made jobs."""
+"""The command line: refresh and query a warehouse, or list, run and explain the ready-made jobs."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
 from tierwright.definitions import definition, has_definition
 from tierwright.feeds import FEEDS, Feed
 from tierwright.jobs import all_jobs
@@ -29,12 +31,34 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("warehouse", help="the folder that holds the warehouse")
+    stored.add_argument("--prefix", default="", help="goes before the namespace names")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="a new folder for the result; default: show a few rows")
+    job = argparse.ArgumentParser(add_help=False)
+    job.add_argument("job", type=_job_name)
+
     parser = argparse.ArgumentParser(prog="tierwright", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    refresh = commands.add_parser("refresh", help="load new files, rebuild Silver, publish Gold")
-    refresh.set_defaults(command=_refresh)
-    refresh.add_argument("warehouse", help="the folder that holds the warehouse")
+    def add(name: str, command: Callable, summary: str, *shared) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, parents=shared)
+        added.set_defaults(command=command)
+        return added
+
+    refresh = add("refresh", _refresh, "load new files, rebuild Silver, publish Gold", stored)
+    _add_refresh_options(refresh)
+    query = add("query", _query, "run SQL on the tables and views of a warehouse", stored, result)
+    query.add_argument("sql")
+    add("unused", _list_unused, "list the folders that a warehouse no longer needs", stored)
+    add("jobs", _list_jobs, "list the ready-made jobs")
+    _add_run_options(add("run", _run_job, "run a ready-made job", job, result))
+    add("sql", _print_definition, "print the DuckDB query that states a job's result", job)
+    return parser
+
+
+def _add_refresh_options(refresh: argparse.ArgumentParser) -> None:
     refresh.add_argument("--landing", help="a folder with a subfolder of files for each feed")
     refresh.add_argument(
         "--feed",
@@ -44,7 +68,6 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=PATH",
         help="one feed's file, folder or pattern; may be given several times",
     )
-    refresh.add_argument("--prefix", default="", help="goes before the namespace names")
     refresh.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
     refresh.add_argument("--stop-after", choices=STAGES, default=GOLD, metavar="STAGE")
     refresh.add_argument("--strict", action="store_true", help="stop at an impossible sales date")
@@ -59,13 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     refresh.add_argument("--store-gold", action="store_true", help="also store Gold as tables")
 
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
-    run = commands.add_parser("run", help="run a ready-made job over a data folder")
-    run.set_defaults(command=_run_job)
-    run.add_argument("job", type=_job_name)
+def _add_run_options(run: argparse.ArgumentParser) -> None:
     run.add_argument("data", help="a warehouse, or a folder with the raw Parquet tables")
-    run.add_argument("--output", help="a new folder for the result; default: show its first rows")
     run.add_argument("--target", help="where a job that stores tables keeps them; default: nowhere")
     run.add_argument(
         "--set",
@@ -75,11 +94,6 @@ def _parser() -> argparse.ArgumentParser:
         help="a parameter of the job, such as cutoff=2024-07-01; may be given several times",
     )
 
-    sql = commands.add_parser("sql", help="print the DuckDB query that states a job's result")
-    sql.set_defaults(command=_print_definition)
-    sql.add_argument("job", type=_job_name)
-    return parser
-
 
 def _feed_location(text: str) -> tuple[Feed, str]:
     name, _, path = text.partition("=")
@@ -118,6 +132,20 @@ def _refresh(options: argparse.Namespace) -> None:
             warehouse.store_gold()
 
 
+def _query(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.warehouse, options.prefix)
+    try:
+        warehouse.attach()
+    except FileNotFoundError as gap:
+        raise SystemExit(f"{gap}; refresh the warehouse first") from None
+    _deliver(warehouse.spark.sql(options.sql), options.output)
+
+
+def _list_unused(options: argparse.Namespace) -> None:
+    for path in Warehouse(build_session(), options.warehouse, options.prefix).unused_paths():
+        print(path)
+
+
 def _list_jobs(options: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:30} {job.__doc__.splitlines()[0]}")
@@ -130,9 +158,12 @@ def _run_job(options: argparse.Namespace) -> None:
     arguments = dict(_job_argument(job, setting) for setting in options.set)
     if options.target:
         arguments["target"] = options.target
-    result = job(build_session(), options.data, **arguments)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(job(build_session(), options.data, **arguments), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 

@@ -1,6 +1,6 @@
 """Ready-made jobs that apply the archived deliveries, one by one, to the landed tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from operator import attrgetter
 
@@ -41,8 +41,7 @@ def upsert_silver_products(
 def merge_silver_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add each delivery of sales files to Silver, leaving out the lines that it holds already."""
     lines = SalesLines(spark, f"{target or new_folder(spark)}/sales")
-    for batch in _batches_from_files(spark, data_dir, SALES):
-        lines.merge(batch)
+    _merge_files(spark, data_dir, SALES, lines.merge)
     return lines.read()
 
 
@@ -128,8 +127,7 @@ def sales_cost_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _upsert(spark: SparkSession, data_dir: str, entity: Versioned, target: str | None) -> DataFrame:
     table = NewestVersions(spark, f"{target or new_folder(spark)}/{entity.feed.name}", entity)
-    for batch in _batches_from_files(spark, data_dir, entity.feed):
-        table.merge(batch)
+    _merge_files(spark, data_dir, entity.feed, table.merge)
     return table.read().drop("rows_seen")
 
 
@@ -154,12 +152,21 @@ def _delivered_changes(
     return history.dimension_changes(before, after, natural_key)
 
 
-def _batches_from_files(spark: SparkSession, data_dir: str, feed: Feed) -> list[Batch]:
-    folder = restored_files(spark, data_dir, [feed])[feed]
-    days = landing.delivery_days(read_archive(spark, data_dir, feed))
-    folders = {day: landing.delivery_folder(folder, day) for day in days}
+def _merge_files(
+    spark: SparkSession, data_dir: str, feed: Feed, merge: Callable[[Batch], None]
+) -> None:
+    """Merge the landed rows while the delivered files are read, and then each delivery in turn."""
+
+    def delivered() -> list[Batch]:
+        folder = restored_files(spark, data_dir, [feed])[feed]
+        days = landing.delivery_days(read_archive(spark, data_dir, feed))
+        folders = {day: landing.delivery_folder(folder, day) for day in days}
+        return deliveries.read_deliveries(spark, feed, folders)
+
     landed = deliveries.initial(read_raw(spark, data_dir, feed))
-    return [landed, *deliveries.read_deliveries(spark, feed, folders)]
+    batches, _ = together(spark, delivered, partial(merge, landed))
+    for batch in batches:
+        merge(batch)
 
 
 def _replayed(spark: SparkSession, data_dir: str, *feeds: Feed) -> Iterator[tuple[Batch, ...]]:

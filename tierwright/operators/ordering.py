@@ -80,6 +80,14 @@ def numbered(rows: DataFrame, number: str, folder: str | None = None) -> DataFra
     return rows.sparkSession.sql(query, rows=stage(rows, folder))
 
 
+def told_apart(rows: DataFrame, number: str) -> DataFrame:
+    """Put a first column `number` that is unique but arbitrary, without any shuffle.
+
+    The rows are staged with their numbers, so a task that is run again cannot change them.
+    """
+    return stage(rows.select(F.monotonically_increasing_id().alias(number), "*"))
+
+
 def spread_window(
     rows: DataFrame,
     order: Sequence[str],

@@ -20,7 +20,7 @@ from tierwright.feeds import FEEDS, SALES, Feed
 from tierwright.functions.codes import resolved_gender_sql
 from tierwright.functions.dates import calendar_sql
 from tierwright.operators.joins import lookup
-from tierwright.operators.ordering import numbered, numbered_sql
+from tierwright.operators.ordering import numbered, numbered_sql, told_apart
 from tierwright.plans import silver
 from tierwright.session import concurrently
 
@@ -110,11 +110,20 @@ class Star:
 
     A dimension's rows are staged when it is first used. They are then joined together only once,
     and Spark knows their real size before it decides how to join the sales to them.
+
+    A report that counts customers but shows no key can turn `ordered_customers` off. Their keys are
+    then unique but arbitrary, which saves sorting the largest dimension.
     """
 
-    def __init__(self, spark: SparkSession, silver_rows: Callable[[Feed], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        silver_rows: Callable[[Feed], DataFrame],
+        ordered_customers: bool = True,
+    ):
         self.spark = spark
         self.silver = cache(silver_rows)
+        self.ordered_customers = ordered_customers
 
     @classmethod
     def over_raw(
@@ -126,7 +135,8 @@ class Star:
     @cached_property
     def dim_customer(self) -> DataFrame:
         """CRM customers with their ERP birth date and country, both null without a match."""
-        return numbered(self._run(_select(CUSTOMER_COLUMNS, _CUSTOMER_SOURCES)), "customer_key")
+        with_key = numbered if self.ordered_customers else told_apart
+        return with_key(self._run(_select(CUSTOMER_COLUMNS, _CUSTOMER_SOURCES)), "customer_key")
 
     @cached_property
     def dim_product(self) -> DataFrame:

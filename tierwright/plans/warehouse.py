@@ -165,6 +165,16 @@ class Warehouse:
         self.gold.commit(SNAPSHOT, *writes)
         self._expose_snapshot()
 
+    def unused_paths(self) -> list[str]:
+        """The replaced and half-written folders, which may be cleared while no refresh runs."""
+        layers = (
+            (self.bronze.journal, bronze.SCHEMAS),
+            (self.silver, map(silver.table_name, FEEDS.values())),
+            (self.gold, gold.STAR),
+        )
+        tables = ((journal, table) for journal, names in layers for table in names)
+        return [path for journal, table in tables for path in journal.unused_paths(table)]
+
     def _update_silver(self, feed: Feed, run_time: datetime, merge_sales: bool) -> None:
         loads = self.bronze.journal.parts(feed.table)
         label = f"{run_time.isoformat()} from {len(loads)} loads"

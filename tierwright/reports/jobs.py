@@ -11,7 +11,8 @@ from tierwright.workspace import TODAY, read_silver, read_star, store
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each month's orders, buyers and revenue, the year to date, and growth."""
-    return trends.monthly_trend(read_star(spark, data_dir).dated_sales)
+    star = read_star(spark, data_dir, ordered_customers=False)
+    return trends.monthly_trend(star.dated_sales)
 
 
 def daily_category_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +54,19 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, today: date = TODAY)
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the customers of each first-purchase month, and count who comes back when."""
-    return customers.retention(read_star(spark, data_dir).dated_sales)
+    star = read_star(spark, data_dir, ordered_customers=False)
+    return customers.retention(star.dated_sales)
 
 
 def customer_segment_cube(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Total buyers, orders and revenue by country, gender and age band, with all subtotals."""
-    return customers.segment_cube(read_star(spark, data_dir).wide_sales, today)
+    star = read_star(spark, data_dir, ordered_customers=False)
+    return customers.segment_cube(star.wide_sales, today)
 
 
 def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each product's sales and share of its category, with zeros if it never sold."""
-    star = read_star(spark, data_dir)
+    star = read_star(spark, data_dir, ordered_customers=False)
     return products.sales_summary(star.dim_product, star.wide_sales)
 
 
@@ -103,7 +106,8 @@ def approx_distinct_buyers(
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and the upper tail of order values in each country."""
-    return estimates.order_value_quantiles(read_star(spark, data_dir).wide_sales)
+    star = read_star(spark, data_dir, ordered_customers=False)
+    return estimates.order_value_quantiles(star.wide_sales)
 
 
 def export_flat_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -81,8 +81,8 @@ def place_lines(checked: DataFrame, folder: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, paths: Mapping[Feed, Sequence[str]], folder: str) -> DataFrame:
     """Every line of the given files, checked and placed. It is readable while `folder` lasts."""
-    checked = (check_lines(scan_lines(spark.read, paths[feed], feed), [feed]) for feed in paths)
-    return place_lines(union_all(checked), folder)
+    lines = union_all(scan_lines(spark.read, paths[feed], feed) for feed in paths)
+    return place_lines(check_lines(lines, paths), folder)
 
 
 def accepted_rows(lines: DataFrame, feed: Feed, *extra: str) -> DataFrame:

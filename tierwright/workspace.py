@@ -43,9 +43,9 @@ def read_silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return silver.clean(feed, read_raw(spark, data_dir, feed), TODAY)
 
 
-def read_star(spark: SparkSession, data_dir: str) -> Star:
+def read_star(spark: SparkSession, data_dir: str, ordered_customers: bool = True) -> Star:
     """The star schema over the folder's cleaned rows."""
-    return Star(spark, lambda feed: read_silver(spark, data_dir, feed))
+    return Star(spark, lambda feed: read_silver(spark, data_dir, feed), ordered_customers)
 
 
 def restored_files(
