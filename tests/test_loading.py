@@ -74,6 +74,17 @@ def test_a_file_restored_in_pieces_reads_back_line_for_line(spark, folder):
     assert bag(found.drop("reason", "bad_column")) == Counter(lines)
 
 
+def test_lines_that_are_archived_very_often_all_load_from_a_few_files(spark, folder, tmp_path):
+    texts = {1: "cid,cntry", 2: "\ufeffK1,DE", 3: "cut off"}
+    lines = [("locations", date(2024, 1, 1), "a.csv", *line) for line in texts.items()] * 500
+    archive = table(spark, [(i, *line) for i, line in enumerate(lines)], ARCHIVE_SCHEMA)
+    bronze = Bronze(spark, folder)
+    bronze.load(landing.restore_files(archive, str(tmp_path / "files")))
+    assert len(list(tmp_path.glob("files/**/*.txt"))) == landing.NUMBERED_COPIES + 1
+    assert bag(bronze.read(LOCATIONS.table).select(LOCATIONS.columns)) == {("\ufeffK1", "DE"): 500}
+    assert bronze.read(LEDGER).first()[3:] == (1500, 500, 500, 500)
+
+
 def test_each_file_is_loaded_once_whatever_fails(spark, folder, tmp_path):
     inbox = tmp_path / "inbox"
     locations = {LOCATIONS: str(inbox), DEMOGRAPHICS: str(tmp_path / "nothing yet")}

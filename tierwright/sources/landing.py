@@ -21,6 +21,8 @@ from tierwright.sources import files
 
 FILE_KEY = ["feed", "delivered_on", "file_name"]
 LINES_PER_PIECE = 1_000_000
+# An archive may hold a line several times. This many copies of it are restored under its number.
+NUMBERED_COPIES = 4
 BYTE_ORDER_MARK = "\ufeff"
 
 _PIECE = r"/piece=(-?[0-9]+)-[0-9]+/[^/]+$"
@@ -35,27 +37,23 @@ def restore_files(
 
     Long files are cut into pieces, so that no task has to write a whole one.
     """
-    piece_key = [*FILE_KEY, "_piece"]
-    in_piece = Window.partitionBy(*piece_key, "_copy").orderBy("line_no")
-    first_line = F.first("line_no").over(in_piece)
+    in_piece = Window.partitionBy(*FILE_KEY, "_piece", "_layer").orderBy("line_no", "line_id")
     # A reader drops a byte-order mark at the start of a piece, so one that must stay is doubled.
-    at_risk = (F.col("line_no") == first_line) & F.col("line_text").startswith(BYTE_ORDER_MARK)
+    at_risk = (F.row_number().over(in_piece) == 1) & F.col("line_text").startswith(BYTE_ORDER_MARK)
     guard = F.when(at_risk, BYTE_ORDER_MARK).otherwise("")
-    same_line = Window.partitionBy(*piece_key, "line_no").orderBy("line_id")
     (
-        lines.withColumn("_piece", F.floor((F.col("line_no") - 1) / lines_per_piece))
-        .repartition(*piece_key)
-        .withColumn("_copy", F.row_number().over(same_line))
+        _in_layers(lines.withColumn("_piece", F.floor((F.col("line_no") - 1) / lines_per_piece)))
         .select(
             "feed",
             "delivered_on",
             F.url_encode("file_name").alias("file_name"),
-            F.concat_ws("-", first_line, "_copy").alias("piece"),
+            F.concat_ws("-", F.first("line_no").over(in_piece), "_layer").alias("piece"),
             "line_no",
+            "line_id",
             F.concat(guard, "line_text").alias("line_text"),
         )
-        .sortWithinPartitions(*FILE_KEY, "piece", "line_no")
-        .drop("line_no")
+        .sortWithinPartitions(*FILE_KEY, "piece", "line_no", "line_id")
+        .drop("line_no", "line_id")
         .write.partitionBy(*FILE_KEY, "piece")
         .text(folder)
     )
@@ -106,3 +104,20 @@ def list_files(spark: SparkSession, locations: Mapping[Feed, str]) -> DataFrame:
 def literal_path(path: str) -> str:
     """The path with its wildcard characters escaped, so that a reader takes it as written."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+def _in_layers(lines: DataFrame) -> DataFrame:
+    """Put the second copy of a line in a second `_layer` of its `_piece`, and so on.
+
+    All copies past `NUMBERED_COPIES` share one last layer, or each would make a file. They load
+    like the others but lose their exact number, so a header among them is blanked to stay skipped.
+    """
+    piece_key = [*FILE_KEY, "_piece"]
+    copy = F.row_number().over(Window.partitionBy(*piece_key, "line_no").orderBy("line_id"))
+    number, text, is_last = F.col("line_no"), F.col("line_text"), F.col("_layer") > NUMBERED_COPIES
+    return (
+        lines.repartition(*piece_key)
+        .withColumn("_layer", F.least(copy, F.lit(NUMBERED_COPIES + 1)))
+        .withColumn("line_text", F.when(is_last & (number == 1), "").otherwise(text))
+        .withColumn("line_no", F.when(is_last, F.greatest(number, F.lit(2))).otherwise(number))
+    )
