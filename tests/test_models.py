@@ -66,6 +66,19 @@ def test_a_history_too_short_to_learn_from_gives_even_odds(spark):
     assert found.collect() == [(1, 1, 1, False, 0.5)]
 
 
+def test_buyers_who_behave_alike_are_fitted_once(spark, monkeypatch):
+    fitted = []
+
+    def counting_stage(rows, folder):
+        fitted.extend(row["count"] for row in rows.collect())
+        return rows
+
+    monkeypatch.setattr("tierwright.models.logistic.stage", counting_stage)
+    rows = [(buyer, "P", f"O{buyer}", CUTOFF - timedelta(200)) for buyer in range(50)]
+    assert repeat_probabilities(table(spark, rows, SALES_SCHEMA), CUTOFF).count() == 50
+    assert fitted == [50]
+
+
 def test_late_shipment(spark, sample):
     sales, order = sample("wide_sales"), ["order_number", "customer_key"]
     found = frame(late_probabilities(sales, CUTOFF), *order)

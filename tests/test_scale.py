@@ -73,8 +73,8 @@ def planned(rows) -> str:
         (lambda star: star.fact_sales, 2),
         (lambda star: star.balanced_fact, 2),
         (lambda star: trends.monthly_trend(star.dated_sales), 2),
-        (lambda star: products.best_sellers(star.dim_product, star.dated_sales), 2),
-        (lambda star: customers.lifetime_summary(star.dim_customer, star.wide_sales), 2),
+        (lambda star: products.best_sellers(star.dated_sales, star.dim_product), 2),
+        (lambda star: customers.lifetime_summary(star.wide_sales, star.dim_customer), 2),
         (lambda star: orphan_sales(*map(star.silver, (SALES, CUSTOMERS, PRODUCTS))), 2),
         (lambda star: price_outliers(star.silver(SALES)), 1),
         (lambda star: inconsistent_orders(star.silver(SALES)), 1),

@@ -216,6 +216,8 @@ def test_command_line(spark, folder, locations, tmp_path, data_root, capsys):
     assert "refresh_warehouse" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="nothing found"):
         cli.main(["refresh", folder, "--feed", f"sales={tmp_path}/mistyped"])
+    with pytest.raises(SystemExit, match="nothing found"):
+        cli.main(["query", f"{tmp_path}/mistyped", "SELECT 1"])
 
 
 def test_job_parameters_can_be_set_on_the_command_line(spark, tmp_path, data_root):

@@ -121,9 +121,8 @@ def audit_misspelt_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_sales_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the difference between raw sales and the fact, in rows and in money."""
-    star = read_star(spark, data_dir)
     raw = read_raw(spark, data_dir, SALES)
-    return sales.reconciliation(raw, star.dim_customer, star.dim_product)
+    return sales.reconciliation(raw, *read_star(spark, data_dir).dimensions())
 
 
 def audit_sales_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,10 @@ def key_counts(**sides: DataFrame) -> DataFrame:
 def join_fanout(star: Star) -> DataFrame:
     """The keys for which a join of the star finds several rows, and the extra rows each causes."""
     sales = star.silver(SALES)
+    dim_customer, dim_product = star.dimensions()
     joins = _source_keys(star) | {
-        "customer": (sales.select("sls_cust_id"), star.dim_customer.select("source_customer_id")),
-        "product": (sales.select("sls_prd_key"), star.dim_product.select("prd_key")),
+        "customer": (sales.select("sls_cust_id"), dim_customer.select("source_customer_id")),
+        "product": (sales.select("sls_prd_key"), dim_product.select("prd_key")),
     }
     multiplying = _join_counts(joins).where("left_rows >= 1 AND right_rows >= 2")
     return multiplying.withColumn("extra_rows", F.expr("left_rows * (right_rows - 1)"))

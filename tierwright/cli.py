@@ -133,7 +133,7 @@ def _refresh(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse, options.prefix)
+    warehouse = _existing_warehouse(options)
     try:
         warehouse.attach()
     except FileNotFoundError as gap:
@@ -142,10 +142,17 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list_unused(options: argparse.Namespace) -> None:
-    for path in Warehouse(build_session(), options.warehouse, options.prefix).unused_paths():
+    for path in _existing_warehouse(options).unused_paths():
         print(path)
 
 
+def _existing_warehouse(options: argparse.Namespace) -> Warehouse:
+    spark = build_session()
+    if not files.exists(spark, options.warehouse):
+        raise SystemExit(f"nothing found at {options.warehouse}")
+    return Warehouse(spark, options.warehouse, options.prefix)
+
+
 def _list_jobs(options: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:30} {job.__doc__.splitlines()[0]}")

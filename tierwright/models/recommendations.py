@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwright.operators.joins import lookup, union_all
+from tierwright.operators.joins import lookup, spread_out, union_all
 from tierwright.operators.ordering import numbered
 from tierwright.operators.ranking import top_per_key
 from tierwright.sources.scratch import stage
@@ -89,8 +89,6 @@ def _popular(lengths: DataFrame, n: int, all_products: int) -> DataFrame:
     """For a customer with k products, the n + k most popular; so at least `n` are new to them."""
     last = F.least(F.col("length") + n, F.lit(all_products))
     part = F.sequence("start", F.least(F.col("start") + HISTORY_PART - 1, last))
-    return (
-        lengths.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(HISTORY_PART))))
-        .repartition("sls_cust_id", "start")
-        .select("sls_cust_id", F.explode(part).alias("product"))
-    )
+    parts = lengths.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(HISTORY_PART))))
+    spread = spread_out(parts, ["sls_cust_id", "start"])
+    return spread.select("sls_cust_id", F.explode(part).alias("product"))

@@ -20,8 +20,8 @@ def repeat_probabilities(sales: DataFrame, cutoff: date, horizon_days: int = 180
     whole_years = 365 * -(-horizon_days // 365)
     days = {cutoff - timedelta(back) for back in (0, horizon_days, whole_years)}
     snapshots = stage(_snapshots(sales, sorted(days), horizon_days))
-    binned = {name: F.round(name, 1) for name in FEATURES}
-    examples = snapshots.where(F.col("as_of") < cutoff).withColumns(binned)
+    binned = [F.round(name, 1).alias(name) for name in FEATURES]
+    examples = snapshots.where(F.col("as_of") < cutoff).select("bought_again", *binned)
     buyers = snapshots.where(F.col("as_of") == cutoff)
     return with_probability(buyers, examples, "bought_again", FEATURES).select(
         "sls_cust_id", "past_orders", "recency_days", "bought_again", "probability"

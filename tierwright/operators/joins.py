@@ -21,7 +21,7 @@ def spread_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Deal rows over all shuffle partitions, ahead of a step that multiplies them.
 
     Adaptive execution would give rows that look small to one task. It leaves a stated number of
-    partitions alone.
+    partitions alone, unless the rows were just shuffled by the very same key.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 

@@ -39,8 +39,10 @@ def _sliced_sql(source: str, columns: Mapping[str, str], order: Iterable[str]) -
             WHERE xxhash64(_cut) % {MIN_SLICE_ROWS} = 0
             ORDER BY xxhash64(_cut), _cut
             LIMIT {MAX_SLICES - 1})"""
-    search = f"""aggregate(array({strides}), 0, (_passed, _stride) ->
-        if(get(_cuts, _passed + _stride - 1) < {position}, _passed + _stride, _passed))"""
+    # The outer lambda only names the row's position, which every step would otherwise build anew.
+    search = f"""transform(array({position}), _position ->
+        aggregate(array({strides}), 0, (_passed, _stride) ->
+            if(get(_cuts, _passed + _stride - 1) < _position, _passed + _stride, _passed)))[0]"""
     selected = ", ".join(f"{value} AS `{name}`" for name, value in columns.items())
     return f"""
         SELECT {selected}, coalesce({search}, 0) AS _slice

@@ -58,7 +58,7 @@ def candidate_pairs(
     key = ["signature", *block]
     sizes = texts.groupBy(*block).count().where(F.col("count") > 1)
     blocks = sizes.select(*block, (F.col("count") > small_block).alias("in_large_block"))
-    texts = stage(lookup(texts, blocks, list(block)))
+    texts = spread_out(stage(lookup(texts, blocks, list(block))), ["text"])
 
     spoilt = list(combinations(range(SEGMENTS), MAX_EDITS))
     in_place = [(*pair, 0, 0) for pair in spoilt]
@@ -121,7 +121,7 @@ def _by_deletions(texts: DataFrame) -> DataFrame:
     past_end = F.length("text")
     remains = without(without(F.col("text"), F.col("one")), F.col("other"))
     return (
-        spread_out(texts, texts.columns)
+        spread_out(texts, ["text"])
         .withColumn("one", F.explode(F.sequence(F.lit(0), past_end)))
         .withColumn("other", F.explode(F.sequence("one", past_end)))
         .withColumn("signature", F.xxhash64(remains))

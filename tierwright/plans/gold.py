@@ -143,6 +143,10 @@ class Star:
         """The newest product versions, ended ones included, with their category details."""
         return numbered(self._run(_select(PRODUCT_COLUMNS, _PRODUCT_SOURCES)), "product_key")
 
+    def dimensions(self) -> list[DataFrame]:
+        """`dim_customer` and `dim_product`, staged at the same time if they are not yet."""
+        return concurrently(self.spark, self._input, ["dim_customer", "dim_product"])
+
     @cached_property
     def dim_date(self) -> DataFrame:
         """The calendar fields of each day on which something was ordered."""
@@ -159,7 +163,7 @@ class Star:
 
         A sale takes the lowest key among the rows that it matches, or else `UNKNOWN_KEY`.
         """
-        customers, products = concurrently(self.spark, self._input, ["dim_customer", "dim_product"])
+        customers, products = self.dimensions()
         sales = self.silver(SALES)
         for dimension, natural_key, sold_as, key in (
             (customers, "source_customer_id", "sls_cust_id", "customer_key"),

@@ -15,7 +15,7 @@ from tierwright.sources.scratch import stage
 SCORE_LEVELS = 5
 
 
-def lifetime_summary(dim_customer: DataFrame, wide_sales: DataFrame) -> DataFrame:
+def lifetime_summary(wide_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Every customer's orders, products, units, revenue and longest pause between orders.
 
     One pass reduces the sales to a customer's distinct orders, products and days. The first two are

@@ -43,7 +43,7 @@ def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise all that each customer has bought, with zeros for those who never did."""
     star = read_star(spark, data_dir)
-    return customers.lifetime_summary(star.dim_customer, star.wide_sales)
+    return customers.lifetime_summary(star.wide_sales, star.dim_customer)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -67,7 +67,7 @@ def customer_segment_cube(spark: SparkSession, data_dir: str, today: date = TODA
 def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each product's sales and share of its category, with zeros if it never sold."""
     star = read_star(spark, data_dir, ordered_customers=False)
-    return products.sales_summary(star.dim_product, star.wide_sales)
+    return products.sales_summary(star.wide_sales, star.dim_product)
 
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_country(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Rank the best-selling products of each country and year."""
     star = read_star(spark, data_dir)
-    return products.best_sellers(star.dim_product, star.dated_sales, n)
+    return products.best_sellers(star.dated_sales, star.dim_product, n)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
 
-def sales_summary(dim_product: DataFrame, wide_sales: DataFrame) -> DataFrame:
+def sales_summary(wide_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Every product's orders, buyers, revenue and margin, and its share of its category."""
     sold = wide_sales.groupBy("product_key").agg(
         order_count(),
@@ -79,7 +79,7 @@ def category_rollup(wide_sales: DataFrame) -> DataFrame:
     )
 
 
-def best_sellers(dim_product: DataFrame, dated_sales: DataFrame, n: int = 10) -> DataFrame:
+def best_sellers(dated_sales: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
     """The `n` products with the most revenue in each country and year.
 
     Names are looked up for the winners only. Grouping on the product's natural key would also tie

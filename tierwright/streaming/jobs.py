@@ -37,8 +37,7 @@ def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a stream of raw sales into stored fact rows, setting aside those that match nothing."""
-    star = read_star(spark, data_dir)
-    sink = sinks.FactSink(spark, new_folder(spark), star.dim_customer, star.dim_product)
+    sink = sinks.FactSink(spark, new_folder(spark), *read_star(spark, data_dir).dimensions())
     return _drain(sink, replay_rows(read_raw(spark, data_dir, SALES), SALES))
 
 
