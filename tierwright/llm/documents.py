@@ -36,7 +36,7 @@ def row_key() -> Column:
     )
 
 
-def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
+def boxed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Put all columns into one struct `row`, beside working columns that then cannot clash."""
     return rows.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in columns.items()))
 
