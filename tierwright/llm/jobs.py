@@ -1,11 +1,24 @@
 """Ready-made jobs over a data folder with the tables `documents` and `pages`."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwright.llm import curriculum, exact_copies, language, sharding
+from tierwright.llm import (
+    captures,
+    curriculum,
+    exact_copies,
+    jaccard,
+    language,
+    lines,
+    packing,
+    sharding,
+    warc,
+)
 from tierwright.llm.documents import whole_text, word_count
 from tierwright.llm.shuffles import settle
+from tierwright.sources.scratch import new_folder
 
 # Weights at the start, middle and end of training: one source fades, one rises, one peaks midway.
 # Over the whole run they average 3, 1 and 2.
@@ -55,6 +68,65 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_copies.find_exact_copies(read_table(spark, data_dir)).drop("key")
 
 
+def archive_pages(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    fetched_at: datetime = datetime(2025, 1, 1),
+) -> DataFrame:
+    """Archive the pages under `target`, or in scratch space, and list what the archives then hold.
+
+    A page's id is in its metadata record, and a revisit's payload in the response it refers to.
+    """
+    path = target or f"{new_folder(spark)}/archives"
+    warc.write_archives(read_table(spark, data_dir, "pages"), path, fetched_at)
+    is_metadata = F.col("record_type") == "metadata"
+    fields = F.when(is_metadata, F.str_to_map(F.col("payload").cast("string"), F.lit("\r\n")))
+    records = warc.read_records(spark, path).select(
+        "record_id",
+        "record_type",
+        "concurrent_to",
+        "refers_to",
+        fields[warc.PAGE_ID_FIELD].try_cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("bytes"),
+        F.when(F.col("record_type") == "response", F.sha2("payload", 256)).alias("digest"),
+    )
+    full = F.coalesce("original.response", "response")
+    return captures.with_originals(settle(captures.assemble_captures(records))).select(
+        F.get("metadata", 0)["page_id"].alias("page_id"),
+        full["bytes"].alias("payload_bytes"),
+        full["digest"].alias("payload_digest"),
+        "response.record_type",
+        F.get("original.metadata", 0)["page_id"].alias("refers_to"),
+        "capture_id",
+        F.size("requests").alias("n_requests"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that an earlier line equals or is one character away from."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return lines.drop_repeated_lines(docs).withColumn("n_removed", F.size("removed_lines"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of texts linked by a similarity of 0.8 in 5-word shingles."""
+    return jaccard.find_near_copies(read_table(spark, data_dir)).drop("key")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
+    return packing.pack_documents(read_table(spark, data_dir)).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, in the order of their first use."""
     docs = read_table(spark, data_dir)
