@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import table
 from tierwright.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
-from tierwright.identity.golden import resolve
+from tierwright.identity.golden import _candidates, resolve
 
 PEOPLE, TWINS = 1500, 90
 OLD, NEW = date(2020, 1, 1), date(2024, 1, 1)
@@ -80,3 +80,10 @@ def test_people_known_to_the_erp_alone_are_kept_and_placeholders_are_not(resolut
     people, _ = resolution
     assert (people["K9999"].source_rows, people["K9999"].country) == (1, None)
     assert people["K1200"].birthdate is None
+
+
+def test_namesakes_in_one_country_are_candidates_however_many_they_are(spark):
+    rows = [(f"K{n}", "ida", "quux", None, None, "peru") for n in range(3)]
+    columns = "first_name string, last_name string, birthdate date, source_id long, country string"
+    found = _candidates(table(spark, rows, f"account string, {columns}"))
+    assert sorted(found.collect()) == [("K0", "K1", 2), ("K0", "K2", 2)]

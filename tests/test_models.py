@@ -19,6 +19,7 @@ from tierwright.models.repeat_purchase import repeat_probabilities
 from tierwright.models.segments import MEASURES, customer_segments
 
 CUTOFF = PREDICTION_CUTOFF
+HABITS_SCHEMA = "recency_days int, frequency long, monetary int"
 SALES_SCHEMA = "sls_cust_id long, sls_prd_key string, sls_ord_num string, sls_order_dt date"
 
 
@@ -123,7 +124,7 @@ def test_recommendations_beat_the_best_sellers(sample):
 
 
 def test_recommendations_when_few_products_are_left(spark, monkeypatch):
-    monkeypatch.setattr("tierwright.models.recommendations.HISTORY_PART", 2)
+    monkeypatch.setattr("tierwright.models.recommendations.PLACES_PER_ROW", 2)
     before = CUTOFF - timedelta(1)
     rows = [(1, product, "O1", before) for product in ("A", "", "a")] + [(2, "A", "O2", before)]
     rows += [(2, "later", "O3", CUTOFF), (3, "undated", "O4", None)]
@@ -158,6 +159,14 @@ def test_the_forecast_ignores_typos_and_the_future(spark):
     assert np.allclose(found.forecast_units, [0] * 13 + [40] * 4 + [20] * 9, rtol=0.02)
 
 
+def test_a_season_of_long_ago_still_counts(spark):
+    weeks = {week: 9 if week == -6 * 52 else 1 for week in range(-7 * 52, 0)}
+    rows = [("cat", FORECAST_CUTOFF + timedelta(weeks=week), n) for week, n in weeks.items()]
+    sales = table(spark, rows, "cat string, order_date date, sls_quantity int")
+    forecast = frame(category_forecast(sales, FORECAST_CUTOFF), "week_start").forecast_units
+    assert 1.5 < forecast[0] < 2 and np.allclose(forecast[1:], 1)
+
+
 def test_product_lines_are_learned_from_other_products(sample):
     products = sample("gold_dim_product")
     found = frame(suggested_lines(products), "product_key")
@@ -203,6 +212,13 @@ def test_segments_are_as_tight_as_plain_k_means(sample):
     assert distances(ours)[np.arange(len(ours)), ours].sum() < 1.05 * min(costs)
 
 
+def test_points_that_lie_close_together_still_fill_all_segments(spark):
+    rows = [(5, 1, 10)] * 150 + [(5, 1, 20_000 + n) for n in range(150)]
+    found = frame(customer_segments(table(spark, rows, HABITS_SCHEMA)), "monetary")
+    assert found.segment.nunique() == 5 and found.segment.is_monotonic_increasing
+    assert found.segment.value_counts().min() > 25
+
+
 def test_equal_buyers_share_a_segment(spark):
-    habits = table(spark, [(-3, 1, -5)] * 4, "recency_days int, frequency long, monetary int")
+    habits = table(spark, [(-3, 1, -5)] * 4, HABITS_SCHEMA)
     assert {row.segment for row in customer_segments(habits).collect()} == {0}

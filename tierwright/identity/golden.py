@@ -150,9 +150,10 @@ def _comparable() -> Column:
 
 def _candidates(accounts: DataFrame) -> DataFrame:
     """Pairs `a`, `b` of accounts with nearly the same name and one birth date or one CRM id, or
-    that are the only two of their name in their country.
+    with the same name and country.
 
     Accounts that agree exactly are each paired with the first of them, which connects them all.
+    Where only name and country agree, `rivals` counts the accounts that fit as well; else it is 1.
     """
     group = ["kind", "value", "name"]
     shared = ["birthdate", "source_id", "country"]
@@ -164,7 +165,7 @@ def _candidates(accounts: DataFrame) -> DataFrame:
     )
     is_strong = F.col("kind") != "country"
     firsts = entries.groupBy(group).agg(F.min("account").alias("a"), F.count("*").alias("accounts"))
-    firsts = stage(firsts.where(is_strong | (F.col("accounts") == 2)))
+    firsts = stage(firsts.where(is_strong | (F.col("accounts") > 1)))
 
     exact = entries.withColumnRenamed("account", "b").join(firsts.where("accounts > 1"), group)
     near = near_texts(firsts.where(is_strong), ["kind", "value"], "name")
@@ -172,7 +173,8 @@ def _candidates(accounts: DataFrame) -> DataFrame:
         named = firsts.select(*group, "a").toDF("kind", "value", f"text_{side}", side)
         near = near.join(named, ["kind", "value", f"text_{side}"])
     pairs = union_all([exact, near]).where(F.col("a") != F.col("b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rivals = F.min(F.when(is_strong, 1).otherwise(F.col("accounts") - 1)).alias("rivals")
+    return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(rivals)
 
 
 def _scored_pairs(accounts: DataFrame) -> DataFrame:
@@ -180,7 +182,8 @@ def _scored_pairs(accounts: DataFrame) -> DataFrame:
     details = accounts.select("account", F.struct(*FIELDS).alias("details"))
     pairs = _candidates(accounts)
     pairs = pairs.join(details.toDF("a", "left"), "a").join(details.toDF("b", "right"), "b")
-    pairs = stage(pairs.select("a", "b", _pattern().alias("pattern")))
+    pattern = F.array_append(_pattern(), F.round(F.log2("rivals")).cast("int"))
+    pairs = stage(pairs.select("a", "b", pattern.alias("pattern")))
 
     # Each account beside the next in hash order: as many unrelated pairs as there are accounts.
     total = accounts.count()

@@ -2,8 +2,11 @@
 
 This is the record linkage model of Fellegi and Sunter (1969). A pair is reduced to a pattern that
 says how well each field agrees. Spark counts the patterns among candidate pairs and among random
-pairs. There are at most a few thousand patterns however large the data, and expectation
+pairs. There are only so many patterns however large the data, and expectation
 maximisation over their counts finds what each kind of agreement is worth.
+
+A candidate's pattern ends in how common its name is: how many times its odds are to be halved,
+because other accounts fit just as well.
 """
 
 import math
@@ -32,10 +35,10 @@ class MatchModel:
     def fit(
         cls, candidates: PatternCounts, random_pairs: PatternCounts, accounts: int, fields: int
     ) -> "MatchModel":
-        """Start from every candidate being a match, and take all other pairs to be none."""
+        """Start from a match among each candidate's rivals, and take all other pairs to be none."""
         all_pairs = max(accounts * (accounts - 1) / 2, 1)
         by_chance = _level_shares(random_pairs, fields)
-        matches = candidates
+        matches = {seen: n / 2 ** seen[fields] for seen, n in candidates.items()}
         for _ in range(ITERATIONS):
             weights = [
                 [math.log(match / chance) for match, chance in zip(*shares)]
@@ -47,12 +50,13 @@ class MatchModel:
 
     def probability_of(self, pattern: tuple[int, ...]) -> float:
         log_odds = self.prior + sum(field[level] for field, level in zip(self.weights, pattern))
-        return 1 / (1 + math.exp(-log_odds))
+        return 1 / (1 + math.exp(-log_odds) * 2 ** pattern[len(self.weights)])
 
     def probability(self, pattern: Column) -> Column:
         """`probability_of` for a column of patterns."""
         evidence = [F.get(F.lit(field), pattern[i]) for i, field in enumerate(self.weights)]
-        return 1 / (1 + F.exp(-sum(evidence, F.lit(self.prior))))
+        rivals = F.pow(F.lit(2), pattern[len(self.weights)])
+        return 1 / (1 + F.exp(-sum(evidence, F.lit(self.prior))) * rivals)
 
 
 def _level_shares(patterns: PatternCounts, fields: int) -> list[list[float]]:

@@ -11,9 +11,8 @@ from tierwright.sources.scratch import stage
 
 WEEKS = 13
 WEEKS_PER_YEAR = 52
-YEARS = 3
-# Quantities above this percentile of the lines count as that much, so a typo makes no season.
-CLIP_PERCENTILE = 0.999
+# Every earlier season counts, each this much as the one after it.
+DECAY = 0.8
 # A category's own seasonal shape and that of all sales weigh the same at this many weekly units.
 POOLED_UNITS = 5000
 
@@ -34,20 +33,36 @@ def category_forecast(dated_sales: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _steady_units(history: DataFrame) -> DataFrame:
+    """Each category's weekly `units`, estimated so that a mistyped quantity makes no season.
+
+    A week's lines times the harmonic mean of their quantities is hardly moved by a huge one. It
+    runs below the true units, by a factor that the category's median week shows.
+    """
+    lines, quantity = F.col("count").cast("double"), F.col("sls_quantity")
+    factor = F.median(F.col("sold") / F.col("steady")).over(Window.partitionBy("cat"))
+    return (
+        history.where(quantity > 0)
+        .groupBy("cat", "week")
+        .agg(
+            F.sum(lines * quantity).alias("sold"),
+            (F.sum(lines) ** 2 / F.sum(lines / quantity)).alias("steady"),
+        )
+        .select("cat", "week", (F.col("steady") * factor).alias("units"))
+    )
+
+
 def _forecast(history: DataFrame) -> DataFrame:
     """From line counts per category, week and quantity. Its windows hold weekly totals only."""
-    ceiling = history.select(F.percentile("sls_quantity", CLIP_PERCENTILE, F.col("count"))).scalar()
-    usual = F.least(F.greatest("sls_quantity", F.lit(0)), F.greatest(F.ceil(ceiling), F.lit(0)))
     # A week is `years_back` years before the week `ahead` of the cutoff; negative is before it.
     years_back = F.floor((WEEKS - 1 - F.col("week")) / WEEKS_PER_YEAR)
     weeks_seen = F.size(F.collect_set("week").over(Window.partitionBy("years_back")))
     weekly = (
-        history.select("cat", "week", (usual * F.col("count")).alias("units"))
+        _steady_units(history)
         .withColumn("years_back", years_back)
         .withColumn("ahead", (F.col("week") + F.col("years_back") * WEEKS_PER_YEAR).cast("int"))
-        .where((F.col("ahead") >= -WEEKS) & (F.col("years_back") <= YEARS))
-        .groupBy("cat", "week", "years_back", "ahead")
-        .agg(F.sum("units").alias("units"))
+        .where(F.col("ahead") >= -WEEKS)
+        .withColumn("units", F.col("units") * F.pow(F.lit(DECAY), "years_back"))
         .withColumn("whole_season", weeks_seen == 2 * WEEKS)
     )
     wanted = history.select("cat").distinct().withColumn("ahead", F.explode(F.lit([*range(WEEKS)])))

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from tierwright.models.logistic import with_probability
 from tierwright.sources.scratch import stage
 
-# An order's categories are kept as bits of one number, which Spark combines far faster than sets.
-_CATEGORY_BITS = 64
-
 
 def late_probabilities(wide_sales: DataFrame, cutoff: date) -> DataFrame:
     """For each order from `cutoff` on: its chance of being late, and whether it was.
@@ -31,8 +28,6 @@ def late_probabilities(wide_sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _orders(wide_sales: DataFrame) -> DataFrame:
-    # Two bits per category, so that two categories hardly ever look the same.
-    bits = [f"shiftleft(1L, pmod(hash({seed}, cat), {_CATEGORY_BITS}))" for seed in (0, 1)]
     promised_days = F.datediff(F.min("due_date"), F.min("order_date"))
     return (
         wide_sales.dropna(subset=["order_date", "ship_date", "due_date"])
@@ -42,7 +37,7 @@ def _orders(wide_sales: DataFrame) -> DataFrame:
             promised_days.alias("promised_days"),
             F.max(F.col("ship_date") > F.col("due_date")).alias("was_late"),
             (F.rint(F.log(F.count("*")) * 10) / 10).alias("log_lines"),
-            F.bit_or(F.expr(" | ".join(bits))).alias("categories"),
+            F.sort_array(F.collect_set(_tag("category", F.col("cat")))).alias("categories"),
             # Clipped, so that a mistyped date or quantity cannot sway the fit.
             _clipped(promised_days, -1, 30).alias("slack"),
             _clipped(F.max("sls_quantity"), 1, 10).alias("quantity"),
@@ -53,9 +48,7 @@ def _orders(wide_sales: DataFrame) -> DataFrame:
 
 def _tags() -> Column:
     plain = [_tag(name, F.col(name)) for name in ("slack", "country", "month", "quantity")]
-    all_bits = F.sequence(F.lit(0), F.lit(_CATEGORY_BITS - 1))
-    bits = F.filter(all_bits, lambda bit: F.getbit("categories", bit) == 1)
-    return F.concat(F.array(*plain), F.transform(bits, lambda bit: _tag("category", bit)))
+    return F.concat(F.array(*plain), "categories")
 
 
 def _tag(name: str, value: Column) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tierwright.functions.money import count_total
 from tierwright.sources.scratch import stage, temporary_folder
 
-# The most common tags get a coefficient each; rarer ones are too rare to learn from.
-MAX_TAGS = 4096
+# Every tag gets a coefficient. The penalty keeps those of rare tags small.
+_ALL_TAGS = 2**31 - 1
 
 
 def with_probability(
@@ -32,7 +32,7 @@ def with_probability(
     """
     steps, inputs = [], list(numbers)
     if tags is not None:
-        steps.append(CountVectorizer(inputCol="_tags", outputCol="_tagged", vocabSize=MAX_TAGS))
+        steps.append(CountVectorizer(inputCol="_tags", outputCol="_tagged", vocabSize=_ALL_TAGS))
         inputs.append("_tagged")
     steps.append(VectorAssembler(inputCols=inputs, outputCol="_features"))
     derived = {} if tags is None else {"_tags": tags}

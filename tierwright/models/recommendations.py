@@ -1,94 +1,102 @@
-"""What each customer is likely to buy next, from what other customers bought close together.
+"""What each customer is likely to buy next, from what customers of the same taste bought.
 
-Each purchase is related to the few that its customer made next, as words are to their context in a
-text. So the work grows with the number of purchases, never with the square of anyone's history.
+Tastes are found by label propagation between customers and products. Every purchase takes part,
+and each step is a join and a count, so the work is linear in the purchases whoever made them.
 
-Every product has a score for every customer: its popularity, plus its links to what they own. The
-lists are the exact best by that score, since an unlinked product can only win by being popular.
+A product's score for a customer is the share of their taste's customers who bought it, plus a
+little for its popularity. The lists are the exact best by that score: for someone who owns k
+products, the best n are among the first n + k of their taste or of all.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.operators.joins import lookup, spread_out, union_all
-from tierwright.operators.ordering import numbered
+from tierwright.operators.ordering import numbered, spread_window
 from tierwright.operators.ranking import top_per_key
 from tierwright.sources.scratch import stage
 
-# How many following purchases count as related to a purchase.
-CONTEXT = 5
-# The model: this many most related products for each product.
-NEIGHBOURS = 12
-# Added to a product's buyers when its links are weighed, so that a few coincidences count little.
+ROUNDS = 3
+# Added to a group's size when a share of it is taken, so that a few coincidences count little.
 SHRINKAGE = 10
 # Popularity settles ties and fills up a list; a product's score gains this, divided by its rank.
 POPULARITY_WEIGHT = 0.02
-# A longer history is dealt into parts of about this many purchases, each for a task of its own.
-HISTORY_PART = 10_000
-# Strengths are whole numbers of this many parts, so that their sum does not depend on row order.
+# A customer's candidates are listed this many to a row, so that a huge account spreads over tasks.
+PLACES_PER_ROW = 10_000
+# Votes are whole numbers of this many parts, so that their sum does not depend on row order.
 _PARTS = 10**6
 
 
 def recommendations(sales: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     """For each buyer before `cutoff`, the `n` best products sold by then that are new to them."""
-    purchases = stage(
-        sales.where(F.col("sls_order_dt") < cutoff)
-        .groupBy("sls_cust_id", "sls_prd_key")
-        .agg(F.min("sls_order_dt").alias("first_bought"))
-    )
+    earlier = sales.where(F.col("sls_order_dt") < cutoff)
+    purchases = stage(earlier.groupBy("sls_cust_id", "sls_prd_key").count())
     buyers = purchases.groupBy("sls_prd_key").count()
-    by_popularity = buyers.selectExpr("-count AS fewer", "sls_prd_key", "count AS buyers")
     # From here on a product goes by its popularity rank.
-    products = stage(numbered(by_popularity, "product"))
-    ranked = purchases.join(products, "sls_prd_key")
-    histories = stage(ranked.select("sls_cust_id", "product", "first_bought"))
-    lengths = histories.groupBy("sls_cust_id").agg(F.count("*").alias("length"))
-
-    related = lookup(histories, _neighbours(histories, lengths, products), "product")
-    evidence = [
-        related.select("sls_cust_id", F.col("neighbour").alias("product"), "strength"),
-        _popular(lengths, n, products.count()),
-        histories.select("sls_cust_id", "product", F.lit(True).alias("owned")),
+    products = stage(numbered(buyers.selectExpr("-count AS fewer", "sls_prd_key"), "product"))
+    owned = stage(purchases.join(products, "sls_prd_key").select("sls_cust_id", "product", "count"))
+
+    # At first, a customer's taste is named after the product that they bought most often.
+    favourite = F.min_by("product", F.struct(-F.col("count"), "product")).alias("taste")
+    customers = stage(owned.groupBy("sls_cust_id").agg(favourite, F.count("*").alias("owns")))
+    for _ in range(ROUNDS):
+        customers = stage(_regrouped(customers, owned))
+
+    popularity = POPULARITY_WEIGHT / F.col("product")
+    shares = _bought_by_taste(customers, owned).select(
+        "taste", "product", (-F.col("count") / F.col("members") - popularity).alias("loss")
+    )
+    charts = spread_window(shares, ["loss", "product"], {"place": F.lit(1)}, ["taste"])
+    places = _places(customers, n, products.count())
+    offers = [
+        lookup(places, charts, ["taste", "place"]).withColumn("score", -F.col("loss")),
+        places.withColumn("product", F.col("place")).withColumn("score", popularity),
     ]
-    score = F.zeroifnull(F.sum("strength")) / _PARTS + POPULARITY_WEIGHT / F.col("product")
     candidates = (
-        union_all(evidence)
+        union_all([*offers, owned])
         .groupBy("sls_cust_id", "product")
-        .agg(score.alias("score"), F.max("owned").alias("owned"))
-        .where(F.isnull("owned"))
+        .agg(F.max("score").alias("score"), F.max("count").alias("bought"))
+        .where(F.isnull("bought"))
     )
     best = top_per_key(candidates, ["sls_cust_id"], [F.desc("score"), "product"], n, "choice_no")
     return best.join(products, "product").select("sls_cust_id", "choice_no", "sls_prd_key", "score")
 
 
-def _neighbours(histories: DataFrame, lengths: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's most related products, with about the share of its buyers who bought both."""
-    draw = F.xxhash64("sls_cust_id", "product")
-    part = F.pmod(draw, F.ceil(F.col("length") / HISTORY_PART))
-    in_turn = Window.partitionBy("sls_cust_id", part).orderBy("first_bought", draw)
-    following = F.array(*(F.lead("product", step).over(in_turn) for step in range(1, CONTEXT + 1)))
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("product", "neighbour")
-    together = (
-        lookup(histories, lengths.where(F.col("length") > HISTORY_PART), "sls_cust_id", "left")
-        .withColumn("following", following)
-        .withColumn("other", F.explode("following"))
-        .where(F.isnotnull("other"))
-        .groupBy(F.least("product", "other").alias("a"), F.greatest("product", "other").alias("b"))
-        .count()
-        .select(both_ways, "count")
+def _bought_by_taste(customers: DataFrame, owned: DataFrame) -> DataFrame:
+    """Per taste and product, the `count` of its buyers among the taste's shrunken `members`."""
+    sizes = customers.groupBy("taste").agg((F.count("*") + SHRINKAGE).alias("members"))
+    counts = owned.join(customers, "sls_cust_id").groupBy("taste", "product").count()
+    return lookup(counts, sizes, "taste")
+
+
+def _regrouped(customers: DataFrame, owned: DataFrame) -> DataFrame:
+    """Each product sides with the taste most like its buyers, and customers follow their products.
+
+    Dividing by the root of a taste's size, as a cosine does, keeps the largest from taking all.
+    """
+    likeness = F.struct((F.col("count") / F.sqrt("members")).alias("likeness"), "taste", "count")
+    vote = F.floor(_PARTS * F.col("best.count") / (F.col("buyers") + SHRINKAGE))
+    sides = (
+        _bought_by_taste(customers, owned)
+        .groupBy("product")
+        .agg(F.max(likeness).alias("best"), F.sum("count").alias("buyers"))
+        .select("product", "best.taste", vote.alias("vote"))
+    )
+    return (
+        lookup(owned, sides, "product")
+        .groupBy("sls_cust_id", "taste")
+        .agg(F.sum("vote").alias("votes"), F.count("*").alias("owns"))
+        .groupBy("sls_cust_id")
+        .agg(F.max(F.struct("votes", "taste"))["taste"].alias("taste"), F.sum("owns").alias("owns"))
     )
-    order = [F.desc("count"), "neighbour"]
-    strongest = top_per_key(together, ["product"], order, NEIGHBOURS, "rank")
-    strength = F.floor(_PARTS * F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("strength")
-    return strongest.join(products, "product").select("product", "neighbour", strength)
-
-
-def _popular(lengths: DataFrame, n: int, all_products: int) -> DataFrame:
-    """For a customer with k products, the n + k most popular; so at least `n` are new to them."""
-    last = F.least(F.col("length") + n, F.lit(all_products))
-    part = F.sequence("start", F.least(F.col("start") + HISTORY_PART - 1, last))
-    parts = lengths.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(HISTORY_PART))))
-    spread = spread_out(parts, ["sls_cust_id", "start"])
-    return spread.select("sls_cust_id", F.explode(part).alias("product"))
+
+
+def _places(customers: DataFrame, n: int, all_products: int) -> DataFrame:
+    """For a customer who owns k products, each `place` from 1 to n + k."""
+    last = F.least(F.col("owns") + n, F.lit(all_products))
+    starts = F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_ROW)))
+    run = F.sequence("start", F.least(F.col("start") + PLACES_PER_ROW - 1, last))
+    spread = spread_out(customers.withColumn("start", starts), ["sls_cust_id", "start"])
+    return spread.select("sls_cust_id", "taste", F.explode(run).alias("place"))

@@ -2,24 +2,24 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.session import concurrently
 from tierwright.sources.scratch import stage, temporary_folder
 
 MEASURES = ("recency_days", "frequency", "monetary")
-# In standard deviations. Far smaller than a segment, so binning barely moves the centres.
-CELL_WIDTH = 0.05
 STARTS = 6
+# The best start is refined until a step lowers its cost by less than this share.
+SETTLED = 1e-3
 
 
 def customer_segments(habits: DataFrame, segments: int = 5) -> DataFrame:
     """Add a `segment`, from 0, to each buyer's recency, frequency and monetary value.
 
     The measures are compared as standardised logarithms, so that no single account dominates.
-    Buyers are summed into the cells of a fine grid, and k-means runs on the weighted cells from
-    several starts. Each buyer then goes to the nearest centre of the best run.
+    K-means runs on the distinct points, weighted by their buyers, from several starts. Each buyer
+    then goes to the nearest centre of the best run.
     """
     habits = stage(habits)
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
@@ -29,32 +29,49 @@ def customer_segments(habits: DataFrame, segments: int = 5) -> DataFrame:
         for name, log, (mean, deviation) in zip(MEASURES, logs, moments)
     }
     points = habits.withColumns(axes)
-    distances = F.array(
-        *(
-            sum((F.col(axis) - value) ** 2 for axis, value in zip(axes, centre))
-            for centre in _centres(points, list(axes), segments)
-        )
-    )
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return points.select(*habits.columns, nearest.cast("int").alias("segment"))
+    centres = _centres(points, list(axes), segments)
+    return points.select(*habits.columns, _nearest(list(axes), centres)["segment"].alias("segment"))
+
+
+def _nearest(axes: list[str], centres: list[list[float]]) -> Column:
+    """The nearest centre's number as `segment`, and the squared `distance` to it."""
+
+    def to_centre(centre: Column, number: Column) -> Column:
+        distance = sum((F.col(axis) - centre[index]) ** 2 for index, axis in enumerate(axes))
+        return F.struct(distance.alias("distance"), number.alias("segment"))
+
+    return F.array_min(F.transform(F.lit(centres), to_centre))
 
 
 def _centres(points: DataFrame, axes: list[str], segments: int) -> list[list[float]]:
     spark = points.sparkSession
-    cells = points.groupBy([F.floor(F.col(axis) / CELL_WIDTH) for axis in axes]).agg(
-        F.count("*").alias("buyers"), *(F.avg(axis).alias(axis) for axis in axes)
-    )
     with temporary_folder(spark) as scratch:
-        cells = stage(cells.select("buyers", *axes).sortWithinPartitions(axes), scratch)
-        few = cells.select(axes).head(segments + 1)
-        if len(few) <= segments:
-            return sorted(map(list, few)) or [[0.0] * len(axes)]
-        vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(cells)
+        distinct = stage(points.groupBy(axes).count().sortWithinPartitions(axes), scratch)
+        if distinct.isEmpty():
+            return [[0.0] * len(axes)]
+        vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(distinct)
 
         def fit(seed: int) -> KMeansModel:
-            k_means = KMeans(k=segments, weightCol="buyers", solver="row", maxIter=50, tol=0.01)
+            k_means = KMeans(k=segments, weightCol="count", solver="row", maxIter=50, tol=0.01)
             return k_means.setSeed(seed).fit(vectors)
 
         runs = concurrently(spark, fit, range(STARTS))
         best = min(runs, key=lambda run: run.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+        return _refined(distinct, axes, [centre.tolist() for centre in best.clusterCenters()])
+
+
+def _refined(distinct: DataFrame, axes: list[str], centres: list[list[float]]) -> list[list[float]]:
+    """Go on by the fall in cost. Spark stops by distance, too soon where points lie close."""
+    weight, cost = F.col("count"), float("inf")
+    means = F.array(*(F.sum(F.col(axis) * weight) / F.sum(weight) for axis in axes))
+    while True:
+        found = (
+            distinct.withColumn("nearest", _nearest(axes, centres))
+            .groupBy("nearest.segment")
+            .agg(means.alias("mean"), F.sum(F.col("nearest.distance") * weight).alias("cost"))
+            .collect()
+        )
+        centres, previous = sorted(segment.mean for segment in found), cost
+        cost = sum(segment.cost for segment in found)
+        if cost >= previous * (1 - SETTLED):
+            return centres
