@@ -1,6 +1,6 @@
 """Audits of the sales lines: their dates, their repairs, and the way from raw rows to the fact."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.feeds import SALES
@@ -8,6 +8,7 @@ from tierwright.functions.dates import date_from_int
 from tierwright.functions.money import MONEY, count_total, money_total
 from tierwright.functions.text import printed_length
 from tierwright.operators.joins import lookup
+from tierwright.operators.ordering import spread_window
 from tierwright.plans import silver
 
 
@@ -94,17 +95,17 @@ def price_outliers(sales: DataFrame, factor: float = 3) -> DataFrame:
     """The sales priced over `factor` times their product's median, or under that fraction of it.
 
     The exact median comes from a count per product and price, so the work for a best-seller grows
-    with its distinct prices and not with its sales.
+    with its distinct prices and not with its sales, and several tasks share it if they are many.
     """
     priced = sales.where(F.col("sls_price") > 0)
-    product = Window.partitionBy("sls_prd_key")
-    twice_so_far = 2 * F.sum("count").over(product.orderBy("sls_price"))
+    counts = priced.groupBy("sls_prd_key", "sls_price").count()
+    running = spread_window(counts, ["sls_price"], {"so_far": F.col("count")}, ["sls_prd_key"])
+    totals = running.groupBy("sls_prd_key").agg(F.sum("count").alias("total"))
     price, median, excess = F.col("sls_price"), F.col("median_price"), F.col("excess")
     middle = (F.min(F.when(excess >= 0, price)) + F.min(F.when(excess > 0, price))) / 2
     medians = (
-        priced.groupBy("sls_prd_key", "sls_price")
-        .count()
-        .withColumn("excess", twice_so_far - F.sum("count").over(product))
+        lookup(running, totals, "sls_prd_key")
+        .withColumn("excess", 2 * F.col("so_far") - F.col("total"))
         .groupBy("sls_prd_key")
         .agg(middle.cast(MONEY).alias("median_price"))
     )

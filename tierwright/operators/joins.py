@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TILE_ROWS = 256
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join many rows to a table with few rows per key, when one key may be very common.
@@ -27,7 +29,11 @@ def spread_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], right_rows: str, tile_rows: int = 256
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    right_rows: str,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """A many-to-many join for keys whose output is far larger than their input.
 

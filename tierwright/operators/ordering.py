@@ -66,7 +66,7 @@ def numbered_sql(source: str, columns: Mapping[str, str], number: str) -> str:
             SELECT *, row_number() OVER (PARTITION BY _slice ORDER BY {listed}) AS _place
             FROM ({_sliced_sql(source, columns, columns)})),
         earlier AS (
-            SELECT sum(max(_place)) OVER (ORDER BY _slice) - max(_place) AS _rows
+            SELECT sum(count(*)) OVER (ORDER BY _slice) - count(*) AS _rows
             FROM placed GROUP BY _slice)
         SELECT get((SELECT sort_array(collect_list(_rows)) FROM earlier), _slice) + _place
             AS {number}, {listed}
@@ -82,12 +82,12 @@ def numbered(rows: DataFrame, number: str, folder: str | None = None) -> DataFra
     return rows.sparkSession.sql(query, rows=stage(rows, folder))
 
 
-def told_apart(rows: DataFrame, number: str) -> DataFrame:
+def told_apart(rows: DataFrame, number: str, folder: str | None = None) -> DataFrame:
     """Put a first column `number` that is unique but arbitrary, without any shuffle.
 
     The rows are staged with their numbers, so a task that is run again cannot change them.
     """
-    return stage(rows.select(F.monotonically_increasing_id().alias(number), "*"))
+    return stage(rows.select(F.monotonically_increasing_id().alias(number), "*"), folder)
 
 
 def spread_window(

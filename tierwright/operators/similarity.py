@@ -17,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.operators.joins import lookup, spread_out
+from tierwright.operators.joins import TILE_ROWS, lookup, spread_out, tiled_join
 from tierwright.sources.scratch import stage
 
 MAX_EDITS = 2
@@ -67,16 +67,24 @@ def candidate_pairs(
 
     # A signature is crowded if comparing a text with its sharers is more work than its deletions.
     deletions = F.greatest(F.max(F.length("text")) ** 2 / 2, F.lit(small_block))
-    crowding = shorter.groupBy(key).agg((F.count("*") > deletions).alias("is_crowded"))
-    crowded = stage(crowding.where("is_crowded"))
+    sharers = F.count("*").alias("sharers")
+    crowding = shorter.groupBy(key).agg(sharers, (F.count("*") > deletions).alias("is_crowded"))
+    crowding = stage(crowding.where(F.col("is_crowded") | (F.col("sharers") > TILE_ROWS)))
+    crowded = crowding.where("is_crowded")
     if not crowded.isEmpty():
         lookalikes = longer.join(crowded, key, "left_semi").drop("signature").distinct()
         remains = _by_deletions(lookalikes).select(*key, "text").distinct()
         shorter, longer = (
             side.join(crowded, key, "left_anti").unionByName(remains) for side in (shorter, longer)
         )
+    sides = shorter.toDF(*key, "text_a"), longer.toDF(*key, "text_b")
+    busy = crowding.where(~F.col("is_crowded")).drop("is_crowded")
     # Spark sizes both sides by their texts, not their signatures, and might broadcast far too much.
-    return shorter.toDF(*key, "text_a").hint("merge").join(longer.toDF(*key, "text_b"), key)
+    if busy.isEmpty():
+        return sides[0].hint("merge").join(sides[1], key)
+    # Long texts can be many to a signature without crowding it. Their pairs are dealt over tasks.
+    left, right = (side.join(busy, key, "left").fillna({"sharers": 1}) for side in sides)
+    return tiled_join(left, right.hint("merge"), key, "sharers", TILE_ROWS // 4).drop("sharers")
 
 
 def _moves(spoilt: int, also_spoilt: int) -> list[tuple[int, int]]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.reports.measures import line_count, revenue
+from tierwright.sources.scratch import stage
 
 # 2^14 registers take 8 KiB a sketch and give a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -36,7 +37,7 @@ def order_value_quantiles(
     wide_sales: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Per country and percentile, the value of an order that lies very near that percentile."""
-    orders = wide_sales.groupBy("order_number", "customer_key", "country").agg(revenue())
+    orders = stage(wide_sales.groupBy("order_number", "customer_key", "country").agg(revenue()))
     fractions = [percentile / 100 for percentile in percentiles]
     sketched = F.percentile_approx("revenue", fractions, QUANTILE_ACCURACY)
     quantiles = (
