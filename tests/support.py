@@ -1,10 +1,10 @@
 """Helpers shared by the tests."""
 
+import json
 import math
 from collections import Counter
 from contextlib import contextmanager
 from unittest.mock import patch
-from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
@@ -77,13 +77,13 @@ class Crash(Exception):
 
 @contextmanager
 def crash_at_commit(place: str):
-    """Let commits whose marker path holds `place` die between their rows and their marker."""
+    """Let commits whose path or label holds `place` die between their rows and their marker."""
     create_marker = files.create_marker
 
-    def dying(spark, path):
-        if place in unquote(path):
+    def dying(spark, path, content=""):
+        if content and place in f"{path} {json.loads(content)[0]}":
             raise Crash(path)
-        create_marker(spark, path)
+        create_marker(spark, path, content)
 
     with patch.object(files, "create_marker", dying):
         yield

@@ -7,15 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.awkward import write_tables
 from tests.support import Crash, bag, crash_at_commit, table
-from tierwright.feeds import CUSTOMERS, SALES
+from tierwright.feeds import CUSTOMERS, PRODUCTS, SALES
 from tierwright.incremental.deliveries import delivery, initial
+from tierwright.incremental.fact import StableFact
+from tierwright.incremental.jobs import product_change_feed
 from tierwright.incremental.keys import StableKeys
 from tierwright.incremental.newest import NewestVersions
 from tierwright.incremental.orphans import ParkedSales
 from tierwright.incremental.sales import SalesLines, SalesTotals
 from tierwright.plans import silver
 from tierwright.plans.bronze import QUARANTINE
+from tierwright.sources.tables import ARCHIVE_TABLE
 from tierwright.streaming import inputs, sinks
 
 OCTOBER, NOVEMBER = date(2024, 10, 1), date(2024, 11, 1)
@@ -59,7 +63,8 @@ def test_only_a_newer_version_changes_a_customer(spark, folder):
     ]
 
 
-def test_late_sales_restate_their_month_and_repeats_do_not(spark, folder):
+def test_late_sales_restate_their_month_and_repeats_do_not(spark, folder, monkeypatch):
+    monkeypatch.setattr("tierwright.sources.journal.PARTS_PER_TIER", 2)
     lines = SalesLines(spark, f"{folder}/lines")
     totals = SalesTotals(spark, f"{folder}/totals", F.trunc("sls_order_dt", "month"))
     known = [("O1", 1, 20200105), ("O2", 1, None), ("O3", 1, 20210105)]
@@ -67,8 +72,8 @@ def test_late_sales_restate_their_month_and_repeats_do_not(spark, folder):
     for batch in (initial(sales(spark, *known)), delivery(OCTOBER, late), delivery(NOVEMBER, late)):
         crash_then_repeat(lambda: lines.merge(batch), lines.read)
         crash_then_repeat(lambda: totals.add(batch, lines.added_by(batch)), totals.changes)
-        lines.compact()
 
+    assert [part.tier for part in lines.journal.parts(lines.TABLE)] == [1, 0]
     assert bag(lines.read().select("added_on")) == {(None,): 3, (OCTOBER,): 2}
     restated = totals.changes().dropna(subset="delivered_on")
     assert bag(restated.select("delivered_on", "period", "added_lines", "total_sales")) == Counter(
@@ -86,6 +91,33 @@ def test_customer_keys_never_shift(spark, folder):
     assert sorted(keys.read().collect()) == expected
 
 
+def test_posted_fact_rows_keep_their_keys_and_waiting_sales_follow(spark, folder):
+    def posted():
+        return sorted((*row[:3], row.posted_on) for row in fact.read().collect())
+
+    fact = StableFact(spark, folder)
+    products = table(spark, [(1, "AA-BB-X", *[None] * 5)], PRODUCTS.schema)
+    first = sales(spark, ("O1", 9, 0), ("O2", 2, 0))
+    fact.apply(*map(initial, (first, customers(spark, (9, "A", "", 2020)), products)))
+    assert posted() == [("O1", 1, 1, None)]
+
+    renumbered = customers(spark, (3, "A", "", 2021), (2, "B", "", 2021))
+    raw = first.union(sales(spark, ("O3", 3, 0))), renumbered, products
+    with crash_at_commit("/fact/"), pytest.raises(Crash):
+        fact.apply(*(delivery(OCTOBER, rows) for rows in raw))
+    assert posted() == [("O1", 1, 1, None)]
+    for _ in range(2):
+        fact.apply(*(delivery(OCTOBER, rows) for rows in raw))
+    assert posted() == [("O1", 1, 1, None), ("O2", 2, 1, OCTOBER), ("O3", 1, 1, OCTOBER)]
+
+
+def test_a_known_short_key_under_a_new_category_is_a_new_product(spark, tmp_path):
+    sent = (1, "products", OCTOBER, "a.csv", 2, "2,CC-DD-X1,,,,,")
+    tables = {PRODUCTS.table: [(1, "AA-BB-X1", *[None] * 5)], ARCHIVE_TABLE: [sent]}
+    changes = product_change_feed(spark, write_tables(tmp_path, tables))
+    assert changes.select("change_type", "cat_id").collect() == [("insert", "CC_DD")]
+
+
 def test_a_release_is_final(spark, folder):
     def ids(*known):
         return table(spark, [(number,) for number in known], "cst_id long")

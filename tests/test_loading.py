@@ -1,6 +1,7 @@
 """Loading delimited files into Bronze. The files, faulty ones included, are made up."""
 
 import gzip
+import os
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -35,7 +36,8 @@ def test_every_line_is_skipped_accepted_or_rejected(spark, folder, tmp_path):
         (7, "bad_date", "bdate"),
         (8, "field_count", None),
     ]
-    assert bronze.read(LEDGER).collect() == [("demographics", None, "people.txt", 10, 2, 4, 4)]
+    (entry,) = bronze.read(LEDGER).drop(*landing.FILE_VERSION).collect()
+    assert entry == ("demographics", None, "people.txt", 10, 2, 4, 4)
 
 
 def test_a_compressed_file_loads_and_a_wrong_encoding_is_rejected(spark, folder, tmp_path):
@@ -44,7 +46,7 @@ def test_a_compressed_file_loads_and_a_wrong_encoding_is_rejected(spark, folder,
     bronze = Bronze(spark, folder)
     bronze.load({LOCATIONS: str(tmp_path / "*.gz")})
     assert bronze.read(LOCATIONS.table).select("cntry").collect() == [("Perú",)]
-    assert [row[3:] for row in bronze.read(QUARANTINE).collect()] == [
+    assert [row[3:7] for row in bronze.read(QUARANTINE).collect()] == [
         (3, "bad_encoding", None, "K2,Per\ufffd")
     ]
 
@@ -67,22 +69,23 @@ def test_line_numbers_run_on_across_the_splits_of_a_large_file(spark, folder, tm
 def test_a_file_restored_in_pieces_reads_back_line_for_line(spark, folder):
     texts = ["head", "a,b", "", "\ufeffa,b", "c,d", " ", "", "e,f"]
     lines = [("locations", date(2024, 1, 1), "a b/ü+%.csv", n, t) for n, t in enumerate(texts, 1)]
-    lines += [lines[0], lines[1]]
+    lines += [lines[0], lines[1], (*lines[0][:3], 13, "before a gap"), (*lines[0][:3], 15, "1,2")]
     archive = table(spark, [(i, *line) for i, line in enumerate(reversed(lines))], ARCHIVE_SCHEMA)
     restored = landing.restore_files(archive, f"{folder}/files", lines_per_piece=3)
     found = delimited.read_lines(spark, {LOCATIONS: [restored[LOCATIONS]]}, folder)
-    assert bag(found.drop("reason", "bad_column")) == Counter(lines)
+    assert bag(found.drop("reason", "bad_column", *landing.FILE_VERSION)) == Counter(lines)
 
 
 def test_lines_that_are_archived_very_often_all_load_from_a_few_files(spark, folder, tmp_path):
-    texts = {1: "cid,cntry", 2: "\ufeffK1,DE", 3: "cut off"}
+    texts = {1: "cid,cntry", 2: "\ufeffK1,DE", 3: "cut off", 9: "cut off too"}
     lines = [("locations", date(2024, 1, 1), "a.csv", *line) for line in texts.items()] * 500
     archive = table(spark, [(i, *line) for i, line in enumerate(lines)], ARCHIVE_SCHEMA)
     bronze = Bronze(spark, folder)
     bronze.load(landing.restore_files(archive, str(tmp_path / "files")))
-    assert len(list(tmp_path.glob("files/**/*.txt"))) == landing.NUMBERED_COPIES + 1
+    assert len(list(tmp_path.glob("files/**/*.txt"))) == 2
     assert bag(bronze.read(LOCATIONS.table).select(LOCATIONS.columns)) == {("\ufeffK1", "DE"): 500}
-    assert bronze.read(LEDGER).first()[3:] == (1500, 500, 500, 500)
+    assert bronze.read(LEDGER).first()[3:7] == (2000, 500, 1000, 500)
+    assert bag(bronze.read(QUARANTINE).select("line_no")) == {(3,): 500, (9,): 500}
 
 
 def test_each_file_is_loaded_once_whatever_fails(spark, folder, tmp_path):
@@ -110,9 +113,41 @@ def test_each_file_is_loaded_once_whatever_fails(spark, folder, tmp_path):
     ]
 
 
-def test_two_files_with_one_identity_are_refused(spark, folder, tmp_path):
+def test_files_of_one_name_in_different_folders_all_load(spark, folder, tmp_path):
+    bronze = Bronze(spark, folder)
+    places = ["2024-10-15/east", "2024-10-16/east", "2024/10/16/west"]
+    for place in places:
+        deliver(tmp_path / "inbox" / place / "loc.csv", f"cid,cntry\n{place},DE\n")
+        bronze.load({LOCATIONS: str(tmp_path / "inbox")})
+    found = bronze.read(LOCATIONS.table).collect()
+    assert sorted((row.cid, row.delivered_on.day) for row in found) == [*zip(places, (15, 16, 16))]
+
+
+def test_a_path_that_is_written_anew_loads_again_even_with_the_same_rows(spark, folder, tmp_path):
+    for second, cid in enumerate(["K1", "K2", "K2"], 1):
+        path = deliver(tmp_path / "loc.txt", f"cid,cntry\n{cid},DE\n")
+        os.utime(path, (second, second))
+        for _ in range(2):
+            Bronze(spark, folder).load({LOCATIONS: path})
+    loaded = Bronze(spark, folder).read(LOCATIONS.table)
+    assert bag(loaded.select("cid")) == {("K1",): 1, ("K2",): 2}
+
+
+def test_a_file_that_spark_would_skip_is_reported(spark, folder, tmp_path):
+    inbox, bronze = tmp_path / "inbox", Bronze(spark, folder)
+    for name in ("a.csv", "_SUCCESS", ".a.csv.upload"):
+        deliver(inbox / name, "cid,cntry\nK1,DE\n")
+    with pytest.warns(UserWarning, match="upload"):
+        bronze.load({LOCATIONS: str(inbox)})
+    deliver(inbox / "2024-10-15" / "east" / "_late.csv", "cid,cntry\nK2,DE\n")
+    with pytest.raises(landing.HiddenFiles, match="_late.csv"):
+        bronze.load({LOCATIONS: str(inbox)})
+
+
+def test_two_restored_files_with_one_identity_are_refused(spark, folder, tmp_path):
+    archive = table(spark, [(1, "locations", date(2024, 1, 1), "a.csv", 1, "cid")], ARCHIVE_SCHEMA)
     for branch in ("north", "south"):
-        deliver(tmp_path / "inbox" / branch / "a.csv", "cid,cntry\nK1,DE\n")
+        landing.restore_files(archive, str(tmp_path / "inbox" / branch))
     with pytest.raises(ValueError, match="share a day and a name"):
         Bronze(spark, folder).load({LOCATIONS: str(tmp_path / "inbox")})
 

@@ -1,27 +1,27 @@
 """Plans that must hold for large data: pruned scans, few shuffles, and hot keys that get split."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings, table
+from tests.support import bag, final_plan, settings, table
 from tierwright.audits.matching import orphan_sales
 from tierwright.audits.sales import inconsistent_orders, price_outliers
-from tierwright.feeds import CUSTOMERS, PRODUCTS, SALES
+from tierwright.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from tierwright.incremental.deliveries import delivery, initial
 from tierwright.incremental.sales import SalesLines
 from tierwright.operators.joins import tiled_join
 from tierwright.operators.ordering import numbered
-from tierwright.operators.similarity import near_texts
+from tierwright.operators.similarity import candidate_pairs, near_texts
 from tierwright.plans import silver
-from tierwright.plans.gold import VIEWS, Star
+from tierwright.plans.gold import VIEWS, Crowding, Star
 from tierwright.reports import customers, products, trends
 from tierwright.sources import delimited
 from tierwright.sources.scratch import stage
 from tierwright.sources.tables import no_rows, read_archive
-from tierwright.workspace import read_silver
+from tierwright.workspace import open_warehouse, read_silver
 
 # Nothing is small enough to broadcast, and a few kilobytes make a partition oversized.
 AS_IF_LARGE = {
@@ -86,6 +86,32 @@ def test_joins_on_a_hot_key_are_split(spark, skewed, query, hot_joins):
         assert final_plan(query(skewed)).count("Join(skew=true)") == hot_joins
 
 
+def test_an_id_on_many_customers_and_many_sales_multiplies_in_many_tasks(spark, skewed):
+    sharing = spark.range(300).selectExpr("0L AS cst_id", "string(id) AS cst_key")
+    tables = {feed: skewed.silver(feed) for feed in silver.SCHEMAS}
+    tables[CUSTOMERS] = sharing.to(silver.SCHEMAS[CUSTOMERS])
+    tables[SALES] = stage(tables[SALES].where("sls_cust_id = 0").limit(1000))
+    fact = Star(spark, tables.get, crowding=Crowding.find(tables)).fact_sales
+    sizes = [row["count"] for row in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 * 1000 and max(sizes) < sum(sizes) / 2
+
+
+def test_published_views_deal_out_a_number_that_both_erp_tables_repeat(spark, folder):
+    ids = spark.range(300)
+    raw = {
+        CUSTOMERS: ids.selectExpr("id AS cst_id", "if(id = 0, '', string(id)) AS cst_key"),
+        LOCATIONS: ids.selectExpr("'' AS cid", "string(id) AS cntry"),
+        DEMOGRAPHICS: ids.selectExpr("'' AS cid", "date_from_unix_date(int(id % 40)) AS bdate"),
+    }
+    warehouse = open_warehouse(spark, folder)
+    for feed, rows in raw.items():
+        warehouse.replace_silver(feed, rows.to(feed.schema), datetime(2025, 1, 1))
+    warehouse.publish_gold(["dim_customer"])
+    view = warehouse.read("gold", "dim_customer")
+    assert re.search(r"hashpartitioning\(cst_key#\d+, _locations_tile", planned(view))
+    assert bag(view) == bag(Star(spark, warehouse.silver_rows).dim_customer)
+
+
 def test_a_tiled_join_spreads_the_output_of_one_key(spark):
     left = spark.range(1).select(F.lit(1000).alias("n"), F.explode(F.lit([1, 2])).alias("a"))
     right = spark.range(1000).withColumn("n", F.lit(1000))
@@ -94,6 +120,15 @@ def test_a_tiled_join_spreads_the_output_of_one_key(spark):
     assert sum(sizes) == 2000 and max(sizes) < 600
 
 
+def test_many_long_similar_names_are_compared_by_many_tasks(spark):
+    names = spark.range(600).selectExpr("0 AS block", "concat(repeat('x', 90), 1000 + id) AS text")
+    pairs = candidate_pairs(names, ["block"])
+    tasks = pairs.groupBy("signature", F.spark_partition_id()).count()
+    loads = tasks.groupBy("signature").agg(F.sum("count"), F.max("count")).drop("signature")
+    total, most = max(loads.collect())
+    assert total >= 600 * 600 and most < total / 2
+
+
 def test_signatures_are_not_broadcast_on_the_size_of_their_texts(spark):
     texts = spark.range(100).selectExpr("0 AS block", "md5(string(id)) AS name")
     assert "Broadcast" not in planned(near_texts(texts, ["block"], "name"))
@@ -145,3 +180,19 @@ def test_a_merge_does_not_read_other_months(spark, tmp_path):
     batch = delivery(date(2024, 2, 1), sales(20240105, 20240106, None))
     lines.merge(batch)
     assert [row.sls_order_dt for row in lines.added_by(batch).collect()] == [date(2024, 1, 6)]
+
+
+def test_a_refresh_that_merges_sales_does_not_read_other_months(spark, tmp_path):
+    def refresh(name, *days):
+        (tmp_path / name).write_text("\n".join(["HEADER", *(f"O,X,1,{d},,,5,1,5" for d in days)]))
+        warehouse.refresh({SALES: str(tmp_path / name)}, merge_sales=True)
+
+    warehouse = open_warehouse(spark, str(tmp_path / "store"))
+    refresh("first.csv", 20200105, 20240105, "")
+    # The old month's file is spoilt on purpose, so that reading it would fail.
+    (old_file,) = tmp_path.glob("store/silver/*/*/order_month=2020-01-01/*.parquet")
+    content = old_file.read_bytes()
+    old_file.write_text("not Parquet")
+    refresh("second.csv", 20240105, 20240106, "")
+    old_file.write_bytes(content)
+    assert warehouse.silver_rows(SALES).count() == 4

@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, StringType
 from tests.support import Crash, bag, crash_at_commit, table
 from tierwright.feeds import schema_of
 from tierwright.sources import catalog, files, scratch
+from tierwright.sources import journal as journals
 from tierwright.sources.journal import Journal, Write
 from tierwright.sources.keyed import KeyedTable
 
@@ -63,6 +64,26 @@ def test_upserts_survive_being_folded_together(spark, folder):
     assert [row.v for row in since_fold.collect()] == ["step 4", "step 5"]
 
 
+def test_a_long_series_of_commits_lists_nothing_and_keeps_few_parts(spark, folder, monkeypatch):
+    monkeypatch.setattr(journals, "PARTS_PER_TIER", 2)
+    monkeypatch.delattr(files, "list_names")
+    for step in range(17):
+        journal = Journal(spark, folder)
+        journal.compact("t", SCHEMA)
+        assert len(journal.parts("t")) == step.bit_count()
+        journal.commit(f"batch {step}", Write("t", table(spark, [(step, "v")], SCHEMA)))
+    assert [journal.has(f"batch {step}") for step in range(18)] == [True] * 17 + [False]
+    assert sorted(row.k for row in journal.read("t", SCHEMA).collect()) == list(range(17))
+
+
+def test_a_dropped_view_is_gone(spark):
+    catalog.replace_view(spark, "short_lived", "SELECT 1 AS one")
+    assert spark.catalog.tableExists("short_lived")
+    for _ in range(2):
+        catalog.drop_view(spark, "short_lived")
+        assert not spark.catalog.tableExists("short_lived")
+
+
 def test_dropping_a_table_never_deletes_its_files(spark, folder):
     catalog.declare_table(spark, "kept_files", SCHEMA, f"{folder}/it's")
     catalog.insert_rows("kept_files", table(spark, [("a", 1)], "v string, k short"))

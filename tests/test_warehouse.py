@@ -5,14 +5,15 @@ import uuid
 from collections import Counter
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import write_tables
 from tests.support import Crash, bag, crash_at_commit, table
 from tierwright import FEEDS, Warehouse, cli
 from tierwright.audits import jobs as audits
-from tierwright.feeds import CUSTOMERS, SALES
-from tierwright.plans import checks, jobs, silver
+from tierwright.feeds import CUSTOMERS, LOCATIONS, SALES
+from tierwright.plans import checks, erasure, jobs, silver
 from tierwright.reports import jobs as reports
 
 RUN_TIME = datetime(2025, 1, 1, 6, 30)
@@ -156,6 +157,72 @@ def test_merged_sales_equal_rebuilt_ones_and_leave_old_files_alone(spark, folder
     assert bag(warehouse.silver_rows(SALES).drop(silver.LOAD_TIME)) == merged
 
 
+def test_inserted_rows_reach_silver_and_survive_dropping_it(spark, folder, locations):
+    warehouse = reopen(spark, folder)
+    warehouse.refresh(locations, RUN_TIME)
+    warehouse.insert("bronze", LOCATIONS.table, table(spark, [("K-8",)], "CID string"))
+    spark.sql(f"INSERT INTO {warehouse.name('bronze', LOCATIONS.table)} (cid) VALUES ('K-9')")
+    assert warehouse.unused_paths() == []
+
+    for feed, column in ((SALES, "sls_ord_num"), (CUSTOMERS, "cst_key")):
+        warehouse.insert("silver", feed.table, table(spark, [("late",)], f"{column} string"))
+        (row,) = warehouse.silver_rows(feed).where(f"{column} = 'late'").collect()
+        assert abs(row.dwh_create_date - datetime.now()).days < 1
+    with pytest.raises(ValueError, match="no column mistyped"):
+        warehouse.insert("silver", SALES.table, table(spark, [], "mistyped string"))
+
+    for _ in range(2):
+        warehouse.drop_silver()
+    assert spark.sql(f"SHOW TABLES IN {warehouse.prefix}silver").where("NOT isTemporary").isEmpty()
+    warehouse.rebuild_silver(RUN_TIME)
+    assert {"K8", "K9"} < {row.cid for row in warehouse.silver_rows(LOCATIONS).collect()}
+    assert warehouse.bronze_rows(LOCATIONS).count() == len(FILES["locations"]) + 2
+    assert not [path for path in warehouse.unused_paths() if "/bronze/" in path]
+    assert bag(warehouse.read("gold", "fact_sales")) == FACT
+
+
+def test_a_withdrawn_delivery_leaves_every_layer_and_stays_out(spark, folder, locations, tmp_path):
+    faulty = {"customers": "7,K1,Wrong,Name,M,M,2024-11-01", "sales": "O9,X1,7,,,,5,1,5\ncut off"}
+    for name, lines in faulty.items():
+        (tmp_path / "landing" / name / "2024-11-30").mkdir()
+        (tmp_path / "landing" / name / "2024-11-30" / "a.csv").write_text(f"HEADER\n{lines}")
+    warehouse = reopen(spark, folder)
+    warehouse.refresh(locations, RUN_TIME)
+    warehouse.withdraw(date(2024, 11, 30), RUN_TIME)
+    unused = warehouse.unused_paths()
+    warehouse.withdraw(date(2024, 11, 30), RUN_TIME)
+    warehouse.refresh(locations, RUN_TIME, merge_sales=True)
+
+    assert warehouse.unused_paths() == unused
+    assert bag(warehouse.read("gold", "fact_sales")) == FACT
+    assert warehouse.silver_rows(CUSTOMERS).where("cst_id = 7").first().cst_firstname == "Ann"
+    assert warehouse.read("bronze", "rejected_lines").count() == 1
+
+
+def test_erased_details_are_in_no_stored_file(spark, folder, locations, tmp_path):
+    def files_with_details():
+        paths = tmp_path.glob("store/**/*.parquet")
+        stored = {path: str(pq.ParquetFile(path).read()) for path in paths}
+        return [path for path, rows in stored.items() if "Lee" in rows or "1990-05-01" in rows]
+
+    warehouse = reopen(spark, folder)
+    warehouse.refresh(locations, RUN_TIME)
+    evidence = warehouse.bronze_rows(CUSTOMERS), warehouse.silver_rows(SALES)
+    expired = erasure.expired_numbers(*evidence, date(2024, 3, 2)).collect()
+    assert sorted(expired) == [("K1",), ("K2",)] and files_with_details()
+
+    numbers = table(spark, expired, "number string")
+    assert erasure.erase(warehouse, numbers, RUN_TIME) == []
+    assert not files_with_details()
+    assert bag(warehouse.read("gold", "fact_sales")) == FACT
+    stored = set(tmp_path.glob("store/**/*"))
+    erasure.erase(warehouse, numbers, RUN_TIME)
+    assert set(tmp_path.glob("store/**/*")) == stored
+
+    left = erasure.erase(reopen(spark, folder), table(spark, [("K3",)], "number string"), RUN_TIME)
+    assert len(left) == 6 and all(path.exists() for path in stored)
+
+
 def test_jobs_run_on_the_stored_tables_of_a_warehouse(spark, folder, locations):
     reopen(spark, folder).refresh(locations, RUN_TIME, stop_after="silver.sales")
     assert bag(jobs.gold_fact_sales(spark, folder)) == FACT

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwright.audits import columns, deliveries, matching, products, sales
-from tierwright.feeds import CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES
+from tierwright.audits import columns, deliveries, drift, matching, products, sales
+from tierwright.feeds import CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES, Feed
 from tierwright.functions import codes
 from tierwright.operators.joins import union_all
 from tierwright.operators.ranking import preview
 from tierwright.plans.checks import row_count
 from tierwright.sources.tables import read_archive
-from tierwright.workspace import read_raw, read_silver, read_star, store
+from tierwright.workspace import read_delivered, read_raw, read_silver, read_star, store
 
 # The coded raw columns, and the rule that Silver applies to each.
 CODED_COLUMNS = (
@@ -158,3 +158,13 @@ def audit_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that were delivered again under another name or day, and so load twice."""
     return deliveries.resent_files(read_archive(spark, data_dir))
+
+
+def audit_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each column of each delivery departs from all data that came before it."""
+
+    def all_rows(feed: Feed) -> DataFrame:
+        delivered = read_delivered(spark, data_dir, feed, "delivered_on")
+        return union_all([read_raw(spark, data_dir, feed), delivered])
+
+    return drift.delivery_drift({feed: all_rows(feed) for feed in FEEDS.values()})

@@ -15,6 +15,7 @@ from tierwright.plans.bronze import FaultyFile
 from tierwright.plans.warehouse import GOLD, STAGES, ImpossibleDates, Warehouse
 from tierwright.session import build_session
 from tierwright.sources import files
+from tierwright.sources.landing import HiddenFiles
 
 # How to read a job parameter of each type. Any other is text.
 _READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -26,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.command(options)
     except ImpossibleDates as refusal:
         raise SystemExit(f"Silver was left as it was. {refusal}") from None
-    except FaultyFile as refusal:
+    except (FaultyFile, HiddenFiles) as refusal:
         raise SystemExit(f"The load stopped: {refusal}") from None
 
 
@@ -51,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_refresh_options(refresh)
     query = add("query", _query, "run SQL on the tables and views of a warehouse", stored, result)
     query.add_argument("sql")
+    withdraw = add("withdraw", _withdraw, "take one day's files back out of all layers", stored)
+    withdraw.add_argument("day", type=date.fromisoformat)
     add("unused", _list_unused, "list the folders that a warehouse no longer needs", stored)
     add("jobs", _list_jobs, "list the ready-made jobs")
     _add_run_options(add("run", _run_job, "run a ready-made job", job, result))
@@ -141,6 +144,10 @@ def _query(options: argparse.Namespace) -> None:
     _deliver(warehouse.spark.sql(options.sql), options.output)
 
 
+def _withdraw(options: argparse.Namespace) -> None:
+    _existing_warehouse(options).withdraw(options.day)
+
+
 def _list_unused(options: argparse.Namespace) -> None:
     for path in _existing_warehouse(options).unused_paths():
         print(path)

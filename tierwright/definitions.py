@@ -4,7 +4,8 @@ Each package keeps a `sql` folder with one DuckDB query per result. The tests ho
 them, and an analyst can run them over the same Parquet tables to check a figure.
 
 A query may read another by its file name, as if it were a table. `loaded_<name>` is the same query
-over the raw tables with all delivered rows appended.
+over the raw tables with all delivered rows appended. Likewise `late_<name>` runs over the delivered
+rows alone, `withdrawn_<name>` without one delivery, and `erased_<name>` after an erasure.
 """
 
 import re
@@ -12,12 +13,13 @@ from functools import cache
 from pathlib import Path
 
 _SOURCE = re.compile(r"\b(FROM|JOIN)\s+(\w+)")
-_LOADED = "loaded_"
+_VARIANTS = ("loaded", "late", "withdrawn", "erased")
 
 
 def has_definition(name: str) -> bool:
     """Whether SQL states the result. It cannot for estimates and learned models."""
-    return name in _files() or name.removeprefix(_LOADED) in _files()
+    variant, _, base = name.partition("_")
+    return name in _files() or (variant in _VARIANTS and base in _files())
 
 
 def definition(name: str) -> str:
@@ -25,7 +27,7 @@ def definition(name: str) -> str:
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
-        text = _files().get(step) or _SOURCE.sub(_over_loaded, _files()[step.removeprefix(_LOADED)])
+        text = _files().get(step) or _varied(*step.split("_", 1))
         for _, source in _SOURCE.findall(text):
             if has_definition(source) and source not in steps:
                 add(source)
@@ -41,7 +43,10 @@ def _files() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8").strip() for path in paths}
 
 
-def _over_loaded(match: re.Match) -> str:
-    keyword, source = match.groups()
-    is_table = source in _files() or _LOADED + source in _files()
-    return f"{keyword} {_LOADED}{source}" if is_table else match.group()
+def _varied(variant: str, base: str) -> str:
+    def redirect(match: re.Match) -> str:
+        keyword, source = match.groups()
+        is_table = source in _files() or f"{variant}_{source}" in _files()
+        return f"{keyword} {variant}_{source}" if is_table else match.group()
+
+    return _SOURCE.sub(redirect, _files()[base])

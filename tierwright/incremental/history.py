@@ -81,7 +81,7 @@ def historical_margins(sales: DataFrame, raw_products: DataFrame) -> DataFrame:
     )
 
 
-def dimension_changes(before: DataFrame, after: DataFrame, natural_key: str) -> DataFrame:
+def dimension_changes(before: DataFrame, after: DataFrame, *natural_key: str) -> DataFrame:
     """The rows that turn one state of a dimension into another.
 
     `change_type` is 'update_before' for a row to remove. For a row to add it is 'update_after' if
@@ -96,13 +96,13 @@ def dimension_changes(before: DataFrame, after: DataFrame, natural_key: str) ->
         .agg(F.min("_old").alias("_only_old"), F.max("_old").alias("_any_old"))
         .where(F.col("_only_old") == F.col("_any_old"))
     )
-    known = before.select(natural_key).distinct().withColumn("_known", F.lit(True))
+    known = before.select(*natural_key).distinct().withColumn("_known", F.lit(True))
     change_type = (
         F.when(F.col("_only_old"), "update_before")
         .when(F.col("_known"), "update_after")
         .otherwise("insert")
     )
-    changes = lookup(one_sided, known, natural_key, "left")
+    changes = lookup(one_sided, known, list(natural_key), "left")
     return changes.select(change_type.alias("change_type"), *columns)
 
 

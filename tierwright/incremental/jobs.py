@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tierwright.feeds import CUSTOMERS, PRODUCTS, SALES, Feed
 from tierwright.incremental import deliveries, history
 from tierwright.incremental.deliveries import Batch
+from tierwright.incremental.fact import StableFact
 from tierwright.incremental.keys import StableKeys
 from tierwright.incremental.newest import NewestVersions
 from tierwright.incremental.orphans import ParkedSales
@@ -18,10 +19,18 @@ from tierwright.operators.joins import union_all
 from tierwright.plans.gold import Star
 from tierwright.plans.silver import CUSTOMER, PRODUCT, Versioned
 from tierwright.session import concurrently, together
-from tierwright.sources import delimited, landing
+from tierwright.sources import landing
 from tierwright.sources.scratch import new_folder
 from tierwright.sources.tables import read_archive
-from tierwright.workspace import TODAY, read_raw, read_silver, read_star, restored_files, store
+from tierwright.workspace import (
+    TODAY,
+    read_delivered,
+    read_raw,
+    read_silver,
+    read_star,
+    restored_files,
+    store,
+)
 
 
 def upsert_silver_customers(
@@ -74,6 +83,14 @@ def stable_product_keys(spark: SparkSession, data_dir: str, target: str | None =
     return keys.toDF("full_key", "product_key", "assigned_on")
 
 
+def append_stable_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Grow a stored fact by each delivery, on keys that never shift, and leave its old rows be."""
+    fact = StableFact(spark, f"{target or new_folder(spark)}/stable_fact")
+    for batches in _replayed(spark, data_dir, SALES, CUSTOMERS, PRODUCTS):
+        fact.apply(*batches)
+    return fact.read()
+
+
 def recover_orphan_sales(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -103,7 +120,7 @@ def customer_change_feed(
 
 def product_change_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store what the delivered products and categories change in the product dimension."""
-    changes = _delivered_changes(spark, data_dir, "dim_product", "prd_key")
+    changes = _delivered_changes(spark, data_dir, "dim_product", "cat_id", "prd_key")
     return store(changes, "product_changes", target)
 
 
@@ -141,15 +158,14 @@ def _stable_keys(
 
 
 def _delivered_changes(
-    spark: SparkSession, data_dir: str, dimension: str, natural_key: str
+    spark: SparkSession, data_dir: str, dimension: str, *natural_key: str
 ) -> DataFrame:
     def with_deliveries(feed: Feed) -> DataFrame:
-        lines = delimited.check_lines(read_archive(spark, data_dir, feed), [feed])
-        return read_raw(spark, data_dir, feed).unionByName(delimited.accepted_rows(lines, feed))
+        return read_raw(spark, data_dir, feed).unionByName(read_delivered(spark, data_dir, feed))
 
     stars = read_star(spark, data_dir), Star.over_raw(spark, with_deliveries, TODAY)
     before, after = concurrently(spark, attrgetter(dimension), stars)
-    return history.dimension_changes(before, after, natural_key)
+    return history.dimension_changes(before, after, *natural_key)
 
 
 def _merge_files(

@@ -35,6 +35,7 @@ class StableKeys:
         """Give the batch's new natural keys the next free numbers, by source id and then by key."""
         if self.journal.has(batch.label):
             return
+        self.journal.compact(self.TABLE, self.SCHEMA)
         known = self.read()
         arrivals = self.entity.newest(batch.raw).select(
             self.entity.source_id, F.col(self.entity.key).alias("natural_key")

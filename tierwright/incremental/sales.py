@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from tierwright.feeds import SALES, schema_of
-from tierwright.functions.dates import day_literal
 from tierwright.functions.money import MONEY_TOTAL, count_total, money_total
 from tierwright.incremental.deliveries import Batch
-from tierwright.operators.joins import not_stored, union_all
+from tierwright.operators.joins import union_all
 from tierwright.plans import silver
+from tierwright.plans.monthly import MonthlySales
 from tierwright.sources.journal import COMMIT_ID, Journal, Write
 from tierwright.sources.keyed import KeyedTable
 from tierwright.sources.scratch import stage, temporary_folder
@@ -18,54 +18,33 @@ from tierwright.sources.scratch import stage, temporary_folder
 class SalesLines:
     """Every distinct cleaned sales line seen so far, with the day it was `added_on`.
 
-    The table is its own record of what has been seen. It is stored by month and sorted by day, and
-    equal lines have equal days, so a merge reads only around its batch's days and rewrites nothing.
+    The table is its own record of what has been seen, and compacts itself as batches come.
     """
 
     TABLE = "sales"
-    SCHEMA = schema_of(silver.SCHEMAS[SALES], added_on=DateType(), order_month=DateType())
+    SCHEMA = schema_of(silver.SCHEMAS[SALES], added_on=DateType())
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.journal = Journal(spark, folder)
+        self.table = MonthlySales(self.journal, self.TABLE, self.SCHEMA)
 
     def read(self) -> DataFrame:
-        return self.journal.read(self.TABLE, self.SCHEMA).drop("order_month")
+        return self.journal.read(self.TABLE, self.SCHEMA)
 
     def merge(self, batch: Batch) -> None:
         """Insert the batch's cleaned lines that are not stored yet."""
         if not self.journal.has(batch.label):
-            with temporary_folder(self.spark) as scratch:
-                self._insert(batch, scratch)
+            lines = silver.sales(batch.raw).withColumn("added_on", batch.day_column)
+            self.table.merge(batch.label, lines)
 
     def added_by(self, batch: Batch) -> DataFrame:
-        """The lines that merging the batch inserted, now or in an earlier run.
+        """The lines that the last merged batch inserted, in this run or an earlier one.
 
         A later step reads these, so it can catch up after a failure between it and the merge.
         """
         added = [part for part in self.journal.parts(self.TABLE) if part.label == batch.label]
         return self.journal.read(self.TABLE, silver.SCHEMAS[SALES], added)
 
-    def compact(self) -> None:
-        """Rewrite the many small files of past merges as few large ones. Run it between batches."""
-        lines = self.journal.read(self.TABLE, self.SCHEMA)
-        self.journal.commit("compaction", self._by_month(lines, replace=True))
-
-    def _insert(self, batch: Batch, scratch: str) -> None:
-        lines = silver.sales(batch.raw).withColumn("order_month", F.trunc("sls_order_dt", "month"))
-        if self.journal.parts(self.TABLE):
-            lines = stage(lines, scratch)
-            stored = self.journal.read(self.TABLE, self.SCHEMA).where(_dated_like(lines))
-            lines = not_stored(lines, stored, SALES.columns)
-        added = lines.withColumn("added_on", batch.day_column)
-        self.journal.commit(batch.label, self._by_month(added))
-
-    def _by_month(self, lines: DataFrame, replace: bool = False) -> Write:
-        """Rebalancing gives a small month one file, and splits a large one over many tasks."""
-        month = "order_month"
-        rows = lines.hint("rebalance", month).sortWithinPartitions(month, "sls_order_dt")
-        return Write(self.TABLE, rows, replace, partition_by=month)
-
 
 class SalesTotals:
     """Lines, units and revenue per period, with a log of what each batch did to each period."""
@@ -96,6 +75,7 @@ class SalesTotals:
         """Count in the lines that a batch added. Only their periods are written."""
         if self.journal.has(batch.label):
             return
+        self.journal.compact(self.LOG, self.CHANGES)
         added = new_lines.groupBy(self.period.alias("period")).agg(
             F.count("*").alias("added_lines"),
             count_total("sls_quantity").alias("added_units"),
@@ -116,16 +96,3 @@ class SalesTotals:
         with temporary_folder(self.spark) as scratch:
             changed = stage(changed.to(self.CHANGES), scratch)
             self.table.upsert(batch.label, changed, Write(self.LOG, changed))
-
-
-def _dated_like(lines: DataFrame) -> Column:
-    """A filter for the lines' order months and span of days. The calendar bounds its size."""
-    day, month = F.col("sls_order_dt"), F.col("order_month")
-    spans = lines.groupBy(month).agg(F.min(day), F.max(day)).collect()
-    dated = [span for span in spans if span.order_month]
-    wanted = month.isNull() & day.isNull() if len(dated) < len(spans) else F.lit(False)
-    if dated:
-        months, firsts, lasts = zip(*dated)
-        span = day.between(day_literal(min(firsts)), day_literal(max(lasts)))
-        wanted |= month.isin(*map(day_literal, months)) & span
-    return wanted

@@ -5,21 +5,23 @@ wholly loaded and recorded or not at all, and a load can simply be run again aft
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType
+from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
 from tierwright.feeds import FEEDS, Feed, schema_of
 from tierwright.operators.joins import union_all
+from tierwright.session import concurrently
 from tierwright.sources import delimited, files, landing
-from tierwright.sources.journal import Journal, Part, Write
+from tierwright.sources.journal import COMMIT_ID, Journal, Part, Write
 from tierwright.sources.scratch import temporary_folder
 
 QUARANTINE = "rejected_lines"
 LEDGER = "load_ledger"
+CORRECTIONS = "corrections"
 FILES_PER_COMMIT = 10_000
 
 _ORIGIN = schema_of(delivered_on=DateType(), file_name=StringType())
@@ -32,6 +34,7 @@ SCHEMAS = {
         reason=StringType(),
         bad_column=StringType(),
         line_text=StringType(),
+        file_path=StringType(),
     ),
     LEDGER: schema_of(
         _FILE,
@@ -39,9 +42,15 @@ SCHEMAS = {
         skipped_lines=LongType(),
         rejected_lines=LongType(),
         accepted_lines=LongType(),
+        file_path=StringType(),
+        file_bytes=LongType(),
+        modified_at=TimestampType(),
     ),
 }
 
+# Two functions of a table's rows: those that must change, and what is to stand in place of all.
+Edit = tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]
+
 
 class FaultyFile(ValueError):
     """A file has more rejected lines than its load tolerates."""
@@ -76,9 +85,12 @@ class Bronze:
     ) -> None:
         """Append the files at each feed's location (a file, folder or pattern) not loaded yet.
 
-        A location that does not exist holds no files so far. If more than the share `max_rejected`
-        of a file's records is rejected, its layout has probably changed. The load then stops before
-        that file enters the ledger, so that a corrected file can take its place.
+        A file that was written anew since it was loaded is appended whole again. A location that
+        does not exist holds no files so far.
+
+        If more than the share `max_rejected` of a file's records is rejected, its layout has
+        probably changed. The load then stops before that file enters the ledger, so that a
+        corrected file can take its place.
         """
         for paths in self._new_files(locations, files_per_commit):
             with temporary_folder(self.spark) as scratch:
@@ -89,14 +101,46 @@ class Bronze:
 
     def append(self, label: str, lines: DataFrame, feeds: Iterable[Feed]) -> None:
         """Commit the checked lines of whole files to the feeds' tables, quarantine and ledger."""
-        origin = _ORIGIN.fieldNames()
+        origin, rejected = _ORIGIN.fieldNames(), delimited.rejected_lines(lines, "file_path")
         self.journal.commit(
             label,
             *(Write(feed.table, delimited.accepted_rows(lines, feed, *origin)) for feed in feeds),
-            Write(QUARANTINE, delimited.rejected_lines(lines).to(SCHEMAS[QUARANTINE])),
+            Write(QUARANTINE, rejected.to(SCHEMAS[QUARANTINE])),
             Write(LEDGER, delimited.line_counts(lines)),
         )
 
+    def correct(self, reason: str, edits: Mapping[str, Edit]) -> None:
+        """Change or remove stored rows of several tables in one commit, and log the reason.
+
+        Only the parts with a row to change are rewritten. If there is none, nothing happens.
+        """
+
+        def rewrite(table: str) -> Write | None:
+            affected, corrected = edits[table]
+            rows = self.journal.read(table, schema_of(SCHEMAS[table], **{COMMIT_ID: StringType()}))
+            ids = {row[0] for row in affected(rows).select(COMMIT_ID).distinct().collect()}
+            if parts := [part for part in self.journal.parts(table) if part.commit_id in ids]:
+                return Write(table, corrected(self.read(table, parts)).to(SCHEMAS[table]), parts)
+            return None
+
+        if writes := [write for write in concurrently(self.spark, rewrite, edits) if write]:
+            changed = F.explode(F.lit([write.table for write in writes])).alias("table_name")
+            log = self.spark.range(0, 1, 1, 1).select(F.lit(reason).alias("reason"), changed)
+            self.journal.commit(reason, *writes, Write(CORRECTIONS, log))
+
+    def added_since(self, table: str, number: int) -> list[Part] | None:
+        """Parts with all the rows that came after commit `number`. None if rows may have gone."""
+        if any(part.number > number for part in self.journal.parts(CORRECTIONS)):
+            return None
+        parts = self.journal.parts(table)
+        added = [part for part in parts if part.number > number]
+        return added if len(added) < len(parts) else None
+
+    def version(self, table: str) -> int:
+        """The number of the last commit that may have changed the table."""
+        parts = self.journal.parts(table) + self.journal.parts(CORRECTIONS)
+        return max((part.number for part in parts), default=0)
+
     def _new_files(
         self, locations: Mapping[Feed, str], batch_size: int
     ) -> Iterator[dict[Feed, list[str]]]:
@@ -104,14 +148,14 @@ class Bronze:
         present = {feed: path for feed, path in locations.items() if files.exists(self.spark, path)}
         if not present:
             return
-        # Ledger entries have no path, so a file is new if all of its rows have one.
+        # Ledger entries have no place to read from, so a file is new if all of its rows have one.
         new_files = (
             union_all([landing.list_files(self.spark, present), self.read(LEDGER)])
-            .groupBy(landing.FILE_KEY)
+            .groupBy(*landing.FILE_KEY, *landing.FILE_VERSION)
             .agg(
-                F.every(F.isnotnull("file_path")).alias("is_new"),
-                F.min("file_path").alias("path"),
-                F.max("file_path").alias("last_path"),
+                F.every(F.isnotnull("read_from")).alias("is_new"),
+                F.min("read_from").alias("path"),
+                F.max("read_from").alias("last_path"),
             )
             .where("is_new")
             .toLocalIterator()

@@ -1,11 +1,14 @@
 """Accounts of a stored warehouse: what became of the rows on their way into each layer."""
 
 from collections.abc import Mapping
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tierwright.feeds import FEEDS, Feed
+from tierwright.feeds import FEEDS, Feed, schema_of
+from tierwright.functions.dates import day_literal, wall_clock
 from tierwright.functions.money import count_total
 from tierwright.operators.joins import union_all
 from tierwright.plans import bronze, gold, silver
@@ -115,3 +118,73 @@ def gold_account(warehouse: Warehouse) -> DataFrame:
         F.count_if(in_view).alias("distinct_keys"),
         F.count_if(in_view & F.col("in_fact")).alias("keys_in_fact"),
     )
+
+
+def stamp_account(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Per feed: its Bronze and Silver rows, and the Silver rows that an insert stamped itself.
+
+    The Silver figures are null for a table that has been dropped.
+    """
+    counts, names = [], ["bronze_rows", "silver_rows", "default_stamped"]
+    for feed in FEEDS.values():
+        table, absent = silver.table_name(feed), F.lit(None).cast("long")
+        figures = F.lit(table), F.count("*"), absent, absent
+        counts.append(warehouse.bronze_rows(feed).select(*figures))
+        if warehouse.spark.catalog.tableExists(warehouse.name(SILVER, table)):
+            others = F.count_if(F.col(silver.LOAD_TIME) != wall_clock(run_time))
+            figures = F.lit(table), absent, F.count("*"), others
+            counts.append(warehouse.silver_rows(feed).select(*figures))
+    named = union_all(count.toDF("table_name", *names) for count in counts)
+    return named.groupBy("table_name").agg(*(F.max(name).alias(name) for name in names))
+
+
+def stored_tables(warehouse: Warehouse) -> dict[tuple[str, str], DataFrame]:
+    """The twelve tables by layer and name, fixed as they are now whatever is committed later."""
+    tables = {}
+    for feed in FEEDS.values():
+        name = silver.table_name(feed)
+        tables[BRONZE, feed.table] = warehouse.bronze.read(feed.table).select(feed.columns)
+        tables[SILVER, name] = warehouse.silver.read(name, silver.stored_schema(feed))
+    return tables
+
+
+def change_account(before: DataFrame, after: DataFrame, **labels: str) -> DataFrame:
+    """One row: the labels, and how many rows a table had, lost, gained and has. Repeats count."""
+    sides = [before.withColumn("_was", F.lit(1)), after.withColumn("_is", F.lit(1))]
+    was, now = F.col("was"), F.col("now")
+    return (
+        union_all(sides)
+        .groupBy(before.columns)
+        .agg(F.count("_was").alias("was"), F.count("_is").alias("now"))
+        .select(
+            *(F.lit(value).alias(column) for column, value in labels.items()),
+            count_total(was).alias("rows_before"),
+            count_total(was - F.least(was, now)).alias("rows_removed"),
+            count_total(now - F.least(was, now)).alias("rows_restored"),
+            count_total(now).alias("rows_after"),
+        )
+    )
+
+
+def daily_account(stored: bronze.Bronze, loaded_on: Mapping[str, date]) -> DataFrame:
+    """Per feed and day with a file: rows loaded, lines rejected, and the table's rows by then.
+
+    `loaded_on` gives the day of each commit id.
+    """
+
+    def commits(table: str) -> DataFrame:
+        return stored.journal.read(table, schema_of(feed=StringType(), commit_id=StringType()))
+
+    rows = [
+        commits(feed.table).withColumns({"feed": F.lit(name), "loaded": F.lit(True)})
+        for name, feed in FEEDS.items()
+    ]
+    rows += [commits(bronze.QUARANTINE).withColumn("rejected", F.lit(True)), commits(bronze.LEDGER)]
+    days = [F.when(F.col("commit_id") == key, day_literal(day)) for key, day in loaded_on.items()]
+    so_far = Window.partitionBy("feed").orderBy("delivered_on")
+    return (
+        union_all(rows)
+        .groupBy("feed", F.coalesce(*days, day_literal(None)).alias("delivered_on"))
+        .agg(F.count("loaded").alias("loaded_rows"), F.count("rejected").alias("rejected_lines"))
+        .withColumn("rows_after", F.sum("loaded_rows").over(so_far))
+    )

@@ -8,18 +8,30 @@ several dimension rows, and a sale is repeated for each row it matches. A sale w
 customer or product is left out. The audits measure both effects.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cache, cached_property
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
-from tierwright.feeds import FEEDS, SALES, Feed
+from tierwright.feeds import (
+    CATEGORIES,
+    CUSTOMERS,
+    FEEDS,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    Feed,
+    schema_of,
+)
 from tierwright.functions.codes import resolved_gender_sql
 from tierwright.functions.dates import calendar_sql
-from tierwright.operators.joins import lookup
+from tierwright.functions.money import MONEY
+from tierwright.operators.joins import TILE_ROWS, lookup, union_all
 from tierwright.operators.ordering import numbered, numbered_sql, told_apart
 from tierwright.plans import silver
 from tierwright.session import concurrently
@@ -61,6 +73,17 @@ FACT_COLUMNS = {
     "sls_price": "sls_price",
     "sls_sales": "sls_sales",
 }
+FACT_SCHEMA = schema_of(
+    order_number=StringType(),
+    customer_key=LongType(),
+    product_key=LongType(),
+    order_date_key=IntegerType(),
+    ship_date=DateType(),
+    due_date=DateType(),
+    sls_quantity=IntegerType(),
+    sls_price=MONEY,
+    sls_sales=MONEY,
+)
 WIDE_COLUMNS = {
     **FACT_COLUMNS,
     "order_date": "sls_order_dt",
@@ -70,6 +93,52 @@ WIDE_COLUMNS = {
 STAR = ("dim_customer", "dim_product", "dim_date", "fact_sales")
 # The key of a customer or product that no dimension row describes. Real keys start at 1.
 UNKNOWN_KEY = 0
+# The Silver keys that are looked up by a column which may repeat as well.
+LOOKUP_KEYS = {LOCATIONS: "cid", CATEGORIES: "id", CUSTOMERS: "cst_id", PRODUCTS: "prd_key"}
+MAX_TILED_KEYS = 1024
+
+
+@dataclass(frozen=True)
+class Crowding:
+    """The `hashes` of the lookup keys that have very many rows, such as a blank customer number.
+
+    Spark balances a join by its input, and would leave the far larger output of such a key to one
+    task. So rows with these keys are dealt into `tiles`. That changes the balance, never the rows.
+    """
+
+    hashes: Mapping[Feed, list[int]] = field(default_factory=dict)
+    tiles: int = 1
+
+    @classmethod
+    def find(cls, tables: Mapping[Feed, DataFrame]) -> "Crowding":
+        """Count the keys of those Silver tables that are given."""
+        keys = [
+            tables[feed].select(F.lit(feed.name).alias("feed"), F.xxhash64(key).alias("hash"))
+            for feed, key in LOOKUP_KEYS.items()
+            if feed in tables
+        ]
+        if not keys:
+            return cls()
+        present = union_all(keys).where(F.col("hash") != F.xxhash64(F.lit(None)))
+        crowded = present.groupBy("feed", "hash").count().where(F.col("count") > TILE_ROWS)
+        hashes = {}
+        for key in crowded.orderBy(F.desc("count")).limit(MAX_TILED_KEYS).collect():
+            hashes.setdefault(FEEDS[key.feed], []).append(key.hash)
+        return cls(hashes, int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def join(self, left: str, how: str, right: str, on: Sequence[str], feed: Feed, by: str) -> str:
+        """SQL that joins two sources. A crowded key's left rows are dealt `by` some columns."""
+        left_key, right_key = on
+        condition = f"AS {feed.name} ON {feed.name}.{right_key} = {left_key}"
+        if feed not in self.hashes:
+            return f"{left} {how} JOIN {right} {condition}"
+        tile, listed = f"_{feed.name}_tile", ", ".join(map(str, self.hashes[feed]))
+        left_tiles, right_tiles = (f"if(xxhash64({k}) IN ({listed}), {self.tiles}, 1)" for k in on)
+        return f"""(
+            SELECT /*+ REPARTITION({self.tiles}, {left_key}, {tile}) */ *,
+                pmod(hash({by}), {left_tiles}) AS {tile} FROM {left})
+            {how} JOIN (SELECT *, explode(sequence(0, {right_tiles} - 1)) AS {tile}s FROM {right})
+            {condition} AND {tile}s = {tile}"""
 
 
 def _select(columns: Mapping[str, str], source: str) -> str:
@@ -77,26 +146,40 @@ def _select(columns: Mapping[str, str], source: str) -> str:
     return f"SELECT {listed} FROM {source}"
 
 
-_CUSTOMER_SOURCES = """{customers}
-    LEFT JOIN {demographics} AS person ON person.cid = cst_key
-    LEFT JOIN {locations} AS place ON place.cid = cst_key"""
-_PRODUCT_SOURCES = "{products} LEFT JOIN {categories} ON id = cat_id"
-_ORDER_DAYS = "(SELECT DISTINCT sls_order_dt FROM {sales} WHERE sls_order_dt IS NOT NULL)"
-# No join hints: both dimensions grow with the data. Adaptive execution broadcasts one that turns
-# out small, and otherwise splits the partitions of hot customers and products.
-_MATCHED_SALES = """{sales}
-    JOIN {dim_customer} ON source_customer_id = sls_cust_id
-    JOIN {dim_product} ON prd_key = sls_prd_key"""
-
-# Each view's query. A placeholder names a feed, for its Silver table, or an earlier view.
-# Surrogate keys count rows by source id, and by the other columns where ids are equal.
-VIEWS = {
-    "dim_customer": numbered_sql(_CUSTOMER_SOURCES, CUSTOMER_COLUMNS, "customer_key"),
-    "dim_product": numbered_sql(_PRODUCT_SOURCES, PRODUCT_COLUMNS, "product_key"),
-    "dim_date": _select({"full_date": "sls_order_dt", **calendar_sql("sls_order_dt")}, _ORDER_DAYS),
-    "fact_sales": _select(FACT_COLUMNS, _MATCHED_SALES),
-    "wide_sales": _select(WIDE_COLUMNS, _MATCHED_SALES),
-}
+def _customer_sources(crowding: Crowding) -> str:
+    people = "{customers} LEFT JOIN {demographics} AS person ON person.cid = cst_key"
+    return crowding.join(people, "LEFT", "{locations}", ("cst_key", "cid"), LOCATIONS, "bdate, gen")
+
+
+def _product_sources(crowding: Crowding) -> str:
+    on = "cat_id", "id"
+    return crowding.join("{products}", "LEFT", "{categories}", on, CATEGORIES, "prd_key")
+
+
+def views(crowding: Crowding) -> dict[str, str]:
+    """Each view's query. A placeholder names a feed, for its Silver table, or an earlier view.
+
+    Surrogate keys count rows by source id, and by the other columns where ids are equal. There are
+    no broadcast hints, since both dimensions grow with the data. Adaptive execution broadcasts one
+    that turns out small, and otherwise splits the partitions of hot customers and products.
+    """
+    sales, line = "{sales}", "sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt"
+    for dimension, on, feed in (
+        ("{dim_customer}", ("sls_cust_id", "source_customer_id"), CUSTOMERS),
+        ("{dim_product}", ("sls_prd_key", "prd_key"), PRODUCTS),
+    ):
+        sales = crowding.join(sales, "INNER", dimension, on, feed, line)
+    days = "(SELECT DISTINCT sls_order_dt FROM {sales} WHERE sls_order_dt IS NOT NULL)"
+    return {
+        "dim_customer": numbered_sql(_customer_sources(crowding), CUSTOMER_COLUMNS, "customer_key"),
+        "dim_product": numbered_sql(_product_sources(crowding), PRODUCT_COLUMNS, "product_key"),
+        "dim_date": _select({"full_date": "sls_order_dt", **calendar_sql("sls_order_dt")}, days),
+        "fact_sales": _select(FACT_COLUMNS, sales),
+        "wide_sales": _select(WIDE_COLUMNS, sales),
+    }
+
+
+VIEWS = views(Crowding())
 
 
 def fact_rows(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -109,7 +192,8 @@ class Star:
     """The Gold objects as DataFrames, over the Silver rows that `silver_rows` gives for a feed.
 
     A dimension's rows are staged when it is first used. They are then joined together only once,
-    and Spark knows their real size before it decides how to join the sales to them.
+    and Spark knows their real size before it decides how to join the sales to them. They stay
+    until the application ends, unless they are put in a `scratch` folder that the caller releases.
 
     A report that counts customers but shows no key can turn `ordered_customers` off. Their keys are
     then unique but arbitrary, which saves sorting the largest dimension.
@@ -120,10 +204,14 @@ class Star:
         spark: SparkSession,
         silver_rows: Callable[[Feed], DataFrame],
         ordered_customers: bool = True,
+        scratch: str | None = None,
+        crowding: Crowding = Crowding(),
     ):
         self.spark = spark
         self.silver = cache(silver_rows)
         self.ordered_customers = ordered_customers
+        self.scratch = scratch
+        self.crowding = crowding
 
     @classmethod
     def over_raw(
@@ -136,12 +224,14 @@ class Star:
     def dim_customer(self) -> DataFrame:
         """CRM customers with their ERP birth date and country, both null without a match."""
         with_key = numbered if self.ordered_customers else told_apart
-        return with_key(self._run(_select(CUSTOMER_COLUMNS, _CUSTOMER_SOURCES)), "customer_key")
+        rows = self._run(_select(CUSTOMER_COLUMNS, _customer_sources(self.crowding)))
+        return with_key(rows, "customer_key", self.scratch)
 
     @cached_property
     def dim_product(self) -> DataFrame:
         """The newest product versions, ended ones included, with their category details."""
-        return numbered(self._run(_select(PRODUCT_COLUMNS, _PRODUCT_SOURCES)), "product_key")
+        rows = self._run(_select(PRODUCT_COLUMNS, _product_sources(self.crowding)))
+        return numbered(rows, "product_key", self.scratch)
 
     def dimensions(self) -> list[DataFrame]:
         """`dim_customer` and `dim_product`, staged at the same time if they are not yet."""
@@ -155,7 +245,7 @@ class Star:
     @cached_property
     def fact_sales(self) -> DataFrame:
         """Sales with surrogate keys in place of natural ones. An undated sale has no date key."""
-        return self._run(VIEWS["fact_sales"])
+        return self._run(views(self.crowding)["fact_sales"])
 
     @cached_property
     def balanced_fact(self) -> DataFrame:
@@ -180,7 +270,7 @@ class Star:
         The joins that find the keys bring these along, so a report need not join a second time.
         Columns that it does not use are pruned away.
         """
-        return self._run(VIEWS["wide_sales"])
+        return self._run(views(self.crowding)["wide_sales"])
 
     @cached_property
     def dated_sales(self) -> DataFrame:

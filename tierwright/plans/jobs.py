@@ -1,6 +1,6 @@
 """Ready-made jobs that load, clean and publish the layers, one table at a time or all together."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +16,18 @@ from tierwright.feeds import (
     Feed,
 )
 from tierwright.operators.joins import union_all
-from tierwright.plans import checks, gold, silver
+from tierwright.plans import checks, erasure, gold, silver
 from tierwright.plans.bronze import LEDGER, QUARANTINE, Bronze
-from tierwright.plans.warehouse import GOLD, Warehouse
+from tierwright.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from tierwright.session import concurrently, together
 from tierwright.sources import delimited, landing
+from tierwright.sources.fixed_paths import FixedPaths
 from tierwright.sources.scratch import new_folder, stage
 from tierwright.sources.tables import read_archive
 from tierwright.workspace import (
     RUN_TIME,
     open_warehouse,
+    read_delivered,
     read_raw,
     read_star,
     restored_files,
@@ -96,10 +98,26 @@ def load_new_files_once(spark: SparkSession, data_dir: str, target: str | None =
         for name, feed in FEEDS.items()
     )
     loaded = origins.groupBy(landing.FILE_KEY).agg(F.count("*").alias("loaded_rows"))
-    ledger = bronze.read(LEDGER).drop("accepted_lines")
+    ledger = bronze.read(LEDGER).drop("accepted_lines", *landing.FILE_VERSION)
     return ledger.join(loaded, landing.FILE_KEY, "left").fillna({"loaded_rows": 0})
 
 
+def reload_fixed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load six paths that their senders overwrite, twice after each delivery, and count the rows.
+
+    Each load opens Bronze anew, so only the stored ledger tells it what is new.
+    """
+    folder = open_warehouse(spark).bronze.journal.folder
+    senders = FixedPaths(read_archive(spark, data_dir, *FEEDS.values()))
+    bronze, loaded_on = Bronze(spark, folder), {}
+    for day in senders.days:
+        senders.deliver(day)
+        for _ in range(2):
+            Bronze(spark, folder).load(senders.locations)
+        loaded_on = {part.commit_id: day for part in bronze.journal.parts(LEDGER)} | loaded_on
+    return checks.daily_account(bronze, loaded_on)
+
+
 def silver_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the newest row of each customer number, with trimmed names and a decoded gender."""
     return _store_silver(spark, data_dir, CUSTOMERS, target)
@@ -147,6 +165,32 @@ def rebuild_silver_layer(
     return checks.silver_account(_with_silver(spark, raw, target, run_time), raw)
 
 
+def patch_and_rebuild_silver(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Insert late rows into Bronze and Silver, drop and rebuild Silver, and count at each stage."""
+    warehouse = open_warehouse(spark)
+    warehouse.seed_bronze(_landed(spark, data_dir))
+
+    def patch(feed: Feed) -> None:
+        late = stage(read_delivered(spark, data_dir, feed))
+        warehouse.insert(BRONZE, feed.table, late)
+        warehouse.insert(SILVER, silver.table_name(feed), silver.clean(feed, late, run_time.date()))
+
+    steps = {
+        "built": lambda: warehouse.rebuild_silver(run_time),
+        "inserted": lambda: concurrently(spark, patch, FEEDS.values()),
+        "dropped": warehouse.drop_silver,
+        "rebuilt": lambda: warehouse.rebuild_silver(run_time),
+    }
+    accounts = []
+    for name, step in steps.items():
+        step()
+        account = checks.stamp_account(warehouse, run_time)
+        accounts.append(stage(account.select(F.lit(name).alias("stage"), "*")))
+    return union_all(accounts)
+
+
 def gold_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: CRM customers with ERP details and a surrogate key."""
     return read_star(spark, data_dir).dim_customer
@@ -194,7 +238,12 @@ def refresh_warehouse(
     warehouse, locations = _seeded_warehouse(spark, data_dir, target)
     warehouse.refresh(locations, run_time)
     details = ["customer_number", "gender", "country", "prd_key", "cat"]
-    return warehouse.read(GOLD, "wide_sales").select(*gold.FACT_COLUMNS, *details)
+    return (
+        warehouse.read(GOLD, "fact_sales")
+        .join(warehouse.read(GOLD, "dim_customer"), "customer_key")
+        .join(warehouse.read(GOLD, "dim_product"), "product_key")
+        .select(*gold.FACT_COLUMNS, *details)
+    )
 
 
 def resume_stopped_refresh(
@@ -211,6 +260,38 @@ def resume_stopped_refresh(
     return checks.object_counts(warehouse)
 
 
+def withdraw_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = date(2024, 11, 30),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Load all deliveries, take one back out, and count what each table lost and regained."""
+    warehouse, locations = _seeded_warehouse(spark, data_dir, None)
+    warehouse.refresh(locations, run_time)
+    before = checks.stored_tables(warehouse)
+    warehouse.withdraw(day, run_time)
+    return union_all(
+        checks.change_account(before[layer, name], after, layer=layer, object_name=name)
+        for (layer, name), after in checks.stored_tables(warehouse).items()
+    )
+
+
+def erase_inactive_customers(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2022, 1, 1)
+) -> DataFrame:
+    """Erase, in a stored copy, the details of customers inactive since before the cutoff."""
+    feeds = [CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES]
+    warehouse = open_warehouse(spark)
+    warehouse.seed_bronze({feed: read_raw(spark, data_dir, feed) for feed in feeds})
+    warehouse.rebuild_silver(RUN_TIME, feeds)
+    warehouse.publish_gold(["dim_customer"])
+    evidence = warehouse.bronze_rows(CUSTOMERS), warehouse.silver_rows(SALES)
+    numbers = stage(erasure.expired_numbers(*evidence, cutoff))
+    erasure.erase(warehouse, numbers, RUN_TIME)
+    return erasure.flagged(warehouse.read(GOLD, "dim_customer"), "customer_number", numbers)
+
+
 def _landed(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     return {feed: read_raw(spark, data_dir, feed) for feed in FEEDS.values()}
 

@@ -30,11 +30,12 @@ from tierwright.feeds import (
     schema_of,
 )
 from tierwright.functions import codes, dates, keys, money
-from tierwright.operators.joins import not_stored, with_match
 from tierwright.operators.ranking import first_per_key
 from tierwright.session import built_once
 
 LOAD_TIME = "dwh_create_date"
+# What an insert into a stored table gets for the columns that it omits.
+DEFAULTS = {LOAD_TIME: "localtimestamp()"}
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 
 # A raw row with a null in any of these columns cannot be identified and stays out of Silver.
@@ -213,16 +214,6 @@ def sales(raw: DataFrame) -> DataFrame:
     return raw.where(has_key(SALES)).withColumns(sales_repairs()).select(SALES.columns).distinct()
 
 
-def unseen_sales(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """Those of a batch's cleaned lines that are not among the stored ones.
-
-    Equal lines have equal order days, so only stored lines of the batch's days go past the scan.
-    The calendar bounds the days that are broadcast.
-    """
-    days = F.broadcast(lines.select("sls_order_dt").distinct())
-    return not_stored(lines, with_match(stored, days, days.columns), SALES.columns)
-
-
 def impossible_dates(raw_sales: DataFrame) -> DataFrame:
     """Each eight-character sales date that is no real day, with its rows and its first order."""
     suspects = [

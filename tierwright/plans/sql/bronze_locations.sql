@@ -1,2 +1 @@
-SELECT fields[1] AS cid, fields[2] AS cntry
-FROM delivered_lines WHERE feed = 'locations' AND outcome = 'accepted'
+SELECT * EXCLUDE (delivered_on, file_name) FROM delivered_locations

@@ -1 +1 @@
-SELECT * FROM erp_cust_az12 UNION ALL SELECT * FROM bronze_demographics
+SELECT * FROM erp_cust_az12 UNION ALL BY NAME SELECT * FROM delivered_demographics

@@ -1 +1 @@
-SELECT * FROM erp_loc101 UNION ALL SELECT * FROM bronze_locations
+SELECT * FROM erp_loc101 UNION ALL BY NAME SELECT * FROM delivered_locations

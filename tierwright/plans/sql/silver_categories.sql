@@ -1,2 +1,3 @@
-SELECT DISTINCT trim(COLUMNS(*), ' '), TIMESTAMP '2025-01-01' AS dwh_create_date
+SELECT DISTINCT trim(COLUMNS(['id', 'cat', 'subcat', 'maintenance']), ' '),
+    TIMESTAMP '2025-01-01' AS dwh_create_date
 FROM erp_px_cat_g1v2 AS raw WHERE raw.id IS NOT NULL

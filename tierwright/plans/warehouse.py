@@ -1,25 +1,28 @@
 """The stored warehouse: Bronze and Silver tables and the Gold views, refreshed with one call."""
 
 import re
-from collections.abc import Iterable, Mapping
-from datetime import datetime
+from collections.abc import Iterable, Iterator, Mapping
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwright.feeds import FEEDS, SALES, Feed
+from tierwright.functions.dates import day_literal
 from tierwright.plans import bronze, gold, silver
+from tierwright.plans.monthly import MONTH, MONTH_SQL, MonthlySales
 from tierwright.session import concurrently
 from tierwright.sources import catalog, files
 from tierwright.sources.journal import Journal, Write
-from tierwright.sources.scratch import stage, temporary_folder
+from tierwright.sources.scratch import temporary_folder
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 # The stages of a refresh, in order.
 STAGES = (*(f"{layer}.{name}" for layer in (BRONZE, SILVER) for name in FEEDS), GOLD)
 SNAPSHOT = "snapshot"
-# A Silver commit is labelled with its run time and the number of Bronze loads that it covers.
-_BUILD_LABEL = re.compile(r"\S+ from (?P<loads>\d+) loads")
+# A Silver commit is labelled with its run time and the last Bronze commit that it covers.
+_BUILD_LABEL = re.compile(r"\S+ up to commit (?P<covered>\d+)")
 
 
 class ImpossibleDates(ValueError):
@@ -42,6 +45,7 @@ class Warehouse:
         self.bronze = bronze.Bronze(spark, f"{folder}/{BRONZE}")
         self.silver = Journal(spark, f"{folder}/{SILVER}")
         self.gold = Journal(spark, f"{folder}/{GOLD}")
+        self._sales = MonthlySales(self.silver, SALES.table, silver.stored_schema(SALES))
         for layer in LAYERS:
             catalog.create_namespace(spark, prefix + layer, f"{folder}/{layer}")
 
@@ -55,7 +59,7 @@ class Warehouse:
 
     def attach(self) -> None:
         """Name the tables and views of a warehouse that was refreshed before. No data is read."""
-        self._expose_bronze(bronze.SCHEMAS)
+        self._expose_bronze(bronze.SCHEMAS, adopt=False)
         for feed in FEEDS.values():
             self._expose_silver(feed)
         self.publish_gold()
@@ -74,9 +78,13 @@ class Warehouse:
         """A feed's Silver table."""
         return self.read(SILVER, silver.table_name(feed))
 
-    def star(self) -> gold.Star:
+    def star(self, scratch: str | None = None) -> gold.Star:
         """Gold as DataFrames over the stored Silver tables, for the reports, audits and models."""
-        return gold.Star(self.spark, lambda feed: self.silver_rows(feed).drop(silver.LOAD_TIME))
+
+        def cleaned(feed: Feed) -> DataFrame:
+            return self.silver_rows(feed).drop(silver.LOAD_TIME)
+
+        return gold.Star(self.spark, cleaned, scratch=scratch, crowding=self._crowding())
 
     def refresh(
         self,
@@ -113,6 +121,39 @@ class Warehouse:
         self.bronze.load(locations, max_rejected)
         self._expose_bronze(bronze.SCHEMAS)
 
+    def insert(self, layer: str, table: str, rows: DataFrame) -> None:
+        """Append rows to a Bronze or Silver table by column name. An omitted load time is now.
+
+        Rows inserted into Bronze reach Silver with the next refresh. Rows inserted into Silver
+        alone last until then.
+        """
+        catalog.insert_rows(self.name(layer, table), rows)
+
+    def drop_silver(self, feeds: Iterable[Feed] = FEEDS.values()) -> None:
+        """Drop Silver tables, present or not. The next refresh builds them from Bronze again."""
+        for feed in feeds:
+            catalog.drop_table(self.spark, self.name(SILVER, silver.table_name(feed)))
+
+    def correct_bronze(self, reason: str, edits: Mapping[str, bronze.Edit]) -> None:
+        """`Bronze.correct`, for the rows that SQL inserted too, and with the names kept current."""
+        self._expose_bronze(edits)
+        self.bronze.correct(reason, edits)
+        self._expose_bronze(edits)
+
+    def withdraw(self, day: date, run_time: datetime | None = None) -> None:
+        """Take the rows and rejected lines of one day's files back out of all layers.
+
+        The files stay in the ledger, so they are loaded again only once they are written anew.
+        """
+        of_day = F.col("delivered_on").eqNullSafe(day_literal(day))
+        removal = (lambda rows: rows.where(of_day)), (lambda rows: rows.where(~of_day))
+        tables = [*(feed.table for feed in FEEDS.values()), bronze.QUARANTINE]
+        self.correct_bronze(f"withdrawal of {day}", dict.fromkeys(tables, removal))
+        self.rebuild_silver(run_time or datetime.now())
+        self.publish_gold()
+        if self.gold.has(SNAPSHOT):
+            self.store_gold()
+
     def rebuild_silver(
         self,
         run_time: datetime,
@@ -129,6 +170,7 @@ class Warehouse:
         the run that brought it.
         """
         feeds = list(feeds)
+        self._expose_bronze([f.table for f in feeds if self.bronze.journal.adopt(f.table)])
         if strict and SALES in feeds:
             blocking = silver.impossible_dates(self.bronze.read(SALES.table)).first()
             if blocking:
@@ -142,15 +184,19 @@ class Warehouse:
         """Replace a Silver table by the cleaned form of `raw`, in one step for its readers."""
         rows = silver.stamped(silver.clean(feed, raw, run_time.date()), run_time)
         typed = rows.to(silver.stored_schema(feed))
-        self.silver.commit(label, Write(silver.table_name(feed), typed, replace=True))
+        if feed == SALES:
+            self._sales.replace(label, typed)
+        else:
+            self.silver.commit(label, Write(silver.table_name(feed), typed, replace=True))
         self._expose_silver(feed)
 
     def publish_gold(self, views: Iterable[str] = tuple(gold.VIEWS)) -> None:
         """Create or replace the Gold views. They store nothing and always show current Silver."""
         names = {name: self.name(SILVER, silver.table_name(feed)) for name, feed in FEEDS.items()}
         names |= {view: self.name(GOLD, view) for view in gold.VIEWS}
+        queries = gold.views(self._crowding())
         for view in views:
-            catalog.replace_view(self.spark, names[view], gold.VIEWS[view].format(**names))
+            catalog.replace_view(self.spark, names[view], queries[view].format(**names))
 
     def store_gold(self) -> None:
         """Store the star's views as the tables `stored_<view>`, for those who read them often.
@@ -158,53 +204,67 @@ class Warehouse:
         All four are one commit, because a fact is only valid with the dimensions that numbered it.
         The fact is laid out by day, so that a query on a period skips the rest of it.
         """
-        star, day = self.star(), "order_date_key"
-        fact = star.fact_sales.hint("rebalance", day).sortWithinPartitions(day)
-        tables = {view: getattr(star, view) for view in gold.STAR} | {"fact_sales": fact}
-        writes = [Write(name, rows, replace=True) for name, rows in tables.items()]
-        self.gold.commit(SNAPSHOT, *writes)
+        with temporary_folder(self.spark) as scratch:
+            star, day = self.star(scratch), "order_date_key"
+            fact = star.fact_sales.hint("rebalance", day).sortWithinPartitions(day)
+            tables = {view: getattr(star, view) for view in gold.STAR} | {"fact_sales": fact}
+            writes = [Write(name, rows, replace=True) for name, rows in tables.items()]
+            self.gold.commit(SNAPSHOT, *writes)
         self._expose_snapshot()
 
     def unused_paths(self) -> list[str]:
         """The replaced and half-written folders, which may be cleared while no refresh runs."""
+        return [path for journal, table in self._tables() for path in journal.unused_paths(table)]
+
+    def remove_own_unused(self) -> None:
+        """Delete those of the unused folders that this very object wrote, and no others."""
+        for journal, table in self._tables():
+            journal.remove_own_unused(table)
+
+    def _crowding(self) -> gold.Crowding:
+        stored = [feed for feed in gold.LOOKUP_KEYS if self.silver.parts(silver.table_name(feed))]
+        return gold.Crowding.find({feed: self.silver_rows(feed) for feed in stored})
+
+    def _tables(self) -> Iterator[tuple[Journal, str]]:
         layers = (
             (self.bronze.journal, bronze.SCHEMAS),
             (self.silver, map(silver.table_name, FEEDS.values())),
             (self.gold, gold.STAR),
         )
-        tables = ((journal, table) for journal, names in layers for table in names)
-        return [path for journal, table in tables for path in journal.unused_paths(table)]
+        return ((journal, table) for journal, names in layers for table in names)
 
     def _update_silver(self, feed: Feed, run_time: datetime, merge_sales: bool) -> None:
-        loads = self.bronze.journal.parts(feed.table)
-        label = f"{run_time.isoformat()} from {len(loads)} loads"
+        label = f"{run_time.isoformat()} up to commit {self.bronze.version(feed.table)}"
         stored = self.silver.parts(silver.table_name(feed))
         last_build = _BUILD_LABEL.fullmatch(stored[-1].label) if stored else None
-        if last_build and last_build.group() == label:
-            self._expose_silver(feed)
-        elif last_build and merge_sales and feed == SALES:
-            if new_loads := loads[int(last_build["loads"]) :]:
-                self._merge_sales(self.bronze.read(feed.table, new_loads), run_time, label)
+        added = None
+        if last_build and merge_sales and feed == SALES:
+            added = self.bronze.added_since(feed.table, int(last_build["covered"]))
+        if added:
+            lines = silver.sales(self.bronze.read(feed.table, added))
+            self._sales.merge(label, silver.stamped(lines, run_time))
+        if added is not None or (last_build and last_build.group() == label):
             self._expose_silver(feed)
         else:
-            self.replace_silver(feed, self.bronze.read(feed.table, loads), run_time, label)
+            self.replace_silver(feed, self.bronze.read(feed.table), run_time, label)
 
-    def _merge_sales(self, raw: DataFrame, run_time: datetime, label: str) -> None:
-        table = silver.table_name(SALES)
-        stored = self.silver.read(table, silver.SCHEMAS[SALES])
-        with temporary_folder(self.spark) as scratch:
-            unseen = silver.unseen_sales(stage(silver.sales(raw), scratch), stored)
-            self.silver.commit(label, Write(table, silver.stamped(unseen, run_time)))
+    def _expose_bronze(self, tables: Iterable[str], adopt: bool = True) -> None:
+        def expose(table: str) -> None:
+            journal, name = self.bronze.journal, self.name(BRONZE, table)
+            if adopt:
+                journal.adopt(table)
+            catalog.expose_appended(name, journal, table, bronze.SCHEMAS[table])
 
-    def _expose_bronze(self, tables: Iterable[str]) -> None:
-        for table in tables:
-            name = self.name(BRONZE, table)
-            catalog.expose_appended(name, self.bronze.journal, table, bronze.SCHEMAS[table])
+        concurrently(self.spark, expose, tables)
 
     def _expose_silver(self, feed: Feed) -> None:
         table = silver.table_name(feed)
-        expose = catalog.expose_merged if feed == SALES else catalog.expose_replaced
-        expose(self.name(SILVER, table), self.silver, table, silver.stored_schema(feed))
+        stored = self.name(SILVER, table), self.silver, table
+        if feed == SALES:
+            defaults = {**silver.DEFAULTS, MONTH: MONTH_SQL}
+            catalog.expose_merged(*stored, self._sales.schema, MONTH, defaults)
+        else:
+            catalog.expose_replaced(*stored, silver.stored_schema(feed), silver.DEFAULTS)
 
     def _expose_snapshot(self) -> None:
         for view in gold.STAR:

@@ -1 +1 @@
-SELECT * REPLACE (NULL::TIMESTAMP AS dwh_create_date) FROM silver_customers
+SELECT * FROM silver_customers

@@ -4,7 +4,6 @@ Run these on a new cluster or metastore to find out which operation it does not
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tierwright.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from tierwright.operators.joins import union_all
@@ -29,13 +28,20 @@ def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare an empty table with the product feed's types, and fill it with the raw products."""
-    return _declare_and_fill(read_raw(spark, data_dir, PRODUCTS), BRONZE, PRODUCTS.schema)
+    warehouse = open_warehouse(spark)
+    name = warehouse.name(BRONZE, "probe")
+    catalog.declare_table(spark, name, PRODUCTS.schema, f"{warehouse.folder}/{BRONZE}/probe")
+    catalog.insert_rows(name, read_raw(spark, data_dir, PRODUCTS))
+    return warehouse.read(BRONZE, "probe")
 
 
 def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert cleaned customers into a Silver table by column name. The load time stays null."""
-    customers = silver.customers(read_raw(spark, data_dir, CUSTOMERS))
-    return _declare_and_fill(customers, SILVER, silver.stored_schema(CUSTOMERS))
+    """Insert the raw customers into Bronze by column name, and follow them into Silver."""
+    warehouse = open_warehouse(spark)
+    warehouse.load_bronze({})
+    warehouse.insert(BRONZE, CUSTOMERS.table, read_raw(spark, data_dir, CUSTOMERS))
+    warehouse.rebuild_silver(RUN_TIME, [CUSTOMERS])
+    return warehouse.silver_rows(CUSTOMERS)
 
 
 def csv_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,20 +81,15 @@ def create_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_view_if_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the product view, once when present and once when absent, then publish it again."""
     warehouse = _with_product_view(spark, data_dir)
+    name = warehouse.name(GOLD, "dim_product")
     for _ in range(2):
-        catalog.drop_view(spark, warehouse.name(GOLD, "dim_product"))
+        catalog.drop_view(spark, name)
+        if spark.catalog.tableExists(name):
+            raise RuntimeError(f"the catalog kept the view {name}")
     warehouse.publish_gold(["dim_product"])
     return warehouse.read(GOLD, "dim_product")
 
 
-def _declare_and_fill(rows: DataFrame, layer: str, schema: StructType) -> DataFrame:
-    warehouse = open_warehouse(rows.sparkSession)
-    name = warehouse.name(layer, "probe")
-    catalog.declare_table(warehouse.spark, name, schema, f"{warehouse.folder}/{layer}/probe")
-    catalog.insert_rows(name, rows)
-    return warehouse.read(layer, "probe")
-
-
 def _with_product_view(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = open_warehouse(spark)
     for feed in (PRODUCTS, CATEGORIES):

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwright.feeds import SALES
-from tierwright.reports import baskets, customers, estimates, extracts, products, trends
+from tierwright.reports import baskets, bridge, customers, estimates, extracts, products, trends
 from tierwright.workspace import TODAY, read_silver, read_star, store
 
 
@@ -15,6 +15,11 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_trend(star.dated_sales)
 
 
+def yearly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each category's yearly change in revenue by volume, price and assortment."""
+    return bridge.revenue_bridge(read_star(spark, data_dir, ordered_customers=False).dated_sales)
+
+
 def daily_category_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each category's daily revenue over 7 and 28 days, counting days without sales."""
     return trends.category_moving_averages(read_star(spark, data_dir).dated_sales)

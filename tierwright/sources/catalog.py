@@ -1,15 +1,22 @@
 """Giving stored tables and views names that SQL can read.
 
-Every call can be repeated safely. Tables are external, so dropping one leaves its files alone.
+Every call but an insert can be repeated safely. Tables are external, so dropping one leaves its
+files alone. A journal table notes its journal, so that inserts and drops by name go through it.
 """
 
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tierwright.feeds import schema_of
-from tierwright.sources.journal import COMMIT_ID, Journal, Part
+from tierwright.sources import files
+from tierwright.sources.journal import COMMIT_ID, Journal, Part, Write
+
+_JOURNAL, _TABLE = "tierwright.journal", "tierwright.table"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
@@ -25,58 +32,112 @@ def declare_table(
     name: str,
     schema: StructType,
     location: str,
-    partition_by: str | None = None,
+    partition_by: Sequence[str] = (),
+    defaults: Mapping[str, str] | None = None,
+    properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Declare a Parquet table of nullable typed columns, unless it exists."""
-    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    partitions = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    """Declare a Parquet table of nullable typed columns, unless it exists.
+
+    `defaults` gives the SQL for a column's value where an insert omits it.
+    """
+    clauses = {column: f" DEFAULT {value}" for column, value in (defaults or {}).items()}
+    columns = ", ".join(
+        f"`{field.name}` {field.dataType.simpleString()}{clauses.get(field.name, '')}"
+        for field in schema
+    )
+    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    noted = ", ".join(f"'{key}' = {_quoted(value)}" for key, value in (properties or {}).items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitions} "
-        f"LOCATION {_quoted(location)}"
+        f"LOCATION {_quoted(location)} {noted and f'TBLPROPERTIES ({noted})'}"
     )
 
 
 def expose_appended(name: str, journal: Journal, table: str, schema: StructType) -> None:
-    """Name a journal table that only grows. Each commit becomes one partition."""
-    spark = journal.spark
-    partitioned = schema_of(schema, **{COMMIT_ID: StringType()})
-    declare_table(spark, name, partitioned, f"{journal.folder}/{table}", COMMIT_ID)
-    partitions = [f"PARTITION ({COMMIT_ID} = '{part.commit_id}')" for part in journal.parts(table)]
-    if partitions:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+    """Name a journal table that mostly grows. Each part becomes one partition."""
+    outdated = _add_partitions(name, journal, table, schema)
+    _drop_partitions(journal.spark, name, outdated)
 
 
-def expose_replaced(name: str, journal: Journal, table: str, schema: StructType) -> None:
+def expose_replaced(
+    name: str,
+    journal: Journal,
+    table: str,
+    schema: StructType,
+    defaults: Mapping[str, str] | None = None,
+) -> None:
     """Name a journal table that is replaced whole. Readers switch to the new rows in one step."""
     (current,) = _stored_parts(journal, table)
+    path = journal.path(table, current.commit_id)
     if journal.spark.catalog.tableExists(name):
-        journal.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(current.path)}")
+        journal.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
     else:
-        declare_table(journal.spark, name, schema, current.path)
+        declare_table(journal.spark, name, schema, path, (), defaults, _naming(journal, table))
 
 
-def expose_merged(name: str, journal: Journal, table: str, schema: StructType) -> None:
+def expose_merged(
+    name: str,
+    journal: Journal,
+    table: str,
+    schema: StructType,
+    partition_by: str,
+    defaults: Mapping[str, str] | None = None,
+) -> None:
     """Name a journal table that both grows and is replaced. Readers see either in one step.
 
-    The table `<name>_commits` has a partition per commit, and `name` shows the current ones.
+    The table `<name>_commits` is partitioned by part and then by the column `partition_by`. The
+    view `name` shows the current parts, without those two columns.
     """
-    parts = _stored_parts(journal, table)
-    expose_appended(f"{name}_commits", journal, table, schema)
-    columns = ", ".join(f"`{column}`" for column in schema.fieldNames())
-    current = f"{COMMIT_ID} BETWEEN '{parts[0].commit_id}' AND '{parts[-1].commit_id}'"
-    replace_view(journal.spark, name, f"SELECT {columns} FROM {name}_commits WHERE {current}")
+    ids = ", ".join(_quoted(part.commit_id) for part in _stored_parts(journal, table))
+    outdated = _add_partitions(f"{name}_commits", journal, table, schema, partition_by, defaults)
+    columns = ", ".join(f"`{column}`" for column in schema.names if column != partition_by)
+    query = f"SELECT {columns} FROM {name}_commits WHERE {COMMIT_ID} IN ({ids})"
+    replace_view(journal.spark, name, query)
+    _drop_partitions(journal.spark, f"{name}_commits", outdated)
 
 
 def insert_rows(name: str, rows: DataFrame) -> None:
     """Append rows by column name, converted to the table's types. Other columns get defaults."""
-    rows.sparkSession.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {{rows}}", rows=rows)
+    spark = rows.sparkSession
+    stored = _stored_name(spark, name)
+    owner, schema = _owner(spark, stored), spark.table(stored).schema
+    if not owner or COMMIT_ID not in schema.names:
+        spark.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        return
+
+    journal, table = owner
+    partition_by = None if stored == name else schema.names[-1]
+    schema = StructType([field for field in schema if field.name != COMMIT_ID])
+    given = {column.lower() for column in rows.columns}
+    if unknown := given - (set(schema.names) - {partition_by}):
+        raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
+    defaults = _properties(spark, stored)
+    for field in schema:
+        omitted = F.expr(defaults.get(_default_of(field.name), "NULL"))
+        value = F.col(field.name) if field.name in given else omitted
+        rows = rows.withColumn(field.name, value.cast(field.dataType))
+    if partition_by:
+        rows = rows.hint("rebalance", partition_by)
+        journal.commit("insert", Write(table, rows, partition_by=partition_by))
+        expose_merged(name, journal, table, schema, partition_by)
+    else:
+        journal.commit("insert", Write(table, rows))
+        expose_appended(name, journal, table, schema)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Forget an external table, if there is one of that name."""
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+    """Forget an external table, if there is one of that name. Its journal forgets it too."""
+    stored = _stored_name(spark, name)
+    if not spark.catalog.tableExists(stored):
+        return
+    if spark.catalog.getTable(stored).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table; dropping it could delete its data")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if owner := _owner(spark, stored):
+        journal, table = owner
+        journal.drop(table)
+    if stored != name:
+        drop_view(spark, name)
+    spark.sql(f"DROP TABLE {stored}")
 
 
 def replace_view(spark: SparkSession, name: str, query: str) -> None:
@@ -89,6 +150,77 @@ def drop_view(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP VIEW IF EXISTS {name}")
 
 
+def _add_partitions(
+    name: str,
+    journal: Journal,
+    table: str,
+    schema: StructType,
+    partition_by: str | None = None,
+    defaults: Mapping[str, str] | None = None,
+) -> set[str]:
+    """Declare the table and the partitions that it lacks. Returns those no longer current."""
+    spark, known = journal.spark, set()
+    if spark.catalog.tableExists(name):
+        known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    else:
+        noted = {_default_of(column): value for column, value in (defaults or {}).items()}
+        declare_table(
+            spark,
+            name,
+            schema_of(schema, **{COMMIT_ID: StringType()}),
+            f"{journal.folder}/{table}",
+            [COMMIT_ID, partition_by] if partition_by else [COMMIT_ID],
+            properties={**_naming(journal, table), **noted},
+        )
+    current = {f"{COMMIT_ID}={part.commit_id}" for part in journal.parts(table)}
+    if partition_by:
+        current = {
+            f"{part}/{inner}"
+            for part in current
+            for inner in files.list_names(spark, f"{journal.folder}/{table}/{part}")
+            if inner.startswith(f"{partition_by}=")
+        }
+    if added := sorted(current - known):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, added))}")
+    return known - current
+
+
+def _drop_partitions(spark: SparkSession, name: str, paths: set[str]) -> None:
+    if paths:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition, sorted(paths)))}")
+
+
+def _partition(path: str) -> str:
+    """The SQL for a partition, from its folders."""
+    steps = (unquote(step).partition("=") for step in path.split("/"))
+    values = {key: "NULL" if text == _NULL_FOLDER else _quoted(text) for key, _, text in steps}
+    return f"PARTITION ({', '.join(f'{key} = {value}' for key, value in values.items())})"
+
+
+def _naming(journal: Journal, table: str) -> dict[str, str]:
+    """The folder goes in hexadecimal, because Spark hides properties with words like 'secret'."""
+    return {_JOURNAL: journal.folder.encode().hex(), _TABLE: table}
+
+
+def _stored_name(spark: SparkSession, name: str) -> str:
+    return f"{name}_commits" if _owner(spark, f"{name}_commits") else name
+
+
+def _owner(spark: SparkSession, name: str) -> tuple[Journal, str] | None:
+    noted = _properties(spark, name) if spark.catalog.tableExists(name) else {}
+    if _JOURNAL not in noted:
+        return None
+    return Journal(spark, bytes.fromhex(noted[_JOURNAL]).decode()), noted[_TABLE]
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
+def _default_of(column: str) -> str:
+    return f"tierwright.default.{column}"
+
+
 def _stored_parts(journal: Journal, table: str) -> list[Part]:
     parts = journal.parts(table)
     if not parts:

@@ -20,7 +20,13 @@ from tierwright.functions.fields import FORMS, field_value, is_readable
 from tierwright.functions.text import is_blank
 from tierwright.operators.joins import union_all
 from tierwright.session import built_once
-from tierwright.sources.landing import FILE_KEY, file_identity
+from tierwright.sources.landing import (
+    FILE_KEY,
+    FILE_VERSION,
+    NUMBERED_PIECE,
+    file_identity,
+    file_status,
+)
 from tierwright.sources.scratch import stage
 
 LINE_COLUMNS = [*FILE_KEY, "line_no", "reason", "bad_column", "line_text"]
@@ -30,11 +36,14 @@ def scan_lines(
     reader: DataFrameReader | DataStreamReader, paths: str | Sequence[str], feed: Feed
 ) -> DataFrame:
     """The lines of a feed's files, each with the file split it lies in; as a table or a stream."""
+    is_numbered = F.col("_metadata.file_path").contains(f"/piece={NUMBERED_PIECE}")
+    after_number = F.substr("value", F.instr("value", ",") + 1)
     return reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.lit(feed.name).alias("feed"),
-        F.col("_metadata.file_path").alias("uri"),
+        *file_status(),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        F.when(is_numbered, F.substring_index("value", ",", 1).cast("long")).alias("stated_no"),
+        F.when(is_numbered, after_number).otherwise(F.col("value")).alias("line_text"),
     )
 
 
@@ -70,13 +79,14 @@ def place_lines(checked: DataFrame, folder: str) -> DataFrame:
     earlier = F.sum("_lines").over(Window.partitionBy("feed", "uri").orderBy("split_start"))
     offset = F.col("first_line") + earlier - F.col("_lines") - F.col("_start")
     splits = (
-        lines.groupBy(split_key)
+        lines.groupBy(*split_key, "file_bytes", "modified_at")
         .agg(F.min("_position").alias("_start"), F.count("*").alias("_lines"))
         .withColumns(file_identity("uri"))
-        .select(*split_key, "delivered_on", "file_name", offset.alias("_offset"))
+        .select(*split_key, "delivered_on", "file_name", *FILE_VERSION, offset.alias("_offset"))
     )
-    placed = lines.join(stage(splits, folder), split_key)
-    return placed.withColumn("line_no", F.col("_offset") + F.col("_position")).select(LINE_COLUMNS)
+    placed = lines.drop(*FILE_VERSION).join(stage(splits, folder), split_key)
+    number = F.coalesce("stated_no", F.col("_offset") + F.col("_position"))
+    return placed.withColumn("line_no", number).select(*LINE_COLUMNS, *FILE_VERSION)
 
 
 def read_lines(spark: SparkSession, paths: Mapping[Feed, Sequence[str]], folder: str) -> DataFrame:
@@ -94,14 +104,14 @@ def accepted_rows(lines: DataFrame, feed: Feed, *extra: str) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The checked lines that cannot be loaded, with their place and the reason."""
-    return lines.where(_is_rejected()).select(LINE_COLUMNS)
+def rejected_lines(lines: DataFrame, *extra: str) -> DataFrame:
+    """The checked lines that cannot be loaded, with their place, the reason and `extra` columns."""
+    return lines.where(_is_rejected()).select(*LINE_COLUMNS, *extra)
 
 
 def line_counts(lines: DataFrame) -> DataFrame:
-    """One row per file among checked lines, saying what became of its lines."""
-    return lines.groupBy(FILE_KEY).agg(
+    """One row per file among placed lines, saying what became of its lines."""
+    return lines.groupBy(*FILE_KEY, *FILE_VERSION).agg(
         F.count("*").alias("total_lines"),
         F.count_if(_is_skipped()).alias("skipped_lines"),
         F.count_if(_is_rejected()).alias("rejected_lines"),

@@ -1,5 +1,7 @@
 """The few file system calls that the DataFrame API lacks, on any storage that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(storage.globStatus(location))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at exactly this path."""
+    storage, location = locate(spark, path)
+    return storage.isFile(location)
+
+
+def hidden_paths(spark: SparkSession, path: str) -> list[str]:
+    """What Spark's readers would pass over at or below a path: names that start with `_` or `.`."""
+    storage, location = locate(spark, path)
+    hidden = _java(spark, "hadoop.fs.GlobFilter")("[_.]*")
+    found = []
+    while storage.globStatus(location):
+        found += storage.globStatus(location, hidden) or []
+        location = location.suffix("/*")
+    return [entry.getPath().toString() for entry in found]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted. A missing folder has none."""
     storage, location = locate(spark, folder)
@@ -33,17 +52,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Having no content, it is either wholly there or absent."""
+def create_marker(spark: SparkSession, path: str, content: str = "") -> None:
+    """Create a small file that is either wholly there or absent, by renaming it once written."""
+    draft = f"{path}.{uuid.uuid4().hex}" if content else path
+    storage, location = locate(spark, draft)
+    stream = storage.create(location, False)
+    try:
+        stream.write(content.encode())
+    finally:
+        stream.close()
+    if content:
+        move(spark, draft, path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     storage, location = locate(spark, path)
-    storage.create(location, False).close()
+    stream = storage.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that is not taken yet."""
     storage, origin = locate(spark, source)
     _, destination = locate(spark, target)
-    storage.mkdirs(destination.getParent())
+    if not storage.exists(destination.getParent()):
+        storage.mkdirs(destination.getParent())
     if storage.exists(destination) or not storage.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
 

@@ -1,20 +1,25 @@
 """Parquet tables that change all at once or not at all.
 
-A commit writes each table's rows to a new folder and then creates one empty marker file. Readers
-take only folders that have a marker, so a job that dies midway leaves every table as it was, and
-the marker's label tells a restarted job what is done. Nothing is ever overwritten or deleted::
+A commit writes each table's rows to a new folder and then creates one marker file, which lists the
+folders that make up every table. So a job that dies midway leaves every table as it was, and the
+labels of the commits tell a restarted job what is done. Nothing is ever overwritten::
 
-    <folder>/_commits/<id>.<label>
-    <folder>/<table>/commit_id=<id>/         rows added to the table
-    <folder>/<table>/commit_id=<id>-full/    rows that replace all earlier ones
+    <folder>/_commits/<number>          the label of a commit, and all parts after it
+    <folder>/_labels/<label>            empty; there for every commit but the newest
+    <folder>/<table>/commit_id=<id>/    one part
 
-Each table must have one writer at a time.
+Only the newest marker is read and no folder is listed, so a commit costs the same however many came
+before. A folder takes one writing application at a time.
 """
 
+import json
+import re
+import threading
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,26 +30,31 @@ from tierwright.sources.tables import no_rows
 
 COMMIT_ID = "commit_id"
 MARKERS = "_commits"
-_FULL = "-full"
+PARTS_PER_TIER = 8
+_OWN_ID = re.compile(r"[0-9]{10}-[0-9a-f]{12}")
+# Threads that commit to different tables of one folder take turns at its marker.
+_TURNS = defaultdict(threading.Lock)
 
 
 @dataclass(frozen=True)
-class Write:
-    """Rows to add to a table, or to replace it with."""
+class Part:
+    """What commit `number` wrote to one table. Its `tier` counts the compactions behind it."""
 
-    table: str
-    rows: DataFrame
-    replace: bool = False
-    partition_by: str | None = None
+    commit_id: str
+    label: str
+    number: int
+    tier: int
 
 
 @dataclass(frozen=True)
-class Part:
-    """What one commit wrote to one table. Ids sort in the order of the commits."""
+class Write:
+    """Rows to add to a table. They `replace` all of it, or just the parts given."""
 
-    commit_id: str
-    label: str
-    path: str
+    table: str
+    rows: DataFrame
+    replace: bool | Sequence[Part] = False
+    partition_by: str | None = None
+    tier: int = 0
 
 
 class Journal:
@@ -53,57 +63,137 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._newest: tuple[int, str | None, dict[str, list[Part]]] = (0, None, {})
+        self._written: set[str] = set()
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has finished."""
-        return label in self._labels().values()
-
-    def commit(self, label: str, *writes: Write) -> None:
-        """Write all the tables side by side, then make them visible together."""
-        commit_id = f"{len(self._labels()):010d}-{uuid.uuid4().hex[:12]}"
-
-        def save(write: Write) -> None:
-            path = self._path(write.table, commit_id + (_FULL if write.replace else ""))
-            write.rows.write.parquet(path, partitionBy=write.partition_by)
-
-        concurrently(self.spark, save, writes)
-        marker = f"{commit_id}.{quote(label, safe='')}"
-        files.create_marker(self.spark, f"{self.folder}/{MARKERS}/{marker}")
+        return label == self._state()[1] or files.is_file(self.spark, self._label_path(label))
 
     def parts(self, table: str) -> list[Part]:
         """The parts that make up the table now, oldest first."""
-        labels = self._labels()
-        parts = []
-        for name in files.list_names(self.spark, f"{self.folder}/{table}"):
-            commit_id = name.removeprefix(f"{COMMIT_ID}=")
-            label = labels.get(commit_id.removesuffix(_FULL))
-            if label is not None:
-                if commit_id.endswith(_FULL):
-                    parts.clear()
-                parts.append(Part(commit_id, label, self._path(table, commit_id)))
-        return parts
+        return list(self._state()[2].get(table, []))
+
+    def path(self, table: str, commit_id: str) -> str:
+        """The folder of a part."""
+        return f"{self.folder}/{table}/{COMMIT_ID}={commit_id}"
 
     def read(
         self, table: str, schema: StructType, parts: Sequence[Part] | None = None
     ) -> DataFrame:
         """The table as it is now, or some of its parts. `schema` may ask for `commit_id` too."""
-        paths = [part.path for part in (self.parts(table) if parts is None else parts)]
-        if not paths:
+        parts = self.parts(table) if parts is None else parts
+        if not parts:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
-        return reader.parquet(*paths).select(schema.fieldNames())
+        rows = reader.parquet(*(self.path(table, part.commit_id) for part in parts))
+        return rows.select(schema.fieldNames())
 
-    def unused_paths(self, table: str) -> list[str]:
-        """Replaced and half-written folders, for a retention job to clear while no writer runs."""
-        used = {part.path for part in self.parts(table)}
-        folder = f"{self.folder}/{table}"
-        paths = (f"{folder}/{name}" for name in files.list_names(self.spark, folder))
-        return [path for path in paths if path not in used]
+    def commit(self, label: str, *writes: Write) -> None:
+        """Write all the tables side by side, then make them visible together.
 
-    def _labels(self) -> dict[str, str]:
-        markers = files.list_names(self.spark, f"{self.folder}/{MARKERS}")
-        pairs = (marker.split(".", 1) for marker in markers)
-        return {commit_id: unquote(label) for commit_id, label in pairs}
+        The ids that it gives a table's parts sort in the order of the commits.
+        """
+        commit_id = f"{self._state()[0] + 1:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _path(self, table: str, commit_id: str) -> str:
-        return f"{self.folder}/{table}/{COMMIT_ID}={commit_id}"
+        def save(write: Write) -> None:
+            path = self.path(write.table, commit_id)
+            write.rows.write.parquet(path, partitionBy=write.partition_by)
+            self._written.add(path)
+
+        def parts_after(write: Write, number: int) -> list[Part]:
+            before = [] if write.replace is True else self.parts(write.table)
+            kept = [part for part in before if part not in (write.replace or ())]
+            return [*kept, Part(commit_id, label, number, write.tier)]
+
+        concurrently(self.spark, save, writes)
+        self._publish(label, lambda n: {write.table: parts_after(write, n) for write in writes})
+
+    def compact(
+        self,
+        table: str,
+        schema: StructType,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition_by: str | None = None,
+    ) -> None:
+        """Merge parts into one of the next tier, wherever a tier has `PARTS_PER_TIER` of them.
+
+        Called between appends, it keeps both the number of parts and the times that a row is
+        rewritten to the logarithm of the number of appends. A merged part keeps the last label.
+        """
+        tier = 0
+        while tier <= max((part.tier for part in self.parts(table)), default=0):
+            peers = [part for part in self.parts(table) if part.tier == tier]
+            tier += 1
+            if len(peers) >= PARTS_PER_TIER:
+                rows = arrange(self.read(table, schema, peers))
+                self.commit(peers[-1].label, Write(table, rows, peers, partition_by, tier))
+
+    def drop(self, table: str) -> None:
+        """Leave the table without parts. Their files stay, as unused paths."""
+        self._publish(f"drop {table}", lambda number: {table: []})
+
+    def adopt(self, table: str) -> bool:
+        """Commit the folders that a plain SQL `INSERT` added to the table behind its back.
+
+        Each first gets a name of its own, so that the next such insert starts a new folder. Returns
+        whether there were any.
+        """
+        strays = self._strays(table)
+        for stray in strays:
+            name = f"inserted-{uuid.uuid4().hex}"
+            files.move(self.spark, self.path(table, stray), self.path(table, name))
+            self._publish(name, lambda n: {table: [*self.parts(table), Part(name, name, n, 0)]})
+        return bool(strays)
+
+    def unused_paths(self, table: str) -> list[str]:
+        """Replaced and half-written folders, for a retention job to clear while no writer runs."""
+        needed = {part.commit_id for part in self.parts(table)} | set(self._strays(table))
+        return [self.path(table, name) for name in self._stored_ids(table) if name not in needed]
+
+    def remove_own_unused(self, table: str) -> None:
+        """Delete those of the unused folders that this very object wrote, and no others."""
+        for path in self._written.intersection(self.unused_paths(table)):
+            storage, location = files.locate(self.spark, path)
+            storage.delete(location, True)
+
+    def _publish(self, label: str, changes: Callable[[int], Mapping[str, list[Part]]]) -> None:
+        with _TURNS[self.folder]:
+            number, last_label, tables = self._state()
+            if number and not files.is_file(self.spark, self._label_path(last_label)):
+                files.create_marker(self.spark, self._label_path(last_label))
+            content = json.dumps([label, {**tables, **changes(number + 1)}], default=vars)
+            files.create_marker(self.spark, self._marker_path(number + 1), content)
+
+    def _state(self) -> tuple[int, str | None, dict[str, list[Part]]]:
+        """The number, label and parts of the newest commit, found by doubling and halving."""
+        known = self._newest
+        number, stride = known[0], 1
+        while stride:
+            if files.is_file(self.spark, self._marker_path(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number == known[0]:
+            return known
+        label, tables = json.loads(files.read_marker(self.spark, self._marker_path(number)))
+        parts = {table: [Part(**part) for part in listed] for table, listed in tables.items()}
+        self._newest = known = number, label, parts
+        return known
+
+    def _stored_ids(self, table: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.folder}/{table}")
+        return [name.partition("=")[2] for name in names if name.startswith(f"{COMMIT_ID}=")]
+
+    def _strays(self, table: str) -> list[str]:
+        ids = self._stored_ids(table)
+        return [name for name in ids if not _OWN_ID.fullmatch(name) and not self._adopted(name)]
+
+    def _adopted(self, name: str) -> bool:
+        return name.startswith("inserted-") and self.has(name)
+
+    def _marker_path(self, number: int) -> str:
+        return f"{self.folder}/{MARKERS}/{number:010d}"
+
+    def _label_path(self, label: str) -> str:
+        return f"{self.folder}/_labels/{quote(label, safe='')}"

@@ -1,13 +1,17 @@
 """The landing folder, where delivered files wait to be loaded.
 
-A file is known by its feed, its name, and the day that its parent folder names, if any. It is
-either one plain file, or a folder of pieces that each say at which line they start::
+A file is either one plain file, or a folder of pieces that each say at which line they start::
 
-    <feed folder>/2024-10-15/sales.csv
-    <feed folder>/delivered_on=2024-10-15/file_name=sales.csv/piece=1000001-1/part-....txt
+    <feed folder>/2024-10-15/east/sales.csv
+    <feed folder>/delivered_on=2024-10-15/file_name=sales.csv/piece=1000001/part-....txt
+
+Its day is the last one that its folders name, as `2024-10-15` or `2024/10/15`. A plain file is
+known by its path, size and modification time, so one that is written anew counts as a new file.
+A folder of pieces is restored from an archive, and is known by its day and name wherever it lies.
 """
 
 import re
+import warnings
 from collections.abc import Mapping
 from datetime import date
 
@@ -20,14 +24,21 @@ from tierwright.session import built_once
 from tierwright.sources import files
 
 FILE_KEY = ["feed", "delivered_on", "file_name"]
+FILE_VERSION = ["file_path", "file_bytes", "modified_at"]
 LINES_PER_PIECE = 1_000_000
-# An archive may hold a line several times. This many copies of it are restored under its number.
-NUMBERED_COPIES = 4
 BYTE_ORDER_MARK = "\ufeff"
+# Each line of such a piece starts with its own line number and a comma.
+NUMBERED_PIECE = "numbered"
 
-_PIECE = r"/piece=(-?[0-9]+)-[0-9]+/[^/]+$"
+_PIECE = rf"/piece=((?:{NUMBERED_PIECE})?-?[0-9]+)/[^/]+$"
 _NAME_FOLDER = r"/file_name=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)$"
-_DAY_FOLDER = r"[/=]([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
+_DAY_FOLDER = r"(?s).*[/=]([0-9]{4}[-/][0-9]{2}[-/][0-9]{2})/"
+# What Spark and Hadoop leave beside the files that they write.
+_BOOKKEEPING = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)(/|$)")
+
+
+class HiddenFiles(ValueError):
+    """A landing folder holds files that Spark would not read."""
 
 
 def restore_files(
@@ -35,22 +46,30 @@ def restore_files(
 ) -> dict[Feed, str]:
     """Write archived lines back out as text files in a new folder. Returns each feed's folder.
 
-    Long files are cut into pieces, so that no task has to write a whole one.
+    Long files are cut into pieces, so that no task has to write a whole one. Where an archive
+    repeats a line or lacks one, position no longer tells the number. The repeats, and the lines
+    behind a gap, go to a numbered piece.
     """
-    in_piece = Window.partitionBy(*FILE_KEY, "_piece", "_layer").orderBy("line_no", "line_id")
+    number, text = F.col("line_no"), F.col("line_text")
+    in_piece = Window.partitionBy(*FILE_KEY, "_piece").orderBy("line_no")
+    first = F.first(number).over(in_piece)
+    previous = F.lag(number).over(in_piece)
+    in_place = ~previous.eqNullSafe(number) & (F.dense_rank().over(in_piece) == number - first + 1)
     # A reader drops a byte-order mark at the start of a piece, so one that must stay is doubled.
-    at_risk = (F.row_number().over(in_piece) == 1) & F.col("line_text").startswith(BYTE_ORDER_MARK)
-    guard = F.when(at_risk, BYTE_ORDER_MARK).otherwise("")
+    guard = F.when(previous.isNull() & text.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    plain = F.array(first.cast("string"), F.concat_ws("", guard, text))
+    numbered = F.array(F.concat(F.lit(NUMBERED_PIECE), "_piece"), F.concat_ws(",", number, text))
     (
-        _in_layers(lines.withColumn("_piece", F.floor((F.col("line_no") - 1) / lines_per_piece)))
+        lines.withColumn("_piece", F.floor((number - 1) / lines_per_piece))
+        .withColumn("_written", F.when(in_place, plain).otherwise(numbered))
         .select(
             "feed",
             "delivered_on",
             F.url_encode("file_name").alias("file_name"),
-            F.concat_ws("-", F.first("line_no").over(in_piece), "_layer").alias("piece"),
+            F.col("_written")[0].alias("piece"),
             "line_no",
             "line_id",
-            F.concat(guard, "line_text").alias("line_text"),
+            F.col("_written")[1].alias("line_text"),
         )
         .sortWithinPartitions(*FILE_KEY, "piece", "line_no", "line_id")
         .drop("line_no", "line_id")
@@ -78,46 +97,49 @@ def hand_over(spark: SparkSession, restored: str, watched: str, day: date) -> No
 
 @built_once
 def file_identity(uri: str) -> dict[str, Column]:
-    """What the address of a plain file or a piece, in the column `uri`, says about its file."""
+    """A file's key and version, from the `uri`, `file_bytes` and `modified_at` of it or a piece."""
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     is_piece = path.rlike(_PIECE)
     whole = F.regexp_replace(path, _PIECE, "")
     folder_name = F.url_decode(F.url_decode(F.regexp_extract(whole, _NAME_FOLDER, 1)))
+    day = F.translate(F.regexp_extract(whole, _DAY_FOLDER, 1), "/", "-")
     return {
-        "delivered_on": F.regexp_extract(whole, _DAY_FOLDER, 1).try_cast("date"),
+        "delivered_on": day.try_cast("date"),
         "file_name": F.when(is_piece, folder_name).otherwise(F.substring_index(whole, "/", -1)),
-        "file_path": whole,
+        "file_path": F.when(~is_piece, whole),
+        "file_bytes": F.when(~is_piece, F.col("file_bytes")),
+        "modified_at": F.when(~is_piece, F.col("modified_at")),
+        "read_from": whole,
         "first_line": F.coalesce(F.regexp_extract(path, _PIECE, 1).try_cast("long"), F.lit(1)),
     }
 
 
+def file_status() -> list[Column]:
+    """What a file source knows about the file of each row, as `file_identity` takes it."""
+    names = {"file_path": "uri", "file_size": "file_bytes", "file_modification_time": "modified_at"}
+    return [F.col(f"_metadata.{field}").alias(name) for field, name in names.items()]
+
+
 def list_files(spark: SparkSession, locations: Mapping[Feed, str]) -> DataFrame:
-    """The key and `file_path` of each non-empty file at the feeds' locations, once per piece."""
+    """The key, version and `read_from` of each non-empty file at the locations, once per piece.
+
+    Spark cannot read a name that starts with `_`, so such a file stops the load. One that starts
+    with a dot is usually an upload under way, and only gives a warning.
+    """
+    hidden = [path for at in locations.values() for path in files.hidden_paths(spark, at)]
+    hidden = [path for path in hidden if not _BOOKKEEPING.search(path)]
+    if unreadable := [path for path in hidden if path.rpartition("/")[2].startswith("_")]:
+        raise HiddenFiles(f"rename these, since Spark skips them: {', '.join(unreadable)}")
+    if hidden:
+        warnings.warn(f"hidden files are not loaded: {', '.join(hidden)}", stacklevel=2)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     found = union_all(
-        reader.load(location).select(F.lit(feed.name).alias("feed"), "_metadata.file_path")
+        reader.load(location).select(F.lit(feed.name).alias("feed"), *file_status())
         for feed, location in locations.items()
     )
-    return found.withColumns(file_identity("file_path")).select(*FILE_KEY, "file_path")
+    return found.withColumns(file_identity("uri")).select(*FILE_KEY, *FILE_VERSION, "read_from")
 
 
 def literal_path(path: str) -> str:
     """The path with its wildcard characters escaped, so that a reader takes it as written."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
-
-
-def _in_layers(lines: DataFrame) -> DataFrame:
-    """Put the second copy of a line in a second `_layer` of its `_piece`, and so on.
-
-    All copies past `NUMBERED_COPIES` share one last layer, or each would make a file. They load
-    like the others but lose their exact number, so a header among them is blanked to stay skipped.
-    """
-    piece_key = [*FILE_KEY, "_piece"]
-    copy = F.row_number().over(Window.partitionBy(*piece_key, "line_no").orderBy("line_id"))
-    number, text, is_last = F.col("line_no"), F.col("line_text"), F.col("_layer") > NUMBERED_COPIES
-    return (
-        lines.repartition(*piece_key)
-        .withColumn("_layer", F.least(copy, F.lit(NUMBERED_COPIES + 1)))
-        .withColumn("line_text", F.when(is_last & (number == 1), "").otherwise(text))
-        .withColumn("line_no", F.when(is_last, F.greatest(number, F.lit(2))).otherwise(number))
-    )

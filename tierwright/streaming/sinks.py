@@ -1,4 +1,7 @@
-"""Where a stream's micro-batches go. Each sink keeps its tables and its progress in one folder."""
+"""Where a stream's micro-batches go. Each sink keeps its tables and its progress in one folder.
+
+Every sink compacts its tables as it goes, so a batch costs about the same after any number of them.
+"""
 
 from abc import ABC, abstractmethod
 
@@ -13,12 +16,11 @@ from tierwright.incremental.deliveries import Batch
 from tierwright.incremental.newest import NewestVersions
 from tierwright.incremental.sales import SalesLines, SalesTotals
 from tierwright.plans import silver
-from tierwright.plans.bronze import Bronze
-from tierwright.plans.gold import fact_rows
+from tierwright.plans.bronze import LEDGER, QUARANTINE, SCHEMAS, Bronze
+from tierwright.plans.gold import FACT_SCHEMA, fact_rows
 from tierwright.sources import delimited
 from tierwright.sources.journal import Journal, Write
 from tierwright.sources.scratch import temporary_folder
-from tierwright.sources.tables import no_rows
 
 
 class Sink(ABC):
@@ -61,6 +63,8 @@ class BronzeSink(Sink):
 
     def apply(self, batch: Batch) -> None:
         if not self.bronze.journal.has(batch.label):
+            for table in (self.feed.table, QUARANTINE, LEDGER):
+                self.bronze.journal.compact(table, SCHEMAS[table])
             with temporary_folder(self.spark) as scratch:
                 checked = delimited.check_lines(batch.raw, [self.feed])
                 lines = delimited.place_lines(checked, scratch)
@@ -120,6 +124,10 @@ class FactSink(SilverSalesSink):
         "dim_customer": schema_of(customer_key=LongType(), source_customer_id=LongType()),
         "dim_product": schema_of(product_key=LongType(), prd_key=StringType()),
     }
+    TABLES = {
+        "fact_sales": FACT_SCHEMA,
+        "orphan_sales": schema_of(silver.SCHEMAS[SALES], missing=StringType()),
+    }
 
     def __init__(
         self, spark: SparkSession, folder: str, dim_customer: DataFrame, dim_product: DataFrame
@@ -135,6 +143,8 @@ class FactSink(SilverSalesSink):
     def apply(self, batch: Batch) -> None:
         super().apply(batch)
         if not self.journal.has(batch.label):
+            for table, schema in self.TABLES.items():
+                self.journal.compact(table, schema)
             sales = self.lines.added_by(batch)
             dim_customer, dim_product = self.dimensions
             customers = dim_customer.withColumnRenamed("source_customer_id", "cst_id")
@@ -145,10 +155,8 @@ class FactSink(SilverSalesSink):
             )
 
     def read(self) -> DataFrame:
-        schema = fact_rows(no_rows(self.spark, silver.SCHEMAS[SALES]), *self.dimensions).schema
-        return self.journal.read("fact_sales", schema)
+        return self.journal.read("fact_sales", self.TABLES["fact_sales"])
 
     def orphans(self) -> DataFrame:
         """The sales left out of the fact, with what is `missing` for each."""
-        schema = schema_of(silver.SCHEMAS[SALES], missing=StringType())
-        return self.journal.read("orphan_sales", schema)
+        return self.journal.read("orphan_sales", self.TABLES["orphan_sales"])

@@ -16,7 +16,7 @@ from tierwright.plans import silver
 from tierwright.plans.bronze import Bronze
 from tierwright.plans.gold import Star
 from tierwright.plans.warehouse import BRONZE, SILVER, Warehouse
-from tierwright.sources import files
+from tierwright.sources import delimited, files
 from tierwright.sources.journal import MARKERS, Journal, Write
 from tierwright.sources.landing import restore_files
 from tierwright.sources.scratch import new_folder
@@ -34,6 +34,12 @@ def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_landed(spark, data_dir, feed)
 
 
+def read_delivered(spark: SparkSession, data_dir: str, feed: Feed, *extra: str) -> DataFrame:
+    """The typed rows that a feed's archived files would add, with the line columns in `extra`."""
+    lines = delimited.check_lines(read_archive(spark, data_dir, feed), [feed])
+    return delimited.accepted_rows(lines, feed, *extra)
+
+
 def read_silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's cleaned rows: as the last refresh stored them, or else cleaned on the way."""
     if _has_layer(spark, data_dir, SILVER):
