@@ -17,7 +17,7 @@ TEMPLATE = chat.ChatTemplate()
 
 def odd_turns():
     draw = random.Random(1)
-    fragments = [*TEMPLATE._controls(), "<", "[", "\\", "/s>", "|im_end|>", "\n", "$1", "\U0001f600"]
+    fragments = [*TEMPLATE._controls(), "<", "[", "\\", "/s>", "|im_end|>", "\n", "$1", "𝒜"]
     rows = [
         (10 + n % 9, n, draw.choice(["user", "assistant"]), "".join(draw.choices(fragments, k=8)))
         for n in range(90)

@@ -55,7 +55,7 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
         kind = "revisit" if original else "response"
         expected[page_id, len(payload), hashlib.sha256(payload).hexdigest(), kind, original, 1] += 1
     found = archived(spark, tmp_path, [page for page, _ in pages])
-    assert bag(found.drop("capture_id")) == expected
+    assert bag(found) == expected
 
 
 def test_each_record_is_a_gzip_member_that_states_its_length(spark, tmp_path):
@@ -111,7 +111,8 @@ def test_links_are_followed_both_ways_and_across_files(spark, tmp_path):
 
 def test_a_crowded_capture_continues_in_further_rows(spark):
     rows = [("r", "response", [])] + [(f"m{n}", "metadata", ["r"]) for n in range(500)]
-    records = table(spark, rows, "record_id string, record_type string, concurrent_to array<string>")
+    columns = "record_id string, record_type string, concurrent_to array<string>"
+    records = table(spark, rows, columns)
     parts = captures.assemble_captures(records.withColumn("id", F.lit(1)), max_nested=50).collect()
     assert [part.part for part in parts if part.response] == [0]
     assert sum(len(part.metadata) for part in parts) == 500

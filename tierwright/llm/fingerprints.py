@@ -46,7 +46,8 @@ def learn_rarity(docs: DataFrame) -> np.ndarray:
                 counts += np.bincount(levels[start : start + BLOCK_WINDOWS], minlength=len(counts))
         yield pa.record_batch({"level": np.arange(_NO_RANK), "windows": counts[:_NO_RANK]})
 
-    partial = docs.select(F.col("text").cast("binary")).mapInArrow(count, "level long, windows long")
+    corpus = docs.select(F.col("text").cast("binary"))
+    partial = corpus.mapInArrow(count, "level long, windows long")
     windows = np.zeros(_NO_RANK, np.int64)
     for level, total in partial.groupBy("level").sum("windows").collect():
         windows[level] = total

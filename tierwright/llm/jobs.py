@@ -98,7 +98,6 @@ def archive_pages(
         full["digest"].alias("payload_digest"),
         "response.record_type",
         F.get("original.metadata", 0)["page_id"].alias("refers_to"),
-        "capture_id",
         F.size("requests").alias("n_requests"),
     )
 

@@ -75,8 +75,9 @@ def write_archives(pages: DataFrame, path: str, fetched_at: datetime, level: int
         # A gzip member below 16 MiB ends in a zero byte. The writer supplies it as its line end.
         lines = records.mapInArrow(compress, "value binary").select(F.col("value").cast("string"))
         lines.write.text(path, compression="none", lineSep="\0")
-    stems = [name[:-4] for name in files.list_names(spark, path) if name.endswith(".txt")]
-    concurrently(spark, lambda s: files.move(spark, f"{path}/{s}.txt", f"{path}/{s}.warc.gz"), stems)
+    written = [name for name in files.list_names(spark, path) if name.endswith(".txt")]
+    stems = [f"{path}/{name.removesuffix('.txt')}" for name in written]
+    concurrently(spark, lambda stem: files.move(spark, f"{stem}.txt", f"{stem}.warc.gz"), stems)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -111,7 +112,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def _with_originals(pages: DataFrame, scratch: str) -> DataFrame:
     """Boxed pages with a `key` and `repeat` that are unique together, and an `original`'s key."""
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("body"))
+    body = F.coalesce("html", F.lit("")).cast("binary")
+    pages = pages.select("page_id", "url", body.alias("body"))
     key = F.struct(
         F.isnull("page_id").alias("no_id"),
         F.col("page_id").cast("long"),
