@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.llm.documents import boxed, unboxed
-from tierwright.llm.shuffles import broadcast_if_small, settle, with_total_before
+from tierwright.llm.shuffles import Queues, broadcast_if_small, settle
 from tierwright.operators.ordering import spread_window
 
 
@@ -41,7 +41,7 @@ def mix_sources(
     """The training mix: a row for each use of a document, sorted by `position`, from 0 to 1.
 
     `docs` needs `source`, a `size` in tokens, and the `identity` columns, whose hash with `seed`
-    orders the queues. `schedules` has one row per `source`, with its non-negative `weights`.
+    orders the queues. `schedules` has one row per `source`, with `weights` from 0 to 10^11.
 
     The sources share `budget` times the sum of all sizes. None gives more than `max_repeats` times
     its own size; what it cannot give, the others share by weight. Documents are taken whole, so a
@@ -54,16 +54,13 @@ def mix_sources(
     A null source is a source like any other, and a null size is 0. A source with no schedule or no
     size gives nothing. Repeated rows queue one after the other.
     """
-    size = F.coalesce("size", F.lit(0)).cast("long")
-    draw = F.xxhash64(F.lit(seed), *identity)
-    rows = boxed(docs, source=_source_key(), size=size, draw=draw)
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = settle(sizes.join(_integrated(schedules), "source", "left"))
+    tokens = F.coalesce("size", F.lit(0)).cast("long")
+    rows = boxed(docs, source=_source_key(), size=tokens, draw=F.xxhash64(F.lit(seed), *identity))
+    size = F.col("size")
+    queues = Queues(rows, "source", [F.col("draw"), size], size)
+    sources = settle(queues.totals("source_size").join(_integrated(schedules), "source", "left"))
     sources = sources.withColumn("target", _target(sources, budget, max_repeats))
-
-    size, queue = F.col("size"), [F.col("draw"), F.col("size")]
-    queued = with_total_before(rows, "before", size, F.col("source"), queue)
-    queued = queued.join(broadcast_if_small(sources), "source")
+    queued = queues.with_total_before("before").join(broadcast_if_small(sources), "source")
 
     def reached_at(epoch: Column) -> Column:
         return epoch * F.col("source_size") + F.col("before") + size / 2
@@ -109,16 +106,16 @@ def _target(sources: DataFrame, budget: float, max_repeats: float) -> Column:
     """Each source's area times a common rate, but no more than the source can give.
 
     Sources run dry in the order of their supply per area. Supposing that exactly those before a
-    given one do, the others get some rate, and the true rate is the highest of these.
+    given one do, the others get some rate, and the true rate is the highest of these. All sums are
+    exact, so that their order cannot change a target.
     """
-    supply, area = F.col("source_size") * float(max_repeats), F.col("area")
-    size, total_area = sources.agg(F.sum("source_size"), F.sum(area)).first()
-    wanted = sources.where(area > 0).select(
-        (supply / area).alias("lasts"), "source", "source_size", "area"
-    )
-    running = spread_window(wanted, ["lasts", "source"], {"given": supply, "served": area})
-    left = budget * (size or 0) - (F.col("given") - supply)
-    sharing = F.greatest((total_area or 0.0) - (F.col("served") - area), area)
+    size, area = F.col("source_size"), F.col("area")
+    supply, exact_area = size * float(max_repeats), area.cast("decimal(26,14)")
+    total_size, total_area = sources.agg(F.sum(size), F.sum(exact_area)).first()
+    wanted = sources.where(exact_area > 0).withColumn("lasts", supply / area)
+    running = spread_window(wanted, ["lasts", "source"], {"dry": size, "served": exact_area})
+    left = float(budget) * (total_size or 0) - (F.col("dry") - size) * float(max_repeats)
+    sharing = (F.lit(total_area) - F.col("served") + exact_area).cast("double")
     rate = running.agg(F.max(left / sharing)).first()[0] or 0.0
     return F.least(supply, F.coalesce(area, F.lit(0.0)) * rate)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.llm.documents import boxed, unboxed, whole_text, word_count
-from tierwright.llm.shuffles import settle, with_total_before
+from tierwright.llm.shuffles import Queues, settle
 from tierwright.sources.scratch import temporary_folder
 
 ROW_OVERHEAD_BYTES = 8
@@ -77,8 +77,8 @@ def assign_shards(measured: DataFrame, shards: int) -> DataFrame:
         placed = settle(_place_groups(vectors, shards, scratch))
 
     order = [F.xxhash64("doc_id", "group"), F.col("doc_id"), F.col("group")]
-    slotted = with_total_before(rows.join(placed, "group"), "slot", F.lit(1), F.col("shard"), order)
-    return unboxed(slotted, ["shard", "slot"])
+    queues = Queues(rows.join(placed, "group"), "shard", order, F.lit(1))
+    return unboxed(queues.with_total_before("slot"), ["shard", "slot"])
 
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:

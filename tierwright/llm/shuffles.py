@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierwright.sources.scratch import stage
@@ -35,31 +35,35 @@ def broadcast_if_small(staged: DataFrame) -> DataFrame:
     return F.broadcast(staged) if staged.count() <= MAX_BROADCAST_ROWS else staged
 
 
-def with_total_before(
-    rows: DataFrame, name: str, value: Column, group: Column, order: Sequence[Column]
-) -> DataFrame:
-    """Add `name`: the sum of `value` over the earlier rows of the same, possibly huge, group.
+class Queues:
+    """Rows lined up by `group`, for running totals of `value` over groups of any size.
 
     `order[0]` must be a 64-bit hash. Its leading bits cut each group into even slices, which are
-    summed apart; only the slices' totals meet. The result does not depend on their number. Rows
-    that tie in all of `order` share a slice and come in any order. The rows are read twice.
+    summed apart; only the slices' totals meet. Results do not depend on their number. Rows that tie
+    in all of `order` share a slice and come in any order. Making this object reads the rows once.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = (partitions * SLICES_PER_PARTITION).bit_length()
-    # As a struct, a null group matches itself in the join below.
-    keys = F.struct(group.alias("id")).alias("_group"), F.shiftright(order[0], 64 - bits)
-    sliced = rows.withColumns(dict(zip(("_group", "_slice"), keys)))
-
-    def before(amount: Column, window) -> Column:
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
-
-    across = Window.partitionBy("_group").orderBy("_slice")
-    within = Window.partitionBy("_group", "_slice").orderBy(*order)
-    carried = (
-        sliced.groupBy("_group", "_slice")
-        .agg(F.sum(value).alias("_total"))
-        .select("_group", "_slice", before(F.col("_total"), across).alias("_carried"))
-    )
-    return sliced.join(carried.hint("shuffle_hash"), ["_group", "_slice"]).select(
-        *rows.columns, (F.col("_carried") + before(value, within)).alias(name)
-    )
+
+    def __init__(self, rows: DataFrame, group: str, order: Sequence[Column], value: Column):
+        """The column `group` must not be null."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bits = (partitions * SLICES_PER_PARTITION).bit_length()
+        self.group, self.order, self.value = group, order, value
+        self.sliced = rows.withColumn("_slice", F.shiftright(order[0], 64 - bits))
+        self.slices = settle(self.sliced.groupBy(group, "_slice").agg(F.sum(value).alias("_total")))
+
+    def totals(self, name: str) -> DataFrame:
+        """Each group with its sum, as `name`."""
+        return self.slices.groupBy(self.group).agg(F.sum("_total").alias(name))
+
+    def with_total_before(self, name: str) -> DataFrame:
+        """The rows, each with the sum over the earlier ones of its group, as `name`."""
+
+        def before(amount: Column, window: WindowSpec) -> Column:
+            return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
+
+        key = [self.group, "_slice"]
+        across = before(F.col("_total"), Window.partitionBy(self.group).orderBy("_slice"))
+        within = before(self.value, Window.partitionBy(key).orderBy(*self.order))
+        carried = self.slices.select(*key, across.alias("_carried")).hint("shuffle_hash")
+        joined = self.sliced.join(carried, key)
+        return joined.withColumn(name, F.col("_carried") + within).drop("_slice", "_carried")
