@@ -87,13 +87,14 @@ def test_scans_and_subsets_each_find_every_link(spark, words, threshold, boundar
     assert bag(membership) == Counter((n, classes[shingles(text, words)]) for n, text in rows)
 
 
-def test_a_crowd_of_near_copies_is_not_paired_with_itself(spark, tmp_path):
-    draw, base, ratio = random.Random(4), prose(4, 150), Fraction(4, 5)
-    texts = [edited(base, 2, draw) for _ in range(1500)] + [base]
+def test_related_crowds_of_near_copies_are_not_paired_with_themselves(spark, folder):
+    draw, ratio = random.Random(4), Fraction(4, 5)
+    bases = [prose(4, 150), edited(prose(4, 150), 1, draw)]
+    texts = [edited(bases[n % 3 == 0], 3, draw) for n in range(1500)] + bases
     _, sets = shingle_sets(documents(spark, list(enumerate(texts))), 5, ratio)
-    labels = jaccard._label_crowds(sets, ratio)
-    assert labels.count() == len(texts)
-    assert jaccard._candidates(sets, labels, ratio, None, str(tmp_path)).count() < len(texts)
+    labels = jaccard._label_crowds(sets, ratio, folder)
+    assert list(bag(labels.select("label")).values()) == [len(texts)]
+    assert jaccard._candidates(sets, labels, ratio, None, folder).count() == 0
 
 
 def test_the_boundary_has_the_lowest_total_cost():

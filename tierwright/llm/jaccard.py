@@ -42,10 +42,16 @@ def find_near_copies(
     ratio = _as_ratio(threshold)
     with temporary_folder(docs.sparkSession) as scratch:
         members, sets = shingle_sets(docs, words, ratio, scratch)
-        labels = settle(_label_crowds(sets, ratio), scratch)
+        labels = _label_crowds(sets, ratio, scratch)
         links = _verified(_candidates(sets, labels, ratio, boundary, scratch), sets, ratio)
-        components = connected_components(links.select("set_id", "other").union(labels))
-        linked = sets.select("set_id", "digest").join(components.toDF("set_id", "root"), "set_id")
+        # A crowd enters the graph as one node. Its leader may also belong to another crowd.
+        leaders = labels.join(labels.select("label").distinct().toDF("set_id"), "set_id")
+        roots = connected_components(links.select("label", "other_label").union(leaders))
+        linked = (
+            _labelled(sets, labels)
+            .join(roots.toDF("label", "root"), "label", "left")
+            .select("digest", F.coalesce("root", "label").alias("root"))
+        )
         group = F.struct(
             "root",
             F.when(F.isnull("root"), F.col("digest")).alias("unlinked_set"),
@@ -130,30 +136,45 @@ def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
-def _label_crowds(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Verified links from sets in crowded lists to a leader: `set_id` and `label`.
+def _label_crowds(sets: DataFrame, ratio: Fraction, scratch: str) -> DataFrame:
+    """For the sets in crowded lists that link with a leader: `set_id`, and its `label`.
 
-    A list proposes its most central set and, in case that one is a stranger, one drawn by hash.
-    Each set tries the one of either kind that most of its lists propose.
+    A list proposes its most central set and one drawn by hash. A set tries the central one that
+    most of its lists propose, then that of its rarest list, then the commonest drawn one. If the
+    leader follows another in turn, the label is that one's, so that related crowds share it.
     """
     entries = _prefixes(sets, ratio)
-    merits = F.col("centrality"), F.xxhash64("set_id").cast("double")
-    leaders = [F.max(F.struct(merit.alias("merit"), "set_id", "size", "reach")) for merit in merits]
-    crowded = (
-        entries.groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.array(*leaders).alias("leaders"))
-        .where(F.col("sets") > CROWDED_LIST)
+
+    def leader(merit: Column) -> Column:
+        return F.max(F.struct(merit.alias("merit"), "set_id", "size", "reach"))
+
+    def within_reach(name: str) -> Column:
+        other = F.col(name)
+        fits = _suffices(F.least("reach", other["reach"]), F.col("size") + other["size"], ratio)
+        return F.when(fits, other["set_id"])
+
+    lists = entries.groupBy("shingle").agg(
+        F.count("*").alias("sets"),
+        leader(F.col("centrality")).alias("central"),
+        leader(F.xxhash64("set_id")).alias("drawn"),
     )
-    leader = F.col("leader")
+    central, drawn = within_reach("central"), within_reach("drawn")
+    rarest = F.min_by(central, F.when(central.isNotNull(), F.col("place")))
+    choices = F.array_compact(F.array(F.mode(central, True), rarest, F.mode(drawn, True)))
     proposals = (
-        lookup(entries, crowded, "shingle")
-        .select("set_id", "size", "reach", F.posexplode("leaders").alias("kind", "leader"))
-        .where(_suffices(F.least("reach", leader["reach"]), F.col("size") + leader["size"], ratio))
-        .groupBy("set_id", "kind")
-        .agg(F.mode(leader["set_id"], deterministic=True).alias("other"))
+        lookup(entries, lists.where(F.col("sets") > CROWDED_LIST), "shingle")
+        .groupBy("set_id")
+        .agg(F.array_distinct(choices).alias("choices"))
+        .select("set_id", F.posexplode("choices").alias("choice", "other"))
     )
-    accepted = _verified(proposals, sets, ratio)
-    return accepted.groupBy("set_id").agg(F.min_by("other", "kind").alias("label"))
+    accepted = _verified(proposals, sets, ratio).groupBy("set_id")
+    follows = settle(accepted.agg(F.min_by("other", "choice").alias("leader")), scratch)
+    onward = follows.join(follows.toDF("leader", "label"), "leader", "left")
+    return settle(onward.select("set_id", F.coalesce("label", "leader").alias("label")), scratch)
+
+
+def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    return sets.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
 
 
 def _open_prefixes(sets: DataFrame, labels: DataFrame, ratio: Fraction) -> DataFrame:
@@ -163,11 +184,8 @@ def _open_prefixes(sets: DataFrame, labels: DataFrame, ratio: Fraction) -> DataF
     either those with the list's commonest label, or those so late in their prefix that they could
     only link with a smaller set; whichever are more.
     """
-    labelled = sets.join(labels, "set_id", "left").withColumn(
-        "label", F.coalesce("label", "set_id")
-    )
     early = _suffices(F.col("reach"), F.col("size") * 2, ratio)
-    entries = _prefixes(labelled, ratio).withColumn("early", early)
+    entries = _prefixes(_labelled(sets, labels), ratio).withColumn("early", early)
     lists = (
         entries.groupBy("shingle", "label")
         .agg(F.count("*").alias("n"), F.count_if("early").alias("n_early"))
@@ -260,7 +278,8 @@ def _candidates(
     return (
         meetings.where((a["label"] != b["label"]) & (~b["searches"] | (a["set_id"] < b["set_id"])))
         .where(_suffices(F.least(a["reach"], b["reach"]), a["size"] + b["size"], ratio))
-        .groupBy(a["set_id"].alias("set_id"), b["set_id"].alias("other"))
+        .select("a.*", b["set_id"].alias("other"), b["label"].alias("other_label"), "evidence")
+        .groupBy("set_id", "label", "other", "other_label")
         .agg(F.sum("evidence").alias("evidence"))
         .where(F.col("evidence") >= 2)
         .drop("evidence")
