@@ -91,7 +91,7 @@ def test_an_id_on_many_customers_and_many_sales_multiplies_in_many_tasks(spark,
     tables = {feed: skewed.silver(feed) for feed in silver.SCHEMAS}
     tables[CUSTOMERS] = sharing.to(silver.SCHEMAS[CUSTOMERS])
     tables[SALES] = stage(tables[SALES].where("sls_cust_id = 0").limit(1000))
-    fact = Star(spark, tables.get, crowding=Crowding.find(tables)).fact_sales
+    fact = Star(spark, tables.get, crowding=Crowding.find(tables.get)).fact_sales
     sizes = [row["count"] for row in fact.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 300 * 1000 and max(sizes) < sum(sizes) / 2
 

@@ -69,13 +69,12 @@ class Bronze:
 
     def seed(self, tables: Mapping[Feed, DataFrame]) -> None:
         """Start tables off with rows landed elsewhere. A table is seeded once only."""
-        writes = [
-            Write(feed.table, rows.to(SCHEMAS[feed.table]))
-            for feed, rows in tables.items()
-            if all(part.label != "seed" for part in self.journal.parts(feed.table))
-        ]
-        if writes:
-            self.journal.commit("seed", *writes)
+
+        def start(feed: Feed) -> None:
+            if not self.journal.has(label := f"seed {feed.table}"):
+                self.journal.commit(label, Write(feed.table, tables[feed].to(SCHEMAS[feed.table])))
+
+        concurrently(self.spark, start, tables)
 
     def load(
         self,

@@ -110,15 +110,12 @@ class Crowding:
     tiles: int = 1
 
     @classmethod
-    def find(cls, tables: Mapping[Feed, DataFrame]) -> "Crowding":
-        """Count the keys of those Silver tables that are given."""
+    def find(cls, silver_rows: Callable[[Feed], DataFrame]) -> "Crowding":
+        """Count the lookup keys of the Silver tables. The sales are not read."""
         keys = [
-            tables[feed].select(F.lit(feed.name).alias("feed"), F.xxhash64(key).alias("hash"))
+            silver_rows(feed).select(F.lit(feed.name).alias("feed"), F.xxhash64(key).alias("hash"))
             for feed, key in LOOKUP_KEYS.items()
-            if feed in tables
         ]
-        if not keys:
-            return cls()
         present = union_all(keys).where(F.col("hash") != F.xxhash64(F.lit(None)))
         crowded = present.groupBy("feed", "hash").count().where(F.col("count") > TILE_ROWS)
         hashes = {}

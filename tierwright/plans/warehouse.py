@@ -58,7 +58,7 @@ class Warehouse:
         return self.spark.table(self.name(layer, table))
 
     def attach(self) -> None:
-        """Name the tables and views of a warehouse that was refreshed before. No data is read."""
+        """Name the tables and views of a warehouse that was refreshed before. It writes nothing."""
         self._expose_bronze(bronze.SCHEMAS, adopt=False)
         for feed in FEEDS.values():
             self._expose_silver(feed)
@@ -125,7 +125,8 @@ class Warehouse:
         """Append rows to a Bronze or Silver table by column name. An omitted load time is now.
 
         Rows inserted into Bronze reach Silver with the next refresh. Rows inserted into Silver
-        alone last until then.
+        alone last until then. SQL can insert into every table but the Silver sales, which it knows
+        as a view over their parts.
         """
         catalog.insert_rows(self.name(layer, table), rows)
 
@@ -222,8 +223,10 @@ class Warehouse:
             journal.remove_own_unused(table)
 
     def _crowding(self) -> gold.Crowding:
-        stored = [feed for feed in gold.LOOKUP_KEYS if self.silver.parts(silver.table_name(feed))]
-        return gold.Crowding.find({feed: self.silver_rows(feed) for feed in stored})
+        def stored(feed: Feed) -> DataFrame:
+            return self.silver.read(silver.table_name(feed), silver.SCHEMAS[feed])
+
+        return gold.Crowding.find(stored)
 
     def _tables(self) -> Iterator[tuple[Journal, str]]:
         layers = (

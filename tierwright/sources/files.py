@@ -30,14 +30,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def hidden_paths(spark: SparkSession, path: str) -> list[str]:
-    """What Spark's readers would pass over at or below a path: names that start with `_` or `.`."""
+    """What Spark's readers would pass over at or below a path: names that start with `_` or `.`.
+
+    Empty files, such as a sender's signal that a delivery is complete, are left out.
+    """
     storage, location = locate(spark, path)
     hidden = _java(spark, "hadoop.fs.GlobFilter")("[_.]*")
     found = []
     while storage.globStatus(location):
         found += storage.globStatus(location, hidden) or []
         location = location.suffix("/*")
-    return [entry.getPath().toString() for entry in found]
+    return [entry.getPath().toString() for entry in found if entry.isDirectory() or entry.getLen()]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
