@@ -15,7 +15,7 @@ from tierwright.llm import layout, packing
 from tierwright.llm.tokens import Encoder
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "a", "word", "'s", "'", "1", ".", "é", "日", "\U0001f600"]
-FRAGMENTS += [" ", "\u0085", " ", "　", "\x00", "\x1f", "<|endoftext|>"]
+FRAGMENTS += [" ", "\u0085", " ", "　", "\x00", "\x1f", "\v", "\r", ",", "<|endoftext|>"]
 
 
 def definition(name=packing.DEFAULT_TOKENIZER):
@@ -28,12 +28,11 @@ def encoder(request):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_ids_are_those_of_the_tokenizer(encoder, texts):
-    ids, offsets = encoder.encode(pa.array(texts, pa.string()).cast(pa.binary()))
-    for text, start, end in zip(texts, offsets, offsets[1:]):
-        expected = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert ids[start:end].tolist() == expected
+    found = encoder.encode(pa.array(["skipped", *texts]).cast(pa.binary())[1:])
+    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
 
 
 def test_least_squares_meets_the_conditions_of_an_optimum():
@@ -68,7 +67,7 @@ def test_every_piece_gets_a_place_of_its_own(counts, min_fill):
         assert len(own) >= min_fill * len(counts) or number == len(sequences) - 1
 
 
-def test_documents_can_be_read_back_from_the_sequences(spark):
+def test_documents_can_be_read_back_from_the_sequences(spark, as_if_large):
     rows = odd_rows() + [(100 + n, prose(n, n % 70)) for n in range(400)]
     pieces = packing.pack_documents(with_clashes(documents(spark, rows)), window=128)
     sequences = {row.sequence_id: row for row in packing.padded_sequences(pieces, 128, 7).collect()}

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwright.llm.batches import chunks
+from tierwright.llm.documents import whole_text
 from tierwright.llm.layout import Run, plan_layout
 from tierwright.llm.shuffles import broadcast_if_small, settle
 from tierwright.llm.tokens import Encoder
@@ -106,11 +107,11 @@ def _pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFr
         encoder, part = Encoder(definition.value), TaskContext.get().partitionId()
         seen, row = [0] * (window + 1), 0
         for batch in (b[rows] for b in batches for rows in chunks(b["text"], ENCODE_BYTES)):
-            ids, offsets = encoder.encode(batch["text"])
+            encoded = encoder.encode(batch["text"])
             for rows in chunks(batch["text"]):
                 pieces = []
-                for index, doc_id in enumerate(batch["doc_id"][rows].to_pylist(), rows.start):
-                    own = np.append(ids[offsets[index] : offsets[index + 1]], np.uint32(end_id))
+                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
+                    own = np.append(ids, np.uint32(end_id))
                     for start in range(0, len(own), window):
                         piece = own[start : start + window].astype("<u4", copy=False)
                         place = len(own), start, len(piece), seen[len(piece)]
@@ -120,8 +121,8 @@ def _pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFr
                 yield pa.record_batch(list(zip(*pieces)), pa.schema(_PIECE_TYPES))
 
     schema = ", ".join(f"{name} {'binary' if name == 'ids' else 'long'}" for name in _PIECE_TYPES)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(cut, schema)
+    text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
+    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(cut, schema)
 
 
 def _cut_at_windows(placed: DataFrame, window: int) -> DataFrame:

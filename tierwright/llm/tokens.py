@@ -1,83 +1,106 @@
 """Turning a batch of texts into token ids, inside a task.
 
-Most words of a batch are repeats. Byte-level BPE never merges across the space before a word, so
-each distinct word is encoded once and its ids are copied. Other tokenizers encode text by text.
-Either way the ids are those of the `tokenizers` library.
+Most words of a batch are repeats. Byte-level BPE never merges across the space before a word or the
+full stop after it, so each distinct word is encoded once and its ids are copied. Other tokenizers
+encode text by text. Either way the ids are those of the `tokenizers` library.
 """
 
+import os
+import string
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tierwright.llm.batches import offsets_of
+from tierwright.llm.batches import chunks, offsets_of
 
 WORDS_PER_CALL = 256
-# The bytes with which a whitespace character beyond ASCII can start in UTF-8.
-_MAYBE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
+_SPACE, _SOLID, _LETTER, _STOP = 1, 2, 4, 8
+_BYTES_OF_KIND = {
+    _SPACE: string.whitespace.encode(),
+    # All that is certainly not whitespace. Whitespace beyond ASCII starts with one of these four.
+    _SOLID: set(range(ord("!"), 256)) - {0xC2, 0xE1, 0xE2, 0xE3},
+    _LETTER: string.ascii_letters.encode(),
+    _STOP: b".,:;!?",
+}
+_KINDS = bytes(sum(k for k, own in _BYTES_OF_KIND.items() if byte in own) for byte in range(256))
 
 
 class Encoder:
     """A tokenizer from its JSON definition. It adds no special tokens and never truncates."""
 
     def __init__(self, definition: str):
+        # A task has one core, and the library would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.token_bytes = _token_bytes(self.tokenizer)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For binary texts: all their ids end to end, and the offsets of each text among them.
-
-        A null text has no ids. Bytes that are not UTF-8 read as the replacement character.
-        """
-        strings = ((text.as_py() or b"").decode(errors="replace") for text in texts)
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text in turn. The texts are binary, valid UTF-8 and not null."""
         if self.token_bytes is None:
-            return self._ids(strings)
-        encoded = [string.encode() for string in strings]
-        text_starts = offsets_of([len(text) for text in encoded])
-        data = np.frombuffer(b"".join(encoded), np.uint8)
-        del encoded
-
-        is_cut = np.append(_word_starts(data), True)
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._ids_of_words(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
+            yield from (self._ids(text.as_py()) for text in texts)
+            return
+        words, text_starts = zip(*(_words(texts[rows]) for rows in chunks(texts)))
+        encoded = pa.chunked_array(words).dictionary_encode()
+        ids_of_words = self._ids_of_words(encoded.chunk(0).dictionary)
+        for chunk, starts in zip(encoded.chunks, text_starts):
+            ids = ids_of_words.take(chunk.indices)
+            yield from np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[starts[1:-1]])
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         """Words are encoded many to a string, and their ids told apart again by counting bytes."""
-        if not len(words):
-            return pa.array([], pa.large_list(pa.uint32()))
-        starts = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
-        data = np.frombuffer(words.buffers()[2], np.uint8, starts[-1])
-        joinable = _word_starts(data)[starts[:-1]] & (np.diff(starts) > 1)
+        data, starts = _content(words)
+        kinds = _kinds(data.tobytes() + b"  ")
+        joinable = (kinds[starts] & _SPACE > 0) & (kinds[starts + 1] & _SOLID > 0)
+        joinable[:-1] &= np.diff(starts) > 1
         joinable[::WORDS_PER_CALL] = False
-        cuts = [*starts[:-1][~joinable].tolist(), starts[-1]]
-        ids, _ = self._ids(data[start:end].tobytes().decode() for start, end in zip(cuts, cuts[1:]))
-        offsets = np.searchsorted(offsets_of(self.token_bytes[ids]), starts)
-        return pa.LargeListArray.from_arrays(offsets, ids)
+        cuts, lists = np.flatnonzero(~joinable), []
+        for first, last in zip(cuts, cuts[1:]):
+            own_starts = starts[first : last + 1]
+            ids = self._ids(data[own_starts[0] : own_starts[-1]].tobytes())
+            offsets = np.searchsorted(offsets_of(self.token_bytes[ids]), own_starts - own_starts[0])
+            lists.append(pa.ListArray.from_arrays(offsets, ids))
+        return pa.concat_arrays(lists)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+
+def _content(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, without copying them, and the offsets of each among them."""
+    texts = texts.cast(pa.binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
 
-    def _ids(self, strings) -> tuple[np.ndarray, np.ndarray]:
-        encode = self.tokenizer.encode_batch_fast
-        ids = [np.array(encode([s], add_special_tokens=False)[0].ids, np.uint32) for s in strings]
-        return np.concatenate(ids), offsets_of([len(own) for own in ids])
+def _kinds(data: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(_KINDS), np.uint8)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Which bytes are a space before something that is certainly not whitespace."""
-    is_solid = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _MAYBE_SPACE)
-    starts = data == ord(" ")
-    starts[:-1] &= is_solid[data[1:]]
-    starts[-1:] = False
-    return starts
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut into words, then one empty word, and the offsets of each text among them."""
+    data, text_starts = _content(texts)
+    kinds = _kinds(data.tobytes())
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (kinds[:-1] & _SPACE > 0) & (kinds[1:] & _SOLID > 0)
+    is_cut[1:-1] |= (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _STOP > 0)
+    is_cut[text_starts] = True
+    cuts = np.append(np.flatnonzero(is_cut), len(data)).astype(np.int32)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+    return words, np.searchsorted(cuts, text_starts)
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     """The bytes that each id stands for, if the tokenizer is plain byte-level BPE."""
     split, model = tokenizer.pre_tokenizer, tokenizer.model
     vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder().values()
+    added_text = "".join(token.content for token in added)
     is_plain = (
         tokenizer.normalizer is None
         and isinstance(split, pre_tokenizers.ByteLevel)
@@ -86,8 +109,9 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and all(byte in vocabulary for byte in split.alphabet())
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
-        and not any(t.lstrip or t.rstrip or " " in t.content for t in added)
-        and all(t.content.isascii() for t in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+        and added_text.isascii()
+        and not (_kinds(added_text.encode()) & (_SPACE | _STOP)).any()
     )
     if not is_plain:
         return None
