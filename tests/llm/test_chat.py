@@ -69,7 +69,7 @@ def test_only_control_strings_are_escaped(spark):
     assert dict(texts.select("text", TEMPLATE.escape(F.col("text"))).collect()) == cases
 
 
-def test_a_long_conversation_is_expanded_by_many_tasks(spark):
+def test_a_long_conversation_is_expanded_by_many_tasks(spark, as_if_large):
     turns = table(spark, [(1, n, "assistant", prose(n, 20)) for n in range(300)], TURNS)
     examples = chat.expand_replies(turns, part_bytes=100_000)
     tasks = bag(examples.select(F.spark_partition_id()))

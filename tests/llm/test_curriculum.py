@@ -70,7 +70,7 @@ def test_the_order_follows_the_schedules_and_not_the_partitioning(spark):
         assert again.collect() == rows
 
 
-def test_odd_rows_and_sources_without_size_or_weight(spark):
+def test_odd_rows_and_sources_without_size_or_weight(spark, as_if_large):
     rows = odd_rows() + [(20, "", None, "empty"), (21, "a", None, "off"), (22, "b", None, "other")]
     docs = with_clashes(documents(spark, rows)).withColumn("size", word_count(F.col("text")))
     schedules = table(spark, [(None, [1]), ("empty", [1]), ("off", [0, 0])], SCHEDULES)

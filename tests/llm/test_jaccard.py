@@ -102,7 +102,7 @@ def test_the_boundary_has_the_lowest_total_cost():
     assert jaccard.cheapest_boundary([]) == 0
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, as_if_large):
     docs = with_clashes(documents(spark, odd_rows()))
     kept = jaccard.drop_near_copies(docs)
     assert kept.columns == docs.columns

@@ -73,7 +73,7 @@ def test_every_variant_is_emitted_once_under_the_hash_of_its_text(line, edits):
     assert sorted(hashes(line, edits)) == sorted(hashes(variant, 0)[0] for variant in variants)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, as_if_large):
     long_line, rule = prose(1, 40_000), "=" * 30_000
     rows = [
         (1, None),

@@ -31,7 +31,7 @@ def archived(spark, tmp_path, rows):
     return jobs.archive_pages(spark, str(tmp_path), f"{tmp_path}/archives")
 
 
-def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
+def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path, as_if_large):
     body, other, edge = prose(1, 50), prose(2, 50), "é" * 50
     nested = "\r\n" + record("response", "<inner>", block=b"x").decode() + "WARC/1."
     pages = [
