@@ -6,11 +6,16 @@ pass works on less data than the one before. A node with very many neighbours co
 aggregation; its neighbours are never collected.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.sources.scratch import stage, temporary_folder
 
+# A pass uses no more tasks than its links need. The late ones would else write mostly empty files.
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked nodes: each linked `node`, and one node of its `component`.
@@ -19,13 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     with temporary_folder(edges.sparkSession) as scratch:
         links = stage(_undirected(edges.toDF("a", "b")), scratch)
-        merges = []
-        while not links.isEmpty():
-            merged = stage(_lowest_neighbours(links, seed=len(merges)), scratch)
+        merges, most_tasks = [], 1
+        while tasks := math.ceil(links.count() / LINKS_PER_TASK):
+            merged = stage(_lowest_neighbours(links, seed=len(merges)).coalesce(tasks), scratch)
             merges.append(merged)
             for end in ("a", "b"):
                 links = links.join(merged.toDF(end, f"new_{end}"), end)
-            links = stage(_undirected(links.select("new_a", "new_b").toDF("a", "b")), scratch)
+            links = _undirected(links.select("new_a", "new_b").toDF("a", "b"))
+            links, most_tasks = stage(links.coalesce(tasks), scratch), max(most_tasks, tasks)
 
         # Follow the merges from the last and smallest back to the first.
         components = links.toDF("node", "component")
@@ -33,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             components = merged.join(components.toDF("into", "component"), "into", "left").select(
                 "node", F.coalesce("component", "into").alias("component")
             )
-        return stage(components)
+        return stage(components.coalesce(most_tasks))
 
 
 def _undirected(links: DataFrame) -> DataFrame:
