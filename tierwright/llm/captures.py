@@ -20,7 +20,8 @@ def assemble_captures(records: DataFrame, max_nested: int = MAX_NESTED) -> DataF
     """A row per capture: `capture_id`, `part`, `response`, and lists `requests` and `metadata`.
 
     `records` needs `record_id`, `record_type` and `concurrent_to`. All its columns are nested, so
-    select what is wanted first; they are shuffled once. Other types of record are left out.
+    select what is wanted first; they are shuffled twice. Lists are in the order of their ids, with
+    missing ones last. Other types of record are left out.
 
     A capture is named by the id of its response, revisit or resource record. A companion linked to
     several joins the nearest, then the least id. One linked to none is a capture with a null
@@ -48,8 +49,8 @@ def assemble_captures(records: DataFrame, max_nested: int = MAX_NESTED) -> DataF
     homes = attached.join(crowded, F.xxhash64("capture_id") == F.col("crowd"), "left")
 
     def nested(kind: str) -> Column:
-        of_kind = F.when(F.col("record.record_type") == kind, F.struct("id", "record"))
-        return F.sort_array(F.collect_list(of_kind))
+        by_id = F.struct(F.isnull("record.record_id"), "id", "record")
+        return F.sort_array(F.collect_list(F.when(F.col("record.record_type") == kind, by_id)))
 
     def once_each(name: str) -> Column:
         firsts = F.filter(name, lambda own, at: ~own["id"].eqNullSafe(F.get(name, at - 1)["id"]))

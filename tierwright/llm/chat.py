@@ -43,7 +43,7 @@ class ChatTemplate:
         ):
             raise ValueError("control strings need two characters, no backslash and no overlap")
 
-    def escape(self, text: Column) -> Column:
+    def escape(self, text: Column | str) -> Column:
         """Defuse the control strings in a text."""
         return F.regexp_replace(text, self._openers(), r"$0\\")
 
