@@ -1,6 +1,8 @@
 """Small helpers for code that works on Arrow batches inside a task."""
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,17 +11,46 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 ROW_BYTES = 256
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of rows of about `limit` bytes, so that working memory stays small.
+
+def chunks(*texts: pa.Array) -> Iterator[slice]:
+    """Cut columns into runs of rows of about `CHUNK_BYTES`, so that working memory stays small.
 
     No text is divided. Each row counts `ROW_BYTES` extra, which also bounds a run of empty texts.
     """
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    lengths = [pc.binary_length(column).fill_null(0).to_numpy() for column in texts]
+    sizes = np.sum(lengths, 0, np.int64) + ROW_BYTES
+    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // CHUNK_BYTES, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])
 
 
 def offsets_of(lengths) -> np.ndarray:
     """Where each item starts when all are laid end to end, followed by the total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A Python worker serves many stages, and Arrow and the C library would each keep the most that
+    any of them ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(task: Task) -> Task:
+    """A function for `mapInArrow` that releases memory between its batches and when it is done."""
+
+    def paced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            release_memory()
+            yield batch
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(paced(batches))
+        release_memory()
+
+    return run

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.llm.batches import chunks, offsets_of
+from tierwright.llm.batches import chunks, offsets_of, release_memory, releasing
 from tierwright.llm.documents import boxed, unboxed
 from tierwright.llm.shuffles import settle
 from tierwright.sources.scratch import temporary_folder
@@ -101,6 +101,7 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     def best_language(texts: pa.Array) -> pa.Array:
         shares = np.concatenate([_shares(texts[rows], *model.value) for rows in chunks(texts)])
         columns = [shares.argmax(1).astype(np.int32), shares.max(1)]
+        release_memory()
         return pa.StructArray.from_arrays(columns, ["language", "score"])
 
     if not filters.languages:
@@ -143,7 +144,8 @@ def _typical_grams(sample: DataFrame, grams_per_language: int, scratch: str) ->
                     columns = [pa.repeat(language, len(grams)), grams.view(np.int64), counts]
                     yield pa.record_batch(columns, ["language", "gram", "n"])
 
-    partial = sample.mapInArrow(count_grams, "language int, gram long, n long").where("gram != 0")
+    schema = "language int, gram long, n long"
+    partial = sample.mapInArrow(releasing(count_grams), schema).where("gram != 0")
     counts = settle(partial.groupBy("language", "gram").agg(F.sum("n").alias("n")), scratch)
     totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
     shares = (

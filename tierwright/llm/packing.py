@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwright.llm.batches import chunks
+from tierwright.llm.batches import chunks, releasing
 from tierwright.llm.documents import whole_text
 from tierwright.llm.layout import Run, plan_layout
 from tierwright.llm.shuffles import broadcast_if_small, settle
@@ -23,8 +23,6 @@ from tierwright.llm.tokens import Encoder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
-# More text at a time means more repeated words, which are encoded only once.
-ENCODE_BYTES = 32 << 20
 _PIECE_TYPES = {
     "doc_id": pa.int64(),
     "part": pa.int64(),
@@ -106,7 +104,7 @@ def _pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFr
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = Encoder(definition.value), TaskContext.get().partitionId()
         seen, row = [0] * (window + 1), 0
-        for batch in (b[rows] for b in batches for rows in chunks(b["text"], ENCODE_BYTES)):
+        for batch in batches:
             encoded = encoder.encode(batch["text"])
             for rows in chunks(batch["text"]):
                 pieces = []
@@ -122,7 +120,7 @@ def _pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFr
 
     schema = ", ".join(f"{name} {'binary' if name == 'ids' else 'long'}" for name in _PIECE_TYPES)
     text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
-    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(cut, schema)
+    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(releasing(cut), schema)
 
 
 def _cut_at_windows(placed: DataFrame, window: int) -> DataFrame:

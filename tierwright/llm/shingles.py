@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tierwright.llm.batches import chunks, offsets_of
+from tierwright.llm.batches import chunks, offsets_of, releasing
 from tierwright.llm.documents import row_key
 from tierwright.llm.shuffles import broadcast_if_small, settle
 from tierwright.operators.joins import lookup
@@ -72,7 +72,7 @@ def _shingled(texts: DataFrame, words: int, share: Fraction) -> DataFrame:
                 )
 
     schema = f"{texts.select('key').schema.toDDL()}, size int, digest binary, shingles array<long>"
-    return texts.mapInArrow(shingle, schema)
+    return texts.mapInArrow(releasing(shingle), schema)
 
 
 def _shingle_set(text: bytes | None, words: int) -> np.ndarray:

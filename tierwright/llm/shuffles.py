@@ -9,21 +9,25 @@ from tierwright.sources.scratch import stage
 
 MAX_BROADCAST_ROWS = 500_000
 SLICES_PER_PARTITION = 8
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STAGING = {
+    # Nothing needs the shuffle files again, but Spark would keep them until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A worker holds a few batches at a time. Much smaller ones would repeat too few words.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
+}
 
 
 def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Stage the rows in the shared folder, and release the shuffle files that produced them.
-
-    Nothing can need those files again, but Spark would keep them until a garbage collection.
-    """
+    """Stage the rows in the shared folder, with settings that spare disk and memory meanwhile."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _WHILE_STAGING}
     try:
+        for name, value in _WHILE_STAGING.items():
+            settings.set(name, value)
         return stage(rows, folder)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def broadcast_if_small(staged: DataFrame) -> DataFrame:
