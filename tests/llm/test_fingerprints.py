@@ -28,10 +28,11 @@ def entropy(window):
 def likenesses(spark, rarity, pairs):
     rows = table(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
     a, b = (fingerprints.fingerprint(F.col(name), rarity) for name in "ab")
-    digests = rows.select("n", a.alias("a"), b.alias("b"))
+    at_once = fingerprints.compare_texts([F.col("a"), F.col("b")], rarity)["likenesses"][1]
+    digests = rows.select("n", a.alias("a"), b.alias("b"), at_once.alias("at_once"))
     both_ways = [fingerprints.likeness(F.col(x), F.col(y)) for x, y in ("ab", "ba")]
-    found = sorted(digests.select("n", *both_ways).collect())
-    assert [row[1] for row in found] == [row[2] for row in found]
+    found = sorted(digests.select("n", *both_ways, "at_once").collect())
+    assert all(row[1] == row[2] == row[3] for row in found)
     return [row[1] for row in found]
 
 

@@ -8,7 +8,7 @@ would give them. A digest has about 3% of the size of a long text.
 """
 
 from base64 import b64decode, b64encode
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +63,8 @@ def fingerprint(text: Column, rarity: np.ndarray) -> Column:
 
     @F.arrow_udf("string")
     def digest(texts: pa.Array) -> pa.Array:
-        found = (own for rows in chunks(texts) for own in _features(texts[rows], rarity))
-        return pa.array([b64encode(_filters(features)) for features in found], pa.string())
+        found = (own for rows in chunks(texts) for own in _digests(texts[rows], rarity))
+        return pa.array(found, pa.string())
 
     return digest(text.cast("binary"))
 
@@ -83,6 +83,32 @@ def likeness(left: Column, right: Column) -> Column:
     return compare(left, right)
 
 
+def compare_texts(texts: Sequence[Column], rarity: np.ndarray) -> Column:
+    """The `fingerprints` of several texts of a row, and the `likenesses` of each to the first.
+
+    This equals `fingerprint` followed by `likeness`, with one Python worker in place of two.
+    """
+
+    @F.arrow_udf("fingerprints array<string>, likenesses array<double>")
+    def compare(*columns: pa.Array) -> pa.Array:
+        digests = []
+        for rows in chunks(*columns):
+            found = _digests(pa.concat_arrays([column[rows] for column in columns]), rarity)
+            count = rows.stop - rows.start
+            digests += [found[row::count] for row in range(count)]
+        scores = [[_likeness(own[0], other) for other in own] for own in digests]
+        return pa.StructArray.from_arrays([digests, scores], ["fingerprints", "likenesses"])
+
+    return compare(*(text.cast("binary") for text in texts))
+
+
+def _digests(texts: pa.Array, rarity: np.ndarray) -> list[str]:
+    """Each distinct text is digested once."""
+    distinct = texts.dictionary_encode(null_encoding="encode")
+    found = [b64encode(_filters(own)).decode() for own in _features(distinct.dictionary, rarity)]
+    return [found[index] for index in distinct.indices.to_pylist()]
+
+
 def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The texts end to end, each padded to a window with a byte that UTF-8 never uses."""
     padded = [(text or b"").ljust(WINDOW, b"\xff") for text in texts.to_pylist()]
