@@ -48,8 +48,8 @@ def test_each_reply_is_trained_once_after_all_earlier_turns(spark):
     ]
 
 
-@pytest.mark.parametrize("part_bytes", [chat.PART_BYTES, 300])
-def test_conversations_can_be_read_back_from_their_examples(spark, part_bytes):
+@pytest.mark.parametrize("segment_chars", [chat.SEGMENT_CHARS, 300])
+def test_conversations_can_be_read_back_from_their_examples(spark, segment_chars):
     rows, expected = odd_turns(), Counter()
     for conv_id, own in grouped(rows, lambda row: row[0]).items():
         own = sorted((turn is None, turn, role or "", text or "") for _, turn, role, text in own)
@@ -58,7 +58,7 @@ def test_conversations_can_be_read_back_from_their_examples(spark, part_bytes):
         digests = [sha256(text.encode()).hexdigest() for text in (whole, replies)]
         expected[conv_id, len(own), digests[0], len(replies), digests[1]] += 1
     turns = with_clashes(table(spark, rows, TURNS))
-    found = chat.audit_examples(chat.expand_replies(turns, TEMPLATE, False, True, part_bytes))
+    found = chat.audit_examples(chat.expand_replies(turns, TEMPLATE, False, True, segment_chars))
     assert bag(found.drop("formatted_chars", "n_examples")) == expected
     assert not [node for node in PYTHON_NODES if node in final_plan(found)]
 
@@ -69,17 +69,26 @@ def test_only_control_strings_are_escaped(spark):
     assert dict(texts.select("text", TEMPLATE.escape(F.col("text"))).collect()) == cases
 
 
-def test_a_long_conversation_is_expanded_by_many_tasks(spark, as_if_large):
-    turns = table(spark, [(1, n, "assistant", prose(n, 20)) for n in range(300)], TURNS)
-    examples = chat.expand_replies(turns, part_bytes=100_000)
-    tasks = bag(examples.select(F.spark_partition_id()))
-    assert tasks.total() == 300 and max(tasks.values()) < 100
-
-
-def test_a_conversation_that_no_example_could_hold_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(chat, "MAX_EXAMPLE_BYTES", 100_000)
-    with pytest.raises(ValueError, match="conversation 3 has"):
-        chat.expand_replies(table(spark, odd_turns(), TURNS))
+def test_a_long_conversation_is_expanded_whole_in_bounded_rows_by_many_tasks(spark, as_if_large):
+    roles = ["user", "assistant"]
+    rows = [(1, n, roles[n % 2], prose(n, 2500 if n == 50 else 10)) for n in range(400)]
+    rows += [(1, None, "assistant", "é")] * 100 + [(1, None, "user", "")] * 4000
+    unanswered = [(2, n, "user", prose(n, 20)) for n in range(50)]
+    examples = chat.expand_replies(table(spark, rows[::-1] + unanswered, TURNS), segment_chars=5000)
+    found = examples.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+    rendered = [f"<|im_start|>{role}<|im_sep|>{text}<|im_end|>" for *_, role, text in rows]
+    assert max(len(row.text) for row in found) < 5000 + max(map(len, rendered))
+    by_turns = grouped(sorted(found), lambda row: row.n_turns)
+    assert list(by_turns) == [n for n, row in enumerate(rows, 1) if row[2] == "assistant"]
+    for n_turns, own in by_turns.items():
+        whole = "".join(rendered[:n_turns])
+        assert "".join(row.text for row in own) == whole
+        assert all(whole.startswith(row.text, row.offset) for row in own)
+        assert {row.is_last for row in own} == {n_turns == 500}
+        *context, target = (row.text[row.loss_start : row.loss_end] for row in own)
+        assert not any(context) and target == f"{rows[n_turns - 1][3]}<|im_end|>"
 
 
 def test_markers_that_a_text_could_complete_are_refused():

@@ -1,8 +1,11 @@
 """Formatting conversations for training: one example per assistant reply.
 
 An example holds all turns up to and including the reply, and only the reply is trainable. Each
-conversation is rendered once, and its examples are prefixes of that text. All work is done by
-built-in functions.
+conversation is rendered once, and its examples are prefixes of that text.
+
+Output grows with the square of a conversation's length. So a long one is never gathered: it is
+rendered in segments of bounded size, and each segment is joined, tile by tile, to the examples that
+hold it. All work is done by built-in functions.
 """
 
 import re
@@ -13,11 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwright.llm.shuffles import broadcast_if_small, settle
-from tierwright.operators.joins import spread_out
+from tierwright.operators.joins import spread_out, tiled_join
+from tierwright.operators.ordering import spread_window
 
 ASSISTANT = "assistant"
-PART_BYTES = 16 << 20
-MAX_EXAMPLE_BYTES = 256 << 20
+# About a million tokens, so an example that fits a model's context is one row.
+SEGMENT_CHARS = 1 << 22
+EXAMPLES_PER_TILE = 64
+TIE_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -74,88 +80,83 @@ def expand_replies(
     template: ChatTemplate = ChatTemplate(),
     train_end: bool = True,
     keep_unanswered: bool = False,
-    part_bytes: int = PART_BYTES,
+    segment_chars: int = SEGMENT_CHARS,
 ) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`, an example for every assistant turn.
 
-    An example has its `conv_id`, the number of its turns as `n_turns`, its `text`, and the loss
-    mask as a span of code points: from `loss_start`, counted from 0, up to `loss_end`. The span is
-    the reply, and with `train_end` its end marker too. With `keep_unanswered`, a conversation that
-    does not end in a reply gives one more example, with all turns and an empty span.
+    An example has its `conv_id`, the number of its turns as `n_turns`, whether it `is_last` in its
+    conversation, its `text`, and the loss mask as a span of code points: from `loss_start`, counted
+    from 0, up to `loss_end`. The span is the reply, and with `train_end` its end marker too. With
+    `keep_unanswered`, a conversation that does not end in a reply gives one more example, with all
+    turns and an empty span.
 
-    Turns are ordered by `turn`, null last, then by role and text. Repeated rows are turns of their
-    own. A null role or text is empty, and the rows with a null id form one conversation.
+    An example of any length is whole. Past each multiple of `segment_chars` code points, its next
+    turn opens a further row, whose text starts at `offset`. A span counts within its own row, and
+    is empty in all but the last.
 
-    Output grows with the square of a conversation's length, so a long one is dealt to several
-    tasks, each making about `part_bytes` of its examples. An example is a single value, so a
-    conversation above `MAX_EXAMPLE_BYTES` is refused before anything is gathered.
+    Turns are ordered by `turn`, null last. Ties go by role and text, and by their hash if these
+    agree in `TIE_CHARS` code points. Repeated rows are turns of their own. A null role or text is
+    empty, and the rows with a null id form one conversation.
     """
+    if segment_chars < 1:
+        raise ValueError("a segment holds at least one character")
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-    )
-    long_ones = _long_conversations(turns, template, part_bytes)
-    opening = F.concat(F.lit(template.start), template.escape("role"), F.lit(template.separator))
-    parts = F.coalesce("parts", F.lit(1))
-    rendered = turns.join(broadcast_if_small(long_ones), "conversation", "left").select(
-        "conversation",
-        "turn",
-        "role",
-        parts.alias("parts"),
-        opening.alias("opening"),
-        template.escape("text").alias("body"),
-    )
-    dealt = rendered.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-
-    group = ["conversation", "part"]
-    in_order = Window.partitionBy(*group).orderBy(F.asc_nulls_last("turn"), "role", "body")
-    length = F.length("opening") + F.length("body") + len(template.end)
-    mark = F.struct(
-        F.row_number().over(in_order).alias("n_turns"),
-        F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("end"),
-        F.when(F.col("role") == ASSISTANT, F.length("body")).alias("reply_length"),
-    )
-    piece = F.struct("mark", F.concat("opening", "body", F.lit(template.end)).alias("text"))
-    transcripts = (
-        spread_out(dealt, group)
-        .withColumn("mark", mark)
-        .groupBy(*group)
-        .agg(F.max("parts").alias("parts"), F.sort_array(F.collect_list(piece)).alias("pieces"))
-        .withColumns({"whole": F.array_join("pieces.text", ""), "marks": F.col("pieces.mark")})
-    )
-
-    is_reply = F.isnotnull("reply_length")
-    closes = F.lit(keep_unanswered) & (F.col("n_turns") == F.size("marks"))
-    reply_end = F.when(is_reply, F.col("end") - len(template.end)).otherwise(F.col("end"))
-    return (
-        transcripts.select("*", F.inline_outer("marks"))
-        .where((is_reply | closes) & (F.pmod(F.hash("n_turns"), "parts") == F.col("part")))
-        .select(
-            "conversation.conv_id",
-            F.col("n_turns").cast("long"),
-            F.substring("whole", 1, F.col("end").cast("int")).alias("text"),
-            (reply_end - F.coalesce("reply_length", F.lit(0))).alias("loss_start"),
-            (F.col("end") if train_end else reply_end).alias("loss_end"),
-        )
+    ).withColumn("may_end", ((F.col("role") == ASSISTANT) | keep_unanswered).cast("int"))
+    long_ones = _long_conversations(turns, template, segment_chars)
+    listed = broadcast_if_small(long_ones)
+    cuts = _cut_short(turns.join(listed, "conversation", "left_anti"), template, segment_chars)
+    if not long_ones.isEmpty():
+        long_turns = turns.join(listed, "conversation").where(F.col("endings") > 0)
+        cuts = cuts.unionByName(_cut_long(long_turns, template, segment_chars))
+
+    def in_segment(place: Column) -> Column:
+        return F.least(place, "segment_end") - F.col("offset")
+
+    end = F.col("end")
+    reply_end = F.when(F.isnotnull("reply_length"), end - len(template.end)).otherwise(end)
+    return cuts.select(
+        "conversation.conv_id",
+        "n_turns",
+        "is_last",
+        "offset",
+        F.left("whole", in_segment(end).cast("int")).alias("text"),
+        in_segment(reply_end - F.coalesce("reply_length", F.lit(0))).alias("loss_start"),
+        in_segment(end if train_end else reply_end).alias("loss_end"),
     )
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """What the examples of each conversation hold, read back from their texts and masks alone.
+    """What the examples of each conversation hold, read back from their texts and masks.
 
-    `n_turns` and `turns_sha256` describe the longest example: each role and text, ended by a line
+    `n_turns` and `turns_sha256` describe the last example: each role and text, ended by a line
     feed. `loss_chars` and `loss_sha256` describe all trainable text, unescaped and in order.
     `formatted_chars` is the length of all `n_examples` together.
+
+    SHA-256 cannot be computed in parts, so unlike the examples, this needs a conversation to fit
+    into one value. Context that the examples repeat is dropped before anything is gathered.
     """
+
+    def joined(text: str, order: str) -> Column:
+        placed = F.when(F.col(text) != "", F.struct(order, text))
+        return F.array_join(F.sort_array(F.collect_list(placed))[text], "")
+
     span = (F.col("loss_start") + 1).cast("int"), F.expr("int(loss_end - loss_start)")
-    target = F.struct("loss_start", template.unescape(F.substring("text", *span)).alias("text"))
-    # Each example is a prefix of the next, so the greatest is the longest.
-    gathered = examples.groupBy("conv_id").agg(
-        template.parse(F.max("text")).alias("turns"),
-        F.array_join(F.sort_array(F.collect_list(target))["text"], "").alias("trained"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.count("*").alias("n_examples"),
+    needed = examples.select(
+        "conv_id",
+        "offset",
+        "n_turns",
+        F.when(F.col("is_last"), F.col("text")).alias("transcript"),
+        template.unescape(F.substring("text", *span)).alias("target"),
+        F.length("text").alias("chars"),
+    )
+    gathered = needed.groupBy("conv_id").agg(
+        template.parse(joined("transcript", "offset")).alias("turns"),
+        joined("target", "n_turns").alias("trained"),
+        F.sum("chars").alias("formatted_chars"),
+        F.count_if(F.col("offset") == 0).alias("n_examples"),
     )
     line_end = F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, line_end, turn.text, line_end))
@@ -170,18 +171,72 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     )
 
 
-def _long_conversations(turns: DataFrame, template: ChatTemplate, part_bytes: int) -> DataFrame:
-    """The number of `parts` of each `conversation` that needs more than one."""
+def _long_conversations(turns: DataFrame, template: ChatTemplate, segment_chars: int) -> DataFrame:
+    """Each `conversation` whose examples together may outgrow a segment, with its `endings`.
+
+    Those are the turns at which an example may end.
+    """
     markers = len(template.start + template.separator + template.end)
     size = F.sum(F.octet_length("text").cast("long") + F.octet_length("role") + markers)
-    examples = F.count_if(F.col("role") == ASSISTANT) + 1
-    parts = F.least(F.ceil(size / 2 * examples / part_bytes), examples)
-    too_long = F.col("bytes") > MAX_EXAMPLE_BYTES
-    sizes = turns.groupBy("conversation").agg(size.alias("bytes"), parts.alias("parts"))
-    long_ones = settle(sizes.where((F.col("parts") > 1) | too_long))
-    if refused := long_ones.where(too_long).first():
-        raise ValueError(
-            f"conversation {refused.conversation.conv_id} has {refused.bytes} bytes, more than an"
-            " example can hold; divide it into sessions first"
-        )
-    return long_ones.select("conversation", "parts")
+    sizes = turns.groupBy("conversation").agg(
+        (size > segment_chars / F.count("*")).alias("is_long"), F.sum("may_end").alias("endings")
+    )
+    return settle(sizes.where("is_long").drop("is_long"))
+
+
+def _cut_short(turns: DataFrame, template: ChatTemplate, segment_chars: int) -> DataFrame:
+    """Each example's mark beside the one segment of its conversation. This takes one shuffle."""
+    own = Window.partitionBy("conversation").orderBy("order")
+    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {name: F.sum(value).over(so_far) for name, value in _running_totals().items()}
+    placed = _rendered(spread_out(turns, ["conversation"]), template).withColumns(
+        {**totals, "endings": F.sum("may_end").over(throughout)}
+    )
+    return _segments(placed, segment_chars).select("*", F.inline("marks")).drop("marks")
+
+
+def _cut_long(turns: DataFrame, template: ChatTemplate, segment_chars: int) -> DataFrame:
+    """Each example's mark beside every segment up to the one in which it ends."""
+    rendered = _rendered(turns, template).withColumn("serial", F.monotonically_increasing_id())
+    placed = spread_window(rendered, ["order", "serial"], _running_totals(), ["conversation"])
+    segments = settle(_segments(placed, segment_chars))
+    key = ["conversation", "segment"]
+    marks = spread_out(segments.select(*key, "endings", F.inline("marks")), [*key, "n_turns"])
+    wanted = marks.withColumn("segment", F.explode(F.sequence(F.lit(0), "segment")))
+    return tiled_join(
+        segments.drop("marks"), wanted.hint("shuffle_hash"), key, "endings", EXAMPLES_PER_TILE
+    )
+
+
+def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each turn as a `piece` of formatted text, with an `order` of bounded size."""
+    start, separator, end = map(F.lit, (template.start, template.separator, template.end))
+    role, body = template.escape("role"), template.escape("text")
+    ties = [F.left(name, F.lit(TIE_CHARS)) for name in ("role", "text")]
+    return turns.withColumns(
+        {
+            "order": F.struct(F.isnull("turn"), "turn", *ties, F.xxhash64("role", "text")),
+            "piece": F.concat(start, role, separator, body, end),
+            "reply_length": F.when(F.col("role") == ASSISTANT, F.length(body)),
+        }
+    ).drop("turn", "role", "text")
+
+
+def _running_totals() -> dict[str, Column]:
+    return {"n_turns": F.lit(1), "end": F.length("piece"), "endings_passed": F.col("may_end")}
+
+
+def _segments(placed: DataFrame, segment_chars: int) -> DataFrame:
+    """Each `segment` as a `whole` text, with the `marks` of the examples that end in it."""
+    start = F.col("end") - F.length("piece")
+    is_last = (F.col("may_end") == 1) & (F.col("endings_passed") == F.col("endings"))
+    mark = F.struct("n_turns", "end", "reply_length", is_last.alias("is_last"))
+    pieces = F.sort_array(F.collect_list(F.struct("n_turns", "piece")))["piece"]
+    segment = F.call_function("div", start, F.lit(segment_chars)).alias("segment")
+    return placed.groupBy("conversation", "endings", segment).agg(
+        F.min(start).alias("offset"),
+        F.max("end").alias("segment_end"),
+        F.array_join(pieces, "").alias("whole"),
+        F.collect_list(F.when(F.isnotnull("reply_length") | is_last, mark)).alias("marks"),
+    )
