@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import documents, grouped, odd_rows, with_clashes
+from tests.llm.support import documents, grouped, odd_rows, prose, with_clashes
 from tests.support import assert_same_table
 from tierwright.definitions import definition
 from tierwright.llm import jobs
@@ -80,6 +80,21 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, by_id)
     assert Counter(row.doc_id for row in packed if row.start == 0) == uses
 
 
+def test_packing_keeps_the_order_in_which_the_mix_was_stored(spark):
+    # Later files are larger, so Spark reads them first.
+    docs = with_clashes(documents(spark, [(n, prose(n, 5 + n // 4)) for n in range(400)]))
+    stored = settle(docs.repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id"))
+    pieces = corpus_pipeline.pack_sequences(spark, stored, "").orderBy("sequence_id").collect()
+    assert {(row.doc_id, row.phase) for row in pieces} == {(n, n // 40) for n in range(400)}
+    assert [row.phase for row in pieces] == sorted(row.phase for row in pieces)
+
+
+def test_packing_takes_rows_without_a_stored_order_as_one_phase(spark):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, [(1, "a"), (2, None)]), "")
+    assert sorted(pieces.select("doc_id", "sequence_id").collect()) == [(1, 0), (2, 0)]
+    assert corpus_pipeline.pack_sequences(spark, settle(documents(spark, [])), "").count() == 0
+
+
 def test_the_pipeline_on_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

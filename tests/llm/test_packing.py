@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import documents, grouped, odd_rows, prose, with_clashes
+from tests.support import table
 from tierwright.llm import layout, packing
 from tierwright.llm.tokens import Encoder
 
@@ -67,6 +68,34 @@ def test_every_piece_gets_a_place_of_its_own(counts, min_fill):
         assert len(own) >= min_fill * len(counts) or number == len(sequences) - 1
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 30), min_size=12, max_size=12), min_size=1, max_size=4))
+def test_phases_follow_each_other_and_share_no_sequence(counts):
+    histograms, tokens = np.array([[0, *own] for own in counts]), []
+    placed = np.zeros_like(histograms)
+    for run in layout.plan_layout(histograms, 0.9):
+        assert run.first_rank == placed[run.phase, run.length]
+        placed[run.phase, run.length] += run.count
+        starts = range(run.base, run.base + run.count * run.stride, run.stride)
+        tokens += [(start + n, run.phase) for start in starts for n in range(run.length)]
+    assert (placed == histograms).all()
+    assert [phase for _, phase in sorted(tokens)] == sorted(phase for _, phase in tokens)
+    sequences = grouped(sorted(tokens), lambda token: token[0] // 12)
+    assert list(sequences) == list(range(len(sequences)))
+    for number, own in sequences.items():
+        assert own == [(number * 12 + n, own[0][1]) for n in range(len(own))]
+    assert sum(len(own) < 0.9 * 12 for own in sequences.values()) <= len(counts)
+
+
+def test_a_position_out_of_range_takes_the_nearest_phase_and_null_the_last(spark):
+    phases = {-3.0: 0, 0.0: 0, 0.3: 1, 1.0: 3, float("inf"): 3, float("nan"): 3, None: 3}
+    rows = [(n, "text", position) for n, position in enumerate(phases)]
+    docs = table(spark, rows, "doc_id long, text string, position double")
+    pieces = packing.pack_documents(docs, window=8, phases=4).orderBy("doc_id").collect()
+    assert [piece.phase for piece in pieces] == list(phases.values())
+    assert [piece.sequence_id for piece in pieces] == [0, 0, 1, 2, 2, 2, 2]
+
+
 def test_documents_can_be_read_back_from_the_sequences(spark, as_if_large):
     rows = odd_rows() + [(100 + n, prose(n, n % 70)) for n in range(400)]
     pieces = packing.pack_documents(with_clashes(documents(spark, rows)), window=128)

@@ -7,11 +7,13 @@ columns ride along untouched, whatever their names, unless an output column repl
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwright.llm.shuffles import broadcast_if_small, settle
 from tierwright.operators.joins import lookup
+from tierwright.operators.ordering import spread_window
 
 WHITESPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -49,6 +51,30 @@ def unboxed(rows: DataFrame, added: Mapping[str, Column] | Sequence[str] = ()) -
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def with_stored_position(docs: DataFrame) -> DataFrame:
+    """Add `position`, from 0 to 1: how far into the stored rows the middle of this one lies.
+
+    A sorted table keeps its order in its files, but Spark reads those largest first. This recovers
+    the order from each row's file and its index there. Rows that do not come straight from Parquet
+    have no stored order, and get a null position.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+        rows = boxed(docs, path=stored["file_path"], index=stored["row_index"])
+    except AnalysisException:
+        return unboxed(boxed(docs), {"position": F.lit(None).cast("double")})
+    sizes = rows.groupBy("path").agg((F.max("index") + 1).alias("rows"))
+    # Shorter names first, since part-99999 comes before part-100000.
+    sizes = sizes.withColumn("chars", F.length("path"))
+    running = spread_window(sizes, ["chars", "path"], {"through": F.col("rows")})
+    file = F.unhex(F.md5("path"))
+    files = settle(running.select(file.alias("file"), "rows", "through"))
+    total = files.agg(F.max("through")).first()[0] or 1
+    placed = rows.withColumn("file", file).join(broadcast_if_small(files), "file")
+    before = F.col("through") - F.col("rows") + F.col("index")
+    return unboxed(placed, {"position": (before + 0.5) / total})
+
+
 def elect(members: DataFrame, *preference: Column) -> DataFrame:
     """Choose one row of each `group`: the least by `preference`, then by `key`.
 

@@ -5,18 +5,20 @@ and not on the corpus. It suits windows of up to a few thousand tokens.
 """
 
 from bisect import bisect_right
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 
 class Run(NamedTuple):
-    """Places for `count` pieces of one length, those from rank `first_rank` on.
+    """Places for `count` pieces of one phase and length, those from rank `first_rank` on.
 
     With all sequences laid end to end, the first piece starts at token `base` and each further one
     `stride` tokens after the one before.
     """
 
+    phase: int
     length: int
     first_rank: int
     count: int
@@ -24,41 +26,37 @@ class Run(NamedTuple):
     stride: int
 
 
-def plan_layout(histogram: np.ndarray, min_fill: float) -> list[Run]:
-    """A place for every piece. `histogram[n]` counts those of length n, up to the window.
+def plan_layout(histograms: np.ndarray, min_fill: float) -> list[Run]:
+    """A place for every piece. Entry n of a histogram counts those of length n, up to the window.
 
     Combinations of up to three lengths that fill a window exactly are repeated as often as least
     squares says, rounded. What remains is packed greedily. Pieces that would even then leave their
     sequence less than `min_fill` full are laid end to end, to be cut where windows end.
-    """
-    window = len(histogram) - 1
-    left = [0, *histogram[1:].tolist()]
-    runs, used, end = [], [0] * (window + 1), 0
-
-    def lay(lengths: list[int], repeats: int, stride: int) -> None:
-        nonlocal end
-        for place, length in enumerate(lengths):
-            runs.append(Run(length, used[length], repeats, end + sum(lengths[:place]), stride))
-            used[length] += repeats
-        end += repeats * stride
-
-    combinations = _full_windows(histogram)
-    repeats = non_negative_least_squares(combinations, np.array(left, float))
-    for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        lengths = [length for length in combinations[index].tolist() if length]
-        if taken := _take(left, lengths, round(repeats[index])):
-            lay(lengths, taken, window)
 
-    loose = [0] * (window + 1)
-    while lengths := _longest_that_fit(left):
-        taken = _take(left, lengths, max(left))
-        if sum(lengths) >= min_fill * window:
-            lay(lengths, taken, window)
-        else:
-            for length in lengths:
-                loose[length] += taken
-    for length in np.flatnonzero(loose)[::-1].tolist():
-        lay([length], loose[length], length)
+    Several histograms are phases, which follow each other and share no sequence. They are solved
+    together, and each gets as much of a combination as it has of that combination's lengths.
+    """
+    histograms = np.atleast_2d(histograms)
+    total = np.array([0, *histograms.sum(0)[1:]], float)
+    window = len(total) - 1
+    combinations = _full_windows(total)
+    amounts = non_negative_least_squares(combinations, total)
+    solution = [
+        ([length for length in combinations[index].tolist() if length], amounts[index])
+        for index in np.argsort(-amounts, kind="stable")[: np.count_nonzero(amounts)]
+    ]
+
+    runs, end = [], 0
+    for phase, histogram in enumerate(histograms):
+        share, used = histogram / np.maximum(total, 1), [0] * (window + 1)
+        planned = [(lengths, round(amount * share[lengths].mean())) for lengths, amount in solution]
+        for lengths, repeats, stride in _patterns(histogram, planned, min_fill):
+            for place, length in enumerate(lengths):
+                base = end + sum(lengths[:place])
+                runs.append(Run(phase, length, used[length], repeats, base, stride))
+                used[length] += repeats
+            end += repeats * stride
+        end += -end % window
     return runs
 
 
@@ -117,6 +115,28 @@ def _full_windows(histogram: np.ndarray) -> np.ndarray:
     return rows[(rows[:, 0] >= middle) & occurs[rows].all(1)]
 
 
+def _patterns(
+    histogram: np.ndarray, planned: list[tuple[list[int], int]], min_fill: float
+) -> Iterator[tuple[list[int], int, int]]:
+    """Lengths that lie together, how often, and how far apart: planned, greedy, then loose ones."""
+    window = len(histogram) - 1
+    left = [0, *histogram[1:].tolist()]
+    for lengths, repeats in planned:
+        if taken := _take(left, lengths, repeats):
+            yield lengths, taken, window
+
+    loose = [0] * (window + 1)
+    while lengths := _longest_that_fit(left):
+        taken = _take(left, lengths, max(left))
+        if sum(lengths) >= min_fill * window:
+            yield lengths, taken, window
+        else:
+            for length in lengths:
+                loose[length] += taken
+    for length in np.flatnonzero(loose)[::-1].tolist():
+        yield [length], loose[length], length
+
+
 def _take(left: list[int], lengths: list[int], repeats: int) -> int:
     """Use a combination up to `repeats` times, as far as pieces are left. Returns how often."""
     taken = min(repeats, *(left[length] // lengths.count(length) for length in set(lengths)))

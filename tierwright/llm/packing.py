@@ -1,18 +1,19 @@
 """Packing documents into training sequences of a fixed number of tokens.
 
 Documents are tokenized once and cut into pieces of at most a window. Only the histogram of their
-lengths reaches the driver, where `layout` turns it into a small table of places. A piece finds its
+lengths is gathered, and `layout` turns that into a small table of places. A piece finds its
 place from its length and its rank among the pieces of that length, so no task has to see another's.
 """
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwright.llm.batches import chunks, releasing
@@ -23,8 +24,11 @@ from tierwright.llm.tokens import Encoder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
+# The table of places is broadcast. It has a few rows for each phase and length.
+MAX_PHASES = 100
 _PIECE_TYPES = {
     "doc_id": pa.int64(),
+    "phase": pa.int64(),
     "part": pa.int64(),
     "row": pa.int64(),
     "doc_tokens": pa.int64(),
@@ -41,36 +45,45 @@ def pack_documents(
     window: int = 1024,
     end_id: int = 0,
     min_fill: float = 0.98,
+    phases: int = 1,
 ) -> DataFrame:
     """A row for each piece of each document, with its `sequence_id` and its `offset` there.
 
     A document is its token ids and then `end_id`: `doc_tokens` in all. A piece holds `length` of
     them from `start` on, as `ids`: little-endian unsigned 32-bit integers. Every id lies in exactly
     one piece. Sequences are numbered from 0, and their pieces follow each other without gaps. All
-    but the last are at least `min_fill` full; with 0, a document is cut only at whole windows.
+    but a phase's last are at least `min_fill` full; with 0, texts are cut only at whole windows.
 
-    The tokenizer is read on the driver, by default from the folder that `TOKENIZER_DIR` names.
+    To keep a curriculum, give several `phases` and a column `position`, from 0 to 1. Its range is
+    cut evenly, and the sequences of each `phase` come before all of the next. Within a phase they
+    are grouped by length, so shuffle them there. A null position counts as the end.
+
+    The tokenizer is read once, by default from the folder that `TOKENIZER_DIR` names, and shipped.
     A null or empty text is the one id `end_id`. Every row is packed, also if it repeats or has no
     id, and `row_id` tells such rows apart. Places depend on how the input is partitioned.
     """
     if window < 1:
         raise ValueError("a window holds at least one token")
+    if not 1 <= phases <= MAX_PHASES:
+        raise ValueError(f"there must be from 1 to {MAX_PHASES} phases")
+    docs = docs.select("doc_id", "text", _phase(phases).cast("long").alias("phase"))
     file = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     pieces = settle(_pieces(docs, Path(file).read_text(encoding="utf-8"), window, end_id))
 
-    earlier = Window.partitionBy("length").orderBy("part")
-    counts = pieces.groupBy("length", "part").count()
+    kind = ["phase", "length"]
+    earlier = Window.partitionBy(kind).orderBy("part")
+    counts = pieces.groupBy(*kind, "part").count()
     counts = settle(counts.withColumn("before", F.sum("count").over(earlier) - F.col("count")))
-    histogram = np.zeros(window + 1, np.int64)
-    for length, count in counts.groupBy("length").sum("count").collect():
-        histogram[length] = count
-    runs = np.array(plan_layout(histogram, min_fill), np.int64).reshape(-1, len(Run._fields))
+    histograms = np.zeros((phases, window + 1), np.int64)
+    for phase, length, count in counts.groupBy(kind).sum("count").collect():
+        histograms[phase, length] = count
+    runs = np.array(plan_layout(histograms, min_fill), np.int64).reshape(-1, len(Run._fields))
     layout = docs.sparkSession.createDataFrame(pa.table(dict(zip(Run._fields, runs.T))))
 
     turn = F.col("before") + F.col("rank") - F.col("first_rank")
     placed = (
-        pieces.join(broadcast_if_small(counts.drop("count")), ["length", "part"])
-        .join(F.broadcast(layout), "length")
+        pieces.join(broadcast_if_small(counts.drop("count")), [*kind, "part"])
+        .join(F.broadcast(layout), kind)
         .where((turn >= 0) & (turn < F.col("count")))
         .withColumn("position", F.col("base") + turn * F.col("stride"))
     )
@@ -80,16 +93,17 @@ def pack_documents(
 def padded_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
     """A row per sequence: its `ids`, padded to the window, and its pieces' `lengths` and `doc_ids`.
 
-    The lengths are what an attention mask needs to keep the documents apart.
+    The lengths are what an attention mask needs to keep the documents apart. `phase` is kept.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     return (
-        pieces.groupBy("sequence_id")
+        pieces.groupBy("sequence_id", "phase")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
+            "phase",
             F.rpad(joined, window * ID_BYTES, padding).alias("ids"),
             F.col("pieces.length").alias("lengths"),
             F.col("pieces.doc_id").alias("doc_ids"),
@@ -97,30 +111,38 @@ def padded_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) ->
     )
 
 
+def _phase(phases: int) -> Column:
+    if phases == 1:
+        return F.lit(0)
+    return F.floor(F.greatest(F.least(F.col("position") * phases, F.lit(phases - 1)), F.lit(0)))
+
+
 def _pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFrame:
-    """The pieces, each with its `rank` among those of its length in its `part` of the input."""
+    """The pieces, each with its `rank` among those of its phase and length in its input `part`."""
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = Encoder(definition.value), TaskContext.get().partitionId()
-        seen, row = [0] * (window + 1), 0
+        seen, row = Counter(), 0
         for batch in batches:
             encoded = encoder.encode(batch["text"])
             for rows in chunks(batch["text"]):
                 pieces = []
-                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
+                labels = (batch[name][rows].to_pylist() for name in ("doc_id", "phase"))
+                for doc_id, phase, ids in zip(*labels, encoded):
                     own = np.append(ids, np.uint32(end_id))
                     for start in range(0, len(own), window):
                         piece = own[start : start + window].astype("<u4", copy=False)
-                        place = len(own), start, len(piece), seen[len(piece)]
-                        pieces.append((doc_id, part, row, *place, piece.tobytes()))
-                        seen[len(piece)] += 1
+                        place = len(own), start, len(piece), seen[phase, len(piece)]
+                        pieces.append((doc_id, phase, part, row, *place, piece.tobytes()))
+                        seen[phase, len(piece)] += 1
                     row += 1
                 yield pa.record_batch(list(zip(*pieces)), pa.schema(_PIECE_TYPES))
 
     schema = ", ".join(f"{name} {'binary' if name == 'ids' else 'long'}" for name in _PIECE_TYPES)
     text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
-    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(releasing(cut), schema)
+    texts = docs.select(F.col("doc_id").cast("long"), "phase", text)
+    return texts.mapInArrow(releasing(cut), schema)
 
 
 def _cut_at_windows(placed: DataFrame, window: int) -> DataFrame:
@@ -137,6 +159,7 @@ def _cut_at_windows(placed: DataFrame, window: int) -> DataFrame:
         (F.col("start") + skipped).alias("start"),
         length.alias("length"),
         "doc_tokens",
+        "phase",
         "sequence_id",
         (first - opens).alias("offset"),
         F.substring("ids", *span).alias("ids"),
