@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwright.llm import curriculum, exact_copies, jaccard, language, packing
-from tierwright.llm.documents import boxed, unboxed, whole_text, word_count
+from tierwright.llm.documents import boxed, unboxed, whole_text, with_stored_position, word_count
 from tierwright.llm.jobs import MAX_REPEATS, MIX_BUDGET, SCHEDULE_CYCLE, read_table
 from tierwright.llm.shuffles import settle
 
+# Packing keeps the curriculum's order in this many steps.
+PHASES = 10
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the texts that are in none of them."""
@@ -41,8 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix, and give every piece its place in a sequence of 1,024 tokens."""
-    return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+    """Tokenize the mix, and place every piece in a sequence of 1,024 tokens, phase by phase."""
+    pieces = packing.pack_documents(with_stored_position(docs), phases=PHASES)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
