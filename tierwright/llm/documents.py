@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tierwright.llm.shuffles import broadcast_if_small, settle
 from tierwright.operators.joins import lookup
-from tierwright.operators.ordering import spread_window
 
 WHITESPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -63,16 +62,18 @@ def with_stored_position(docs: DataFrame) -> DataFrame:
         rows = boxed(docs, path=stored["file_path"], index=stored["row_index"])
     except AnalysisException:
         return unboxed(boxed(docs), {"position": F.lit(None).cast("double")})
-    sizes = rows.groupBy("path").agg((F.max("index") + 1).alias("rows"))
-    # Shorter names first, since part-99999 comes before part-100000.
-    sizes = sizes.withColumn("chars", F.length("path"))
-    running = spread_window(sizes, ["chars", "path"], {"through": F.col("rows")})
-    file = F.unhex(F.md5("path"))
-    files = settle(running.select(file.alias("file"), "rows", "through"))
-    total = files.agg(F.max("through")).first()[0] or 1
-    placed = rows.withColumn("file", file).join(broadcast_if_small(files), "file")
-    before = F.col("through") - F.col("rows") + F.col("index")
-    return unboxed(placed, {"position": (before + 0.5) / total})
+    # The window has a row per file, as Spark's own listing does. Shorter names come first, since
+    # part-99999 precedes part-100000.
+    by_name = Window.orderBy(F.length("path"), "path")
+    size, file = F.max("index") + 1, F.unhex(F.md5("path"))
+    files = rows.groupBy("path").agg(size.alias("size"))
+    files = files.select(
+        file.alias("file"),
+        (F.sum("size").over(by_name) - F.col("size")).alias("before"),
+        F.sum("size").over(Window.partitionBy()).alias("total"),
+    )
+    placed = rows.withColumn("file", file).join(broadcast_if_small(settle(files)), "file")
+    return unboxed(placed, {"position": (F.col("before") + F.col("index") + 0.5) / F.col("total")})
 
 
 def elect(members: DataFrame, *preference: Column) -> DataFrame:
