@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import bag
-from tierwright.llm import lines
+from tierwright.llm import jobs, lines
 
 
 def distance(left, right):
@@ -22,9 +22,13 @@ def distance(left, right):
     return row[-1]
 
 
-def brute_force(rows, max_edits, min_chars):
+def brute_force(rows, max_edits, min_chars, max_word_edits=1, min_words=10):
+    def near(a, b, edits, least):
+        return min(len(a), len(b)) >= least and distance(a, b) <= edits
+
     def matches(a, b):
-        return a == b or min(len(a), len(b)) >= min_chars and distance(a, b) <= max_edits
+        words = a.encode().split(), b.encode().split()
+        return a == b or near(*words, max_word_edits, min_words) or near(a, b, max_edits, min_chars)
 
     seen, result = set(), []
     for doc_id, text in sorted(rows):
@@ -57,6 +61,44 @@ def test_result_equals_brute_force(spark, max_edits):
     assert bag(found.select("doc_id", "text")) == brute_force(rows, max_edits, 6)
 
 
+@pytest.mark.parametrize("max_word_edits, min_words", [(0, 4), (1, 2), (1, 6), (2, 3)])
+def test_word_edits_equal_brute_force(spark, max_word_edits, min_words):
+    draw = random.Random(min_words)
+    vocabulary = ["a", "bb", "é日本", "x\u00a0y", "dddd"]
+    bases = [draw.choices(vocabulary, k=draw.randint(1, 12)) for _ in range(25)] + [["a"] * 8]
+
+    def reworded(words):
+        for _ in range(draw.randint(0, 3)):
+            at, new = draw.randrange(len(words) + 1), draw.choices(vocabulary, k=draw.randint(0, 1))
+            words = words[:at] + new + words[at + draw.randint(0, 1) :]
+        return draw.choice([" ", " ", "\t "]).join(words) + draw.choice(["", "", "\r"])
+
+    rows = [(n, "\n".join(reworded(draw.choice(bases)) for _ in range(4))) for n in range(45)]
+    bounds = 1, 12, max_word_edits, min_words
+    found = lines.drop_repeated_lines(documents(spark, rows), *bounds)
+    assert bag(found.select("doc_id", "text")) == brute_force(rows, *bounds)
+
+
+def test_the_job_cuts_a_long_line_with_one_word_changed(spark, tmp_path):
+    # The lines and their corruptions are made up for the test.
+    a, b, c, d, e = (prose(seed, 80).split() for seed in range(5))
+    ten, nine = prose(5, 10).split(), prose(6, 9).split()
+    cut = [
+        [*a[:40], "replacement", *a[41:]],
+        ["insertion", *b],
+        c[:-1],
+        [d[0] + d[1], *d[2:]],
+        [*ten[:-1], "replacement"],
+    ]
+    kept = [[*e[:-2], "double", "replacement"], [*nine[:-1], "replacement"]]
+    first, second, left = (
+        "\n".join(map(" ".join, own)) for own in ([a, b, c, d, e, ten, nine], cut + kept, kept)
+    )
+    documents(spark, [(1, first), (2, second)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(jobs.deduplicated_lines(spark, str(tmp_path)).collect())
+    assert found == [(1, first, [], 0), (2, left, [0, 1, 2, 3, 4], 5)]
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abé", max_size=7), st.text("abé", max_size=7), st.integers(0, 3))
 def test_the_bounded_distance(left, right, edits):

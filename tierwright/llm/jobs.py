@@ -103,7 +103,7 @@ def archive_pages(
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the lines that an earlier line equals or is one character away from."""
+    """Every text without the lines that repeat an earlier one, but for a word or a character."""
     docs = read_table(spark, data_dir).select("doc_id", "text")
     return lines.drop_repeated_lines(docs).withColumn("n_removed", F.size("removed_lines"))
 

@@ -1,15 +1,17 @@
-"""Removing lines that repeat an earlier line, give or take a few characters.
+"""Removing lines that repeat an earlier line, give or take a few characters or words.
 
-Two lines within k edits have a variant in common, made by deleting up to k characters from each
+Two lines within k edits have a variant in common, made by deleting up to k units from each
 (Bocek, Hunt and Stiller, 2007). So lines emit the hashes of all their variants, equal variants are
-joined, and the edit distance is verified.
+joined, and the edit distance is verified. This is done with characters and with words as the unit.
+Neither covers the other: a new word is many characters, and a lost space changes two words.
 
-A line of n characters has about n ** k variants, so two lossless steps come first. Equal lines are
+A line of n units has about n ** k variants, so two lossless steps come first. Equal lines are
 reduced to one, known by a 128-bit hash. And a line emits variants only if it shares one of its
 k + 1 segments with another line, as any two lines within k edits do.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import combinations, product
 from os.path import commonprefix
 
@@ -17,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tierwright.llm.documents import WORD, boxed, row_key, unboxed
 from tierwright.llm.shuffles import broadcast_if_small, settle
@@ -26,17 +29,30 @@ from tierwright.sources.scratch import temporary_folder
 VARIANTS_PER_BATCH = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
+# A line as its characters, or as its words.
+Units = str | list[bytes]
 
-def find_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+
+def find_repeated_lines(
+    docs: DataFrame,
+    max_edits: int = 1,
+    min_chars: int = 20,
+    max_word_edits: int = 1,
+    min_words: int = 10,
+) -> DataFrame:
     """The `key` of the document and the `line_no`, from 0, of every line that repeats another.
 
     Lines end at line feeds, and are ordered by `doc_id`, null last, and then by their number. A
-    line repeats if any earlier one, kept or not, is equal to it or within `max_edits` inserted,
-    deleted or replaced characters. Edits count only between lines of at least `min_chars`, since
-    one edit gives a short line another meaning. Blank lines never repeat.
+    line repeats if any earlier one, kept or not, is equal to it, within `max_edits` inserted,
+    deleted or replaced characters, or within `max_word_edits` such words. One edit gives a short
+    line another meaning, so character edits count only between lines of at least `min_chars`, and
+    word edits between lines of at least `min_words`. Words are parted by any run of ASCII
+    whitespace. Blank lines never repeat.
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and below min_chars")
+    if not 0 <= max_word_edits < min_words:
+        raise ValueError("max_word_edits must be at least 0 and below min_words")
     line = F.col("line")
     lines = (
         docs.select(row_key().alias("key"), "text")
@@ -45,14 +61,19 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
         .select(F.struct("key", "line_no").alias("place"), "line")
     )
     identity = F.struct(*(F.xxhash64(F.lit(seed), line).alias(f"hash{seed}") for seed in (0, 1)))
-    segments = F.when(F.col("chars") >= min_chars, _segment_hashes(max_edits))
+    units = {"chars": F.length(line), "words": F.regexp_extract_all(line, F.lit(WORD), 0)}
+    of_chars = _segment_hashes(partial(F.substring, line), F.col("chars"), max_edits)
+    of_words = _segment_hashes(partial(F.slice, "words"), F.size("words"), max_word_edits)
     with temporary_folder(docs.sparkSession) as scratch:
-        hashed = lines.withColumn("chars", F.length(line)).select(
-            "place", identity.alias("identity"), segments.alias("segments")
+        hashed = lines.withColumns(units).select(
+            "place",
+            identity.alias("identity"),
+            F.when(F.col("chars") >= min_chars, of_chars).alias("char_segments"),
+            F.when(F.size("words") >= min_words, of_words).alias("word_segments"),
         )
         occurrences = settle(hashed, scratch)
         suspects = _suspects(occurrences, lines, scratch)
-        near = _near_an_earlier_line(suspects, max_edits, scratch)
+        near = _near_an_earlier_line(suspects, max_edits, max_word_edits, scratch)
 
         # An equal line goes unless it is the first. A near one has no place in which it may stay.
         verdicts = (
@@ -66,14 +87,20 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
         return settle(judged.where(~F.col("place").eqNullSafe(F.col("stays_at"))).select("place.*"))
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame,
+    max_edits: int = 1,
+    min_chars: int = 20,
+    max_word_edits: int = 1,
+    min_words: int = 10,
+) -> DataFrame:
     """Every row, with the lines of `find_repeated_lines` cut from `text` and in `removed_lines`.
 
     A null text stays null, and a text that loses all its lines is empty. Rows with the same id and
     text count as one document and come out alike. Different texts under one id are ordered by hash.
     """
     removed = (
-        find_repeated_lines(docs, max_edits, min_chars)
+        find_repeated_lines(docs, max_edits, min_chars, max_word_edits, min_words)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     )
@@ -90,7 +117,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
     )
 
 
-def within_edits(left: str, right: str, edits: int) -> bool:
+def within_edits(left: Units, right: Units, edits: int) -> bool:
     """Whether the Levenshtein distance is at most `edits`, in time linear in the length."""
     same = len(commonprefix([left, right])) if left != right else len(left)
     left, right = left[same:], right[same:]
@@ -100,18 +127,23 @@ def within_edits(left: str, right: str, edits: int) -> bool:
     return edits > 0 and any(within_edits(left[i:], right[j:], edits - 1) for i, j in steps)
 
 
-def _segment_hashes(max_edits: int) -> Column:
-    """The `line`'s own segments, and its parts that could be segments of a slightly longer line.
+def _units(line: pa.Scalar, by_word: bool) -> Units:
+    return line.as_py().split() if by_word else line.as_py().decode(errors="replace")
+
 
+def _segment_hashes(cut: Callable[..., Column], units: Column, max_edits: int) -> Column:
+    """A line's own segments, and its parts that could be segments of a slightly longer line.
+
+    The line is `units` long, and `cut` gives its part with a given start, from 1, and length.
     Of the longer line's segments, some i-th is intact with at most i edits before it and at most
     `max_edits - i` after. That bounds how far it can have moved (Li, Deng, Wang and Feng, 2011).
     """
     count, hashes = max_edits + 1, []
     for longer_by, index in product(range(count), repeat=2):
-        length, after = F.col("chars") + longer_by, max_edits - index
+        length, after = units + longer_by, max_edits - index
         start, end = (F.floor(length * float(i) / count).cast("int") for i in (index, index + 1))
         for moved in range(max(-index, -longer_by - after), min(index, after - longer_by) + 1):
-            segment = F.substring("line", start + moved + 1, end - start)
+            segment = cut(F.greatest(start + moved, F.lit(0)) + 1, end - start)
             hashes.append(F.xxhash64(length, F.lit(index), segment))
     return F.array(*hashes)
 
@@ -124,29 +156,44 @@ def _shared(rows: DataFrame, key: str, owner: Column, scratch: str) -> DataFrame
 
 
 def _suspects(occurrences: DataFrame, lines: DataFrame, scratch: str) -> DataFrame:
-    """Each distinct `line` that shares a segment: its `identity`, first `place` and a `line_id`."""
-    segments = occurrences.select("identity", "place", F.explode("segments").alias("segment"))
-    sharing = _shared(segments, "segment", F.col("identity.hash0"), scratch)
-    firsts = settle(sharing.groupBy("identity").agg(F.min("place").alias("place")), scratch)
+    """Each distinct `line` that shares a segment: its `identity`, first `place` and a `line_id`.
+
+    `by_word` tells the unit of that segment. A line that shares both kinds has two rows and ids.
+    """
+
+    def sharing(column: str, by_word: bool) -> DataFrame:
+        segments = occurrences.select("identity", "place", F.explode(column).alias("segment"))
+        return (
+            _shared(segments, "segment", F.col("identity.hash0"), scratch)
+            .groupBy("identity")
+            .agg(F.min("place").alias("place"), F.lit(by_word).alias("by_word"))
+        )
+
+    firsts = sharing("char_segments", False).union(sharing("word_segments", True))
+    firsts = settle(firsts, scratch)
     found = spread_out(lines.join(broadcast_if_small(firsts), "place"), ["identity"])
-    numbered = found.dropDuplicates(["identity"]).withColumn(
+    numbered = found.dropDuplicates(["identity", "by_word"]).withColumn(
         "line_id", F.monotonically_increasing_id()
     )
     return settle(numbered, scratch)
 
 
-def _near_an_earlier_line(suspects: DataFrame, max_edits: int, scratch: str) -> DataFrame:
-    """The `identity` of each suspect that has an earlier one within the bound.
+def _near_an_earlier_line(
+    suspects: DataFrame, max_edits: int, max_word_edits: int, scratch: str
+) -> DataFrame:
+    """The `identity` of each suspect that has an earlier one within the bound of its unit.
 
     Lines that reach one variant by deleting the same positions differ only there. So a line that
     matches any of them by way of that variant matches the earliest too, and only that is compared.
     """
+    bounds = {False: max_edits, True: max_word_edits}
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, rows = [], 0
         for batch in batches:
-            for line_id, line in zip(batch["line_id"].to_pylist(), batch["line"]):
-                for hashes in _variants(line.as_py().decode(errors="replace"), max_edits):
+            ids, kinds = batch["line_id"].to_pylist(), batch["by_word"].to_pylist()
+            for line_id, by_word, line in zip(ids, kinds, batch["line"]):
+                for hashes in _variants(_units(line, by_word), bounds[by_word]):
                     pending.append(np.vstack([np.full(hashes.shape[1], line_id), hashes]))
                     if (rows := rows + hashes.shape[1]) >= VARIANTS_PER_BATCH:
                         yield pa.record_batch(list(np.hstack(pending)), columns)
@@ -155,12 +202,15 @@ def _near_an_earlier_line(suspects: DataFrame, max_edits: int, scratch: str) ->
             yield pa.record_batch(list(np.hstack(pending)), columns)
 
     @F.arrow_udf("boolean")
-    def is_near(lines: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = ([text.as_py().decode(errors="replace") for text in p] for p in zip(lines, others))
-        return pa.array([within_edits(*pair, max_edits) for pair in pairs], pa.bool_())
+    def is_near(kinds: pa.Array, lines: pa.Array, others: pa.Array) -> pa.Array:
+        found = [
+            within_edits(_units(line, by_word), _units(other, by_word), bounds[by_word])
+            for by_word, line, other in zip(kinds.to_pylist(), lines, others)
+        ]
+        return pa.array(found, pa.bool_())
 
     columns = ["line_id", "variant", "deleted"]
-    texts = suspects.select("line_id", F.col("line").cast("binary"))
+    texts = suspects.select("line_id", "by_word", F.col("line").cast("binary"))
     variants = texts.mapInArrow(emit, ", ".join(f"{name} long" for name in columns))
     shared = _shared(variants, "variant", F.col("line_id"), scratch)
     shared = settle(shared.join(suspects.select("line_id", "place"), "line_id"), scratch)
@@ -176,22 +226,25 @@ def _near_an_earlier_line(suspects: DataFrame, max_edits: int, scratch: str) ->
         .select("line_id", F.col("earliest.line_id").alias("other_id"))
         .distinct()
         .join(suspects, "line_id")
-        .join(texts.toDF("other_id", "other"), "other_id")
-        .where(is_near(F.col("line").cast("binary"), "other"))
+        .join(texts.toDF("other_id", "by_word", "other"), ["other_id", "by_word"])
+        .where(is_near("by_word", F.col("line").cast("binary"), "other"))
         .select("identity")
         .distinct()
     )
 
 
-def _variants(line: str, max_edits: int) -> Iterator[np.ndarray]:
+def _variants(line: Units, max_edits: int) -> Iterator[np.ndarray]:
     """Blocks of two rows: the hashes of the line's variants, and of the positions deleted.
 
-    The hash is a polynomial in the characters. Those behind d deletions move down by d powers, so
+    The hash is a polynomial in the units. Those behind d deletions move down by d powers, so
     with running sums a variant costs the same however long the line is.
     """
-    characters = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64) + 1
+    if isinstance(line, str):
+        codes = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64) + 1
+    else:
+        codes = np.fromiter(map(xxh3_64_intdigest, line), np.uint64, len(line))
     powers = np.cumprod(np.full(len(line), _BASE, np.uint64))
-    tails = np.append(np.cumsum((characters * powers)[::-1])[::-1], np.uint64(0))
+    tails = np.append(np.cumsum((codes * powers)[::-1])[::-1], np.uint64(0))
     moved = [tails * np.uint64(pow(_BASE, -gone, 2**64)) for gone in range(max_edits + 1)]
     # effects[d][:, i] is what deleting position i adds to both hashes, after d earlier deletions.
     effects = [np.stack([new[1:] - old[:-1], powers]) for old, new in zip(moved, moved[1:])]
