@@ -72,6 +72,21 @@ def test_null_empty_and_short_texts_resemble_only_their_equals(spark, rarity):
     assert likenesses(spark, rarity, pairs) == [1, 1, 0, 0, 0]
 
 
+@pytest.mark.parametrize("length", [4, 12, 40, 100, 127, 250, 511])
+def test_a_short_text_resembles_its_half_replaced_version(spark, rarity, length):
+    # The texts and their edits are made up for the test.
+    text, other = prose(101, 200)[:length], prose(102, 200).upper()[:length]
+    half = length // 2
+    pairs = [(text, text[:half] + other[half:]), (text, other[:half] + text[half:]), (text, other)]
+    *edited, unrelated = likenesses(spark, rarity, pairs)
+    assert edited == pytest.approx([half / (length + 7)] * 2, abs=0.1) and unrelated < 0.05
+
+
+def test_a_short_text_still_resembles_a_slightly_longer_long_one(spark, rarity):
+    text = prose(101, 200)
+    assert likenesses(spark, rarity, [(text[:511], text[:512])])[0] > 0.85
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     digest = fingerprints.fingerprint(F.col("text"), fingerprints.learn_rarity(docs))

@@ -5,6 +5,10 @@ rarest in many of the neighbourhoods around it becomes a feature. That choice de
 content alone, so a passage yields the same features wherever it stands. Features fill a chain of
 small Bloom filters, and two digests are alike as far as their filters share more bits than chance
 would give them. A digest has about 3% of the size of a long text.
+
+A short text has too few such features to outlast an edit. Its digest has a second chain, of all its
+8-byte windows, by which it is compared with other short texts. The first chain keeps it comparable
+with long ones.
 """
 
 from base64 import b64decode, b64encode
@@ -19,6 +23,7 @@ from xxhash import xxh3_64_intdigest
 from tierwright.llm.batches import chunks, offsets_of
 
 WINDOW = 64
+SHORT_TEXT_BYTES = 8 * WINDOW
 ENTROPY_LEVELS = 1000
 MIN_POPULARITY = 16
 FILTER_BITS = 2048
@@ -57,8 +62,8 @@ def learn_rarity(docs: DataFrame) -> np.ndarray:
 def fingerprint(text: Column, rarity: np.ndarray) -> Column:
     """The digest of a whole text, in Base64. Equal texts have equal digests.
 
-    A null text counts as empty. A text shorter than a window is one feature, so it resembles only
-    its equals.
+    A null text counts as empty. Two texts under `SHORT_TEXT_BYTES` are compared in windows of 8
+    bytes. In any other pair, a common passage counts only if it fills a `WINDOW`.
     """
 
     @F.arrow_udf("string")
@@ -105,10 +110,28 @@ def compare_texts(texts: Sequence[Column], rarity: np.ndarray) -> Column:
 def _digests(texts: pa.Array, rarity: np.ndarray) -> list[str]:
     """Each distinct text is digested once."""
     distinct = texts.dictionary_encode(null_encoding="encode")
-    found = [b64encode(_filters(own)).decode() for own in _features(distinct.dictionary, rarity)]
+    features = _features(distinct.dictionary, rarity)
+    found = [_digest(text.as_py() or b"", own) for text, own in zip(distinct.dictionary, features)]
     return [found[index] for index in distinct.indices.to_pylist()]
 
 
+def _digest(text: bytes, features: np.ndarray) -> str:
+    """The chain of filters. A short text adds its second chain, and that one's length as a byte."""
+    digest = _filters(features).tobytes()
+    if len(text) < SHORT_TEXT_BYTES:
+        second = _filters(_short_features(text)).tobytes()
+        digest += second + bytes([len(second) * 8 // FILTER_BITS])
+    return b64encode(digest).decode()
+
+
+def _chains(digest: str) -> list[np.ndarray]:
+    """The one or two chains of a digest, with a row for each filter."""
+    data, width = np.frombuffer(b64decode(digest), np.uint8), FILTER_BITS // 8
+    if len(data) % width == 0:
+        return [data.reshape(-1, width)]
+    return np.split(data[:-1].reshape(-1, width), [-int(data[-1])])
+
+
 def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The texts end to end, each padded to a window with a byte that UTF-8 never uses."""
     padded = [(text or b"").ljust(WINDOW, b"\xff") for text in texts.to_pylist()]
@@ -168,6 +191,22 @@ def _features(texts: pa.Array, rarity: np.ndarray) -> Iterator[np.ndarray]:
         yield np.fromiter(dict.fromkeys(hashes[start:end]), np.uint64).view(np.int64)
 
 
+def _short_features(text: bytes) -> np.ndarray:
+    """The hashes of the text's distinct 8-byte windows in order. There is at least one.
+
+    Windows run over both ends into padding, so that a text of only a few bytes has several too.
+    Each is read as one integer and mixed as in SplitMix64.
+    """
+    padding = b"\xff" * 7
+    padded = padding + text + padding
+    windows = np.ndarray(len(padded) - len(padding), "<u8", padded, strides=1)
+    firsts = np.sort(np.unique(windows, return_index=True)[1])
+    hashes = windows[firsts] + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1):
+        hashes = (hashes ^ hashes >> np.uint64(shift)) * np.uint64(factor)
+    return hashes.view(np.int64)
+
+
 def _filters(features: np.ndarray) -> np.ndarray:
     shifts = np.arange(BITS_PER_FEATURE)[:, None] * (FILTER_BITS.bit_length() - 1)
     link = np.arange(len(features)) // FEATURES_PER_FILTER
@@ -180,14 +219,12 @@ def _likeness(left: str, right: str) -> float:
     """The bits that each filter shares with the other chain, as a share of all bits.
 
     An insertion moves the boundaries between filters, so a filter is matched with the two adjacent
-    ones that explain most of it.
+    ones that explain most of it. The second chains are compared if both digests have one.
     """
     if left == right:
         return 1.0
-    chains = [
-        np.frombuffer(b64decode(digest), np.uint8).reshape(-1, FILTER_BITS // 8)
-        for digest in sorted([left, right], key=lambda digest: (len(digest), digest))
-    ]
+    digests = sorted([left, right], key=lambda digest: (len(digest), digest))
+    *_, chains = zip(*map(_chains, digests))
     own_bits, other_bits = (_BIT_COUNTS.take(chain).sum(1, dtype=float) for chain in chains)
     found, other_found, previous = 0.0, 0.0, 0.0
     for own, bits in zip(chains[0], own_bits):
