@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tierwright.feeds import FEEDS
 from tierwright.sources import files
+from tierwright.sources.journal import Journal
 from tierwright.sources.tables import ARCHIVE_TABLE
 
 
@@ -71,6 +72,20 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def written_plans():
+    """Yield the plan of each table's last write within the block, by table."""
+    commit, plans = Journal.commit, {}
+
+    def noting(journal, label, *writes):
+        for write in writes:
+            plans[write.table] = write.rows._jdf.queryExecution().executedPlan().toString()
+        commit(journal, label, *writes)
+
+    with patch.object(Journal, "commit", noting):
+        yield plans
+
+
 class Crash(Exception):
     """Stands in for the death of the application."""
 

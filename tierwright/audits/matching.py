@@ -7,8 +7,10 @@ from tierwright.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRO
 from tierwright.functions.codes import UNKNOWN, resolved_gender
 from tierwright.functions.keys import folded_key
 from tierwright.functions.money import money_total
-from tierwright.operators.joins import lookup, union_all
+from tierwright.operators.joins import lookup, sieve, union_all
 from tierwright.plans.gold import Star
+from tierwright.session import concurrently
+from tierwright.sources.scratch import stage
 
 # The joins that build the dimensions: a CRM table and key, then an ERP table and key.
 SOURCE_JOINS = {
@@ -84,6 +86,22 @@ def gender_sources(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     )
 
 
+def possible_orphans(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, scratch: str | None = None
+) -> DataFrame:
+    """All sales with an unknown customer or product, and a few others, to be checked exactly.
+
+    The unknown keys are found among the distinct ones, so no whole sale is shuffled here.
+    """
+    known = {"sls_cust_id": customers.select("cst_id"), "sls_prd_key": products.select("prd_key")}
+
+    def unknown(key: str) -> DataFrame:
+        counts = key_counts(sold=sales.select(key).distinct(), known=known[key])
+        return stage(counts.where(F.col("known") == 0).select("key_value").toDF(key), scratch)
+
+    return sieve(sales, *concurrently(sales.sparkSession, unknown, known))
+
+
 def with_missing_side(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each sale once, with what is `missing` for it: 'customer', 'product', 'both' or null."""
     ids = customers.select(F.col("cst_id").alias("sls_cust_id")).distinct()

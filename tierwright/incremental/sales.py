@@ -34,7 +34,7 @@ class SalesLines:
     def merge(self, batch: Batch) -> None:
         """Insert the batch's cleaned lines that are not stored yet."""
         if not self.journal.has(batch.label):
-            lines = silver.sales(batch.raw).withColumn("added_on", batch.day_column)
+            lines = silver.repaired_sales(batch.raw).withColumn("added_on", batch.day_column)
             self.table.merge(batch.label, lines)
 
     def added_by(self, batch: Batch) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 256
+# A sieve has a 64-bit word for every few keys, but no more words than are safe to broadcast.
+SIEVE_KEYS_PER_WORD = 6
+MAX_SIEVE_WORDS = 2**21
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -48,6 +51,28 @@ def tiled_join(
     return spread_out(visiting, key).join(dealt, key).drop("_tile")
 
 
+def sieve(rows: DataFrame, *wanted: DataFrame, max_words: int = MAX_SIEVE_WORDS) -> DataFrame:
+    """Cut rows down, without shuffling them, ahead of an exact join that few of them would pass.
+
+    A row stays if it equals a row of any `wanted` table in that table's columns, null equalling
+    null. So do a few others, since each table becomes a Bloom filter of bounded size, and more of
+    them once the keys outgrow it. The tables are read twice, and must give the same rows each time.
+    """
+    columns, passes = rows.columns, F.lit(False)
+    for number, keys in enumerate(wanted):
+        digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys.columns))
+        count = keys.select(F.approx_count_distinct(digest)).first()[0]
+        place = F.pmod(F.shiftright(digest, 18), min(count // SIEVE_KEYS_PER_WORD + 1, max_words))
+        distances = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in (0, 6, 12))
+        ones = (F.call_function("shiftleft", F.lit(1).cast("long"), by) for by in distances)
+        bits = reduce(lambda some, one: some.bitwiseOR(one), ones)
+        at, word = f"_place_{number}", f"_word_{number}"
+        words = keys.groupBy(place.alias(at)).agg(F.bit_or(bits).alias(word))
+        rows = rows.join(F.broadcast(words), place == F.col(at), "left")
+        passes |= F.col(word).bitwiseAND(bits) == bits
+    return rows.where(passes).select(columns)
+
+
 def with_match(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that equal some row of `others` in the columns `on`. Null equals null."""
     return rows.alias("l").join(others.alias("r"), _same(on), "left_semi")

@@ -1,6 +1,7 @@
 """How cleaned sales are stored: a folder per order month, sorted by day.
 
-Equal lines have equal days, so a merge reads only around its batch's days and rewrites nothing.
+Equal lines have equal days, so a merge reads only around its batch's days and rewrites nothing. For
+the same reason, the one shuffle that lays the lines out by day also brings their repeats together.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +10,14 @@ from pyspark.sql.types import DateType, StructType
 
 from tierwright.feeds import SALES, schema_of
 from tierwright.functions.dates import day_literal
-from tierwright.operators.joins import not_stored
+from tierwright.operators.joins import sieve, union_all
+from tierwright.operators.ranking import first_per_key
 from tierwright.sources.journal import Journal, Write
-from tierwright.sources.scratch import stage, temporary_folder
+from tierwright.sources.scratch import COMPACT, stage, temporary_folder
 
 MONTH = "order_month"
 MONTH_SQL = "trunc(sls_order_dt, 'month')"
+_ORDER = ("sls_order_dt", "sls_ord_num", "sls_prd_key", "sls_cust_id")
 
 
 class MonthlySales:
@@ -26,30 +29,47 @@ class MonthlySales:
         self.schema = schema_of(schema, **{MONTH: DateType()})
 
     def replace(self, label: str, lines: DataFrame) -> None:
-        """Store these lines in place of all others."""
-        self._commit(label, lines.withColumn(MONTH, F.expr(MONTH_SQL)), replace=True)
+        """Store these lines, each once, in place of all others."""
+        self._commit(label, _once(lines.withColumn(MONTH, F.expr(MONTH_SQL))), replace=True)
 
     def merge(self, label: str, lines: DataFrame) -> None:
-        """Add, as one part, those of the distinct lines that are not stored yet.
+        """Add, as one part and each once, those of the lines that are not stored yet.
 
         Earlier parts are compacted first, so this one stays apart until the next merge.
         """
         if not self.journal.parts(self.table):
             self.replace(label, lines)
             return
-        self.journal.compact(self.table, self.schema, _by_month, MONTH)
+        self.journal.compact(self.table, self.schema, lambda rows: _sorted(_by_day(rows)), MONTH)
         with temporary_folder(self.journal.spark) as scratch:
-            lines = stage(lines.withColumn(MONTH, F.expr(MONTH_SQL)), scratch)
+            lines = stage(lines.withColumn(MONTH, F.expr(MONTH_SQL)), scratch, compression=COMPACT)
             stored = self.journal.read(self.table, self.schema).where(_dated_like(lines))
-            self._commit(label, not_stored(lines, stored, SALES.columns), replace=False)
+            self._commit(label, _unseen(lines, stored), replace=False)
 
     def _commit(self, label: str, lines: DataFrame, replace: bool) -> None:
-        self.journal.commit(label, Write(self.table, _by_month(lines), replace, MONTH))
+        self.journal.commit(label, Write(self.table, _sorted(lines), replace, MONTH))
 
 
-def _by_month(lines: DataFrame) -> DataFrame:
-    """Rebalancing gives a small month one file, and splits a large one over many tasks."""
-    return lines.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "sls_order_dt")
+def _by_day(lines: DataFrame) -> DataFrame:
+    """Ranges give a small month few files, and split a large month or day over many tasks."""
+    return lines.repartitionByRange(*_ORDER)
+
+
+def _sorted(lines: DataFrame) -> DataFrame:
+    return lines.sortWithinPartitions(MONTH, *_ORDER)
+
+
+def _once(lines: DataFrame, preferred: Column | str = MONTH) -> DataFrame:
+    """One of each set of equal lines, picked in the very sort that the files need anyway."""
+    line = list(dict.fromkeys([MONTH, *_ORDER, *SALES.columns]))
+    return first_per_key(_by_day(lines), line, [preferred])
+
+
+def _unseen(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct lines that are not stored. Only stored lines that may recur are shuffled."""
+    recurring = sieve(stored.select(MONTH, *SALES.columns), lines.select(SALES.columns))
+    both = union_all([lines, recurring.withColumn("_stored", F.lit(True))])
+    return _once(both, F.desc("_stored")).where(F.isnull("_stored")).drop("_stored")
 
 
 def _dated_like(lines: DataFrame) -> Column:

@@ -206,12 +206,17 @@ def sales_repairs() -> dict[str, Column]:
     }
 
 
+def repaired_sales(raw: DataFrame) -> DataFrame:
+    """Every sales line that has its keys, cleaned, for a table that drops the repeats itself."""
+    return raw.where(has_key(SALES)).withColumns(sales_repairs()).select(SALES.columns)
+
+
 def sales(raw: DataFrame) -> DataFrame:
     """Distinct sales lines with real dates and repaired amounts and prices.
 
     Lines have no number, so two that are equal after cleaning are taken to be one.
     """
-    return raw.where(has_key(SALES)).withColumns(sales_repairs()).select(SALES.columns).distinct()
+    return repaired_sales(raw).distinct()
 
 
 def impossible_dates(raw_sales: DataFrame) -> DataFrame:

@@ -183,12 +183,15 @@ class Warehouse:
         self, feed: Feed, raw: DataFrame, run_time: datetime, label: str = "given rows"
     ) -> None:
         """Replace a Silver table by the cleaned form of `raw`, in one step for its readers."""
-        rows = silver.stamped(silver.clean(feed, raw, run_time.date()), run_time)
-        typed = rows.to(silver.stored_schema(feed))
+
+        def typed(rows: DataFrame) -> DataFrame:
+            return silver.stamped(rows, run_time).to(silver.stored_schema(feed))
+
         if feed == SALES:
-            self._sales.replace(label, typed)
+            self._sales.replace(label, typed(silver.repaired_sales(raw)))
         else:
-            self.silver.commit(label, Write(silver.table_name(feed), typed, replace=True))
+            cleaned = typed(silver.clean(feed, raw, run_time.date()))
+            self.silver.commit(label, Write(silver.table_name(feed), cleaned, replace=True))
         self._expose_silver(feed)
 
     def publish_gold(self, views: Iterable[str] = tuple(gold.VIEWS)) -> None:
@@ -244,7 +247,7 @@ class Warehouse:
         if last_build and merge_sales and feed == SALES:
             added = self.bronze.added_since(feed.table, int(last_build["covered"]))
         if added:
-            lines = silver.sales(self.bronze.read(feed.table, added))
+            lines = silver.repaired_sales(self.bronze.read(feed.table, added))
             self._sales.merge(label, silver.stamped(lines, run_time))
         if added is not None or (last_build and last_build.group() == label):
             self._expose_silver(feed)

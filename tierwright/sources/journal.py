@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from tierwright.session import concurrently
 from tierwright.sources import files
+from tierwright.sources.scratch import COMPACT
 from tierwright.sources.tables import no_rows
 
 COMMIT_ID = "commit_id"
@@ -98,7 +99,7 @@ class Journal:
 
         def save(write: Write) -> None:
             path = self.path(write.table, commit_id)
-            write.rows.write.parquet(path, partitionBy=write.partition_by)
+            write.rows.write.parquet(path, partitionBy=write.partition_by, compression=COMPACT)
             self._written.add(path)
 
         def parts_after(write: Write, number: int) -> list[Part]:

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwright.sources.files import locate
 
+# The Parquet codec for rows that are kept, or written again at each step of a load.
+COMPACT = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on the temporary one."""
@@ -48,12 +51,17 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         storage.cancelDeleteOnExit(location)
 
 
-def stage(rows: DataFrame, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame,
+    folder: str | None = None,
+    partition_by: str | None = None,
+    compression: str | None = None,
+) -> DataFrame:
     """Compute the rows now and return them as read back from Parquet, with their lineage cut.
 
     They go to a fresh path inside `folder`, or inside a new scratch folder by default.
     """
     spark = rows.sparkSession
     path = f"{folder or new_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

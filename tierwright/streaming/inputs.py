@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierwright.feeds import Feed
 from tierwright.sources import delimited, files, landing
-from tierwright.sources.scratch import temporary_folder
+from tierwright.sources.scratch import COMPACT, temporary_folder
 
 REPLAY_WAVES = 3
 # By default Spark passes over a file that is dated a week before the newest one it has seen.
@@ -35,7 +35,7 @@ def replay_rows(raw: DataFrame, feed: Feed, waves: int = REPLAY_WAVES) -> Iterat
     spark = raw.sparkSession
     with temporary_folder(spark) as folder:
         dealt = raw.withColumn("wave", F.floor(F.rand(seed=0) * waves))
-        dealt.write.parquet(f"{folder}/waiting", partitionBy="wave")
+        dealt.write.parquet(f"{folder}/waiting", partitionBy="wave", compression=COMPACT)
         for name in files.list_names(spark, f"{folder}/waiting"):
             if name.startswith("wave="):
                 files.move(spark, f"{folder}/waiting/{name}", f"{folder}/landed/{name}")

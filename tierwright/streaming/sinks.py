@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType
 
-from tierwright.audits.matching import orphan_sales
+from tierwright.audits.matching import orphan_sales, possible_orphans
 from tierwright.feeds import SALES, Feed, schema_of
 from tierwright.incremental.deliveries import Batch
 from tierwright.incremental.newest import NewestVersions
@@ -148,11 +148,13 @@ class FactSink(SilverSalesSink):
             sales = self.lines.added_by(batch)
             dim_customer, dim_product = self.dimensions
             customers = dim_customer.withColumnRenamed("source_customer_id", "cst_id")
-            self.journal.commit(
-                batch.label,
-                Write("fact_sales", fact_rows(sales, dim_customer, dim_product)),
-                Write("orphan_sales", orphan_sales(sales, customers, dim_product)),
-            )
+            with temporary_folder(self.spark) as scratch:
+                suspects = possible_orphans(sales, customers, dim_product, scratch)
+                self.journal.commit(
+                    batch.label,
+                    Write("fact_sales", fact_rows(sales, dim_customer, dim_product)),
+                    Write("orphan_sales", orphan_sales(suspects, customers, dim_product)),
+                )
 
     def read(self) -> DataFrame:
         return self.journal.read("fact_sales", self.TABLES["fact_sales"])
