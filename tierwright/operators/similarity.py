@@ -3,7 +3,8 @@
 Texts get signatures, such that any two within two edits share one, and only texts that share a
 signature are compared. Each text takes the cheapest kind that sets it apart from most others:
 
-1. In a small block, the block itself is the signature.
+1. In a small block, the block itself is the signature. Most of its pairs are ruled out by one
+   operation on the sets of their characters.
 2. Otherwise the text is cut into five segments. Two edits spoil at most two of them, so a near text
    holds the other three, nearly in place. This is the partition filter of Pass-Join (Li, Deng, Wang
    and Feng, 2011) with three intact segments, so that a common first name alone is no signature.
@@ -23,7 +24,9 @@ from tierwright.sources.scratch import stage
 MAX_EDITS = 2
 SEGMENTS = 5
 # Up to this many texts, comparing a block's texts directly is less work than their signatures.
-SMALL_BLOCK = 32
+SMALL_BLOCK = 2048
+# Up to this many texts may share three segments, however short they are.
+FEW_SHARERS = 32
 
 # Two spoilt segments, how much longer the text is than its partner, and how far the middle shifts.
 _Variant = tuple[int, int, int, int]
@@ -38,7 +41,12 @@ def near_texts(
     """
     texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
     in_order = F.expr("(length(text_a), text_a) < (length(text_b), text_b)")
-    distance = F.when(in_order, F.levenshtein("text_a", "text_b", MAX_EDITS))
+    # An edit takes at most one character out of a text's set, and puts at most one in.
+    alike = F.expr(
+        f"bit_count(characters_a & ~characters_b) <= {MAX_EDITS}"
+        f" AND bit_count(characters_b & ~characters_a) <= {MAX_EDITS}"
+    )
+    distance = F.when(alike & in_order, F.levenshtein("text_a", "text_b", MAX_EDITS))
     return (
         candidate_pairs(texts, block, small_block)
         .select(*block, "text_a", "text_b", distance.alias("distance"))
@@ -58,26 +66,32 @@ def candidate_pairs(
     key = ["signature", *block]
     sizes = texts.groupBy(*block).count().where(F.col("count") > 1)
     blocks = sizes.select(*block, (F.col("count") > small_block).alias("in_large_block"))
-    texts = spread_out(stage(lookup(texts, blocks, list(block))), ["text"])
+    characters = F.when(F.col("in_large_block"), 0).otherwise(_character_set())
+    texts = lookup(texts, blocks, list(block)).withColumn("characters", characters)
+    texts, carried = spread_out(stage(texts), ["text"]), [*key, "text", "characters"]
 
     spoilt = list(combinations(range(SEGMENTS), MAX_EDITS))
     in_place = [(*pair, 0, 0) for pair in spoilt]
     moved = [(*pair, *move) for pair in spoilt for move in _moves(*pair)]
-    shorter, longer = (_by_segments(texts, each).select(*key, "text") for each in (in_place, moved))
+    shorter, longer = (_by_segments(texts, each).select(carried) for each in (in_place, moved))
 
     # A signature is crowded if comparing a text with its sharers is more work than its deletions.
-    deletions = F.greatest(F.max(F.length("text")) ** 2 / 2, F.lit(small_block))
+    deletions = F.greatest(F.max(F.length("text")) ** 2 / 2, F.lit(min(small_block, FEW_SHARERS)))
+    most = F.when(F.col("signature") == 0, small_block).otherwise(deletions)
     sharers = F.count("*").alias("sharers")
-    crowding = shorter.groupBy(key).agg(sharers, (F.count("*") > deletions).alias("is_crowded"))
+    crowding = shorter.groupBy(key).agg(sharers, (F.count("*") > most).alias("is_crowded"))
     crowding = stage(crowding.where(F.col("is_crowded") | (F.col("sharers") > TILE_ROWS)))
     crowded = crowding.where("is_crowded")
     if not crowded.isEmpty():
         lookalikes = longer.join(crowded, key, "left_semi").drop("signature").distinct()
-        remains = _by_deletions(lookalikes).select(*key, "text").distinct()
+        remains = _by_deletions(lookalikes).select(carried).distinct()
         shorter, longer = (
             side.join(crowded, key, "left_anti").unionByName(remains) for side in (shorter, longer)
         )
-    sides = shorter.toDF(*key, "text_a"), longer.toDF(*key, "text_b")
+    sides = (
+        shorter.toDF(*key, "text_a", "characters_a"),
+        longer.toDF(*key, "text_b", "characters_b"),
+    )
     busy = crowding.where(~F.col("is_crowded")).drop("is_crowded")
     # Spark sizes both sides by their texts, not their signatures, and might broadcast far too much.
     if busy.isEmpty():
@@ -87,6 +101,12 @@ def candidate_pairs(
     return tiled_join(left, right.hint("merge"), key, "sharers", TILE_ROWS // 4).drop("sharers")
 
 
+def _character_set() -> Column:
+    """The characters of `text` as the bits of one number. Several characters may share a bit."""
+    with_one_more = "(bits, one) -> bits | shiftleft(1L, ascii(one) % 64)"
+    return F.expr(f"aggregate(split(text, ''), 0L, {with_one_more})")
+
+
 def _moves(spoilt: int, also_spoilt: int) -> list[tuple[int, int]]:
     """How much longer the other text can be, and how far the segments in between then shift."""
     if also_spoilt == spoilt + 1:
