@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tierwright.audits.matching import with_missing_side
+from tierwright.audits.matching import possible_orphans, with_missing_side
 from tierwright.feeds import SALES, schema_of
 from tierwright.incremental.deliveries import Batch
 from tierwright.incremental.keys import StableKeys
 from tierwright.incremental.newest import NewestVersions
 from tierwright.incremental.sales import SalesLines
+from tierwright.operators.joins import sieve, union_all
 from tierwright.plans import gold, silver
 from tierwright.session import together
 from tierwright.sources.journal import Journal, Write
-from tierwright.sources.scratch import stage, temporary_folder
+from tierwright.sources.scratch import COMPACT, stage, temporary_folder
 
 
 class StableFact:
@@ -53,21 +54,33 @@ class StableFact:
         together(self.spark, *steps)
         self.journal.compact(self.FACT, self.SCHEMA)
 
-        known = [versions.read() for versions in self.versions]
-        dim_customer, dim_product = (
-            rows.join(keys.read(), F.col(keys.entity.key) == F.col("natural_key"))
-            for rows, keys in zip(known, self.keys)
-        )
-        due = self.waiting().unionByName(self.lines.added_by(sales))
+        added, waiting = self.lines.added_by(sales), self.waiting()
+        due = waiting.unionByName(added)
+        asked = due.selectExpr("sls_cust_id AS cst_id"), due.selectExpr("sls_prd_key AS prd_key")
         with temporary_folder(self.spark) as scratch:
-            checked = stage(with_missing_side(due, *known), scratch)
+            sides = zip(self.versions, self.keys, asked)
+            known = together(self.spark, *(partial(_keyed, *side, scratch) for side in sides))
+            dim_customer, dim_product = known
+            suspects = possible_orphans(added, *known, scratch)
+            doubtful = union_all([waiting.withColumn("waited", F.lit(True)), suspects])
+            checked = stage(with_missing_side(doubtful, *known), scratch, compression=COMPACT)
+            released = checked.where(F.col("waited") & F.isnull("missing")).select(added.columns)
+            # The joins of the fact leave out the new sales that have to wait.
             posted = gold.fact_rows(
-                checked.where(F.isnull("missing")),
+                added.unionByName(released),
                 dim_customer.selectExpr("surrogate_key customer_key", "cst_id source_customer_id"),
                 dim_product.selectExpr("surrogate_key product_key", "prd_key"),
             )
             self.journal.commit(
                 sales.label,
                 Write(self.FACT, posted.withColumn("posted_on", sales.day_column)),
-                Write(self.WAITING, checked.dropna(subset="missing"), replace=True),
+                Write(self.WAITING, checked.dropna(subset="missing").drop("waited"), replace=True),
             )
+
+
+def _keyed(versions: NewestVersions, keys: StableKeys, asked: DataFrame, scratch: str) -> DataFrame:
+    """The `surrogate_key` of at least those current rows whose id is in the column of `asked`."""
+    # A key map compresses so well that Spark would broadcast all of it at every delivery.
+    current = sieve(versions.read(), asked).hint("merge")
+    rows = current.join(keys.read(), F.col(keys.entity.key) == F.col("natural_key"))
+    return stage(rows.select("surrogate_key", *asked.columns), scratch)

@@ -6,7 +6,7 @@ from pyspark.sql.types import DateType, LongType
 
 from tierwright.feeds import schema_of
 from tierwright.incremental.deliveries import Batch
-from tierwright.operators.joins import union_all, with_match
+from tierwright.operators.joins import sieve, union_all
 from tierwright.plans.silver import Versioned
 from tierwright.sources.journal import Journal
 from tierwright.sources.keyed import KeyedTable
@@ -38,7 +38,9 @@ class NewestVersions:
             return
         key = self.entity.key
         offered = self.entity.versions(batch.raw).withColumn("changed_on", batch.day_column)
-        stored = with_match(self.table.history(), offered.select(key).distinct(), [key])
+        stored = self.table.history()
+        if self.table.journal.parts(self.table.name):
+            stored = sieve(stored, offered.select(key))
         is_offered = F.isnull("rows_seen")
         row = F.struct(*offered.columns)
         merged = (
@@ -48,6 +50,8 @@ class NewestVersions:
                 # The stored row wins a full tie, so a repeat leaves `changed_on` alone.
                 F.min_by(row, F.struct(self.entity.rank(), is_offered)).alias("winner"),
                 (F.zeroifnull(F.max("rows_seen")) + F.count_if(is_offered)).alias("rows_seen"),
+                F.bool_or(is_offered).alias("in_batch"),
             )
+            .where("in_batch")
         )
         self.table.upsert(batch.label, merged.select("winner.*", "rows_seen"))
