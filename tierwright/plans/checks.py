@@ -1,7 +1,9 @@
 """Accounts of a stored warehouse: what became of the rows on their way into each layer."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +12,11 @@ from pyspark.sql.types import StringType
 from tierwright.feeds import FEEDS, Feed, schema_of
 from tierwright.functions.dates import day_literal, wall_clock
 from tierwright.functions.money import count_total
-from tierwright.operators.joins import union_all
+from tierwright.operators.joins import sieve, union_all
 from tierwright.plans import bronze, gold, silver
 from tierwright.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from tierwright.sources.journal import Part
+from tierwright.sources.scratch import stage
 
 FACT = "fact_sales"
 # Each Gold view's key, and the fact column that points at it.
@@ -138,34 +142,60 @@ def stamp_account(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     return named.groupBy("table_name").agg(*(F.max(name).alias(name) for name in names))
 
 
-def stored_tables(warehouse: Warehouse) -> dict[tuple[str, str], DataFrame]:
+@dataclass(frozen=True)
+class StoredTable:
+    """The `parts` that a table had at one time, and the way to `read` any of them."""
+
+    read: Callable[[Sequence[Part]], DataFrame]
+    parts: Sequence[Part]
+
+
+def stored_tables(warehouse: Warehouse) -> dict[tuple[str, str], StoredTable]:
     """The twelve tables by layer and name, fixed as they are now whatever is committed later."""
     tables = {}
     for feed in FEEDS.values():
-        name = silver.table_name(feed)
-        tables[BRONZE, feed.table] = warehouse.bronze.read(feed.table).select(feed.columns)
-        tables[SILVER, name] = warehouse.silver.read(name, silver.stored_schema(feed))
+        for layer, journal, name, schema in (
+            (BRONZE, warehouse.bronze.journal, feed.table, feed.schema),
+            (SILVER, warehouse.silver, silver.table_name(feed), silver.stored_schema(feed)),
+        ):
+            read = partial(journal.read, name, schema)
+            tables[layer, name] = StoredTable(read, journal.parts(name))
     return tables
 
 
-def change_account(before: DataFrame, after: DataFrame, **labels: str) -> DataFrame:
-    """One row: the labels, and how many rows a table had, lost, gained and has. Repeats count."""
-    sides = [before.withColumn("_was", F.lit(1)), after.withColumn("_is", F.lit(1))]
-    was, now = F.col("was"), F.col("now")
+def change_account(before: StoredTable, after: StoredTable, **labels: str) -> DataFrame:
+    """One row: the labels, and how many rows a table had, lost, gained and has. Repeats count.
+
+    Parts that both states share cannot differ. In the others, 64-bit hashes are counted first, and
+    whole rows are compared where the count of their hash has changed.
+    """
+    signed = union_all(
+        own.read([part for part in own.parts if part not in other.parts]).withColumn("_gain", sign)
+        for own, other, sign in ((before, after, F.lit(-1)), (after, before, F.lit(1)))
+    )
+    columns, gain = signed.drop("_gain").columns, F.col("_gain")
+    hashed, net = signed.withColumn("_hash", _row_hash(columns)), F.sum(gain).alias("_gain")
+    changed = stage(hashed.groupBy("_hash").agg(net).where(gain != 0).select("_hash"))
+    was, now = (F.lit(table.read(table.parts).count()).cast("long") for table in (before, after))
     return (
-        union_all(sides)
-        .groupBy(before.columns)
-        .agg(F.count("_was").alias("was"), F.count("_is").alias("now"))
+        sieve(hashed, changed)
+        .groupBy(columns)
+        .agg(net)
         .select(
             *(F.lit(value).alias(column) for column, value in labels.items()),
-            count_total(was).alias("rows_before"),
-            count_total(was - F.least(was, now)).alias("rows_removed"),
-            count_total(now - F.least(was, now)).alias("rows_restored"),
-            count_total(now).alias("rows_after"),
+            was.alias("rows_before"),
+            count_total(F.when(gain < 0, -gain)).alias("rows_removed"),
+            count_total(F.when(gain > 0, gain)).alias("rows_restored"),
+            now.alias("rows_after"),
         )
     )
 
 
+def _row_hash(columns: Sequence[str]) -> Column:
+    """Spark's hash skips nulls, so it is also told where they are."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def daily_account(stored: bronze.Bronze, loaded_on: Mapping[str, date]) -> DataFrame:
     """Per feed and day with a file: rows loaded, lines rejected, and the table's rows by then.
 

@@ -271,10 +271,13 @@ def withdraw_delivery(
     warehouse.refresh(locations, run_time)
     before = checks.stored_tables(warehouse)
     warehouse.withdraw(day, run_time)
-    return union_all(
-        checks.change_account(before[layer, name], after, layer=layer, object_name=name)
-        for (layer, name), after in checks.stored_tables(warehouse).items()
-    )
+    after = checks.stored_tables(warehouse)
+
+    def account(table: tuple[str, str]) -> DataFrame:
+        layer, name = table
+        return checks.change_account(before[table], after[table], layer=layer, object_name=name)
+
+    return union_all(concurrently(spark, account, after))
 
 
 def erase_inactive_customers(
