@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tierwright.audits.matching import orphan_sales, with_missing_side
+from tierwright.audits.matching import orphan_sales, possible_orphans, with_missing_side
 from tierwright.feeds import SALES, schema_of
 from tierwright.functions.dates import day_literal
 from tierwright.plans import silver
@@ -34,18 +34,20 @@ class ParkedSales:
     def park(self, label: str, sales: DataFrame, customers: DataFrame, products: DataFrame) -> None:
         """Add those of the Silver sales whose customer or product is unknown."""
         if not self.journal.has(label):
-            orphans = orphan_sales(sales, customers, products).drop("missing")
-            self.journal.commit(label, Write(self.WAITING, orphans))
+            with temporary_folder(self.spark) as scratch:
+                suspects = possible_orphans(sales, customers, products, scratch)
+                known = customers.hint("merge"), products.hint("merge")
+                orphans = orphan_sales(suspects, *known).drop("missing")
+                self.journal.commit(label, Write(self.WAITING, orphans))
 
     def retry(self, day: date, customers: DataFrame, products: DataFrame) -> None:
         """Release, for good, the waiting sales whose customer and product are both known now."""
         label = f"retry {day}"
         if self.journal.has(label):
             return
+        # Both sides grow with the data, and a broadcast would cross the driver at every retry.
         waiting = self.waiting()
-        # Few sales wait, so only the customers and products that they ask for go any further.
-        customers = customers.join(waiting, F.expr("cst_id = sls_cust_id"), "left_semi")
-        products = products.join(waiting, F.expr("prd_key = sls_prd_key"), "left_semi")
+        customers, products = customers.hint("merge"), products.hint("merge")
         with temporary_folder(self.spark) as scratch:
             checked = stage(with_missing_side(waiting, customers, products), scratch)
             complete = checked.where(F.isnull("missing")).drop("missing")
