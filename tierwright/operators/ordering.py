@@ -21,6 +21,32 @@ from tierwright.sources.scratch import stage
 
 MAX_SLICES = 4096
 MIN_SLICE_ROWS = 1024
+_STRIDES = [MAX_SLICES >> shift for shift in range(1, MAX_SLICES.bit_length())]
+
+
+def _cuts_sql(source: str, position: str) -> str:
+    """SQL for one sorted array of the sampled positions."""
+    return f"""
+        SELECT sort_array(collect_set(_cut)) AS _sorted FROM (
+            SELECT _cut FROM (SELECT {position} AS _cut FROM {source})
+            WHERE xxhash64(_cut) % {MIN_SLICE_ROWS} = 0
+            ORDER BY xxhash64(_cut), _cut
+            LIMIT {MAX_SLICES - 1})"""
+
+
+def _sliced(staged: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with the `_slice` of `_sliced_sql`, found by a projection for each search step.
+
+    Spark compiles those, whereas it interprets a lambda, which takes many times as long per row.
+    """
+    position = f"struct({', '.join(f'`{name}`' for name in order)})"
+    cuts = stage(staged.sparkSession.sql(_cuts_sql("{rows}", position), rows=staged))
+    count, passed = cuts.select(F.size("_sorted")).first()[0], F.col("_slice")
+    sliced = staged.withColumn("_slice", F.lit(0))
+    for stride in (stride for stride in _STRIDES if stride <= max(count, 1)):
+        is_beyond = F.get(cuts.scalar(), passed + (stride - 1)) < F.expr(position)
+        sliced = sliced.withColumn("_slice", passed + F.when(is_beyond, stride).otherwise(0))
+    return sliced
 
 
 def _sliced_sql(source: str, columns: Mapping[str, str], order: Iterable[str]) -> str:
@@ -32,13 +58,7 @@ def _sliced_sql(source: str, columns: Mapping[str, str], order: Iterable[str]) -
     does not copy it into every row, provided that `source` computes no columns of its own.
     """
     position = f"struct({', '.join(columns[name] for name in order)})"
-    strides = ", ".join(str(MAX_SLICES >> shift) for shift in range(1, MAX_SLICES.bit_length()))
-    cuts = f"""
-        SELECT sort_array(collect_set(_cut)) FROM (
-            SELECT _cut FROM (SELECT {position} AS _cut FROM {source})
-            WHERE xxhash64(_cut) % {MIN_SLICE_ROWS} = 0
-            ORDER BY xxhash64(_cut), _cut
-            LIMIT {MAX_SLICES - 1})"""
+    strides, cuts = ", ".join(map(str, _STRIDES)), _cuts_sql(source, position)
     # The outer lambda only names the row's position, which every step would otherwise build anew.
     search = f"""transform(array({position}), _position ->
         aggregate(array({strides}), 0, (_passed, _stride) ->
@@ -103,8 +123,7 @@ def spread_window(
     including the row. `next_as` names a column for the following row's value of `order[0]`, which
     must then be unique within a group.
     """
-    query = _sliced_sql("{rows}", _as_they_are(rows), [*groups, *order])
-    sliced = rows.sparkSession.sql(query, rows=stage(rows))
+    sliced = _sliced(stage(rows), [*groups, *order])
     # As a struct, a null group matches itself in the join below.
     sliced = sliced.withColumn("_group", F.struct(*groups, F.lit(True)))
 
