@@ -23,7 +23,7 @@ from tierwright.sources.scratch import stage
 
 MAX_EDITS = 2
 SEGMENTS = 5
-# Up to this many texts, comparing a block's texts directly is less work than their signatures.
+# Up to this many varied texts, comparing a block's texts directly is less work than signatures.
 SMALL_BLOCK = 2048
 # Up to this many texts may share three segments, however short they are.
 FEW_SHARERS = 32
@@ -64,8 +64,9 @@ def candidate_pairs(
     """
     # Sorting is quick where the first column alone tells most rows apart.
     key = ["signature", *block]
-    sizes = texts.groupBy(*block).count().where(F.col("count") > 1)
-    blocks = sizes.select(*block, (F.col("count") > small_block).alias("in_large_block"))
+    is_large = _needs_signatures(small_block).alias("in_large_block")
+    sizes = texts.groupBy(*block).agg(F.count("*").alias("count"), is_large)
+    blocks = sizes.where(F.col("count") > 1).drop("count")
     characters = F.when(F.col("in_large_block"), 0).otherwise(_character_set())
     texts = lookup(texts, blocks, list(block)).withColumn("characters", characters)
     texts, carried = spread_out(stage(texts), ["text"]), [*key, "text", "characters"]
@@ -101,6 +102,14 @@ def candidate_pairs(
     return tiled_join(left, right.hint("merge"), key, "sharers", TILE_ROWS // 4).drop("sharers")
 
 
+def _needs_signatures(small_block: int) -> Column:
+    """Whether a block is large, or has more than a few texts, most of which start or end alike."""
+    text, count = F.col("text"), F.count("*")
+    half = (F.length(text) / 2).cast("int")
+    halves = F.least(*(F.approx_count_distinct(end(text, half), 0.2) for end in (F.left, F.right)))
+    return count > F.least(F.lit(small_block), halves * FEW_SHARERS)
+
+
 def _character_set() -> Column:
     """The characters of `text` as the bits of one number. Several characters may share a bit."""
     with_one_more = "(bits, one) -> bits | shiftleft(1L, ascii(one) % 64)"
