@@ -1,12 +1,15 @@
 """Ready-made reports and extracts over the landed tables."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwright.feeds import SALES
+from tierwright.operators.sizing import small_tasks
 from tierwright.reports import baskets, bridge, customers, estimates, extracts, products, trends
-from tierwright.workspace import TODAY, read_silver, read_star, store
+from tierwright.sources.scratch import stage
+from tierwright.workspace import TODAY, read_raw, read_silver, read_star, store
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,7 @@ def customer_segment_cube(spark: SparkSession, data_dir: str, today: date = TODA
 def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each product's sales and share of its category, with zeros if it never sold."""
     star = read_star(spark, data_dir, ordered_customers=False)
-    return products.sales_summary(star.wide_sales, star.dim_product)
+    return _in_small_tasks(data_dir, products.sales_summary, star.wide_sales, star.dim_product)
 
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +134,12 @@ def sample_customer_sales(
     """Store all sales of a repeatable share of the customers, as a small copy for development."""
     sample = extracts.customer_sample(read_silver(spark, data_dir, SALES), fraction)
     return store(sample, "sampled_sales", target)
+
+
+def _in_small_tasks(
+    data_dir: str, report: Callable[..., DataFrame], sales: DataFrame, *arguments
+) -> DataFrame:
+    """Compute now a report that has about as many groups on its way as there are sales."""
+    spark = sales.sparkSession
+    with small_tasks(spark, read_raw(spark, data_dir, SALES).count()):
+        return stage(report(sales, *arguments))
