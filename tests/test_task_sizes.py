@@ -14,6 +14,7 @@ SHUFFLE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 REPORTS = [
     jobs.product_report,
+    jobs.customer_report,
 ]
 
 

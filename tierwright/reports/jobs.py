@@ -51,7 +51,7 @@ def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise all that each customer has bought, with zeros for those who never did."""
     star = read_star(spark, data_dir)
-    return customers.lifetime_summary(star.wide_sales, star.dim_customer)
+    return _in_small_tasks(data_dir, customers.lifetime_summary, star.wide_sales, star.dim_customer)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
