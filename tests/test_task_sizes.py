@@ -15,6 +15,7 @@ PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 REPORTS = [
     jobs.product_report,
     jobs.customer_report,
+    jobs.top_products_per_country,
 ]
 
 

@@ -86,7 +86,7 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_country(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Rank the best-selling products of each country and year."""
     star = read_star(spark, data_dir)
-    return products.best_sellers(star.dated_sales, star.dim_product, n)
+    return _in_small_tasks(data_dir, products.best_sellers, star.dated_sales, star.dim_product, n)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
