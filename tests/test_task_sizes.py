@@ -16,6 +16,7 @@ REPORTS = [
     jobs.product_report,
     jobs.customer_report,
     jobs.top_products_per_country,
+    jobs.product_pair_affinity,
 ]
 
 

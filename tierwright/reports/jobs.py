@@ -96,7 +96,8 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pair_affinity(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Find the pairs of products that are ordered together, for cross-selling."""
-    return baskets.pair_affinity(read_silver(spark, data_dir, SALES), min_orders)
+    sales = read_silver(spark, data_dir, SALES)
+    return _in_small_tasks(data_dir, baskets.pair_affinity, sales, min_orders)
 
 
 def frequent_product_bundles(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
