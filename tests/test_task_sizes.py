@@ -17,6 +17,7 @@ REPORTS = [
     jobs.customer_report,
     jobs.top_products_per_country,
     jobs.product_pair_affinity,
+    jobs.frequent_product_bundles,
 ]
 
 

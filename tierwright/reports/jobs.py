@@ -102,7 +102,8 @@ def product_pair_affinity(spark: SparkSession, data_dir: str, min_orders: int =
 
 def frequent_product_bundles(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
     """Find the sets of three or more products that are ordered together, to sell as bundles."""
-    return baskets.bundles(read_silver(spark, data_dir, SALES), min_orders)
+    sales = read_silver(spark, data_dir, SALES)
+    return _in_small_tasks(data_dir, baskets.bundles, sales, min_orders)
 
 
 def approx_distinct_buyers(
