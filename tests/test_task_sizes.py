@@ -18,6 +18,7 @@ REPORTS = [
     jobs.top_products_per_country,
     jobs.product_pair_affinity,
     jobs.frequent_product_bundles,
+    jobs.monthly_sales_trend,
 ]
 
 

@@ -15,7 +15,7 @@ from tierwright.workspace import TODAY, read_raw, read_silver, read_star, store
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each month's orders, buyers and revenue, the year to date, and growth."""
     star = read_star(spark, data_dir, ordered_customers=False)
-    return trends.monthly_trend(star.dated_sales)
+    return _in_small_tasks(data_dir, trends.monthly_trend, star.dated_sales)
 
 
 def yearly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
