@@ -19,6 +19,7 @@ REPORTS = [
     jobs.product_pair_affinity,
     jobs.frequent_product_bundles,
     jobs.monthly_sales_trend,
+    jobs.customer_segment_cube,
 ]
 
 

@@ -69,7 +69,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segment_cube(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Total buyers, orders and revenue by country, gender and age band, with all subtotals."""
     star = read_star(spark, data_dir, ordered_customers=False)
-    return customers.segment_cube(star.wide_sales, today)
+    return _in_small_tasks(data_dir, customers.segment_cube, star.wide_sales, today)
 
 
 def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
