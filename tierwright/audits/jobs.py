@@ -109,8 +109,9 @@ def audit_gender_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_orphan_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the sales that the fact leaves out for an unknown customer or product."""
-    tables = (read_silver(spark, data_dir, feed) for feed in (SALES, CUSTOMERS, PRODUCTS))
-    return store(matching.orphan_sales(*tables), "orphan_sales", target)
+    sales, *known = (read_silver(spark, data_dir, feed) for feed in (SALES, CUSTOMERS, PRODUCTS))
+    suspects = matching.possible_orphans(sales, *known)
+    return store(matching.orphan_sales(suspects, *known), "orphan_sales", target)
 
 
 def audit_misspelt_products(spark: SparkSession, data_dir: str) -> DataFrame:
