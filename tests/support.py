@@ -1,9 +1,11 @@
 """Helpers shared by the tests."""
 
+import io
 import json
 import math
+import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from unittest.mock import patch
 
 import duckdb
@@ -86,6 +88,26 @@ def written_plans():
         yield plans
 
 
+def shuffles_of(rows: DataFrame, *any_of: str) -> list[set[str]]:
+    """The columns of each shuffle that carries any of those named, if nothing can be broadcast."""
+    with settings(rows.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with redirect_stdout(io.StringIO()) as plan:
+            rows.select("*").explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    carried = (set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+    return [columns for columns in carried if columns.intersection(any_of)]
+
+
+@contextmanager
+def written_rows():
+    """Yield a mapping that holds, after the block, the rows of each table's last write."""
+    written = {}
+    with patch.object(Journal, "commit", autospec=True, side_effect=Journal.commit) as commit:
+        yield written
+    for call in commit.call_args_list:
+        written.update((write.table, write.rows) for write in call.args[2:])
+
+
 class Crash(Exception):
     """Stands in for the death of the application."""
 

@@ -30,6 +30,7 @@ from tierwright.feeds import (
 )
 from tierwright.functions.codes import resolved_gender_sql
 from tierwright.functions.dates import calendar_sql
+from tierwright.functions.figures import FIGURES, OF_FACT, OF_SALES, UNUSUAL
 from tierwright.functions.money import MONEY
 from tierwright.operators.joins import TILE_ROWS, lookup, union_all
 from tierwright.operators.ordering import numbered, numbered_sql, told_apart
@@ -153,6 +154,31 @@ def _product_sources(crowding: Crowding) -> str:
     return crowding.join("{products}", "LEFT", "{categories}", on, CATEGORIES, "prd_key")
 
 
+def _with_dimensions(crowding: Crowding, sales: str, *feeds: Feed) -> str:
+    line = "sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt"
+    dimensions = {
+        CUSTOMERS: ("{dim_customer}", ("sls_cust_id", "source_customer_id")),
+        PRODUCTS: ("{dim_product}", ("sls_prd_key", "prd_key")),
+    }
+    for feed in feeds:
+        sales = crowding.join(sales, "INNER", *dimensions[feed], feed, line)
+    return sales
+
+
+def _unpacked(columns: Mapping[str, str]) -> dict[str, str]:
+    restored = OF_SALES.unpacked_sql()
+    return {name: restored.get(value, value) for name, value in columns.items()}
+
+
+def _fact(crowding: Crowding) -> str:
+    """The sales are joined packed, and to products first, which trades a text for a number."""
+    packed = OF_SALES.packed_sql()
+    names = UNUSUAL, "sls_ord_num", "sls_prd_key", FIGURES, "sls_order_dt", "sls_cust_id"
+    lines = _select({name: packed.get(name, name) for name in names}, "{sales}")
+    keyed = _with_dimensions(crowding, f"({lines})", PRODUCTS, CUSTOMERS)
+    return _select(_unpacked(FACT_COLUMNS), keyed)
+
+
 def views(crowding: Crowding) -> dict[str, str]:
     """Each view's query. A placeholder names a feed, for its Silver table, or an earlier view.
 
@@ -160,18 +186,13 @@ def views(crowding: Crowding) -> dict[str, str]:
     no broadcast hints, since both dimensions grow with the data. Adaptive execution broadcasts one
     that turns out small, and otherwise splits the partitions of hot customers and products.
     """
-    sales, line = "{sales}", "sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt"
-    for dimension, on, feed in (
-        ("{dim_customer}", ("sls_cust_id", "source_customer_id"), CUSTOMERS),
-        ("{dim_product}", ("sls_prd_key", "prd_key"), PRODUCTS),
-    ):
-        sales = crowding.join(sales, "INNER", dimension, on, feed, line)
+    sales = _with_dimensions(crowding, "{sales}", CUSTOMERS, PRODUCTS)
     days = "(SELECT DISTINCT sls_order_dt FROM {sales} WHERE sls_order_dt IS NOT NULL)"
     return {
         "dim_customer": numbered_sql(_customer_sources(crowding), CUSTOMER_COLUMNS, "customer_key"),
         "dim_product": numbered_sql(_product_sources(crowding), PRODUCT_COLUMNS, "product_key"),
         "dim_date": _select({"full_date": "sls_order_dt", **calendar_sql("sls_order_dt")}, days),
-        "fact_sales": _select(FACT_COLUMNS, sales),
+        "fact_sales": _fact(crowding),
         "wide_sales": _select(WIDE_COLUMNS, sales),
     }
 
@@ -185,6 +206,13 @@ def fact_rows(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame)
     return sales.sparkSession.sql(VIEWS["fact_sales"], **inputs)
 
 
+def described(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact with all columns of both dimensions, joined by surrogate key while it is packed."""
+    columns = list(dict.fromkeys([*fact.columns, *customers.columns, *products.columns]))
+    sales = OF_FACT.arranged(OF_FACT.packed(fact).join(customers, "customer_key"))
+    return OF_FACT.unpacked(sales.join(products, "product_key"), columns)
+
+
 class Star:
     """The Gold objects as DataFrames, over the Silver rows that `silver_rows` gives for a feed.
 

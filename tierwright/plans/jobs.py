@@ -238,12 +238,8 @@ def refresh_warehouse(
     warehouse, locations = _seeded_warehouse(spark, data_dir, target)
     warehouse.refresh(locations, run_time)
     details = ["customer_number", "gender", "country", "prd_key", "cat"]
-    return (
-        warehouse.read(GOLD, "fact_sales")
-        .join(warehouse.read(GOLD, "dim_customer"), "customer_key")
-        .join(warehouse.read(GOLD, "dim_product"), "product_key")
-        .select(*gold.FACT_COLUMNS, *details)
-    )
+    views = (warehouse.read(GOLD, view) for view in ("fact_sales", "dim_customer", "dim_product"))
+    return gold.described(*views).select(*gold.FACT_COLUMNS, *details)
 
 
 def resume_stopped_refresh(
