@@ -11,8 +11,9 @@ from tierwright.models.product_lines import suggested_lines
 from tierwright.models.recommendations import recommendations
 from tierwright.models.repeat_purchase import repeat_probabilities
 from tierwright.models.segments import customer_segments
+from tierwright.operators.sizing import small_tasks
 from tierwright.reports.customers import buying_habits
-from tierwright.workspace import TODAY, read_silver, read_star
+from tierwright.workspace import TODAY, read_packed_sales, read_raw, read_silver, read_star
 
 # Sales from these days on are held out, so that predictions can be set against what happened.
 PREDICTION_CUTOFF = date(2024, 4, 1)
@@ -28,7 +29,8 @@ def recommend_products(
     spark: SparkSession, data_dir: str, cutoff: date = PREDICTION_CUTOFF
 ) -> DataFrame:
     """Pick for each customer the ten products, new to them, that they are likeliest to buy."""
-    return recommendations(read_silver(spark, data_dir, SALES), cutoff)
+    with small_tasks(spark, read_raw(spark, data_dir, SALES).count()):
+        return recommendations(read_packed_sales(spark, data_dir).distinct(), cutoff)
 
 
 def predict_repeat_purchase(

@@ -6,17 +6,21 @@ and each step is a join and a count, so the work is linear in the purchases whoe
 A product's score for a customer is the share of their taste's customers who bought it, plus a
 little for its popularity. The lists are the exact best by that score: for someone who owns k
 products, the best n are among the first n + k of their taste or of all.
+
+Purchases travel as baskets, a row per customer, from which the list is picked in place. Only the
+large accounts, which fill several baskets, are ranked row by row.
 """
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.operators.joins import lookup, spread_out, union_all
 from tierwright.operators.ordering import numbered, spread_window
 from tierwright.operators.ranking import top_per_key
-from tierwright.sources.scratch import stage
+from tierwright.sources.scratch import COMPACT, stage
 
 ROUNDS = 3
 # Added to a group's size when a share of it is taken, so that a few coincidences count little.
@@ -25,6 +29,10 @@ SHRINKAGE = 10
 POPULARITY_WEIGHT = 0.02
 # A customer's candidates are listed this many to a row, so that a huge account spreads over tasks.
 PLACES_PER_ROW = 10_000
+# An account with more products is large, and is divided into baskets of about this size.
+BASKET_SIZE = 256
+# The buyers of a product are counted by several tasks if it has more than this many.
+MAX_BUYERS_PER_TASK = 50_000
 # Votes are whole numbers of this many parts, so that their sum does not depend on row order.
 _PARTS = 10**6
 
@@ -32,67 +40,153 @@ _PARTS = 10**6
 def recommendations(sales: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     """For each buyer before `cutoff`, the `n` best products sold by then that are new to them."""
     earlier = sales.where(F.col("sls_order_dt") < cutoff)
-    purchases = stage(earlier.groupBy("sls_cust_id", "sls_prd_key").count())
+    pairs = earlier.groupBy("sls_prd_key", "sls_cust_id").count()
+    purchases = _kept(pairs.sortWithinPartitions("sls_prd_key"))
     buyers = purchases.groupBy("sls_prd_key").count()
     # From here on a product goes by its popularity rank.
-    products = stage(numbered(buyers.selectExpr("-count AS fewer", "sls_prd_key"), "product"))
-    owned = stage(purchases.join(products, "sls_prd_key").select("sls_cust_id", "product", "count"))
+    ranks = numbered(buyers.selectExpr("-count AS fewer", "sls_prd_key"), "product")
+    products = stage(ranks.withColumn("product", F.col("product").cast("int")))
+    owned = _kept(purchases.join(products, "sls_prd_key").select("sls_cust_id", "product", "count"))
 
     # At first, a customer's taste is named after the product that they bought most often.
     favourite = F.min_by("product", F.struct(-F.col("count"), "product")).alias("taste")
-    customers = stage(owned.groupBy("sls_cust_id").agg(favourite, F.count("*").alias("owns")))
+    customers = _kept(owned.groupBy("sls_cust_id").agg(favourite, F.count("*").alias("owns")))
+    baskets = _kept(_baskets(customers, owned))
+    best_sellers = products.where(-F.col("fewer") > MAX_BUYERS_PER_TASK).count()
     for _ in range(ROUNDS):
-        customers = stage(_regrouped(customers, owned))
+        customers = _kept(_regrouped(customers, baskets, best_sellers))
 
-    popularity = POPULARITY_WEIGHT / F.col("product")
-    shares = _bought_by_taste(customers, owned).select(
-        "taste", "product", (-F.col("count") / F.col("members") - popularity).alias("loss")
-    )
+    loss = -F.col("count") / F.col("members") - _popularity(F.col("product"))
+    counts = _counted(_bought_by_taste(customers, baskets))
+    shares = counts.select("taste", "product", loss.alias("loss"))
     charts = spread_window(shares, ["loss", "product"], {"place": F.lit(1)}, ["taste"])
-    places = _places(customers, n, products.count())
-    offers = [
-        lookup(places, charts, ["taste", "place"]).withColumn("score", -F.col("loss")),
-        places.withColumn("product", F.col("place")).withColumn("score", popularity),
-    ]
-    candidates = (
-        union_all([*offers, owned])
-        .groupBy("sls_cust_id", "product")
-        .agg(F.max("score").alias("score"), F.max("count").alias("bought"))
-        .where(F.isnull("bought"))
-    )
-    best = top_per_key(candidates, ["sls_cust_id"], [F.desc("score"), "product"], n, "choice_no")
+    inputs = customers, baskets, _kept(charts), n, products.count()
+    best = _kept(union_all([_best_of_basket(*inputs), _best_of_large_account(*inputs)]))
     return best.join(products, "product").select("sls_cust_id", "choice_no", "sls_prd_key", "score")
 
 
-def _bought_by_taste(customers: DataFrame, owned: DataFrame) -> DataFrame:
-    """Per taste and product, the `count` of its buyers among the taste's shrunken `members`."""
+def _kept(rows: DataFrame) -> DataFrame:
+    return stage(rows, compression=COMPACT)
+
+
+def _popularity(product: Column) -> Column:
+    return POPULARITY_WEIGHT / product
+
+
+def _baskets(customers: DataFrame, owned: DataFrame) -> DataFrame:
+    """Each customer's products as a `basket`. Only a large account has a `part`, and several."""
+    parts = F.ceil(F.col("owns") / BASKET_SIZE).alias("parts")
+    large = stage(customers.where(F.col("owns") > BASKET_SIZE).select("sls_cust_id", parts))
+    part = F.pmod(F.xxhash64("product"), "parts").alias("part")
+    return (
+        owned.join(large, "sls_cust_id", "left")
+        .select(part, "sls_cust_id", "product")
+        .repartition("sls_cust_id", "part")
+        .groupBy("sls_cust_id", "part")
+        .agg(F.sort_array(F.collect_list("product")).alias("basket"))
+    )
+
+
+def _unpacked(baskets: DataFrame, *columns: str) -> DataFrame:
+    return baskets.select(*columns, F.explode("basket").alias("product"))
+
+
+def _bought_by_taste(customers: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each purchase's product, with its buyer's taste and that taste's shrunken `members`."""
     sizes = customers.groupBy("taste").agg((F.count("*") + SHRINKAGE).alias("members"))
-    counts = owned.join(customers, "sls_cust_id").groupBy("taste", "product").count()
-    return lookup(counts, sizes, "taste")
+    tastes = lookup(customers, sizes, "taste")
+    return _unpacked(baskets.join(tastes, "sls_cust_id"), "taste", "members")
+
 
+def _counted(bought: DataFrame) -> DataFrame:
+    return bought.groupBy("taste", "members", "product").count()
 
-def _regrouped(customers: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each product sides with the taste most like its buyers, and customers follow their products.
 
-    Dividing by the root of a taste's size, as a cosine does, keeps the largest from taking all.
-    """
+def _summarised(
+    rows: DataFrame, key: str, is_large: Column, summary: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A `summary` that groups twice within a key. Only large keys take a shuffle for each time."""
+    gathered = rows.where(~is_large).repartition(key)
+    return union_all([summary(gathered), summary(rows.where(is_large))])
+
+
+def _regrouped(customers: DataFrame, baskets: DataFrame, best_sellers: int) -> DataFrame:
+    """Each product sides with the taste most like its buyers; customers follow their products."""
+    bought = _bought_by_taste(customers, baskets)
+    sides = stage(_summarised(bought, "product", F.col("product") <= best_sellers, _sides))
+    votes = _unpacked(baskets, "part", "sls_cust_id").join(sides, "product")
+    return _summarised(votes, "sls_cust_id", F.isnotnull("part"), _elected)
+
+
+def _sides(bought: DataFrame) -> DataFrame:
+    """Dividing by the root of a taste's size, like a cosine, keeps the largest from taking all."""
     likeness = F.struct((F.col("count") / F.sqrt("members")).alias("likeness"), "taste", "count")
     vote = F.floor(_PARTS * F.col("best.count") / (F.col("buyers") + SHRINKAGE))
-    sides = (
-        _bought_by_taste(customers, owned)
+    return (
+        _counted(bought)
         .groupBy("product")
         .agg(F.max(likeness).alias("best"), F.sum("count").alias("buyers"))
         .select("product", "best.taste", vote.alias("vote"))
     )
+
+
+def _elected(votes: DataFrame) -> DataFrame:
     return (
-        lookup(owned, sides, "product")
-        .groupBy("sls_cust_id", "taste")
+        votes.groupBy("sls_cust_id", "taste")
         .agg(F.sum("vote").alias("votes"), F.count("*").alias("owns"))
         .groupBy("sls_cust_id")
         .agg(F.max(F.struct("votes", "taste"))["taste"].alias("taste"), F.sum("owns").alias("owns"))
     )
 
 
+def _best_of_basket(
+    customers: DataFrame, baskets: DataFrame, charts: DataFrame, n: int, all_products: int
+) -> DataFrame:
+    """The lists of the customers with one basket, from the head of their taste's chart."""
+    heads = (
+        charts.where(F.col("place") <= BASKET_SIZE + n)
+        .groupBy("taste")
+        .agg(F.sort_array(F.collect_list(F.struct("loss", "product"))).alias("head"))
+    )
+    whole = baskets.where(F.isnull("part")).join(customers, "sls_cust_id")
+    last = F.least(F.size("basket") + n, F.lit(all_products))
+    offered = lookup(whole, heads, "taste").withColumn("head", F.slice("head", 1, last))
+
+    def by_popularity(product: Column) -> Column:
+        return F.struct((-_popularity(product)).alias("loss"), product.alias("product"))
+
+    liked = F.filter("head", lambda offer: ~F.array_contains("basket", offer["product"]))
+    others = F.array_except(F.sequence(F.lit(1), last), F.concat("basket", "head.product"))
+    ranked = F.sort_array(F.concat(liked, F.transform(F.slice(others, 1, n), by_popularity)))
+    picks = offered.select("sls_cust_id", F.posexplode(F.slice(ranked, 1, n)))
+    return picks.selectExpr(
+        "sls_cust_id", "col.product", "-col.loss AS score", "pos + 1 AS choice_no"
+    )
+
+
+def _best_of_large_account(
+    customers: DataFrame, baskets: DataFrame, charts: DataFrame, n: int, all_products: int
+) -> DataFrame:
+    """The lists of the customers with several baskets, whose candidates spread over tasks."""
+    large = stage(customers.where(F.col("owns") > BASKET_SIZE))
+    places = _places(large, n, all_products)
+    depths = large.groupBy("taste").agg((F.max("owns") + n).alias("depth"))
+    in_reach = charts.join(stage(depths), "taste").where(F.col("place") <= F.col("depth"))
+    offers = [
+        lookup(places, in_reach, ["taste", "place"]).withColumn("score", -F.col("loss")),
+        places.withColumns({"product": F.col("place"), "score": _popularity(F.col("place"))}),
+    ]
+    owned = _unpacked(baskets.where(F.isnotnull("part")), "sls_cust_id", "part")
+    candidates = (
+        union_all([*offers, owned])
+        .groupBy("sls_cust_id", "product")
+        .agg(F.max("score").alias("score"), F.max("part").alias("bought"))
+        .where(F.isnull("bought"))
+        .drop("bought")
+    )
+    return top_per_key(candidates, ["sls_cust_id"], [F.desc("score"), "product"], n, "choice_no")
+
+
 def _places(customers: DataFrame, n: int, all_products: int) -> DataFrame:
     """For a customer who owns k products, each `place` from 1 to n + k."""
     last = F.least(F.col("owns") + n, F.lit(all_products))

@@ -11,7 +11,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwright.feeds import FEEDS, Feed
+from tierwright.feeds import FEEDS, SALES, Feed
+from tierwright.functions.figures import OF_SALES
 from tierwright.plans import silver
 from tierwright.plans.bronze import Bronze
 from tierwright.plans.gold import Star
@@ -42,11 +43,16 @@ def read_delivered(spark: SparkSession, data_dir: str, feed: Feed, *extra: str)
 
 def read_silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's cleaned rows: as the last refresh stored them, or else cleaned on the way."""
-    if _has_layer(spark, data_dir, SILVER):
-        journal, table = Journal(spark, f"{data_dir}/{SILVER}"), silver.table_name(feed)
-        if parts := journal.parts(table):
-            return journal.read(table, silver.SCHEMAS[feed], parts)
-    return silver.clean(feed, read_raw(spark, data_dir, feed), TODAY)
+    stored = _stored_silver(spark, data_dir, feed)
+    return silver.clean(feed, read_raw(spark, data_dir, feed), TODAY) if stored is None else stored
+
+
+def read_packed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sales, packed for a shuffle in which the caller drops their repeats."""
+    lines = _stored_silver(spark, data_dir, SALES)
+    if lines is None:
+        lines = silver.repaired_sales(read_raw(spark, data_dir, SALES))
+    return OF_SALES.packed(lines)
 
 
 def read_star(spark: SparkSession, data_dir: str, ordered_customers: bool = True) -> Star:
@@ -77,5 +83,13 @@ def store(
     return journal.read(table, rows.schema)
 
 
+def _stored_silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame | None:
+    if _has_layer(spark, data_dir, SILVER):
+        journal, table = Journal(spark, f"{data_dir}/{SILVER}"), silver.table_name(feed)
+        if parts := journal.parts(table):
+            return journal.read(table, silver.SCHEMAS[feed], parts)
+    return None
+
+
 def _has_layer(spark: SparkSession, data_dir: str, layer: str) -> bool:
     return files.exists(spark, f"{data_dir}/{layer}/{MARKERS}")
