@@ -6,10 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwright.operators.sizing import ROWS_PER_PARTITION
+
 TILE_ROWS = 256
 # A sieve has a 64-bit word for every few keys, but no more words than are safe to broadcast.
 SIEVE_KEYS_PER_WORD = 6
 MAX_SIEVE_WORDS = 2**21
+# Hot keys are looked for in this share of the rows. That affects balance only, never the result.
+HOT_KEY_SAMPLE = 0.01
+MAX_HOT_KEYS = 1024
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -22,6 +27,31 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(table.hint("rebalance"), on, how)
 
 
+def distinct_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], tile_rows: int = ROWS_PER_PARTITION
+) -> DataFrame:
+    """Join the distinct rows to a table, and drop their repeats in the join's own shuffle.
+
+    `on` names a column of each side, both of one type. Adaptive execution cannot split such a join,
+    so a key with more than `tile_rows` rows is dealt into tiles here, equal rows into the same one.
+    """
+    key, table_key = on
+    counts = rows.select(F.xxhash64(key).alias("hash")).sample(HOT_KEY_SAMPLE, 0).groupBy("hash")
+    needs = counts.agg(F.ceil(F.count("*") / (HOT_KEY_SAMPLE * tile_rows)).alias("tiles"))
+    hot = dict(needs.where("tiles > 1").orderBy(F.desc("tiles")).limit(MAX_HOT_KEYS).collect())
+
+    def tiles(column: str) -> Column:
+        is_hot = F.xxhash64(column).isin(list(hot))
+        return F.when(is_hot, max(hot.values(), default=1)).otherwise(1)
+
+    # A tile that could be null would be computed a second time, in a filter that the join implies.
+    tile = F.coalesce(F.pmod(F.xxhash64(*rows.columns), tiles(key)).cast("int"), F.lit(0))
+    dealt = rows.select(tile.alias("_tile"), "*")
+    visiting = table.withColumn("_visited", F.explode(F.sequence(F.lit(0), tiles(table_key) - 1)))
+    meet = (F.col(key) == F.col(table_key)) & (F.col("_tile") == F.col("_visited"))
+    return dealt.repartition(key, "_tile").distinct().join(visiting, meet).drop("_tile", "_visited")
+
+
 def spread_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Deal rows over all shuffle partitions, ahead of a step that multiplies them.
 

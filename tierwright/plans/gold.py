@@ -32,7 +32,7 @@ from tierwright.functions.codes import resolved_gender_sql
 from tierwright.functions.dates import calendar_sql
 from tierwright.functions.figures import FIGURES, OF_FACT, OF_SALES, UNUSUAL
 from tierwright.functions.money import MONEY
-from tierwright.operators.joins import TILE_ROWS, lookup, union_all
+from tierwright.operators.joins import TILE_ROWS, distinct_join, lookup, union_all
 from tierwright.operators.ordering import numbered, numbered_sql, told_apart
 from tierwright.plans import silver
 from tierwright.session import concurrently
@@ -297,6 +297,13 @@ class Star:
         """
         return self._run(views(self.crowding)["wide_sales"])
 
+    def widened(self, packed_sales: DataFrame) -> DataFrame:
+        """The `wide_sales` of packed lines that may repeat, for a reader of all their figures."""
+        customers, products = self.dimensions()
+        sales = distinct_join(packed_sales, customers, ("sls_cust_id", "source_customer_id"))
+        columns = [F.expr(value).alias(name) for name, value in _unpacked(WIDE_COLUMNS).items()]
+        return sales.join(products, F.col("sls_prd_key") == F.col("prd_key")).select(columns)
+
     @cached_property
     def dated_sales(self) -> DataFrame:
         """The rows of `wide_sales` that have an order date."""

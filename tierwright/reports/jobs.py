@@ -9,7 +9,7 @@ from tierwright.feeds import SALES
 from tierwright.operators.sizing import small_tasks
 from tierwright.reports import baskets, bridge, customers, estimates, extracts, products, trends
 from tierwright.sources.scratch import stage
-from tierwright.workspace import TODAY, read_raw, read_silver, read_star, store
+from tierwright.workspace import TODAY, read_packed_sales, read_raw, read_silver, read_star, store
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +126,10 @@ def export_flat_sales(spark: SparkSession, data_dir: str, target: str | None = N
     Each export is a new folder, so a tool that is reading the previous one is not disturbed.
     `Journal(spark, target).parts("flat_sales")` names the current one.
     """
-    flat = extracts.flat_sales(read_star(spark, data_dir).wide_sales)
-    return store(flat, "flat_sales", target, partition_by="order_year")
+    wide_sales = read_star(spark, data_dir).widened(read_packed_sales(spark, data_dir))
+    # Each task sorts its wide rows by year, and could spill them if it had the usual size.
+    with small_tasks(spark, read_raw(spark, data_dir, SALES).count()):
+        return store(extracts.flat_sales(wide_sales), "flat_sales", target, "order_year")
 
 
 def sample_customer_sales(
