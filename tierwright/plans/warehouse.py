@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierwright.feeds import FEEDS, SALES, Feed
 from tierwright.functions.dates import day_literal
+from tierwright.functions.figures import OF_FACT
 from tierwright.plans import bronze, gold, silver
 from tierwright.plans.monthly import MONTH, MONTH_SQL, MonthlySales
 from tierwright.session import concurrently
@@ -210,7 +211,8 @@ class Warehouse:
         """
         with temporary_folder(self.spark) as scratch:
             star, day = self.star(scratch), "order_date_key"
-            fact = star.fact_sales.hint("rebalance", day).sortWithinPartitions(day)
+            by_day = OF_FACT.packed(star.fact_sales).hint("rebalance", day)
+            fact = OF_FACT.unpacked(by_day.sortWithinPartitions(day), star.fact_sales.columns)
             tables = {view: getattr(star, view) for view in gold.STAR} | {"fact_sales": fact}
             writes = [Write(name, rows, replace=True) for name, rows in tables.items()]
             self.gold.commit(SNAPSHOT, *writes)
