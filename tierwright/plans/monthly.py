@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, StructType
 
 from tierwright.feeds import SALES, schema_of
 from tierwright.functions.dates import day_literal
+from tierwright.functions.figures import OF_SALES, PACKED
 from tierwright.operators.joins import sieve, union_all
 from tierwright.operators.ranking import first_per_key
 from tierwright.sources.journal import Journal, Write
@@ -61,8 +62,9 @@ def _sorted(lines: DataFrame) -> DataFrame:
 
 def _once(lines: DataFrame, preferred: Column | str = MONTH) -> DataFrame:
     """One of each set of equal lines, picked in the very sort that the files need anyway."""
-    line = list(dict.fromkeys([MONTH, *_ORDER, *SALES.columns]))
-    return first_per_key(_by_day(lines), line, [preferred])
+    by_day = _by_day(OF_SALES.packed(lines.drop(MONTH))).withColumn(MONTH, F.expr(MONTH_SQL))
+    picked = first_per_key(by_day, [MONTH, *_ORDER, *PACKED], [preferred])
+    return OF_SALES.unpacked(picked, lines.columns)
 
 
 def _unseen(lines: DataFrame, stored: DataFrame) -> DataFrame:
