@@ -36,6 +36,13 @@ def test_ids_are_those_of_the_tokenizer(encoder, texts):
     assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
 
 
+def test_trailing_whitespace_is_not_cut_by_the_next_text(encoder):
+    texts = ["word\n\n", "", "word"]
+    found = encoder.encode(pa.array(texts).cast(pa.binary()))
+    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
+
+
 def test_least_squares_meets_the_conditions_of_an_optimum():
     wanted = np.concatenate([[0], np.random.default_rng(1).integers(1, 9000, 48)]).astype(float)
     combinations = layout._full_windows(wanted)

@@ -25,6 +25,19 @@ def chunks(*texts: pa.Array) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Join successive batches, without copying them, into tables of about `size` bytes."""
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += batch.nbytes + batch.num_rows * ROW_BYTES
+        if total >= size:
+            yield pa.Table.from_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def offsets_of(lengths) -> np.ndarray:
     """Where each item starts when all are laid end to end, followed by the total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -260,7 +260,9 @@ def _candidates(
     """Pairs `set_id`, `other` with different labels that share two shingles early enough."""
     prefixes = settle(_open_prefixes(sets, labels, ratio), scratch)
     boundary = cheapest_boundary(_costs(prefixes)) if boundary is None else boundary
-    signatures = _signatures(prefixes, boundary)
+    # Both sides read these. Unstaged, their loops over nested entries would also be fused with the
+    # tiling into one method, which the JVM needs hundreds of MB outside its heap to compile.
+    signatures = settle(_signatures(prefixes, boundary), scratch)
 
     side_rows = F.when(F.col("side"), F.col("actives")).otherwise(F.col("total") - F.col("actives"))
     address = ["signature", "evidence", "side"]

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.llm.batches import chunks, offsets_of, release_memory, releasing
-from tierwright.llm.documents import boxed, unboxed
-from tierwright.llm.shuffles import settle
+from tierwright.llm.documents import boxed, unboxed, whole_text
+from tierwright.llm.shuffles import broadcast_if_small, settle
 from tierwright.sources.scratch import temporary_folder
 
 UNDETERMINED = "und"
@@ -122,13 +122,18 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2) -> DataFrame:
     """The documents in a learned language, with their columns unchanged.
 
-    Filters that know no language can only reject the texts without a letter.
+    Filters that know no language can only reject the texts without a letter. Otherwise the texts
+    are judged now, in small batches, and only the digests of the rejected ones are staged. The
+    documents are shuffled only if those are too many to broadcast.
     """
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_language(boxed(docs, text=F.col("text")), filters)
+    judged = identify_language(docs.select("text"), filters)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return unboxed(judged.where(known))
+    digest = F.unhex(F.sha2(whole_text(), 256))
+    rejected = settle(judged.where(~known).select(digest.alias("digest")).distinct())
+    rows = boxed(docs, digest=digest)
+    return unboxed(rows.join(broadcast_if_small(rejected), "digest", "left_anti"))
 
 
 def _typical_grams(sample: DataFrame, grams_per_language: int, scratch: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwright.llm.batches import chunks, releasing
+from tierwright.llm.batches import chunks, gathered, releasing
 from tierwright.llm.documents import whole_text
 from tierwright.llm.layout import Run, plan_layout
 from tierwright.llm.shuffles import broadcast_if_small, settle
@@ -26,6 +26,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 # The table of places is broadcast. It has a few rows for each phase and length.
 MAX_PHASES = 100
+# So much text is tokenized together. Much less would repeat too few words.
+ENCODING_BYTES = 32 << 20
 _PIECE_TYPES = {
     "doc_id": pa.int64(),
     "phase": pa.int64(),
@@ -124,7 +126,7 @@ def _pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFr
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = Encoder(definition.value), TaskContext.get().partitionId()
         seen, row = Counter(), 0
-        for batch in batches:
+        for batch in gathered(batches, ENCODING_BYTES):
             encoded = encoder.encode(batch["text"])
             for rows in chunks(batch["text"]):
                 pieces = []
@@ -138,6 +140,7 @@ def _pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFr
                         seen[phase, len(piece)] += 1
                     row += 1
                 yield pa.record_batch(list(zip(*pieces)), pa.schema(_PIECE_TYPES))
+            del batch, encoded
 
     schema = ", ".join(f"{name} {'binary' if name == 'ids' else 'long'}" for name in _PIECE_TYPES)
     text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")

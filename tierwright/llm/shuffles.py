@@ -12,8 +12,8 @@ SLICES_PER_PARTITION = 8
 _WHILE_STAGING = {
     # Nothing needs the shuffle files again, but Spark would keep them until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A worker holds a few batches at a time. Much smaller ones would repeat too few words.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
+    # A batch is held several times over outside the heap, where Spark cannot count or spill it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 

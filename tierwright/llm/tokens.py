@@ -38,12 +38,13 @@ class Encoder:
         self.tokenizer.no_padding()
         self.token_bytes = _token_bytes(self.tokenizer)
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
         """The ids of each text in turn. The texts are binary, valid UTF-8 and not null."""
         if self.token_bytes is None:
             yield from (self._ids(text.as_py()) for text in texts)
             return
-        words, text_starts = zip(*(_words(texts[rows]) for rows in chunks(texts)))
+        parts = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
+        words, text_starts = zip(*(_words(part[rows]) for part in parts for rows in chunks(part)))
         encoded = pa.chunked_array(words).dictionary_encode()
         ids_of_words = self._ids_of_words(encoded.chunk(0).dictionary)
         for chunk, starts in zip(encoded.chunks, text_starts):
@@ -88,6 +89,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     kinds = _kinds(data.tobytes())
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (kinds[:-1] & _SPACE > 0) & (kinds[1:] & _SOLID > 0)
+    # A text's last space does not belong to the first word of the next text.
+    is_cut[text_starts[text_starts > 0] - 1] = False
     is_cut[1:-1] |= (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _STOP > 0)
     is_cut[text_starts] = True
     cuts = np.append(np.flatnonzero(is_cut), len(data)).astype(np.int32)
